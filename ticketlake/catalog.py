@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans",)
+PACKAGES = ("plans", "quality", "analytics", "spatial")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
