@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "quality", "analytics", "spatial")
+PACKAGES = ("plans", "quality", "analytics", "spatial", "streaming", "models")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

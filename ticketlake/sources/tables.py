@@ -87,7 +87,7 @@ class _Published:
             spread = rows.hint("rebalance", self.partition_by)
             writer = spread.sortWithinPartitions(self.partition_by, *self.cluster_by).write
             writer = writer.partitionBy(self.partition_by)
-        with session_settings(self.spark, _WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(f"{self.path}/data/{draft.name}")
         return draft
 
@@ -207,7 +207,7 @@ class MonthlyTable(_Published):
         """Add a micro-batch to its months. The release records the batch, so a replay of it adds nothing."""
         release = self._release()
         batches = release.get("batches", {})
-        if batch_id <= batches.get(stream, -1):
+        if stream in batches and batch_id <= batches[stream]:
             return
         draft = self.write(rows)
         entries = dict(release.get("months", {}))
