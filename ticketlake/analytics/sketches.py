@@ -69,7 +69,8 @@ def frequent_addresses(tickets: DataFrame, share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("address"), F.lit(counters)).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that no tickets give no row rather than a sketch of nothing.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
     )
