@@ -1,7 +1,8 @@
 """Lenient typing of text cells: what cannot be read exactly becomes null instead of failing the load.
 
 Spark's own casts accept much more than the source's formats (`7.0`, `1e3d`, `NaN`, dates without a time), so each
-cast stands behind a pattern. The patterns end in `\\z` because `$` would let a trailing newline through.
+cast stands behind a pattern. The patterns end in `\\z` because `$` would let a trailing newline through. The rules are
+SQL text: they are applied to dozens of columns at once, and text reaches the JVM in one call.
 """
 
 from pyspark.sql import Column
@@ -10,51 +11,34 @@ from pyspark.sql import types as T
 
 from ticketlake.schema import NULL_TOKENS
 
-DECIMAL_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_INTEGER_PATTERN = r"[+-]?[0-9]+"
-_MONTH_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-"
-_TIME_PATTERN = _MONTH_PATTERN + r"[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
+DECIMAL_PATTERN = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+_MONTH_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-"
 
-
-def parse_text(cell: Column) -> Column:
-    """The cell untouched, or null if it is one of the source's ways to write "nothing"."""
-    return F.when(~cell.isin(*NULL_TOKENS), cell)
-
-
-def parse_time(cell: Column) -> Column:
-    """A real wall-clock time written exactly like `2024-05-17T08:30:00.000`."""
-    return F.when(cell.rlike(rf"^{_TIME_PATTERN}\z"), cell.try_cast(T.TimestampNTZType()))
-
-
-def parse_integer(cell: Column) -> Column:
-    """Optionally signed digits that fit 64 bits, with or without spaces around them."""
-    return F.when(cell.rlike(rf"^ *{_INTEGER_PATTERN} *\z"), cell.try_cast(T.LongType()))
-
-
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN (which Spark sorts above infinity)."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
-def parse_decimal(cell: Column) -> Column:
-    """A finite decimal number, exponent allowed, with or without spaces around it."""
-    return F.when(cell.rlike(rf"^ *{DECIMAL_PATTERN} *\z"), finite(cell.try_cast(T.DoubleType())))
+# What a cell must look like to be cast. Times are written like 2024-05-17T08:30:00.000; numbers may have outer spaces.
+_PATTERNS = {
+    T.TimestampNTZType(): _MONTH_PATTERN + "[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}",
+    T.LongType(): " *[+-]?[0-9]+ *",
+    T.DoubleType(): f" *{DECIMAL_PATTERN} *",
+}
 
 
-_PARSERS = {
-    T.StringType(): parse_text,
-    T.TimestampNTZType(): parse_time,
-    T.LongType(): parse_integer,
-    T.DoubleType(): parse_decimal,
-}
+def filled_sql(name: str) -> str:
+    """SQL for the untouched cell, or null if it is one of the source's ways to write "nothing"."""
+    return f"IF(`{name}` IN {NULL_TOKENS}, NULL, `{name}`)"
 
 
-def parse_field(field: T.StructField) -> Column:
-    """The text column named like `field`, read as the field's type."""
-    return _PARSERS[field.dataType](F.col(field.name))
+def typed_sql(field: T.StructField) -> str:
+    """SQL for the text column named like `field`, read as the field's type."""
+    if field.dataType not in _PATTERNS:
+        return filled_sql(field.name)
+    value = f"TRY_CAST(`{field.name}` AS {field.dataType.simpleString()})"
+    is_valid = rf"`{field.name}` RLIKE r'^{_PATTERNS[field.dataType]}\z'"
+    if field.dataType == T.DoubleType():
+        is_valid += f" AND ABS({value}) < DOUBLE('Infinity')"
+    return f"IF({is_valid}, {value}, NULL)"
 
 
 def leading_month(cell: Column) -> Column:
     """The month whose `yyyy-MM-` starts the cell, even if the rest of it is no valid time."""
     first_day = F.concat(F.substring(cell, 1, 8), F.lit("01"))
-    return F.when(cell.rlike(f"^{_MONTH_PATTERN}"), first_day.try_cast(T.DateType()))
+    return F.when(cell.rlike(f"^{_MONTH_PATTERN}"), first_day.try_cast("date"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketlake.functions.cells import DECIMAL_PATTERN, finite
+from ticketlake.functions.cells import DECIMAL_PATTERN
 
 _POINT_PATTERN = rf"^ *(?i:POINT) *\( *({DECIMAL_PATTERN}) +({DECIMAL_PATTERN}) *\) *\z"
 
@@ -18,4 +18,4 @@ def point_numbers(text: Column) -> Column:
 
 def on_globe(point: Column) -> Column:
     """The point if its longitude is finite and its latitude from -90 to 90, otherwise null."""
-    return F.when(finite(point["lon"]).isNotNull() & point["lat"].between(-90, 90), point)
+    return F.when((F.abs(point["lon"]) < float("inf")) & point["lat"].between(-90, 90), point)

@@ -7,23 +7,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _unquote(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
 def split_cells(record: Column, separator: str) -> Column:
-    """The cells of one delimited record, still quoted. Double quotes protect separators and newlines."""
+    """The values of all cells of a delimited record. Double quotes enclose separators, newlines and doubled quotes."""
     mark = re.escape(separator)
     # Possessive repeats keep the matcher from backtracking or recursing, however long a cell is.
     cell = rf'((?:"[^"]*+"|[^"{mark}]++|")*+){mark}'
-    return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell), 1)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell), 1), _unquote)
 
 
-def unquote(cell: Column) -> Column:
-    """The value of a cell: without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def first_cells(record: Column, count: int) -> Column:
+    """The values of a comma-separated record's first cells; empty and missing ones may be null or absent.
+
+    Knowing how many are wanted lets Spark's CSV parser do the work, which is several times faster than `split_cells`.
+    It takes U+FFFF for the end of the record, so records with that character go the slow way.
+    """
+    names = [f"cell_{place}" for place in range(count)]
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    # The lambda binds the parsed record, so that it is parsed once and not once per cell.
+    cells = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+    return F.when(record.contains("\uffff"), split_cells(record, ",")).otherwise(cells)
+
+
+def count_character(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def count_quotes(line: Column) -> Column:
-    """The number of double quotes in a line."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+def count_cells(record: Column) -> Column:
+    """The number of cells in a comma-separated record."""
+    return F.size(F.split(F.regexp_replace(record, '"[^"]*+"', ""), ","))
 
 
 def capitals(text: Column) -> Column:

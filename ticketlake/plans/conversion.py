@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.text import count_cells
 from ticketlake.plans.landing import RowCountMismatch, type_rows
 from ticketlake.schema import TICKET_COLUMNS
 from ticketlake.sources.csv_files import CsvFiles
@@ -17,9 +18,9 @@ def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: whether it is cut off, its true record count, its ragged records and how its header deviates."""
     files = CsvFiles(lines)
     ragged = (
-        files.cells(width=F.size("header"))
+        files.records(width=F.size("header"))
         .groupBy("file_name")
-        .agg(F.count_if(F.size("cells") != F.col("width")).alias("ragged"))
+        .agg(F.count_if(count_cells(F.col("record")) != F.col("width")).alias("ragged"))
     )
     expected = F.lit(list(TICKET_COLUMNS))
     return files.summary.join(ragged, "file_name", "left").select(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.cells import leading_month, parse_field, parse_text
+from ticketlake.functions.cells import filled_sql, leading_month, typed_sql
 from ticketlake.functions.times import in_months
 from ticketlake.months import add_months
 from ticketlake.schema import LANDED_TYPES, TICKET_COLUMNS, TYPED_SCHEMA
@@ -23,12 +23,12 @@ class RowCountMismatch(RuntimeError):
 
 def type_rows(raw: DataFrame) -> DataFrame:
     """Type the ticket columns, found by name; absent ones become null. Other columns follow unchanged."""
-    present = set(raw.columns)
+    present = raw.columns
     typed = [
-        (parse_field(field) if field.name in present else F.lit(None).cast(field.dataType)).alias(field.name)
+        f"CAST({typed_sql(field) if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
         for field in TYPED_SCHEMA
     ]
-    return raw.select(*typed, *(name for name in raw.columns if name not in TICKET_COLUMNS))
+    return raw.selectExpr(*typed, *(f"`{name}`" for name in present if name not in TICKET_COLUMNS))
 
 
 def source_month() -> Column:
@@ -49,11 +49,11 @@ def fetch_months(source: DataFrame, months: Collection[date]) -> DataFrame:
 def faults() -> Column:
     """The sorted names of a raw row's columns that are required but unusable, or filled but not typeable."""
 
-    def fault(name: str) -> Column:
-        unusable = parse_field(TYPED_SCHEMA[name]).isNull()
-        return unusable if name in REQUIRED_COLUMNS else parse_text(F.col(name)).isNotNull() & unusable
+    def fault(name: str) -> str:
+        matters = "TRUE" if name in REQUIRED_COLUMNS else f"{filled_sql(name)} IS NOT NULL"
+        return f"IF({matters} AND {typed_sql(TYPED_SCHEMA[name])} IS NULL, '{name}', NULL)"
 
-    return F.array_compact(F.array(*(F.when(fault(name), name) for name in sorted({*REQUIRED_COLUMNS, *LANDED_TYPES}))))
+    return F.array_compact(F.array(*(F.expr(fault(name)) for name in sorted({*REQUIRED_COLUMNS, *LANDED_TYPES}))))
 
 
 @dataclass(frozen=True)

@@ -1,32 +1,32 @@
 """Column-by-column descriptions of the source and the lake, each from a single scan."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
-from ticketlake.functions.cells import parse_field, parse_text
+from ticketlake.functions.cells import filled_sql, typed_sql
 from ticketlake.functions.measures import commonest
-from ticketlake.schema import LANDED_TYPES, TYPED_SCHEMA
+from ticketlake.schema import LANDED_TYPES, TICKET_COLUMNS, TYPED_SCHEMA
 from ticketlake.sources.literals import literal_frame
 
 
 def audit_cells(source: DataFrame) -> DataFrame:
     """Per source column, how many cells are null, spell out null, cannot be typed or are good."""
-
-    def tally(field: StructField) -> Column:
-        cell = F.col(field.name)
-        filled, typed = parse_text(cell), parse_field(field)
-        example = F.min(F.when(typed.isNull(), filled)) if field.name in LANDED_TYPES else F.lit(None).cast("string")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            (F.count("*") - F.count(cell)).alias("null_cells"),
-            (F.count(cell) - F.count(filled)).alias("token_cells"),
-            (F.count(filled) - F.count(typed)).alias("bad_cells"),
-            F.count(typed).alias("good_cells"),
-            example.alias("bad_example"),
-        )
-
-    return source.agg(F.array(*map(tally, TYPED_SCHEMA)).alias("columns")).select(F.inline("columns"))
+    unreadable = [f"{typed_sql(TYPED_SCHEMA[name])} IS NULL AS {name}_unreadable" for name in LANDED_TYPES]
+
+    def tally(name: str) -> str:
+        filled = filled_sql(name)
+        bad = f"IF({name}_unreadable, {filled}, NULL)" if name in LANDED_TYPES else "STRING(NULL)"
+        return f"""STRUCT(
+            '{name}' AS column_name,
+            COUNT(*) - COUNT({name}) AS null_cells,
+            COUNT({name}) - COUNT({filled}) AS token_cells,
+            COUNT({bad}) AS bad_cells,
+            COUNT({filled}) - COUNT({bad}) AS good_cells,
+            MIN({bad}) AS bad_example)"""
+
+    tallies = F.array(*(F.expr(tally(name)) for name in TICKET_COLUMNS))
+    return source.selectExpr("*", *unreadable).agg(tallies.alias("columns")).select(F.inline("columns"))
 
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import count_quotes, split_cells, unquote
+from ticketlake.functions.text import count_character, first_cells, split_cells
 from ticketlake.operators.joins import join_summary
 from ticketlake.schema import RAW_SCHEMA
 from ticketlake.settings import rows_per_task
@@ -58,7 +58,7 @@ class CsvFiles:
         self._lines = lines.withColumns(
             {
                 "block": F.floor(F.col("line_no") / rows_per_task(lines.sparkSession)),
-                "quotes": count_quotes(F.col("line")),
+                "quotes": count_character(F.col("line"), '"'),
                 "filled": F.col("line") != "",
             }
         )
@@ -66,9 +66,8 @@ class CsvFiles:
     @cached_property
     def summary(self) -> DataFrame:
         """Per file: `line_count`, `cut_off` and, unless it is cut off, `record_count` and the `header` names."""
-        headers = self._records.where(F.col("record_no") == 0).select(
-            "file_name", F.transform(split_cells(F.col("record"), ","), unquote).alias("header")
-        )
+        header = split_cells(F.col("record"), ",").alias("header")
+        headers = self._records.where(F.col("record_no") == 0).select("file_name", header)
         totals = self._blocks.groupBy("file_name", "cut_off").agg(
             F.sum("lines").alias("line_count"), F.sum("starts").alias("starts")
         )
@@ -83,22 +82,18 @@ class CsvFiles:
             )
         )
 
-    def cells(self, **per_file: Column) -> DataFrame:
-        """The data records of whole files, with their quoted `cells` and columns computed from `summary`."""
-        records = self._records.where(F.col("record_no") > 0)
+    def records(self, **per_file: Column) -> DataFrame:
+        """The data records of whole files (`record_no`, `record`), with further columns computed from `summary`."""
         described = self.summary.select("file_name", *(column.alias(name) for name, column in per_file.items()))
-        joined = join_summary(records, described, ["file_name"])
-        return joined.select("file_name", "record_no", *per_file, split_cells(F.col("record"), ",").alias("cells"))
+        return join_summary(self._records.where(F.col("record_no") > 0), described, ["file_name"])
 
     def select(self, names: Sequence[str]) -> DataFrame:
         """The data records with the named text columns, wherever each file has them; null where it does not."""
-        places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name).cast("int") - 1)
-        quoted = self.cells(places=places).select(
-            "file_name",
-            "record_no",
-            *(F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(names)),
-        )
-        return quoted.select("file_name", "record_no", *(unquote(F.col(name)).alias(name) for name in names))
+        places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name).cast("int"))
+        last_place = self.summary.agg(F.max(F.array_max(places))).first()[0] or 1
+        records = self.records(places=places).withColumn("cells", first_cells(F.col("record"), last_place))
+        columns = (f"GET(cells, places[{index}] - 1) AS `{name}`" for index, name in enumerate(names))
+        return records.selectExpr("file_name", "record_no", *columns)
 
     @staticmethod
     def _sum_in_block(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import split_cells, unquote
+from ticketlake.functions.text import split_cells
 
 AGENCY_FILE = "agency_details.csv"
 HOUSING_FILE = "housing_details.csv"
@@ -24,14 +24,14 @@ HEADERS = {
 def read_lookup_file(lines: DataFrame, file_name: str, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """The records of one file in a table of lines. Empty cells and columns that the file lacks are null."""
     own = lines.where(F.col("file_name") == file_name)
-    header = F.transform(split_cells(F.min_by("line", "line_no"), "|"), unquote)
+    header = split_cells(F.min_by("line", "line_no"), "|")
     header_line, names = own.agg(F.min("line_no"), header).first()
     places = {name: place for place, name in enumerate(names or [])}
 
     def value(name: str):
         if name not in places:
             return F.lit(None).cast("string")
-        return F.nullif(unquote(F.get("cells", places[name])), F.lit(""))
+        return F.nullif(F.get("cells", places[name]), F.lit(""))
 
     records = own.where((F.col("line_no") > F.lit(header_line)) & (F.col("line") != ""))
     cells = records.select(split_cells(F.col("line"), "|").alias("cells"))
