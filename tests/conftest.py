@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
 from ticketlake.settings import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
+from ticketlake.sources.inputs import Inputs
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def inputs(spark, tmp_path_factory):
+    """Makes input tables from lists of rows, given by table name."""
+    return lambda **tables: Inputs(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths meant for large data: groups are cut into blocks and nothing is broadcast."""

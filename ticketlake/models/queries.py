@@ -53,6 +53,6 @@ def zip_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_postal_codes(Inputs(spark, data_dir).tickets())
 
 
-def resolution_text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_text_topics(spark: SparkSession, data_dir: str, themes: int = 10) -> DataFrame:
     """Discover themes in the agencies' answers and tag each closed ticket with one."""
-    return tag_themes(Inputs(spark, data_dir).tickets())
+    return tag_themes(Inputs(spark, data_dir).tickets(), themes)

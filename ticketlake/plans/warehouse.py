@@ -1,7 +1,6 @@
 """The transformation run, which rebuilds the warehouse tables from the lake, and the full refresh around it."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +35,10 @@ class Warehouse:
         self.test_failures = Table(spark, f"{path}/test_failures")
         self.run_log = Table(spark, f"{path}/run_log")
 
+    def lookups(self, housing_agency: str = HOUSING_AGENCY) -> Lookups:
+        """The edition of the lookups that was loaded last."""
+        return Lookups(self.agency_lookup.read(), self.housing_lookup.read(), housing_agency)
+
     def transform(self, landed: DataFrame, lookup_lines: DataFrame, housing_agency: str = HOUSING_AGENCY) -> DataFrame:
         """Load a new edition of the lookups, rebuild all tables with it and test. Returns the run's log."""
         lookups = load_lookups(lookup_lines, self.agency_lookup, self.housing_lookup)
@@ -43,7 +46,7 @@ class Warehouse:
             StepResult("agency_lookup", lookups.agency.count(), "built"),
             StepResult("housing_lookup", lookups.housing.count(), "built"),
         ]
-        return self._store_log(steps + self._build_and_test(landed, replace(lookups, housing_agency=housing_agency)))
+        return self._store_log(steps + self._build_and_test(landed, self.lookups(housing_agency)))
 
     def rebuild(self, landed: DataFrame, lookups: Lookups) -> DataFrame:
         """Rebuild all tables with lookups that are already loaded, and test. Returns the run's log."""

@@ -101,13 +101,11 @@ class _Published:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current release does not read: replaced ones and drafts never published."""
-        used = self._used_drafts(self._release())
+        release = self._release()
+        used = {release.get("draft")}.union(*(entry["drafts"] for entry in release.get("months", {}).values()))
         drafts = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in drafts if name not in used]
 
-    def _used_drafts(self, release: dict) -> set[str]:
-        raise NotImplementedError
-
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         root = f"{self.path}/data"
         # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
@@ -152,9 +150,6 @@ class Table(_Published):
         self.publish(draft)
         return self.read_draft(draft)
 
-    def _used_drafts(self, release: dict) -> set[str]:
-        return {release.get("draft")}
-
 
 class MonthlyTable(_Published):
     """A table stored by month, whose months are replaced or extended one by one. Null is a month of its own."""
@@ -222,6 +217,3 @@ class MonthlyTable(_Published):
 
     def _draft_labels(self, draft: Draft) -> set[str]:
         return {name.partition("=")[2] for name in files.list_names(self.spark, f"{self.path}/data/{draft.name}")}
-
-    def _used_drafts(self, release: dict) -> set[str]:
-        return {draft for entry in release.get("months", {}).values() for draft in entry["drafts"]}
