@@ -43,7 +43,6 @@ def test_predicted_hours_beat_the_median_of_the_kind(spark, data_dir, tmp_path):
 
     error = np.mean([abs(np.log1p(row.predicted_hours) - np.log1p(row.actual_hours)) for row in found])
     baseline = np.mean([abs(np.log1p(usual) - np.log1p(hours)) for hours, usual in truth.values()])
-    print("RATIO", error / baseline)
     assert error <= 1.02 * baseline
     assert Table(spark, f"{tmp_path}/errors").read().first() == pytest.approx((len(found), error, baseline))
 
@@ -56,14 +55,13 @@ def test_risks_beat_the_share_of_the_kind(spark, data_dir, tmp_path):
 
     error = np.mean([(row.risk - row.missed) ** 2 for row in found])
     baseline = np.mean([(usual - missed) ** 2 for missed, usual in truth.values()])
-    print("RATIO", error / baseline)
     assert error <= 1.02 * baseline
     assert Table(spark, f"{tmp_path}/errors").read().first() == pytest.approx((len(found), error, baseline))
 
 
 def test_a_saved_model_scores_open_tickets_and_unseen_values(spark, inputs, tiny_dir, tmp_path):
     risks = {row.ticket_id: row.risk for row in queries.predict_missed_due_date(spark, tiny_dir, model_dir=str(tmp_path)).collect()}
-    model = MissedDueDate.load(spark, str(tmp_path))
+    model = MissedDueDate.load(spark, f"{tmp_path}/model")
 
     just_created = Inputs(spark, tiny_dir).tickets().drop("status", "closed_date", "resolution_description")
     rescored = dict(model.score(just_created).select("ticket_id", "estimate").collect())
@@ -101,7 +99,6 @@ def test_forecasts_hold_up_against_repeating_last_year(spark, request, folder):
     assert_same_rows((row[:3] for row in found), ((a, date(2025, m, 1), counts[a, 2025, m]) for a, m in slots))
     assert all(0 <= row.forecast_requests < float("inf") for row in found)
     baseline = sum(abs(counts[a, latest_year.get(m), m] - counts[a, 2025, m]) for a, m in slots)
-    print("RATIO", sum(abs(row.forecast_requests - row.actual_requests) for row in found) / baseline)
     assert sum(abs(row.forecast_requests - row.actual_requests) for row in found) <= 1.1 * baseline
 
 
@@ -174,6 +171,5 @@ def test_themes_of_the_city_tables_match_the_opening_sentences(spark, small_dir)
     answers = Inputs(spark, small_dir).tickets().where("status = 'Closed'").select("ticket_id", opening).dropna()
     tagged = queries.resolution_text_topics(spark, small_dir).join(answers, "ticket_id").toPandas()
     table = pd.crosstab(tagged.opening, tagged.topic_no)
-    print("RATIO", table.max(axis=0).sum() / len(tagged), table.max(axis=1).sum() / len(tagged), tagged.topic_terms.value_counts(), tagged.opening.value_counts().head(16))
     assert table.max(axis=0).sum() >= 0.9 * len(tagged)
     assert table.max(axis=1).sum() >= 0.9 * len(tagged)

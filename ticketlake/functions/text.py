@@ -6,6 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard CSV quoting, in which a quote is doubled. Without the second option the parser drops NUL characters.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def _unquote(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
@@ -27,7 +30,7 @@ def first_cells(record: Column, count: int) -> Column:
     It takes U+FFFF for the end of the record, so records with that character go the slow way.
     """
     names = [f"cell_{place}" for place in range(count)]
-    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), CSV_QUOTING)
     # The lambda binds the parsed record, so that it is parsed once and not once per cell.
     cells = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
     return F.when(record.contains("\uffff"), split_cells(record, ",")).otherwise(cells)

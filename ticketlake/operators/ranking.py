@@ -57,7 +57,7 @@ def best_row(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Preference]
 
 
 def best_row_with_totals(
-    rows: DataFrame, keys: Sequence[str], ranking: Sequence[Preference], **totals: Column
+    rows: DataFrame, keys: Sequence[str], ranking: Sequence[Preference], /, **totals: Column
 ) -> DataFrame:
     """The first row of each group, whole, next to aggregates over the group.
 

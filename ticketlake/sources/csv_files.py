@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import count_character, first_cells, split_cells
+from ticketlake.functions.text import CSV_QUOTING, count_character, first_cells, split_cells
 from ticketlake.operators.joins import join_summary
 from ticketlake.schema import RAW_SCHEMA
 from ticketlake.settings import rows_per_task
@@ -20,8 +20,8 @@ from ticketlake.sources.scratch import materialize
 
 # Standard CSV in which every character of a cell survives: quotes are doubled and nothing is trimmed.
 _CSV_OPTIONS = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

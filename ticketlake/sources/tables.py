@@ -207,6 +207,8 @@ class MonthlyTable(_Published):
         release = self._release()
         batches = release.get("batches", {})
         if stream in batches and batch_id <= batches[stream]:
+            # A stateful stream commits its state only when the batch is computed, so it is run into nothing.
+            rows.write.format("noop").mode("append").save()
             return
         draft = self.write(rows)
         entries = dict(release.get("months", {}))
