@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
-from ticketlake.settings import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
+from ticketlake.settings import BROADCAST_BYTES, EDGES_PER_TASK, ROWS_PER_GROUP, session_settings
 from ticketlake.sources.inputs import Inputs
 
 
@@ -66,7 +66,8 @@ def inputs(spark, tmp_path_factory):
 def as_if_huge(spark):
     """Make a few rows take the paths meant for large data: groups are cut into blocks and nothing is broadcast."""
     settings = {
-        ROWS_PER_TASK: 7,
+        ROWS_PER_GROUP: 7,
+        EDGES_PER_TASK: 7,
         BROADCAST_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

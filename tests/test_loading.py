@@ -110,7 +110,7 @@ def test_a_month_that_loses_rows_is_not_published_but_the_others_are(loader, mon
 def test_a_restarted_backfill_finds_its_work_from_the_lake_alone(spark, inputs, tmp_path):
     def new_loader() -> Loader:
         calendar = LoadCalendar(SNAPSHOT.today, first_year=2024)
-        return Loader(inputs(source_requests=SOURCE).source(), open_lake(spark, str(tmp_path)), calendar, 12)
+        return Loader(inputs(source_requests=SOURCE).source(), open_lake(spark, str(tmp_path)), calendar, [JANUARY])
 
     def stop(months):
         if JANUARY in months:

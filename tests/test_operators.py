@@ -15,7 +15,7 @@ from ticketlake.operators.kmeans import lloyd
 from ticketlake.operators.quantiles import exact_percentiles
 from ticketlake.operators.ranking import best_row, best_row_with_totals, greatest, smallest
 from ticketlake.operators.running import max_before, min_after, sum_before, with_running
-from ticketlake.settings import ROWS_PER_TASK, session_settings
+from ticketlake.settings import EDGES_PER_TASK, session_settings
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -64,8 +64,8 @@ def test_both_ways_to_choose_the_best_row_agree(spark):
     assert_same_rows(counted.collect(), [(*row, sizes[row[0]]) for row in winners])
 
 
-@pytest.mark.parametrize("rows_per_task", [40, 100_000])
-def test_components_of_chains_stars_and_random_edges(spark, rows_per_task):
+@pytest.mark.parametrize("edges_per_task", [40, 100_000])
+def test_components_of_chains_stars_and_random_edges(spark, edges_per_task):
     rng = random.Random(0)
     chain = [(node, node + 1) for node in range(600)]
     star = [(1000, leaf) for leaf in range(1001, 1300)]
@@ -78,7 +78,7 @@ def test_components_of_chains_stars_and_random_edges(spark, rows_per_task):
         group_of.update(dict.fromkeys(merged, merged))
 
     found = defaultdict(list)
-    with session_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+    with session_settings(spark, {EDGES_PER_TASK: edges_per_task}):
         for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
             found[component].append(node)
     assert all(sorted(members) == sorted(group_of[component]) for component, members in found.items())

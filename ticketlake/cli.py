@@ -83,8 +83,9 @@ def _calendar(options: Options) -> LoadCalendar:
 
 
 def _loader(spark: SparkSession, options: Options, months_per_wave: int | None = None) -> Loader:
-    source = spark.read.schema(RAW_SCHEMA).parquet(options.source)
-    return Loader(source, open_lake(spark, options.lake), _calendar(options), months_per_wave)
+    source, calendar = spark.read.schema(RAW_SCHEMA).parquet(options.source), _calendar(options)
+    wave_starts = calendar.all_months()[::months_per_wave] if months_per_wave else ()
+    return Loader(source, open_lake(spark, options.lake), calendar, wave_starts)
 
 
 def _show(rows: DataFrame) -> None:

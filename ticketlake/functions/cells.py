@@ -5,18 +5,15 @@ cast stands behind a pattern. The patterns end in `\\z` because `$` would let a
 SQL text: they are applied to dozens of columns at once, and text reaches the JVM in one call.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.schema import NULL_TOKENS
 
 DECIMAL_PATTERN = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
-_MONTH_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-"
 
 # What a cell must look like to be cast. Times are written like 2024-05-17T08:30:00.000; numbers may have outer spaces.
 _PATTERNS = {
-    T.TimestampNTZType(): _MONTH_PATTERN + "[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}",
+    T.TimestampNTZType(): "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}",
     T.LongType(): " *[+-]?[0-9]+ *",
     T.DoubleType(): f" *{DECIMAL_PATTERN} *",
 }
@@ -36,9 +33,3 @@ def typed_sql(field: T.StructField) -> str:
     if field.dataType == T.DoubleType():
         is_valid += f" AND ABS({value}) < DOUBLE('Infinity')"
     return f"IF({is_valid}, {value}, NULL)"
-
-
-def leading_month(cell: Column) -> Column:
-    """The month whose `yyyy-MM-` starts the cell, even if the rest of it is no valid time."""
-    first_day = F.concat(F.substring(cell, 1, 8), F.lit("01"))
-    return F.when(cell.rlike(f"^{_MONTH_PATTERN}"), first_day.try_cast("date"))

@@ -54,4 +54,4 @@ def capitals(text: Column) -> Column:
 
 def tidy(text: Column) -> Column:
     """The text in capitals, with each run of spaces, tabs and no-break spaces as one space and none outside."""
-    return capitals(F.trim(F.regexp_replace(text, "[ \t\u00a0]{2,}|[\t\u00a0]", " ")))
+    return F.trim(F.regexp_replace(capitals(text), "[ \t\u00a0]{2,}|[\t\u00a0]", " "))

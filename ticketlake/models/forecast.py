@@ -21,6 +21,9 @@ SEASON_PRIOR_REQUESTS = 20
 # The part of the usual yearly growth that is expected to go on.
 GROWTH_DAMPING = 0.6
 
+# Season and level can only be told apart in two years' worth of months. With fewer, the baseline is the forecast.
+LEAST_HISTORY_MONTHS = 24
+
 
 def _yearly_growth(totals: dict[int, int]) -> float:
     """The damped median ratio between the typical months of consecutive years."""
@@ -63,10 +66,12 @@ def forecast_volume(tickets: DataFrame, first_year: int, forecast_year: int) ->
     series = series.withColumn("season", (in_month + SEASON_PRIOR_REQUESTS) / (in_any_month + SEASON_PRIOR_REQUESTS))
     recent, recent_season = (F.sum(F.when(is_recent, F.col(name))).over(agency) for name in ("calm", "season"))
 
+    modelled = recent / recent_season * F.col("season") * _yearly_growth(totals)
+    baseline = F.zeroifnull(F.max_by(seen, F.when(seen.isNotNull(), month)).over(same_name))
     forecasts = series.withColumns(
         {
-            "forecast_requests": recent / recent_season * F.col("season") * _yearly_growth(totals),
-            "baseline_requests": F.zeroifnull(F.max_by(seen, F.when(seen.isNotNull(), month)).over(same_name)),
+            "forecast_requests": modelled if len(observed) >= LEAST_HISTORY_MONTHS else baseline.cast("double"),
+            "baseline_requests": baseline,
             "has_history": F.sum(seen).over(agency) > 0,
         }
     )

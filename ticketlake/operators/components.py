@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_summary
-from ticketlake.settings import rows_per_task
+from ticketlake.settings import edges_per_task
 from ticketlake.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes without an edge to another node are left out; `with_component` treats them as their own component.
     """
-    limit = rows_per_task(edges.sparkSession)
+    limit = edges_per_task(edges.sparkSession)
     edges = _simple_graph(edges)
     merges = []
     for seed in itertools.count():

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.settings import rows_per_task
+from ticketlake.settings import rows_per_group
 
 
 def fill_slots(
@@ -32,7 +32,7 @@ def fill_slots(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Write each row out as often as its `copies` column says. Many copies of one row are shared among tasks."""
     spark = rows.sparkSession
-    chunk = rows_per_task(spark)
+    chunk = rows_per_group(spark)
     values = [name for name in rows.columns if name != copies]
     offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))
     chunks = rows.where(F.col(copies) > 0).withColumn("_offset", F.explode(offsets))

@@ -5,7 +5,7 @@ Points are rows with a `vector` and a `weight`. A step is one aggregation; only
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Centre = tuple[float, ...]
@@ -14,21 +14,23 @@ Centre = tuple[float, ...]
 _UNROLLED_DIMENSIONS = 8
 
 
-def _squared_distance(centre: Centre) -> Column:
-    if len(centre) <= _UNROLLED_DIMENSIONS:
-        gaps = [F.col("vector")[axis] - value for axis, value in enumerate(centre)]
-        return sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
-    squares = F.zip_with("vector", F.lit(list(centre)), lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _squared_distance_sql(centre: Centre) -> str:
+    values = [f"({float(value)!r}D)" for value in centre]
+    if len(values) <= _UNROLLED_DIMENSIONS:
+        gaps = (f"(vector[{axis}] - {value})" for axis, value in enumerate(values))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    squares = f"ZIP_WITH(vector, ARRAY({', '.join(values)}), (own, other) -> (own - other) * (own - other))"
+    return f"AGGREGATE({squares}, 0D, (total, square) -> total + square)"
 
 
 def assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add each point's nearest `cluster`, counted from 0 and the lowest on a tie, and its `squared_distance`."""
-    options = (
-        F.struct(_squared_distance(centre).alias("squared_distance"), F.lit(cluster).alias("cluster"))
+    # SQL text, because the expression is built anew for each step and text reaches the JVM in one call.
+    options = ", ".join(
+        f"STRUCT({_squared_distance_sql(centre)} AS squared_distance, {cluster} AS cluster)"
         for cluster, centre in enumerate(centres)
     )
-    return points.withColumn("_nearest", F.array_min(F.array(*options))).select(*points.columns, "_nearest.*")
+    return points.withColumn("_nearest", F.expr(f"ARRAY_MIN(ARRAY({options}))")).select(*points.columns, "_nearest.*")
 
 
 def cluster_means(assigned: DataFrame) -> dict[int, Centre]:

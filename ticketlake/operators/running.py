@@ -7,12 +7,13 @@ one summary row per block.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_summary
-from ticketlake.settings import rows_per_task
+from ticketlake.operators.skew import by_group_size
 from ticketlake.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -27,10 +28,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
 
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of `value` as a plain window function."""
         direction = F.desc if self.backwards else F.asc
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sum_before(value: Column) -> Running:
@@ -53,29 +55,23 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
 
     Rows that are equal in keys and order cannot be told apart and stay in one block, so collapse them first.
     """
-    rows = materialize(rows)
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > rows_per_task(rows.sparkSession)).isEmpty():
-        return rows.withColumns(
-            {
-                name: each.combine(each.aggregate(each.value).over(each.window(keys, order)), F.lit(None))
-                for name, each in columns.items()
-            }
-        )
-    return _run_in_blocks(rows, keys, order, columns)
-
-
-def _run_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    at_once, in_blocks = (partial(way, keys=keys, order=order, columns=columns) for way in (_at_once, _in_blocks))
+    return by_group_size(materialize(rows), keys, at_once, in_blocks) if keys else in_blocks(rows)
+
+
+def _at_once(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    nothing = F.lit(None)
+    return rows.withColumns({name: c.combine(c.over(c.value, keys, order), nothing) for name, c in columns.items()})
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     # Range bounds come from a sample. Storing the rows fixes their blocks for both passes and for any retry.
     blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    block_keys = [*keys, _BLOCK]
-
-    summaries = blocked.groupBy(*block_keys).agg(*(each.aggregate(each.value).alias(n) for n, each in columns.items()))
-    carried = summaries.select(
-        *block_keys,
-        *(each.aggregate(F.col(n)).over(each.window(keys, [_BLOCK])).alias(f"_far_{n}") for n, each in columns.items()),
-    )
-    local = blocked.withColumns(
-        {name: each.aggregate(each.value).over(each.window(block_keys, order)) for name, each in columns.items()}
-    )
-    combined = {name: each.combine(F.col(name), F.col(f"_far_{name}")) for name, each in columns.items()}
-    return join_summary(local, carried, block_keys).withColumns(combined).select(*rows.columns, *columns)
+    block = [*keys, _BLOCK]
+
+    summaries = blocked.groupBy(*block).agg(*(c.aggregate(c.value).alias(name) for name, c in columns.items()))
+    far = F.struct(*(c.over(F.col(name), keys, [_BLOCK]).alias(name) for name, c in columns.items()))
+    local = blocked.withColumns({name: c.over(c.value, block, order) for name, c in columns.items()})
+    combined = {name: c.combine(F.col(name), F.col("_far")[name]) for name, c in columns.items()}
+    carried = join_summary(local, summaries.select(*block, far.alias("_far")), block)
+    return carried.withColumns(combined).select(*rows.columns, *columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_summary
-from ticketlake.operators.ranking import best_row, best_row_with_totals, greatest, smallest
+from ticketlake.operators.ranking import best_row, best_wide_row_with_totals, greatest, smallest
 from ticketlake.plans.lookups import PROGRAM, Lookups, enrich
 from ticketlake.schema import INCIDENT_KEY
 
@@ -21,7 +21,7 @@ def kept_tickets(tickets: DataFrame) -> DataFrame:
 
 def deduplicate(tickets: DataFrame) -> DataFrame:
     """One whole ticket per incident, with the number of the incident's rows that have an id as `report_count`."""
-    return best_row_with_totals(tickets, INCIDENT_KEY, KEEP_ORDER, report_count=F.count("ticket_id"))
+    return best_wide_row_with_totals(tickets, INCIDENT_KEY, KEEP_ORDER, report_count=F.count("ticket_id"))
 
 
 def build_intermediate(staging: DataFrame, lookups: Lookups) -> DataFrame:

@@ -1,14 +1,15 @@
 """Turning the source's text rows into typed lake rows, and setting aside those that typing would damage."""
 
+import operator
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.cells import filled_sql, leading_month, typed_sql
-from ticketlake.functions.times import in_months
+from ticketlake.functions.cells import filled_sql, typed_sql
 from ticketlake.months import add_months
 from ticketlake.schema import LANDED_TYPES, TICKET_COLUMNS, TYPED_SCHEMA
 from ticketlake.sources.tables import Table
@@ -31,29 +32,34 @@ def type_rows(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*typed, *(f"`{name}`" for name in present if name not in TICKET_COLUMNS))
 
 
-def source_month() -> Column:
-    """The month under which the source serves a raw row."""
-    return leading_month(F.col("created_date"))
+def _prefix(month: date) -> str:
+    return f"{month:%Y-%m-}"
 
 
-def fetch_months(source: DataFrame, months: Collection[date]) -> DataFrame:
-    """The raw rows of some months, with their `file_month`."""
+def is_served_in(months: Collection[date]) -> Column:
+    """Whether the `yyyy-MM-` of one of the months starts a raw row's creation time, even if the rest is no time."""
     if not months:
-        return source.withColumn("file_month", source_month()).limit(0)
-    # A half-open range on the text itself is what a scan can push down; the month test then closes the gaps.
+        return F.lit(False)
+    # A half-open range on the text itself is what a scan can push down; the list then closes the gaps.
     created = F.col("created_date")
-    in_range = (created >= f"{min(months):%Y-%m-}") & (created < f"{add_months(max(months), 1):%Y-%m-}")
-    return source.where(in_range).withColumn("file_month", source_month()).where(in_months("file_month", months))
+    in_range = (created >= _prefix(min(months))) & (created < _prefix(add_months(max(months), 1)))
+    return created.isNotNull() & in_range & F.substring(created, 1, 8).isin(*map(_prefix, months))
+
+
+def fetch_months(source: DataFrame, months: Collection[date]) -> DataFrame:
+    """The raw rows of some months, with their `file_month`."""
+    month = F.substring("created_date", 1, 7).try_cast("date")
+    return source.where(is_served_in(months)).withColumn("file_month", month)
 
 
-def faults() -> Column:
-    """The sorted names of a raw row's columns that are required but unusable, or filled but not typeable."""
+def _fault_checks() -> dict[str, Column]:
+    """By sorted column name, whether a raw cell is required but unusable, or filled but not typeable."""
 
-    def fault(name: str) -> str:
+    def check(name: str) -> Column:
         matters = "TRUE" if name in REQUIRED_COLUMNS else f"{filled_sql(name)} IS NOT NULL"
-        return f"IF({matters} AND {typed_sql(TYPED_SCHEMA[name])} IS NULL, '{name}', NULL)"
+        return F.expr(f"{matters} AND {typed_sql(TYPED_SCHEMA[name])} IS NULL")
 
-    return F.array_compact(F.array(*(F.expr(fault(name)) for name in sorted({*REQUIRED_COLUMNS, *LANDED_TYPES}))))
+    return {name: check(name) for name in sorted({*REQUIRED_COLUMNS, *LANDED_TYPES})}
 
 
 @dataclass(frozen=True)
@@ -66,10 +72,11 @@ class Triage:
 
 def land_with_quarantine(source: DataFrame, accepted: Table, quarantine: Table) -> Triage:
     """Write sound rows typed, and faulty rows raw with their `faults`. Neither is published unless they add up."""
-    judged = source.withColumn("faults", faults())
-    is_sound = F.size("faults") == 0
-    sound = accepted.write(type_rows(judged.where(is_sound).drop("faults")))
-    faulty = quarantine.write(judged.where(~is_sound))
+    checks = _fault_checks()
+    is_faulty = reduce(operator.or_, checks.values())
+    faults = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    sound = accepted.write(type_rows(source.where(~is_faulty)))
+    faulty = quarantine.write(source.where(is_faulty).withColumn("faults", faults))
 
     triage = Triage(accepted.read_draft(sound).count(), quarantine.read_draft(faulty).count())
     if triage.accepted_rows + triage.quarantined_rows != (expected := source.count()):

@@ -5,9 +5,11 @@ go through one Spark job, and each is published only if as many rows were stored
 """
 
 import logging
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +37,14 @@ def _rows_per_month(rows: DataFrame) -> dict[date, int]:
 class Loader:
     """Loads raw `source` rows into a `lake`. Each method returns the months that it published.
 
-    `months_per_wave` splits a long backfill into separately published waves, which limits what a stop can lose.
+    Each month in `wave_starts` begins a separately published part of a backfill, which limits what a stop can lose.
     `before_publish` is called with the months of each checked wave and may veto it by raising.
     """
 
     source: DataFrame
     lake: MonthlyTable
     calendar: LoadCalendar
-    months_per_wave: int | None = None
+    wave_starts: Sequence[date] = ()
     before_publish: Callable[[list[date]], None] | None = None
 
     def pending(self, months: Sequence[date], overwrite: bool = False) -> list[date]:
@@ -72,9 +74,9 @@ class Loader:
         return self._backfill(self.pending(self.calendar.all_months(), overwrite))
 
     def _backfill(self, months: list[date]) -> list[date]:
-        size = self.months_per_wave or max(len(months), 1)
-        for start in range(0, len(months), size):
-            wave = months[start : start + size]
+        starts = sorted(self.wave_starts)
+        for _, members in groupby(months, key=lambda month: bisect(starts, month)):
+            wave = list(members)
             self._land(fetch_months(self.source, wave), wave)
         return months
 

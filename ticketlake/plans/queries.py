@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.measures import is_closed, resolution_hours
 from ticketlake.functions.times import in_months
-from ticketlake.months import SNAPSHOT, LoadCalendar
+from ticketlake.months import SNAPSHOT, LoadCalendar, add_months
 from ticketlake.operators.joins import join_summary
 from ticketlake.plans import dashboard, reports
 from ticketlake.plans.conversion import convert_files, validate_files
@@ -151,15 +151,14 @@ def backfill_restart(
 ) -> DataFrame:
     """Recovery drill: stop a backfill while one month is written but unpublished, then run it again."""
     lake = open_lake(spark, scratch_path(spark, "lake"))
-    wave = calendar.all_months().index(stop_at)
-    loader = Loader(Inputs(spark, data_dir).source(), lake, calendar, months_per_wave=wave)
+    loader = Loader(Inputs(spark, data_dir).source(), lake, calendar)
 
     def stop(months: list[date]) -> None:
         if stop_at in months:
             raise InterruptedError(f"stopped before publishing {stop_at:%Y-%m}")
 
     with suppress(InterruptedError):
-        replace(loader, before_publish=stop).backfill()
+        replace(loader, wave_starts=(stop_at, add_months(stop_at, 1)), before_publish=stop).backfill()
     last_release_of_first_run = lake.release_number()
     loader.backfill()
 

@@ -1,4 +1,7 @@
-"""Column-by-column descriptions of the source and the lake, each from a single scan."""
+"""Column-by-column descriptions of the source and the lake. Each reads every cell once."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +13,31 @@ from ticketlake.schema import LANDED_TYPES, TICKET_COLUMNS, TYPED_SCHEMA
 from ticketlake.sources.literals import literal_frame
 
 
-def audit_cells(source: DataFrame) -> DataFrame:
-    """Per source column, how many cells are null, spell out null, cannot be typed or are good."""
-    unreadable = [f"{typed_sql(TYPED_SCHEMA[name])} IS NULL AS {name}_unreadable" for name in LANDED_TYPES]
+def _audit_columns(source: DataFrame, names: Sequence[str]) -> DataFrame:
+    unreadable = [f"{typed_sql(TYPED_SCHEMA[name])} IS NULL AS {name}_unreadable" for name in names]
 
     def tally(name: str) -> str:
         filled = filled_sql(name)
-        bad = f"IF({name}_unreadable, {filled}, NULL)" if name in LANDED_TYPES else "STRING(NULL)"
+        bad = f"IF({name}_unreadable, {filled}, NULL)" if name in LANDED_TYPES else None
+        bad_cells, example = (f"COUNT({bad})", f"MIN({bad})") if bad else ("0L", "STRING(NULL)")
         return f"""STRUCT(
             '{name}' AS column_name,
             COUNT(*) - COUNT({name}) AS null_cells,
             COUNT({name}) - COUNT({filled}) AS token_cells,
-            COUNT({bad}) AS bad_cells,
-            COUNT({filled}) - COUNT({bad}) AS good_cells,
-            MIN({bad}) AS bad_example)"""
+            {bad_cells} AS bad_cells,
+            COUNT({filled}) - {bad_cells} AS good_cells,
+            {example} AS bad_example)"""
+
+    tallies = F.expr(f"ARRAY({', '.join(map(tally, names))})")
+    return source.selectExpr(*names, *unreadable).agg(tallies.alias("columns")).select(F.inline("columns"))
 
-    tallies = F.array(*(F.expr(tally(name)) for name in TICKET_COLUMNS))
-    return source.selectExpr("*", *unreadable).agg(tallies.alias("columns")).select(F.inline("columns"))
+
+def audit_cells(source: DataFrame) -> DataFrame:
+    """Per source column, how many cells are null, spell out null, cannot be typed or are good."""
+    texts = [name for name in TICKET_COLUMNS if name not in LANDED_TYPES]
+    # Each scan reads its own columns, so nothing is read twice, and its code stays short enough to be compiled.
+    column_sets = (list(LANDED_TYPES), texts[::2], texts[1::2])
+    return reduce(DataFrame.union, (_audit_columns(source, names) for names in column_sets))
 
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,26 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-ROWS_PER_TASK = "spark.ticketlake.rowsPerTask"
+ROWS_PER_GROUP = "spark.ticketlake.rowsPerGroup"
+EDGES_PER_TASK = "spark.ticketlake.edgesPerTask"
 BROADCAST_BYTES = "spark.ticketlake.broadcastBytes"
 
+# The JVM never compiles a method of over 8000 bytes, and the code generated for all ticket columns is about that long,
+# which makes a stage several times slower. Set lookups shorten it, and what is still too long runs in separate pieces.
+WIDE_ROW_SETTINGS = {
+    "spark.sql.optimizer.inSetConversionThreshold": 1,
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+}
 
-def rows_per_task(spark: SparkSession) -> int:
+
+def rows_per_group(spark: SparkSession) -> int:
     """The number of rows above which a group is no longer left to a single task."""
-    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+    return int(spark.conf.get(ROWS_PER_GROUP, "10000"))
+
+
+def edges_per_task(spark: SparkSession) -> int:
+    """The counted number of edges up to which one task resolves what is left of a graph."""
+    return int(spark.conf.get(EDGES_PER_TASK, "250000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -40,6 +53,7 @@ def build_session(app_name: str = "ticketlake") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config(map=WIDE_ROW_SETTINGS)
         # Recording the Python call site of every column expression triples the time it takes to build wide plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

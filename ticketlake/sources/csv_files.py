@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import CSV_QUOTING, count_character, first_cells, split_cells
 from ticketlake.operators.joins import join_summary
 from ticketlake.schema import RAW_SCHEMA
-from ticketlake.settings import rows_per_task
+from ticketlake.settings import rows_per_group
 from ticketlake.sources.scratch import materialize
 
 # Standard CSV in which every character of a cell survives: quotes are doubled and nothing is trimmed.
@@ -57,7 +57,7 @@ class CsvFiles:
     def __init__(self, lines: DataFrame):
         self._lines = lines.withColumns(
             {
-                "block": F.floor(F.col("line_no") / rows_per_task(lines.sparkSession)),
+                "block": F.floor(F.col("line_no") / rows_per_group(lines.sparkSession)),
                 "quotes": count_character(F.col("line"), '"'),
                 "filled": F.col("line") != "",
             }

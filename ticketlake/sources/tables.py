@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketlake.functions.times import in_months
-from ticketlake.settings import session_settings
+from ticketlake.settings import WIDE_ROW_SETTINGS, session_settings
 from ticketlake.sources import files
 
 Month = date | None
@@ -28,14 +28,8 @@ Month = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADOPTED = "adopted"
 
-_WRITE_SETTINGS = {
-    # The cost of a partitioned write lies in its files, so even a few megabytes are worth all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # The JVM never compiles a method of over 8000 bytes, and the code generated for all ticket columns comes close.
-    # Set lookups make it shorter, and a stage that is still too long is run as separately compiled pieces.
-    "spark.sql.optimizer.inSetConversionThreshold": 1,
-    "spark.sql.codegen.hugeMethodLimit": 8000,
-}
+# The cost of a partitioned write lies in its files, so even a few megabytes are worth all cores.
+_WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def _label(month: Month) -> str:

@@ -22,10 +22,11 @@ from ticketlake.operators.running import max_before, sum_before, with_running
 from ticketlake.sources.scratch import materialize
 from ticketlake.spatial.grid import cell_of, placed, with_cells
 
-_SPOT = ["problem", "x", "y", "slot"]
+# Times come first, because Spark's sort compares a prefix of the first key before it looks at whole rows.
+_SPOT = ["slot", "x", "y", "problem"]
 _MOMENT = ["time", "x", "y", "problem"]
 _PATCH = ["slot", "cell_x", "cell_y", "problem"]
-_SEARCH_KEY = ["problem", "search_x", "search_y", "search_slot"]
+_SEARCH_KEY = ["search_slot", "search_x", "search_y", "problem"]
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,18 @@ def _reports(tickets: DataFrame, reach: Reach) -> DataFrame:
 def _join_nearby(seekers: DataFrame, targets: DataFrame, feet: int) -> DataFrame:
     """Each seeker with the targets (as struct `near`) of its own or the previous slot that may be within `feet`.
 
-    Targets are filed under squares twice as wide as the distance, so a seeker has to visit only four of them.
+    Targets are filed under squares four times as wide as the distance. A seeker visits its own square, and those
+    next to it only if it is that close to their edge.
     """
-    side = 2 * feet
+    side = 4 * feet
 
     def squares(axis: str) -> Column:
-        own = cell_of(axis, side)
-        return F.explode(F.array(own, F.when(F.col(axis) % side < feet, own - 1).otherwise(own + 1)))
+        own, offset = cell_of(axis, side), F.col(axis) % side
+        return F.explode(
+            F.when(offset < feet, F.array(own, own - 1))
+            .when(offset >= side - feet, F.array(own, own + 1))
+            .otherwise(F.array(own))
+        )
 
     visits = (
         seekers.withColumn("search_x", squares("x"))
@@ -101,7 +107,7 @@ def forerunners(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
     # A spot that lies wholly within a moment's reach answers from its summary. Only the others need their timeline.
     whole = _join_nearby(seekers, spots, reach.feet).where(overlaps & is_inside)
-    lasting = spots.where(F.col("earliest") < F.col("latest"))
+    lasting = materialize(spots.where(F.col("earliest") < F.col("latest")))
     partly = _join_nearby(seekers, lasting, reach.feet).where(overlaps & ~is_inside)
     timelines = moments.join(lasting, _SPOT, "left_semi")
     found = whole.select(*_MOMENT, "near", "near.tickets", "near.latest", "near.latest_id").unionByName(

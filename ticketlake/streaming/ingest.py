@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import in_months, month_of
+from ticketlake.functions.times import month_of
 from ticketlake.months import LoadCalendar
-from ticketlake.plans.landing import fetch_months, source_month, type_rows
+from ticketlake.plans.landing import fetch_months, is_served_in, type_rows
 from ticketlake.plans.loading import open_lake
 from ticketlake.plans.lookups import Lookups, enrich
 from ticketlake.sources.inputs import warehouse_names
@@ -29,8 +29,7 @@ class LandRequests(StreamJob):
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_covered = in_months(source_month(), self.months).eqNullSafe(True)
-        strays = batch.where(~is_covered).withColumns(
+        strays = batch.where(~is_served_in(self.months)).withColumns(
             {"created_text": F.col("created_date"), "file_month": F.lit(None).cast("date")}
         )
         self.lake.append_batch(type_rows(fetch_months(batch, self.months)), self.stream_id, batch_id)
