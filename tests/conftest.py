@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
-from ticketlake.settings import BROADCAST_BYTES, EDGES_PER_TASK, ROWS_PER_GROUP, session_settings
+from ticketlake.settings import BROADCAST_BYTES, EDGES_PER_TASK, FOLDERS_PER_MERGE, ROWS_PER_GROUP, session_settings
 from ticketlake.sources.inputs import Inputs
 
 
@@ -74,3 +74,10 @@ def as_if_huge(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def merging_often(spark):
+    """Make the tables of streams merge their folders after a few micro-batches."""
+    with session_settings(spark, {FOLDERS_PER_MERGE: 3}):
+        yield

@@ -14,7 +14,7 @@ from ticketlake.plans.landing import RowCountMismatch, Triage, land_with_quarant
 from ticketlake.plans.loading import Loader, open_lake
 from ticketlake.schema import TYPED_SCHEMA
 from ticketlake.sources.literals import literal_frame
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import Table, unused_folders
 
 NOVEMBER, DECEMBER, JANUARY, CURRENT = date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1), date(2026, 3, 1)
 
@@ -120,7 +120,7 @@ def test_a_restarted_backfill_finds_its_work_from_the_lake_alone(spark, inputs,
         replace(new_loader(), before_publish=stop).backfill()
     second = new_loader()
     assert ids(second.lake) == ["day 32", "december", "november"]
-    assert len(second.lake.unused_folders()) == 1
+    assert len(unused_folders(spark, second.lake.path)) == 1
 
     second.backfill()
     assert ids(second.lake) == ["current", "day 32", "december", "january", "november"]

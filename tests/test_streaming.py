@@ -46,7 +46,7 @@ def stop_after(function):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch, name):
+def test_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch, merging_often, name):
     table = "source_requests" if JOBS[name] is LandRequests else "request_updates"
     rows, inbox = TABLES[table], tmp_path / "inbox"
     tables = Inputs(spark, write_tables(tmp_path / "all", **TABLES))

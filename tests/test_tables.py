@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows
 from ticketlake.sources import files
 from ticketlake.sources.literals import literal_frame
 from ticketlake.sources.scratch import materialize, scratch_path, temporary_scratch
-from ticketlake.sources.tables import MonthlyTable, Table
+from ticketlake.sources.tables import MicroBatch, MonthlyTable, Table, unused_folders
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -53,7 +53,7 @@ def test_replacing_deletes_nothing_and_earlier_readers_keep_their_rows(spark, tm
     assert_same_rows(table.read().collect(), [(MARCH, "b")])
     assert_same_rows(before.collect(), [(JANUARY, "a")])
     assert (tmp_path / "notes.txt").exists()
-    (unused,) = table.unused_folders()
+    (unused,) = unused_folders(spark, table.path)
     assert all(unused in path for path in before.inputFiles())
 
 
@@ -80,11 +80,25 @@ def test_adopted_files_serve_until_their_month_is_replaced(monthly, tmp_path, fr
 
 
 def test_a_replayed_batch_is_appended_once(monthly, frame):
-    for stream, batch_id, value in [("s", 0, "a"), ("s", 1, "b"), ("s", 1, "replayed"), ("other", 0, "c")]:
-        monthly.append_batch(frame((JANUARY, value)), stream, batch_id)
+    for stream, number, value in [("s", 0, "a"), ("s", 1, "b"), ("s", 1, "replayed"), ("other", 0, "c")]:
+        monthly.append_batch(frame((JANUARY, value)), MicroBatch(stream, number))
     assert sorted(row.value for row in monthly.read().collect()) == ["a", "b", "c"]
 
 
+def test_compaction_rewrites_only_scattered_months_and_remembers_the_batches(monthly, frame):
+    monthly.append_batch(frame((JANUARY, "a"), (MARCH, "b")), MicroBatch("s", 0))
+    monthly.append_batch(frame((JANUARY, "c")), MicroBatch("s", 1))
+    march_files = monthly.read([MARCH]).inputFiles()
+
+    assert monthly.compact() == [JANUARY]
+    monthly.append_batch(frame((JANUARY, "replayed")), MicroBatch("s", 1))
+    assert_same_rows(monthly.read().collect(), [(JANUARY, "a"), (MARCH, "b"), (JANUARY, "c")])
+    assert len(monthly.read([JANUARY]).inputFiles()) == 1
+    assert monthly.read([MARCH]).inputFiles() == march_files
+    unused = unused_folders(monthly.spark, monthly.path)
+    assert len(unused) == 2 and not any(folder in path for folder in unused for path in monthly.read().inputFiles())
+
+
 def test_a_release_is_never_overwritten(spark, tmp_path):
     files.create_text(spark, str(tmp_path), "1.json", "first")
     with pytest.raises(FileExistsError):

@@ -21,7 +21,7 @@ from ticketlake.sources.csv_files import read_lines
 from ticketlake.sources.inputs import SELECTIONS_SCHEMA
 from ticketlake.sources.literals import literal_frame
 from ticketlake.sources.scratch import temporary_scratch
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import Table, unused_folders
 from ticketlake.streaming.counting import DuplicateIncidents, HourlyActivity, SurgeAlerts
 from ticketlake.streaming.current_state import MonthlyReport, OverdueAlerts, TicketState
 from ticketlake.streaming.ingest import EnrichUpdates, LandRequests
@@ -176,7 +176,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 def _unused(spark: SparkSession, options: Options) -> None:
     """Name the data folders that a table no longer reads, for a retention policy to expire."""
-    for folder in Table(spark, options.table).unused_folders():
+    for folder in unused_folders(spark, options.table):
         print(folder)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.functions.times import EPOCH
-from ticketlake.operators.skew import by_group_size
 
 
 @dataclass(frozen=True)
@@ -68,25 +67,8 @@ def best_row_with_totals(
     schema = rows.schema
     payload = [name for name in schema.names if name not in keys]
     rank = [field for step in ranking for field in step.ascending_fields(schema[step.column].dataType)]
-    best = F.min(F.struct(*rank, F.struct(*payload).alias("row")))
-    grouped = rows.groupBy(*keys).agg(best.alias("_best"), *(total.alias(name) for name, total in totals.items()))
+    # Packed before the sort, a wide row is copied as one block of bytes instead of cell by cell.
+    packed = rows.select(*keys, F.struct(*rank, F.struct(*payload).alias("row")).alias("_ranked"))
+    aggregates = (total.alias(name) for name, total in {"_best": F.min("_ranked"), **totals}.items())
+    grouped = packed.select("*", "_ranked.row.*").groupBy(*keys).agg(*aggregates)
     return grouped.select(*keys, "_best.row.*", *totals).select(*schema.names, *totals)
-
-
-def best_wide_row_with_totals(
-    rows: DataFrame, keys: Sequence[str], ranking: Sequence[Preference], /, **totals: Column
-) -> DataFrame:
-    """`best_row_with_totals` for a stored table with dozens of columns, in which most groups are a single row.
-
-    Combining before the shuffle saves such groups nothing and costs a sort of whole rows, so only large groups are
-    combined. The others are ranked in a window, in about half the time. The key columns are scanned once more.
-    """
-    remaining = [name for name in rows.columns if name not in keys]
-    in_order = Window.partitionBy(*keys).orderBy(*(step.sort_order() for step in ranking), *remaining)
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def rank(part: DataFrame) -> DataFrame:
-        summed = {name: total.over(whole_group) for name, total in totals.items()}
-        return part.withColumns({**summed, "_rank": F.row_number().over(in_order)}).where("_rank = 1").drop("_rank")
-
-    return by_group_size(rows, keys, rank, lambda part: best_row_with_totals(part, keys, ranking, **totals))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import in_months, midnight, month_of
-from ticketlake.operators.ranking import best_row, best_wide_row_with_totals, greatest, smallest
+from ticketlake.operators.ranking import best_row, best_row_with_totals, greatest, smallest
 from ticketlake.plans.incidents import REPORT_COLUMNS, kept_tickets
 from ticketlake.plans.reports import monthly_figures
 from ticketlake.schema import TICKET_COLUMNS
@@ -101,6 +101,6 @@ def repair_ids(landed: DataFrame, repaired: MonthlyTable, unidentified: Table) -
     rows = landed.select(*TICKET_COLUMNS, "file_month")
     has_id = F.col("unique_key").isNotNull()
     totals = {"copies": F.count("*"), "files": F.collect_set("file_month")}
-    kept = best_wide_row_with_totals(rows.where(has_id), ["unique_key"], FRESHEST_ROW, **totals)
+    kept = best_row_with_totals(rows.where(has_id), ["unique_key"], FRESHEST_ROW, **totals)
     unidentified.replace(rows.where(~has_id))
     repaired.replace(kept.withColumn("file_count", F.size("files").cast("long")).drop("files"))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 ROWS_PER_GROUP = "spark.ticketlake.rowsPerGroup"
 EDGES_PER_TASK = "spark.ticketlake.edgesPerTask"
 BROADCAST_BYTES = "spark.ticketlake.broadcastBytes"
+FOLDERS_PER_MERGE = "spark.ticketlake.foldersPerMerge"
 
 # The JVM never compiles a method of over 8000 bytes, and the code generated for all ticket columns is about that long,
 # which makes a stage several times slower. Set lookups shorten it, and what is still too long runs in separate pieces.
@@ -32,6 +33,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def folders_per_merge(spark: SparkSession) -> int:
+    """The number of folders of like size at which a stream's table rewrites them as one."""
+    return max(2, int(spark.conf.get(FOLDERS_PER_MERGE, "10")))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the duration of a block, then put back what was there."""

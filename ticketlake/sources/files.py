@@ -26,6 +26,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in a folder that matches a glob pattern. Only that one name is fetched from the JVM."""
+    system, hadoop_path = resolve(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(hadoop_path)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small text file."""
     system, hadoop_path = resolve(spark, path)

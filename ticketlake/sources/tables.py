@@ -10,10 +10,12 @@ either: `unused_folders` names what a retention policy may expire. A table has o
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ Month = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADOPTED = "adopted"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # The cost of a partitioned write lies in its files, so even a few megabytes are worth all cores.
 _WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -50,6 +53,22 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def current_release(spark: SparkSession, path: str) -> dict:
+    """The latest release of the table at `path`: its `number`, `schema` and data `folders`. Number 0 if it has none."""
+    name = files.last_name(spark, f"{path}/releases", "[0-9]*.json")
+    return json.loads(files.read_text(spark, f"{path}/releases/{name}")) if name else {"number": 0, "folders": []}
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that a table's current release does not read: replaced ones and unpublished drafts."""
+    root, used = f"{path}/data", set(current_release(spark, path)["folders"])
+    partly_used = {folder.partition("/")[0] for folder in used} - used
+    folders = [name for name in files.list_names(spark, root) if name not in partly_used]
+    for draft in sorted(partly_used):
+        folders += [f"{draft}/{name}" for name in files.list_names(spark, f"{root}/{draft}")]
+    return [f"{root}/{folder}" for folder in folders if folder not in used]
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that have been written for a table and that no reader of the table sees yet."""
@@ -58,8 +77,15 @@ class Draft:
     schema: StructType
 
 
-class _Published:
-    """What both kinds of table share: drafts and numbered releases."""
+class MicroBatch(NamedTuple):
+    """One step of a stream. Its number means something only together with the id of the stream's checkpoint."""
+
+    stream: str
+    number: int
+
+
+class PublishedTable(ABC):
+    """What all kinds of table share: drafts and numbered releases."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()):
         self.spark = spark
@@ -69,8 +95,7 @@ class _Published:
 
     def release_number(self) -> int:
         """How often the table has been published."""
-        names = files.list_names(self.spark, f"{self.path}/releases")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return self._release()["number"]
 
     def exists(self) -> bool:
         """Whether the table has ever been published."""
@@ -93,26 +118,19 @@ class _Published:
         """The rows of a draft as they were stored, for checks before publishing."""
         return self._read_folders([draft.name], draft.schema)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current release does not read: replaced ones and drafts never published."""
-        release = self._release()
-        used = {release.get("draft")}.union(*(entry["drafts"] for entry in release.get("months", {}).values()))
-        drafts = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in drafts if name not in used]
+    @abstractmethod
+    def _folders(self, release: dict) -> list[str]:
+        """The data folders that a release reads."""
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         root = f"{self.path}/data"
         # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
-        with session_settings(self.spark, listing):
+        with session_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
         return rows.select(*schema.names)
 
     def _release(self) -> dict:
-        number = self.release_number()
-        if number == 0:
-            return {"number": 0}
-        return json.loads(files.read_text(self.spark, f"{self.path}/releases/{number:08d}.json"))
+        return current_release(self.spark, self.path)
 
     def _schema(self, release: dict) -> StructType:
         if "schema" not in release:
@@ -122,17 +140,28 @@ class _Published:
     def _publish(self, previous: dict, schema: StructType, **changes) -> None:
         number = previous["number"] + 1
         release = {**previous, **changes, "number": number, "schema": schema.jsonValue()}
+        release["folders"] = self._folders(release)
         files.create_text(self.spark, f"{self.path}/releases", f"{number:08d}.json", json.dumps(release))
 
+    def _write_batch(self, rows: DataFrame, batch: MicroBatch) -> tuple[Draft, dict] | None:
+        """A micro-batch's draft and the release to add it to, with the batch recorded; nothing if it is a replay."""
+        release = self._release()
+        applied = release.get("batches", {})
+        if batch.stream in applied and batch.number <= applied[batch.stream]:
+            # A stateful stream commits its state only when the batch is computed, so it is run into nothing.
+            rows.write.format("noop").mode("append").save()
+            return None
+        return self.write(rows), {**release, "batches": {**applied, batch.stream: batch.number}}
+
 
-class Table(_Published):
+class Table(PublishedTable):
     """A table that is always replaced as a whole."""
 
     def read(self) -> DataFrame:
         """The published rows. The DataFrame keeps showing this release after later ones."""
         release = self._release()
         schema = self._schema(release)
-        return self._read_folders([release["draft"]], schema)
+        return self._read_folders(self._folders(release), schema)
 
     def publish(self, draft: Draft) -> None:
         """Make a draft the table's only content."""
@@ -144,8 +173,11 @@ class Table(_Published):
         self.publish(draft)
         return self.read_draft(draft)
 
+    def _folders(self, release: dict) -> list[str]:
+        return [release["draft"]]
+
 
-class MonthlyTable(_Published):
+class MonthlyTable(PublishedTable):
     """A table stored by month, whose months are replaced or extended one by one. Null is a month of its own."""
 
     def __init__(self, spark: SparkSession, path: str, month_column: str, schema: StructType | None = None):
@@ -162,13 +194,13 @@ class MonthlyTable(_Published):
         release = self._release()
         schema = self.schema or self._schema(release)
         entries = release.get("months", {})
-        labels = entries.keys() if months is None else entries.keys() & set(map(_label, months))
-        parts = [(draft, label) for label in sorted(labels) for draft in entries[label]["drafts"]]
+        if months is not None:
+            entries = {label: entries[label] for label in entries.keys() & set(map(_label, months))}
 
         scans = []
-        if written := [f"{draft}/{self.month_column}={label}" for draft, label in parts if draft != _ADOPTED]:
+        if written := self._folders({"months": entries}):
             scans.append(self._read_folders(written, schema))
-        if adopted := [_month(label) for draft, label in parts if draft == _ADOPTED]:
+        if adopted := [_month(label) for label, entry in entries.items() if _ADOPTED in entry["drafts"]]:
             existing = self.spark.read.schema(schema).parquet(release[_ADOPTED]).select(*schema.names)
             scans.append(existing.where(in_months(self.month_column, adopted)))
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
@@ -196,20 +228,32 @@ class MonthlyTable(_Published):
         """Write and publish in one go."""
         self.publish(self.write(rows), months)
 
-    def append_batch(self, rows: DataFrame, stream: str, batch_id: int) -> None:
+    def append_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Add a micro-batch to its months. The release records the batch, so a replay of it adds nothing."""
-        release = self._release()
-        batches = release.get("batches", {})
-        if stream in batches and batch_id <= batches[stream]:
-            # A stateful stream commits its state only when the batch is computed, so it is run into nothing.
-            rows.write.format("noop").mode("append").save()
+        if (written := self._write_batch(rows, batch)) is None:
             return
-        draft = self.write(rows)
+        draft, release = written
         entries = dict(release.get("months", {}))
         for label in self._draft_labels(draft):
             earlier = entries[label]["drafts"] if label in entries else []
             entries[label] = {"release": release["number"] + 1, "drafts": [*earlier, draft.name]}
-        self._publish(release, draft.schema, months=entries, batches={**batches, stream: batch_id})
+        self._publish(release, draft.schema, months=entries)
+
+    def compact(self, most_folders: int = 1) -> list[Month]:
+        """Rewrite the months that appends have spread over more than `most_folders` folders, and return them."""
+        entries = self._release().get("months", {})
+        months = [_month(label) for label, entry in entries.items() if len(entry["drafts"]) > most_folders]
+        if months:
+            self.replace(self.read(months), months)
+        return months
+
+    def _folders(self, release: dict) -> list[str]:
+        return [
+            f"{draft}/{self.month_column}={label}"
+            for label, entry in sorted(release.get("months", {}).items())
+            for draft in entry["drafts"]
+            if draft != _ADOPTED
+        ]
 
     def _draft_labels(self, draft: Draft) -> set[str]:
         return {name.partition("=")[2] for name in files.list_names(self.spark, f"{self.path}/data/{draft.name}")}

@@ -1,33 +1,46 @@
 """Streaming aggregations. Spark's state store holds the running figures; the groups that changed are upserted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from ticketlake.functions.measures import is_closed
-from ticketlake.functions.times import month_of
 from ticketlake.operators.ranking import greatest
 from ticketlake.schema import INCIDENT_KEY, OPEN, X, Y
 from ticketlake.sources.inputs import warehouse_names
-from ticketlake.sources.tables import MonthlyTable
-from ticketlake.streaming.job import StreamJob, count_tickets
+from ticketlake.sources.tables import MicroBatch
+from ticketlake.streaming.job import StreamJob
+from ticketlake.streaming.sinks import KeyedTable
+
+
+def count_tickets(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key, the exact number of distinct tickets as `ticket_count`, next to aggregates that repeats cannot change.
+
+    Streams have no distinct count, and a set of ids in a key's state would have no bound. Instead each pair of key
+    and ticket is a state row of its own, and only its first sighting is counted.
+    """
+    first_sightings = stream.dropDuplicates([*keys, "ticket_id"]).withColumn("is_first", F.lit(True))
+    sightings = first_sightings.union(stream.withColumn("is_first", F.lit(False)))
+    return sightings.groupBy(*keys).agg(F.count_if("is_first").alias("ticket_count"), *aggregates)
 
 
 class _Aggregation(StreamJob):
-    """Keeps one row per group of `keys`, stored under the month of the first key, which is a time."""
+    """Keeps a table with one row per group of `keys`."""
 
     output_mode = "update"
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = MonthlyTable(spark, f"{path}/table", "month")
+        self.table = KeyedTable(spark, f"{path}/table", self.keys)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(self.table, batch.withColumn("month", month_of(self.keys[0])), self.keys)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read()
 
 
 class HourlyActivity(_Aggregation):
@@ -58,7 +71,8 @@ class SurgeAlerts(_Aggregation):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reports = warehouse_names(stream).select("ticket_id", "created_date", "borough", "problem").dropna()
-        windowed = reports.withColumn("window", F.window("created_date", f"{self.window_hours} hours", "1 hour")).select(
+        window = F.window("created_date", f"{self.window_hours} hours", "1 hour")
+        windowed = reports.withColumn("window", window).select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *reports.columns
         )
         counts = count_tickets(

@@ -1,99 +1,133 @@
 """Streams that follow each ticket's latest version.
 
-A micro-batch is merged into a stored table of tickets, where the newer version wins. That makes late and repeated
-deliveries harmless, and replayed batches too, so no second copy of the tickets is needed in a state store.
+Versions are appended to a table of tickets, in which the newer one wins. That makes late and repeated deliveries
+harmless, so no second copy of the tickets is needed in a state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.measures import is_closed
+from ticketlake.functions.measures import is_closed, percent, resolution_hours
 from ticketlake.functions.times import HOUR, elapsed, month_of
 from ticketlake.operators.joins import join_summary
-from ticketlake.operators.ranking import best_row_with_totals
+from ticketlake.operators.ranking import best_row, best_row_with_totals
 from ticketlake.plans.merging import NEWEST_VERSION
-from ticketlake.plans.reports import monthly_figures
+from ticketlake.plans.reports import DIMENSIONS
 from ticketlake.sources.inputs import warehouse_names
-from ticketlake.sources.tables import Draft, Month, MonthlyTable, Table, distinct_months
+from ticketlake.sources.tables import MicroBatch, Table
 from ticketlake.streaming.job import StreamJob
+from ticketlake.streaming.sinks import ChangeTable
 
-_SUMMARY = ("ticket_id", "update_id", "pulled_at", "created_date", "closed_date", "agency", "problem", "borough", "status")
+_VERSION = ("ticket_id", "update_id", "pulled_at")
+_SUMMARY = (*_VERSION, "created_date", "closed_date", "agency", "problem", "borough", "status")
+_ALERT = ("ticket_id", "agency", "problem", "status", "due_date")
+
+# The monthly figures in a form that can be added up and taken away again.
+_SUMS = ("total_requests", "closed_requests", "timed_requests", "total_hours")
 
 
 def _newest(versions: DataFrame) -> DataFrame:
+    return best_row(versions, ["ticket_id"], NEWEST_VERSION)
+
+
+def _newest_with_first_pull(versions: DataFrame) -> DataFrame:
     kept = best_row_with_totals(versions, ["ticket_id"], NEWEST_VERSION, earliest=F.min("first_pulled_at"))
     return kept.withColumn("first_pulled_at", F.col("earliest")).drop("earliest")
 
 
 class TicketState(StreamJob):
-    """Keeps every ticket's latest version, with all its columns, under the month of its creation."""
+    """Keeps every ticket's latest version, with all its columns, and the time at which it was first pulled."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.tickets = MonthlyTable(spark, f"{path}/tickets", "created_month")
+        self.tickets = ChangeTable(spark, f"{path}/tickets", _newest_with_first_pull)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return warehouse_names(stream).dropna(subset="ticket_id")
+        return warehouse_names(stream).dropna(subset="ticket_id").withColumn("first_pulled_at", F.col("pulled_at"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.tickets.publish(*self._merge(batch))
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.tickets.append_batch(_newest_with_first_pull(rows), batch)
 
     def result(self) -> DataFrame:
         return self.tickets.read().select(*_SUMMARY, "first_pulled_at")
 
-    def _merge(self, batch: DataFrame) -> tuple[Draft, set[Month] | None]:
-        """Write the months that the batch's tickets are in or move to. A new table has all its months written."""
-        added = {"first_pulled_at": F.col("pulled_at"), "created_month": month_of("created_date")}
-        incoming = _newest(batch.withColumns(added))
-        if not self.tickets.exists():
-            return self.tickets.write(incoming), None
-        incoming = self.hold(incoming)
-        known = join_summary(self.tickets.read(), incoming.select("ticket_id"), ["ticket_id"], "left_semi")
-        months = distinct_months(known.unionByName(incoming), "created_month")
-        return self.tickets.write(_newest(self.tickets.read(months).unionByName(incoming))), months
+
+def _contributions(tickets: DataFrame, sign: int) -> DataFrame:
+    """What each ticket adds to the sums of its group, or with a negative sign takes away from them."""
+    values = (F.lit(1), is_closed(), resolution_hours().isNotNull(), F.zeroifnull(resolution_hours()))
+    signed = ((sign * value.cast("long")).alias(name) for name, value in zip(_SUMS, values, strict=True))
+    return tickets.select(month_of("created_date").alias("report_month"), *DIMENSIONS, *signed)
 
 
-class MonthlyReport(TicketState):
-    """Keeps the monthly figures current by recomputing the months in which a batch changed a ticket."""
+def _add_up(contributions: DataFrame) -> DataFrame:
+    """Report rows from contributions or from earlier report rows. A group whose sums all cancel out has none."""
+    sums = contributions.groupBy("report_month", *DIMENSIONS).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return sums.where(F.greatest(*map(F.abs, _SUMS)) > 0).withColumns(
+        {
+            "closure_rate_pct": percent("closed_requests", "total_requests"),
+            "avg_resolution_hours": F.try_divide("total_hours", "timed_requests"),
+        }
+    )
+
+
+class MonthlyReport(StreamJob):
+    """Keeps the monthly figures current: a ticket's former version is taken out of its group and the new one put in."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.report = MonthlyTable(spark, f"{path}/report", "report_month")
+        self.tickets = ChangeTable(spark, f"{path}/tickets", _newest)
+        self.report = ChangeTable(spark, f"{path}/report", _add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).select(*_SUMMARY)
+        return warehouse_names(stream).dropna(subset="ticket_id").select(*_SUMMARY)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        draft, months = self._merge(batch)
-        # The report goes first: once the tickets are published, a replay could not tell which months they have left.
-        self.report.replace(monthly_figures(self.tickets.read_draft(draft)), months)
-        self.tickets.publish(draft, months)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        incoming = self.hold(_newest(rows))
+        # The report goes first: once the tickets are stored, a replay could no longer see their former versions.
+        self.report.append_batch(_add_up(self._corrections(incoming)), batch)
+        self.tickets.append_batch(incoming, batch)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().drop("timed_requests", "total_hours")
+
+    def _corrections(self, incoming: DataFrame) -> DataFrame:
+        if not self.tickets.exists():
+            return _contributions(incoming, +1)
+        former = self.hold(self.tickets.read(incoming.select("ticket_id")))
+        return _contributions(_newest(former.unionByName(incoming)), +1).union(_contributions(former, -1))
 
 
-class OverdueAlerts(TicketState):
+class OverdueAlerts(StreamJob):
     """Keeps the list of open tickets whose due date lies before the stream's clock, the newest pull seen so far.
 
-    The list is derived anew after each batch, because the clock also runs for tickets that get no update.
+    The clock also runs for tickets that get no update. All open tickets with a due date are therefore kept in the
+    table `deadlines`, where `overdue_hours` is set anew after each batch for those that have fallen due.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.alerts = Table(spark, f"{path}/alerts")
+        self.tickets = ChangeTable(spark, f"{path}/tickets", _newest)
+        self.deadlines = Table(spark, f"{path}/deadlines")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Updates without an id move the clock too, so the newest of them is stored under a null id.
-        return warehouse_names(stream).select(*_SUMMARY, "due_date")
+        is_waiting = F.isnotnull("ticket_id") & F.isnotnull("due_date") & F.isnull("closed_date") & ~is_closed()
+        return warehouse_names(stream).select(*_ALERT, "update_id", "pulled_at", is_waiting.alias("is_waiting"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        tickets = self.tickets.read()
-        waiting = tickets.where(F.isnotnull("ticket_id") & F.isnull("closed_date") & ~is_closed())
-        overdue = waiting.withColumn("clock", tickets.agg(F.max("pulled_at")).scalar()).where("due_date < clock")
-        hours = elapsed("due_date", "clock", HOUR).alias("overdue_hours")
-        self.alerts.replace(overdue.select("ticket_id", "agency", "problem", "status", "due_date", hours))
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        incoming = self.hold(_newest(rows))
+        self.tickets.append_batch(incoming, batch)
+        waiting = self._waiting(incoming).withColumn("clock", self.tickets.changes().agg(F.max("pulled_at")).scalar())
+        hours = F.when(F.col("due_date") < F.col("clock"), elapsed("due_date", "clock", HOUR))
+        self.deadlines.replace(waiting.select(*_ALERT, hours.alias("overdue_hours")))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.deadlines.read().dropna(subset="overdue_hours")
+
+    def _waiting(self, incoming: DataFrame) -> DataFrame:
+        """The open tickets with a due date. Only those that the batch names are looked up again."""
+        if not self.deadlines.exists():
+            return incoming.where("is_waiting").select(*_ALERT)
+        named = incoming.select("ticket_id")
+        others = join_summary(self.deadlines.read(), named, ["ticket_id"], "left_anti")
+        return others.select(*_ALERT).union(self.tickets.read(named).where("is_waiting").select(*_ALERT))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import month_of
 from ticketlake.months import LoadCalendar
 from ticketlake.plans.landing import fetch_months, is_served_in, type_rows
 from ticketlake.plans.loading import open_lake
 from ticketlake.plans.lookups import Lookups, enrich
+from ticketlake.settings import folders_per_merge
 from ticketlake.sources.inputs import warehouse_names
-from ticketlake.sources.tables import MonthlyTable
+from ticketlake.sources.tables import MicroBatch
 from ticketlake.streaming.job import StreamJob
+from ticketlake.streaming.sinks import ChangeTable
 
 
 class LandRequests(StreamJob):
@@ -23,21 +24,21 @@ class LandRequests(StreamJob):
         super().__init__(spark, path)
         self.months = calendar.all_months()
         self.lake = open_lake(spark, f"{path}/lake")
-        self.set_aside = MonthlyTable(spark, f"{path}/set_aside", "file_month")
+        self.set_aside = ChangeTable(spark, f"{path}/set_aside")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        strays = batch.where(~is_served_in(self.months)).withColumns(
-            {"created_text": F.col("created_date"), "file_month": F.lit(None).cast("date")}
-        )
-        self.lake.append_batch(type_rows(fetch_months(batch, self.months)), self.stream_id, batch_id)
-        self.set_aside.append_batch(type_rows(strays), self.stream_id, batch_id)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        strays = rows.where(~is_served_in(self.months)).withColumn("created_text", F.col("created_date"))
+        self.lake.append_batch(type_rows(fetch_months(rows, self.months)), batch)
+        self.set_aside.append_batch(type_rows(strays), batch)
+        # A month can only be rewritten whole, so it may gather more small folders than other tables do.
+        self.lake.compact(most_folders=folders_per_merge(self.spark) ** 2)
 
     def result(self) -> DataFrame:
         """Per month (null for the rows set aside), the stored rows and how many have an id, a time and a district."""
-        stored = self.lake.read().unionByName(self.set_aside.read().drop("created_text"))
+        stored = self.lake.read().unionByName(self.set_aside.read(), allowMissingColumns=True)
         return stored.groupBy("file_month").agg(
             F.count("*").alias("row_count"),
             F.count("unique_key").alias("id_rows"),
@@ -52,7 +53,7 @@ class EnrichUpdates(StreamJob):
     def __init__(self, spark: SparkSession, path: str, lookups: Lookups):
         super().__init__(spark, path)
         self.lookups = lookups
-        self.enriched = MonthlyTable(spark, f"{path}/enriched_updates", "pull_month")
+        self.enriched = ChangeTable(spark, f"{path}/enriched_updates")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         updates = warehouse_names(stream).select(
@@ -60,8 +61,8 @@ class EnrichUpdates(StreamJob):
         )
         return enrich(updates.dropDuplicates(["update_id"]), self.lookups).drop("lookup_matches")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.enriched.append_batch(batch.withColumn("pull_month", month_of("pulled_at")), self.stream_id, batch_id)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.enriched.append_batch(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.enriched.read().drop("pull_month")
+        return self.enriched.read()

@@ -6,19 +6,16 @@ that was running when a job stopped; each sink is written so that a replay chang
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ticketlake.operators.joins import join_summary
 from ticketlake.settings import session_settings
 from ticketlake.sources import files
 from ticketlake.sources.scratch import materialize, temporary_scratch
-from ticketlake.sources.tables import MonthlyTable, distinct_months, empty_frame
+from ticketlake.sources.tables import MicroBatch, empty_frame
 
 # Bounds the rows that one key can bring to a stateful task at a time, however large the backlog is.
 BATCH_BYTES = 8 * 1024**3
@@ -54,7 +51,7 @@ class StreamJob(ABC):
         """The streaming part of the work."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Bring the tables up to date with one micro-batch of `prepare`'s rows."""
 
     @abstractmethod
@@ -76,36 +73,14 @@ class StreamJob(ABC):
             self._apply_in_scratch(empty_frame(self.spark, self.prepare(stream).schema), -1)
         return self.result()
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute a micro-batch once for several uses, in the job's own session, where adaptive execution works."""
+        return materialize(rows, self.spark)
+
     @cached_property
-    def stream_id(self) -> str:
-        """The id that Spark gave the checkpoint. Batch numbers mean something only together with it."""
+    def _stream_id(self) -> str:
         return json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
 
-    def hold(self, batch: DataFrame) -> DataFrame:
-        """Compute a micro-batch once for several uses, in the job's own session, where adaptive execution works."""
-        return materialize(batch, self.spark)
-
-    def upsert(self, table: MonthlyTable, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put rows in place of those with the same keys, rewriting only their months. A key never changes month."""
-        if not table.exists():
-            table.replace(rows)
-            return
-        rows = self.hold(rows)
-        if months := distinct_months(rows, table.month_column):
-            others = join_summary(table.read(months), rows.select(*keys), keys, "left_anti")
-            table.replace(others.unionByName(rows), months)
-
-    def _apply_in_scratch(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply_in_scratch(self, rows: DataFrame, number: int) -> None:
         with temporary_scratch(self.spark):
-            self.apply(batch, batch_id)
-
-
-def count_tickets(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Per key, the exact number of distinct tickets as `ticket_count`, next to aggregates that repeats cannot change.
-
-    Streams have no distinct count, and a set of ids in a key's state would have no bound. Instead each pair of key
-    and ticket is a state row of its own, and only its first sighting is counted.
-    """
-    first_sightings = stream.dropDuplicates([*keys, "ticket_id"]).withColumn("is_first", F.lit(True))
-    sightings = first_sightings.union(stream.withColumn("is_first", F.lit(False)))
-    return sightings.groupBy(*keys).agg(F.count_if("is_first").alias("ticket_count"), *aggregates)
+            self.apply(rows, MicroBatch(self._stream_id, number))

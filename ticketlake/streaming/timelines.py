@@ -4,26 +4,36 @@ Session windows and stream-stream outer joins need a watermark and would drop su
 events to a narrow table instead, and recompute only the stretch of the timelines that a micro-batch reaches.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.measures import is_closed
-from ticketlake.functions.times import DAY, MINUTE, day_of, elapsed, month_of
-from ticketlake.months import add_months
+from ticketlake.functions.times import DAY, MINUTE, day_of, elapsed
 from ticketlake.operators.joins import join_summary
 from ticketlake.operators.running import min_after, with_running
 from ticketlake.schema import CLOSED, OPEN
 from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.scratch import materialize
-from ticketlake.sources.tables import MonthlyTable, distinct_months
+from ticketlake.sources.tables import MicroBatch
 from ticketlake.streaming.job import StreamJob
+from ticketlake.streaming.sinks import ChangeTable, KeyedTable
 
 _ADDRESS = ["borough", "incident_address"]
+_TICKET = ["ticket_id"]
 
-# How long after an opening its closing may come. Shorter than any month, so a match spans two months at most.
-MATCH_WITHIN = timedelta(days=7)
+
+def _stretches(rows: DataFrame, keys: Sequence[str], since: Column | str, until: Column | str) -> DataFrame:
+    """Per key, the stretch of time (`since`, `until`) that covers all its rows."""
+    return materialize(rows.groupBy(*keys).agg(F.min(since).alias("since"), F.max(until).alias("until")))
+
+
+def _from_start_of(stretches: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The events from the start of their key's stretch on. The earliest start lets the scan skip older files."""
+    recent = events.where(F.col(time) >= stretches.agg(F.min("since")).scalar())
+    return join_summary(recent, stretches, keys).where(F.col(time) >= F.col("since"))
 
 
 def address_episodes(reports: DataFrame) -> DataFrame:
@@ -32,19 +42,18 @@ def address_episodes(reports: DataFrame) -> DataFrame:
     Reports of one calendar day always belong together, so the gaps are looked for between an address's days. The
     window then holds one row per day, however busy the address is.
     """
+    span = (F.min("created_date").alias("first_created"), F.max("created_date").alias("last_created"))
     dated = reports.withColumn("day", day_of("created_date"))
-    days = dated.groupBy(*_ADDRESS, "day").agg(F.min("created_date").alias("first"), F.max("created_date").alias("last"))
     in_order = Window.partitionBy(*_ADDRESS).orderBy("day")
-    numbered = days.withColumn("after_gap", F.col("first") - F.lag("last").over(in_order) > DAY).select(
-        *_ADDRESS, "day", F.count_if("after_gap").over(in_order).alias("episode")
-    )
-    episodes = join_summary(dated, numbered, [*_ADDRESS, "day"]).groupBy(*_ADDRESS, "episode").agg(
-        F.min("created_date").alias("first_created"),
-        F.max("created_date").alias("last_created"),
-        F.count_distinct("ticket_id").alias("ticket_count"),
-        F.count_distinct("problem").alias("problem_count"),
+    numbered = (
+        dated.groupBy(*_ADDRESS, "day")
+        .agg(*span)
+        .withColumn("after_gap", F.col("first_created") - F.lag("last_created").over(in_order) > DAY)
+        .select(*_ADDRESS, "day", F.count_if("after_gap").over(in_order).alias("episode"))
     )
-    return episodes.drop("episode").withColumn("month", month_of("first_created"))
+    counts = (F.count_distinct("ticket_id").alias("ticket_count"), F.count_distinct("problem").alias("problem_count"))
+    members = join_summary(dated, numbered, [*_ADDRESS, "day"])
+    return members.groupBy(*_ADDRESS, "episode").agg(*span, *counts).drop("episode")
 
 
 class AddressEpisodes(StreamJob):
@@ -52,45 +61,41 @@ class AddressEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.reports = MonthlyTable(spark, f"{path}/reports", "month")
-        self.episodes = MonthlyTable(spark, f"{path}/episodes", "month")
+        self.reports = ChangeTable(spark, f"{path}/reports")
+        self.episodes = KeyedTable(spark, f"{path}/episodes", ["first_created", *_ADDRESS])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         required = [*_ADDRESS, "ticket_id", "created_date"]
-        reports = warehouse_names(stream).select(*required, "problem").dropna(subset=required)
-        return reports.withColumn("month", month_of("created_date"))
+        return warehouse_names(stream).select(*required, "problem").dropna(subset=required)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.hold(batch.distinct())
-        self.reports.append_batch(new, self.stream_id, batch_id)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        new = self.hold(rows.distinct())
+        self.reports.append_batch(new, batch)
         if not self.episodes.exists():
-            self.episodes.replace(address_episodes(new))
+            self.episodes.upsert(address_episodes(new), batch)
             return
 
-        # An address is redone from its earliest new report, or from the start of an episode that this may extend.
-        earliest = new.groupBy(*_ADDRESS).agg(F.min("created_date").alias("since"))
-        reached = join_summary(self.episodes.read(), earliest, _ADDRESS).where(F.col("since") - F.col("last_created") <= DAY)
-        starts = earliest.union(reached.select(*_ADDRESS, "first_created"))
-        redo = materialize(starts.groupBy(*_ADDRESS).agg(F.min("since").alias("since")))
-        if (first_month := redo.agg(month_of(F.min("since"))).first()[0]) is None:
-            return
+        # An address is redone over the time of its new reports, and of the episodes that those may extend or join.
+        arrived = _stretches(new, _ADDRESS, "created_date", "created_date")
+        touches = (F.col("since") - F.col("last_created") <= DAY) & (F.col("first_created") - F.col("until") <= DAY)
+        known = self.episodes.read(arrived.select(*_ADDRESS))
+        reached = materialize(join_summary(known, arrived, _ADDRESS).where(touches))
+        both = arrived.union(reached.select(*_ADDRESS, "first_created", "last_created"))
+        redo = _stretches(both, _ADDRESS, "since", "until")
 
-        months = [month for month in self.reports.months() if month >= first_month]
-        reports = join_summary(self.reports.read(months), redo, _ADDRESS).where("created_date >= since")
-        settled = join_summary(self.episodes.read(months), redo, _ADDRESS, "left")
-        settled = settled.where("since IS NULL OR first_created < since").drop("since")
-        self.episodes.replace(settled.unionByName(address_episodes(reports)), months)
+        reports = _from_start_of(redo, self.reports.read(), _ADDRESS, "created_date").where("created_date <= until")
+        self.episodes.upsert(address_episodes(reports), batch, replacing=reached)
 
     def result(self) -> DataFrame:
-        return self.episodes.read().drop("month")
+        return self.episodes.read()
 
 
-def match_closings(events: DataFrame) -> DataFrame:
+def match_closings(events: DataFrame, within: timedelta) -> DataFrame:
     """Each opening with its ticket's next closing, if that comes in time. `events` holds no repeated deliveries."""
     upcoming = min_after(F.when(F.col("closes"), F.struct("pulled_at", "update_id")))
     # Openings sort before closings of the same moment, so those still lie ahead of them.
-    timeline = with_running(events, ["ticket_id"], ["pulled_at", "closes", "update_id"], closing=upcoming)
-    match = F.when(F.col("closing.pulled_at") - F.col("pulled_at") <= MATCH_WITHIN, F.col("closing"))
+    timeline = with_running(events, _TICKET, ["pulled_at", "closes", "update_id"], closing=upcoming)
+    match = F.when(F.col("closing.pulled_at") - F.col("pulled_at") <= within, F.col("closing"))
     return timeline.where(~F.col("closes")).select(
         F.col("update_id").alias("open_update_id"),
         "ticket_id",
@@ -99,37 +104,34 @@ def match_closings(events: DataFrame) -> DataFrame:
         match["update_id"].alias("close_update_id"),
         match["pulled_at"].alias("closed_at"),
         elapsed("pulled_at", match["pulled_at"], MINUTE).alias("wait_minutes"),
-        "month",
     )
 
 
 class OpenCloseMatch(StreamJob):
-    """Matches each update that shows a ticket open with the first that shows it closed within a week."""
+    """Matches each update that shows a ticket open with the first that shows it closed `within` a given time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, within: timedelta = 7 * DAY):
         super().__init__(spark, path)
-        self.events = MonthlyTable(spark, f"{path}/events", "month")
-        self.matches = MonthlyTable(spark, f"{path}/matches", "month")
+        self.within = within
+        self.events = ChangeTable(spark, f"{path}/events")
+        self.matches = KeyedTable(spark, f"{path}/matches", ["open_update_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = warehouse_names(stream).where(F.isnotnull("ticket_id") & F.col("status").isin(OPEN, CLOSED))
-        month = month_of("pulled_at").alias("month")
-        return events.select("ticket_id", "update_id", "pulled_at", "agency", is_closed().alias("closes"), month)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.hold(batch.distinct())
-        self.events.append_batch(new, self.stream_id, batch_id)
-        if not self.matches.exists():
-            self.matches.replace(match_closings(new))
-            return
+        return events.select("ticket_id", "update_id", "pulled_at", "agency", is_closed().alias("closes"))
 
-        reached = F.explode(F.array("month", month_of(F.col("pulled_at") - MATCH_WITHIN))).alias("month")
-        if months := distinct_months(new.select(reached), "month"):
-            tickets = new.select("ticket_id").distinct()
-            events = self.events.read(months | {add_months(month, 1) for month in months})
-            redone = match_closings(join_summary(events, tickets, ["ticket_id"], "left_semi").distinct())
-            settled = join_summary(self.matches.read(months), tickets, ["ticket_id"], "left_anti")
-            self.matches.replace(settled.unionByName(redone), months)
+    def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
+        new = self.hold(rows.distinct())
+        self.events.append_batch(new, batch)
+        events = self._reached_by(new) if self.matches.exists() else new
+        self.matches.upsert(match_closings(events, self.within), batch)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("month")
+        return self.matches.read()
+
+    def _reached_by(self, new: DataFrame) -> DataFrame:
+        """The openings whose match the new events may change, and all closings that those openings can reach."""
+        redo = _stretches(new, _TICKET, F.col("pulled_at") - self.within, "pulled_at")
+        end = F.when(F.col("closes"), F.col("until") + self.within).otherwise(F.col("until"))
+        events = _from_start_of(redo, self.events.read(), _TICKET, "pulled_at")
+        return events.where(F.col("pulled_at") <= end).select(*new.columns).distinct()
