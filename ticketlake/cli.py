@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ticketlake.catalog import all_queries
 from ticketlake.months import LoadCalendar
 from ticketlake.plans import dashboard
 from ticketlake.plans.conversion import convert_files
-from ticketlake.plans.loading import Loader, open_lake
+from ticketlake.plans.loading import Loader, import_monthly_files, load_downloads, open_lake
 from ticketlake.plans.merging import merge_updates
 from ticketlake.plans.warehouse import Warehouse
 from ticketlake.schema import HOUSING_AGENCY, RAW_SCHEMA, UPDATE_SCHEMA
@@ -46,9 +47,10 @@ _ARGUMENTS = {
     "month": {"type": int},
     "job": {"choices": _UPDATE_STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a query that `list` names"},
+    "statement": {"help": "a query in Spark SQL"},
     "--source": {"required": True, "help": "Parquet rows of the open-data service, all cells as text"},
     "--updates": {"required": True, "help": "Parquet rows of re-pulled tickets"},
-    "--files": {"required": True, "help": "existing typed Parquet rows with a file_month column"},
+    "--files": {"required": True, "help": "folder or pattern of existing typed Parquet files"},
     "--csv": {"required": True, "help": "folder of downloaded CSV files"},
     "--lookups": {"required": True, "help": "folder with agency_details.csv and housing_details.csv"},
     "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
@@ -73,7 +75,7 @@ _ARGUMENTS = {
 }
 _CALENDAR = ("--today", "--first-year", "--last-year")
 _LOADING = ("--source", "--lake", "--overwrite", *_CALENDAR)
-_TRANSFORMING = ("--lookups", "--warehouse", "--housing-agency")
+_BUILDING = ("--warehouse", "--housing-agency")
 
 _SHOWN_ROWS = 200
 
@@ -92,11 +94,34 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.save:
+        Table(rows.sparkSession, options.save).replace(rows)
+    else:
+        _show(rows)
+
+
+def _exit_status(run_log: DataFrame) -> int:
+    _show(run_log)
+    return 0 if run_log.where("outcome = 'fail'").isEmpty() else 1
+
+
 def _adopt(spark: SparkSession, options: Options) -> None:
-    """Start a lake from monthly files that already exist, without copying them."""
+    """Start a lake from existing files that have a file_month column, without copying them."""
     open_lake(spark, options.lake).adopt(options.files)
 
 
+def _import_files(spark: SparkSession, options: Options) -> None:
+    """Copy existing files whose names end in yyyy_MM.parquet into those months of the lake."""
+    import_monthly_files(options.files, open_lake(spark, options.lake))
+
+
+def _load_csv(spark: SparkSession, options: Options) -> None:
+    """Load the months that downloaded CSV files hold into the lake."""
+    lake = open_lake(spark, options.lake)
+    load_downloads(read_lines(spark, options.csv), lake, _calendar(options), options.overwrite)
+
+
 def _load_month(spark: SparkSession, options: Options) -> None:
     """Load one month from the source into the lake."""
     _loader(spark, options).load_month(options.year, options.month, options.overwrite, options.keep_csv_in)
@@ -122,34 +147,68 @@ def _merge(spark: SparkSession, options: Options) -> None:
     merge_updates(open_lake(spark, options.lake), spark.read.schema(UPDATE_SCHEMA).parquet(options.updates))
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite the lake's months that a stream has left in several folders."""
+    open_lake(spark, options.lake).compact()
+
+
+def _load_lookups(spark: SparkSession, options: Options) -> int:
+    """Load a new edition of the two lookup files into the warehouse."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return _exit_status(warehouse.record(warehouse.load_lookups(read_lines(spark, options.lookups))))
+
+
+def _build(spark: SparkSession, options: Options) -> int:
+    """Rebuild staging, the intermediate table and both reports from the lake."""
+    warehouse, landed = Warehouse(spark, options.warehouse), open_lake(spark, options.lake).read()
+    return _exit_status(warehouse.record(warehouse.build(landed, warehouse.lookups(options.housing_agency))))
+
+
+def _test(spark: SparkSession, options: Options) -> int:
+    """Run the data tests of the staging table. Exits with 1 if one fails."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return _exit_status(warehouse.record(warehouse.test()))
+
+
 def _transform(spark: SparkSession, options: Options) -> int:
-    """Load the lookups, rebuild the warehouse and test it. Exits with 1 if a data test fails."""
+    """Run `load-lookups`, `build` and `test`."""
     landed, lines = open_lake(spark, options.lake).read(), read_lines(spark, options.lookups)
-    run_log = Warehouse(spark, options.warehouse).transform(landed, lines, options.housing_agency)
-    _show(run_log)
-    return 0 if run_log.where("outcome = 'fail'").isEmpty() else 1
+    return _exit_status(Warehouse(spark, options.warehouse).transform(landed, lines, options.housing_agency))
 
 
 def _refresh(spark: SparkSession, options: Options) -> int:
-    """Run `backfill` and then `transform`."""
-    _loader(spark, options).backfill(options.overwrite)
-    return _transform(spark, options)
+    """Run `backfill`, `build` and `test`."""
+    warehouse = Warehouse(spark, options.warehouse)
+    lookups = warehouse.lookups(options.housing_agency)
+    return _exit_status(warehouse.refresh(_loader(spark, options), lookups, options.overwrite))
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Query the warehouse tables by name, such as staging, intermediate or monthly_report."""
+    Warehouse(spark, options.warehouse).create_views()
+    _deliver(spark.sql(options.statement), options)
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
-    """Show the dashboard's figures for one selection."""
+    """Show the dashboard's filter options and figures for one selection."""
     warehouse = Warehouse(spark, options.warehouse)
-    selection = literal_frame(spark, [(1, options.level, options.agency, options.start, options.end)], SELECTIONS_SCHEMA)
+    chosen = literal_frame(spark, [(1, options.level, options.agency, options.start, options.end)], SELECTIONS_SCHEMA)
+    monthly_report = warehouse.monthly_report.read()
     if options.level == dashboard.MONTHLY:
-        page = dashboard.monthly_pages(warehouse.monthly_report.read(), selection)
+        page = dashboard.monthly_pages(monthly_report, chosen)
     else:
-        page = dashboard.yearly_pages(warehouse.annual_report.read(), selection)
+        page = dashboard.yearly_pages(warehouse.annual_report.read(), chosen)
+    dashboard.filter_options(monthly_report, chosen, "report_month").drop("selection_id").show(truncate=False)
     _show(page.drop("selection_id").orderBy("panel", "sort_no"))
 
 
 def _stream_landing(spark: SparkSession, options: Options) -> None:
     """Land source rows as their files arrive."""
-    job = LandRequests(spark, options.output, _calendar(options))
+    calendar = _calendar(options)
+    if options.every and not options.today:
+        # A job that keeps running must also take the months that begin while it runs.
+        calendar = replace(calendar, today=date(calendar.last_year, 12, 31))
+    job = LandRequests(spark, options.output, calendar)
     job.start(read_stream(spark, options.source, RAW_SCHEMA), options.every).awaitTermination()
 
 
@@ -167,11 +226,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.save:
-        Table(spark, options.save).replace(result)
-    else:
-        _show(result)
+    _deliver(all_queries()[options.name](spark, options.data), options)
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
@@ -182,15 +237,22 @@ def _unused(spark: SparkSession, options: Options) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequence[str]]] = {
     "adopt": (_adopt, ("--files", "--lake")),
+    "import-files": (_import_files, ("--files", "--lake")),
     "load-month": (_load_month, ("year", "month", *_LOADING, "--keep-csv-in")),
     "backfill": (_backfill, (*_LOADING, "--year", "--months-per-wave")),
+    "load-csv": (_load_csv, ("--csv", "--lake", "--overwrite", *_CALENDAR)),
     "convert": (_convert, ("--csv", "--output")),
     "merge": (_merge, ("--updates", "--lake")),
-    "transform": (_transform, ("--lake", *_TRANSFORMING)),
-    "refresh": (_refresh, (*_LOADING, *_TRANSFORMING)),
+    "compact": (_compact, ("--lake",)),
+    "load-lookups": (_load_lookups, ("--lookups", "--warehouse")),
+    "build": (_build, ("--lake", *_BUILDING)),
+    "test": (_test, ("--warehouse",)),
+    "transform": (_transform, ("--lake", "--lookups", *_BUILDING)),
+    "refresh": (_refresh, (*_LOADING, *_BUILDING)),
+    "sql": (_sql, ("statement", "--warehouse", "--save")),
     "dashboard": (_dashboard, ("--warehouse", "--level", "--agency", "--start", "--end")),
     "stream-landing": (_stream_landing, ("--source", "--output", "--every", *_CALENDAR)),
-    "stream-enrichment": (_stream_enrichment, ("--updates", "--warehouse", "--housing-agency", "--output", "--every")),
+    "stream-enrichment": (_stream_enrichment, ("--updates", *_BUILDING, "--output", "--every")),
     "stream": (_stream, ("job", "--updates", "--output", "--every")),
     "query": (_query, ("name", "--data", "--save")),
     "unused": (_unused, ("--table",)),
@@ -201,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticketlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
+    commands.add_parser("describe", help="Explain one ready-made query.").add_argument("name", **_ARGUMENTS["name"])
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
@@ -213,7 +276,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:30}{inspect.getdoc(query)}")
+            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        return 0
+    if options.command == "describe":
+        print(inspect.getdoc(all_queries()[options.name]))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,6 +1,6 @@
 """Predicting how a new ticket will turn out, from what is known when it is created.
 
-Both models are regularised linear models over hashed categories, so a null or unseen value just leaves the other
+Both models are regularised linear models over categories, so an unseen value just leaves a ticket's other
 categories to decide. They learn from tickets created before a cut-off and are judged on later ones.
 """
 
@@ -13,7 +13,7 @@ from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,16 +41,25 @@ _FEATURES = {
     "by_era": ("agency", "era"),
 }
 
+# The most categories that get a coefficient of their own, the commonest first.
+MOST_CATEGORIES = 2**15
 
-def _featurize(rows: DataFrame, last_year: int | None) -> DataFrame:
-    """Add `features`. Tickets from after the last year of learning are treated like those of that year."""
+
+def _with_categories(rows: DataFrame, last_year: int | None) -> DataFrame:
+    """Add a row's `categories`. Tickets from after the last year of learning are treated like those of that year."""
     prepared = rows.withColumns({"tidy_problem": tidy(F.col("problem")), "era": F.least("year", F.lit(last_year))})
-    categories = {
-        name: F.concat_ws("|", *(F.coalesce(F.col(part).cast("string"), F.lit("?")) for part in parts))
+    categories = [
+        F.concat_ws("|", F.lit(name), *(F.coalesce(F.col(part).cast("string"), F.lit("?")) for part in parts))
         for name, parts in _FEATURES.items()
-    }
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**15)
-    return hasher.transform(prepared.withColumns(categories)).select(*rows.columns, "features")
+    ]
+    return prepared.select(*rows.columns, F.array(*categories).alias("categories"))
+
+
+def _encoder(cells: DataFrame) -> CountVectorizerModel:
+    """Turns `categories` into `features`, with one place for each category that the examples have."""
+    usage = cells.select(F.explode("categories").alias("category"), "weight").groupBy("category").sum("weight")
+    commonest = usage.orderBy(F.desc("sum(weight)"), "category").take(MOST_CATEGORIES)
+    return CountVectorizerModel.from_vocabulary([row.category for row in commonest], "categories", "features")
 
 
 @dataclass(frozen=True)
@@ -86,21 +95,21 @@ class OutcomeModel(ABC):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from tickets with a `label`. Like examples become one weighted row before the solver iterates."""
-        cells = materialize(
-            examples.groupBy(*_KNOWN_AT_CREATION, year_of("created_date").alias("year"), F.round("label", 1).alias("bin"))
-            .agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
-        )
+        alike = (*_KNOWN_AT_CREATION, year_of("created_date").alias("year"), F.round("label", 1).alias("bin"))
+        cells = materialize(examples.groupBy(*alike).agg(F.count("*").alias("weight"), F.avg("label").alias("label")))
         count, low, high, last_year = cells.agg(F.sum("weight"), F.min("label"), F.max("label"), F.max("year")).first()
         if low == high:
             return cls(None, cls.no_examples_guess if low is None else low, last_year)
-        return cls(PipelineModel([cls.estimator(count).fit(_featurize(cells, last_year))]), low, last_year)
+        cells = _with_categories(cells, last_year)
+        encoder = _encoder(cells)
+        return cls(PipelineModel([encoder, cls.estimator(count).fit(encoder.transform(cells))]), low, last_year)
 
     def score(self, tickets: DataFrame) -> DataFrame:
         """Add the model's `estimate` to any tickets."""
         if self.fitted is None:
             return tickets.withColumn("estimate", F.lit(self.constant))
-        features = _featurize(tickets.withColumn("year", year_of("created_date")), self.last_year)
-        return self.fitted.transform(features).select(*tickets.columns, self.fitted_estimate().alias("estimate"))
+        described = _with_categories(tickets.withColumn("year", year_of("created_date")), self.last_year)
+        return self.fitted.transform(described).select(*tickets.columns, self.fitted_estimate().alias("estimate"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""

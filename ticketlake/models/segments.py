@@ -7,38 +7,55 @@ from ticketlake.operators.kmeans import Centre, assign, cluster_means, lloyd
 from ticketlake.operators.running import sum_before, with_running
 from ticketlake.sources.scratch import materialize
 
+# This many of the busiest agencies get an axis of their own, which bounds the size of a centre. Any others share one.
+MOST_AXES = 1000
+
 _MAX_STEPS = 100
 
 # Movements and distances below this are rounding noise.
 _NOISE = 1e-12
 
+_CODE = ("incident_zip", "request_count")
+
 
 def segment_postal_codes(tickets: DataFrame, segments: int = 4) -> DataFrame:
     """Each five-digit postal code with its requests and its k-means segment; all codes weigh the same."""
+    profiles = materialize(_profiles(tickets))
+    codes = profiles.count()
+    if not codes:
+        return profiles.select(*_CODE, F.lit(0).cast("long").alias("segment"))
+    centres = lloyd(profiles, _slice_means(profiles, codes, segments), _MAX_STEPS, _NOISE)
+    centres = _fill_empty_segments(profiles, centres, segments)
+    return assign(profiles, centres).select(*_CODE, F.col("cluster").cast("long").alias("segment"))
+
+
+def _profiles(tickets: DataFrame) -> DataFrame:
+    """Each code's `vector` of shares by agency, the busiest agency first."""
     usable = tickets.dropna(subset="agency").where(F.col("incident_zip").rlike(r"^[0-9]{5}\z"))
     counts = materialize(usable.groupBy("incident_zip", "agency").count())
-    # The agencies are the axes of the model, busiest first.
-    axes = counts.groupBy("agency").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "agency")
-    agencies = [row.agency for row in axes.collect()]
+    busiest = counts.groupBy("agency").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "agency")
+    agencies = [row.agency for row in busiest.take(MOST_AXES)]
 
-    codes = counts.groupBy("incident_zip").agg(
-        F.sum("count").alias("request_count"), F.map_from_entries(F.collect_list(F.struct("agency", "count"))).alias("mix")
+    # Axes are numbered from 1; an agency that is not found gets 0, the shared axis.
+    axis = F.array_position(F.lit(agencies).cast("array<string>"), F.col("agency")).alias("axis")
+    mix = F.map_from_entries(F.collect_list(F.struct("axis", "rows")))
+    codes = (
+        counts.groupBy("incident_zip", axis)
+        .agg(F.sum("count").alias("rows"))
+        .groupBy("incident_zip")
+        .agg(F.sum("rows").alias("request_count"), mix.alias("mix"))
     )
-    if not agencies:
-        return codes.select("incident_zip", "request_count", F.lit(0).cast("long").alias("segment"))
-    shares = F.transform(F.lit(agencies), lambda agency: F.zeroifnull(F.col("mix")[agency]) / F.col("request_count"))
-    profiles = materialize(codes.select("incident_zip", "request_count", shares.alias("vector"), F.lit(1).alias("weight")))
-
-    centres = lloyd(profiles, _slice_means(profiles, segments), _MAX_STEPS, _NOISE)
-    centres = _fill_empty_segments(profiles, centres, segments)
-    return assign(profiles, centres).select("incident_zip", "request_count", F.col("cluster").cast("long").alias("segment"))
+    axes = F.lit([*range(1, len(agencies) + 1), 0])
+    shares = F.transform(axes, lambda place: F.zeroifnull(F.col("mix")[place]) / F.col("request_count"))
+    return codes.select(*_CODE, shares.alias("vector"), F.lit(1).alias("weight"))
 
 
-def _slice_means(profiles: DataFrame, segments: int) -> list[Centre]:
+def _slice_means(profiles: DataFrame, codes: int, segments: int) -> list[Centre]:
     """The means of equal slices by the busiest agency's share: a start without chance, which k-means only improves."""
     keyed = profiles.withColumn("share", F.col("vector")[0])
     placed = with_running(keyed, [], ["share", "incident_zip"], place=sum_before(F.lit(1)))
-    return list(cluster_means(placed.withColumn("cluster", F.floor(F.col("place") * segments / profiles.count()))).values())
+    sliced = placed.withColumn("cluster", F.floor(F.col("place") * segments / codes))
+    return list(cluster_means(sliced).values())
 
 
 def _fill_empty_segments(profiles: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ticketlake.months import LoadCalendar
 from ticketlake.plans.landing import RowCountMismatch, fetch_months, type_rows
-from ticketlake.schema import LAKE_SCHEMA
-from ticketlake.sources.csv_files import read_raw_csv, write_raw_csv
-from ticketlake.sources.scratch import temporary_scratch
-from ticketlake.sources.tables import MonthlyTable
+from ticketlake.schema import LAKE_SCHEMA, TICKET_COLUMNS, TYPED_SCHEMA
+from ticketlake.sources.csv_files import CsvFiles, read_raw_csv, write_raw_csv
+from ticketlake.sources.scratch import materialize, temporary_scratch
+from ticketlake.sources.tables import MonthlyTable, distinct_months
 
 log = logging.getLogger(__name__)
 
@@ -67,13 +67,15 @@ class Loader:
 
     def backfill_year(self, year: int, overwrite: bool = False) -> list[date]:
         """Load the pending months of one year, up to the current month."""
-        return self._backfill(self.pending(self.calendar.year(year), overwrite))
+        return self.load_months(self.calendar.year(year), overwrite)
 
     def backfill(self, overwrite: bool = False) -> list[date]:
         """Load all pending months. After a stop, the same call carries on with what is still unpublished."""
-        return self._backfill(self.pending(self.calendar.all_months(), overwrite))
+        return self.load_months(self.calendar.all_months(), overwrite)
 
-    def _backfill(self, months: list[date]) -> list[date]:
+    def load_months(self, wanted: Sequence[date], overwrite: bool = False) -> list[date]:
+        """Load those of the wanted months that are pending."""
+        months = self.pending(sorted(wanted), overwrite)
         starts = sorted(self.wave_starts)
         for _, members in groupby(months, key=lambda month: bisect(starts, month)):
             wave = list(members)
@@ -94,3 +96,25 @@ class Loader:
         if refused := [month for month in months if month not in matching]:
             counts = (f"{m:%Y-%m} (served {served.get(m, 0)}, stored {stored.get(m, 0)})" for m in refused)
             raise RowCountMismatch(f"not published: {', '.join(counts)}")
+
+
+def load_downloads(lines: DataFrame, lake: MonthlyTable, calendar: LoadCalendar, overwrite: bool = False) -> list[date]:
+    """Load the pending months that downloaded CSV files hold rows of. The files must hold each such month whole."""
+    files = CsvFiles(lines)
+    if cut_off := files.summary.where("cut_off").agg(F.min("file_name")).first()[0]:
+        raise RowCountMismatch(f"nothing was loaded, because {cut_off} is cut off")
+    source = materialize(files.select(TICKET_COLUMNS).select(*TICKET_COLUMNS))
+    months = distinct_months(fetch_months(source, calendar.all_months()), "file_month")
+    return Loader(source, lake, calendar).load_months(list(months), overwrite)
+
+
+def import_monthly_files(path: str, lake: MonthlyTable) -> list[date]:
+    """Put typed Parquet files that are named by month, like `requests_2024_05.parquet`, in place of those months."""
+    named = F.regexp_extract("_metadata.file_name", r"([0-9]{4}_[0-9]{2})[.]parquet\z", 1)
+    month = F.translate(named, "_", "-").try_cast("date")
+    rows = lake.spark.read.schema(TYPED_SCHEMA).parquet(path).withColumn("file_month", month)
+    months = distinct_months(rows, "file_month")
+    if None in months:
+        raise ValueError(f"not all files in {path} have a name that ends in yyyy_MM.parquet")
+    lake.replace(rows, months)
+    return sorted(months)

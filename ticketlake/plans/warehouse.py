@@ -39,38 +39,51 @@ class Warehouse:
         """The edition of the lookups that was loaded last."""
         return Lookups(self.agency_lookup.read(), self.housing_lookup.read(), housing_agency)
 
-    def transform(self, landed: DataFrame, lookup_lines: DataFrame, housing_agency: str = HOUSING_AGENCY) -> DataFrame:
-        """Load a new edition of the lookups, rebuild all tables with it and test. Returns the run's log."""
-        lookups = load_lookups(lookup_lines, self.agency_lookup, self.housing_lookup)
-        steps = [
-            StepResult("agency_lookup", lookups.agency.count(), "built"),
-            StepResult("housing_lookup", lookups.housing.count(), "built"),
+    def load_lookups(self, lookup_lines: DataFrame) -> list[StepResult]:
+        """Replace both lookup tables by the records of their files."""
+        loaded = load_lookups(lookup_lines, self.agency_lookup, self.housing_lookup)
+        return [_built("agency_lookup", loaded.agency), _built("housing_lookup", loaded.housing)]
+
+    def build(self, landed: DataFrame, lookups: Lookups) -> list[StepResult]:
+        """Replace staging, the intermediate table and both reports, each from the stored table before it."""
+        staging = self.staging.replace(stage(landed))
+        incidents = self.intermediate.replace(build_intermediate(staging, lookups))
+        return [
+            _built("staging", staging),
+            _built("intermediate", incidents),
+            _built("monthly_report", self.monthly_report.replace(monthly_report(incidents))),
+            _built("annual_report", self.annual_report.replace(annual_report(incidents))),
         ]
-        return self._store_log(steps + self._build_and_test(landed, self.lookups(housing_agency)))
-
-    def rebuild(self, landed: DataFrame, lookups: Lookups) -> DataFrame:
-        """Rebuild all tables with lookups that are already loaded, and test. Returns the run's log."""
-        return self._store_log(self._build_and_test(landed, lookups))
-
-    def refresh(self, loader: Loader, lookups: Lookups) -> DataFrame:
-        """The whole run from source to reports: load the pending months, then rebuild. Returns the run's log."""
-        loader.backfill()
-        return self.rebuild(loader.lake.read(), lookups)
-
-    def _build_and_test(self, landed: DataFrame, lookups: Lookups) -> list[StepResult]:
-        steps = []
 
-        def build(step: str, table: Table, rows: DataFrame) -> DataFrame:
-            stored = table.replace(rows)
-            steps.append(StepResult(step, stored.count(), "built"))
-            log.info("built %s with %d rows", step, steps[-1].row_count)
-            return stored
+    def test(self) -> list[StepResult]:
+        """Run the data tests on the stored staging table. The ids that fail go to `test_failures`."""
+        return run_data_tests(self.staging.read(), self.test_failures)
 
-        staging = build("staging", self.staging, stage(landed))
-        incidents = build("intermediate", self.intermediate, build_intermediate(staging, lookups))
-        build("monthly_report", self.monthly_report, monthly_report(incidents))
-        build("annual_report", self.annual_report, annual_report(incidents))
-        return steps + run_data_tests(staging, self.test_failures)
-
-    def _store_log(self, steps: list[StepResult]) -> DataFrame:
+    def record(self, steps: list[StepResult]) -> DataFrame:
+        """Publish the log of a run, and return it."""
         return self.run_log.replace(literal_frame(self.spark, steps, "step string, row_count bigint, outcome string"))
+
+    def transform(self, landed: DataFrame, lookup_lines: DataFrame, housing_agency: str = HOUSING_AGENCY) -> DataFrame:
+        """Load a new edition of the lookups, rebuild all tables with it and test. Returns the run's log."""
+        steps = self.load_lookups(lookup_lines)
+        steps += self.build(landed, self.lookups(housing_agency))
+        return self.record(steps + self.test())
+
+    def refresh(self, loader: Loader, lookups: Lookups, overwrite: bool = False) -> DataFrame:
+        """The whole run from source to reports: load the pending months, rebuild and test. Returns the run's log."""
+        loader.backfill(overwrite)
+        steps = self.build(loader.lake.read(), lookups)
+        return self.record(steps + self.test())
+
+    def create_views(self) -> list[str]:
+        """Make each published table available to `spark.sql` under its name, and return the names."""
+        tables = {name: table for name, table in vars(self).items() if isinstance(table, Table) and table.exists()}
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
+        return list(tables)
+
+
+def _built(step: str, stored: DataFrame) -> StepResult:
+    result = StepResult(step, stored.count(), "built")
+    log.info("built %s with %d rows", step, result.row_count)
+    return result

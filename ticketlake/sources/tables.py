@@ -92,6 +92,7 @@ class PublishedTable(ABC):
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     def release_number(self) -> int:
         """How often the table has been published."""
@@ -122,12 +123,16 @@ class PublishedTable(ABC):
     def _folders(self, release: dict) -> list[str]:
         """The data folders that a release reads."""
 
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        root = f"{self.path}/data"
-        # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
-        with session_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
-        return rows.select(*schema.names)
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        # Written folders never change, so reading the same ones again need not list their files again.
+        if self._last_read is None or self._last_read[0] != folders:
+            root = f"{self.path}/data"
+            reader = self.spark.read.schema(schema).option("basePath", root)
+            # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
+            with session_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+                rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
+            self._last_read = folders, rows.select(*schema.names)
+        return self._last_read[1]
 
     def _release(self) -> dict:
         return current_release(self.spark, self.path)
