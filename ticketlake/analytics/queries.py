@@ -15,137 +15,223 @@ from ticketlake.sources.tables import Table
 
 
 def performance_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Performance by year, borough and agency with all subtotals, each mean weighted by incident."""
+    """Roll performance up by year, borough and agency, since the reports' means cannot be averaged again.
+
+    One row per group of every combination of the three, computed from incidents. Flags mark the rolled-up columns.
+    """
     return performance.subtotals(kept_tickets(Inputs(spark, data_dir).tickets()))
 
 
 def closure_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month's incidents, the share closed within that month and within one, seven and thirty days."""
+    """Show how quickly incidents get closed, which the closure rate does not say.
+
+    One row per month of creation and agency, with the shares closed in that month and within 1, 7 and 30 days.
+    """
     return performance.closure_speed(Inputs(spark, data_dir).tickets())
 
 
 def due_date_compliance(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """How often each agency closes tickets by their due date, and how late the others are."""
+    """Hold agencies to their own deadlines.
+
+    One row per due month, agency and borough, with the tickets closed on time, closed late and still overdue.
+    """
     return performance.deadline_compliance(Inputs(spark, data_dir).tickets(), calendar.today)
 
 
 def borough_service_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether an agency is slower in one borough than elsewhere, allowing for its mix of problems and years."""
+    """Compare an agency's speed between boroughs fairly, although they report different problems.
+
+    One row per agency and borough. A `gap_ratio` above 1 means slower than the same mix takes in the whole city.
+    """
     return performance.service_gaps(Inputs(spark, data_dir).tickets())
 
 
 def housing_program_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Housing tickets by building management program, year and borough."""
+    """Report on the housing department's building management programs.
+
+    One row per year, borough and program. The department is recognised by either agency column, as most of its
+    tickets carry only its acronym in the first.
+    """
     inputs = Inputs(spark, data_dir)
     return performance.housing_programs(inputs.tickets(), inputs.housing_lookup())
 
 
 def problem_volume_trends(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Monthly incidents per problem, with changes against the month and the year before."""
+    """Follow each problem's incidents over time, with and without the season.
+
+    One row per problem and month of the calendar, with the changes against a month and a year earlier and the total
+    of the last twelve months.
+    """
     months = calendar.all_months()
     return volume.monthly_trends(Inputs(spark, data_dir).tickets(), months[0], months[-1])
 
 
 def top_problems_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most reported problems of each borough and year."""
+    """Rank what each borough complains about most.
+
+    The first five problems per year and borough, with their share of its requests and their rank the year before.
+    """
     return volume.top_problems(Inputs(spark, data_dir).tickets())
 
 
 def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a problem was reported far more often than in the four weeks before."""
+    """Find the days on which a problem flared up.
+
+    One row per problem and day with at least three requests and over four times the mean of the 28 days before. The
+    number of addresses tells a storm from a single persistent caller.
+    """
     return volume.daily_spikes(Inputs(spark, data_dir).tickets())
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How residents report, by year and borough."""
+    """Show how residents get in touch, and how far they have moved from the phone to web and app.
+
+    One row per year and borough, with a column per channel.
+    """
     return volume.channels(Inputs(spark, data_dir).tickets())
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agency's load and resolution time by weekday and hour, for planning shifts."""
+    """Show when each agency's work comes in, for planning shifts.
+
+    All 168 hours of the week per agency, with their requests and how long those took to close.
+    """
     return volume.weekly_rhythm(Inputs(spark, data_dir).tickets())
 
 
 def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail resolution hours per year, agency and problem."""
+    """Show the typical and the worst waits, since a few slow tickets dominate a mean.
+
+    One row per year, agency and problem, with the exact 50th, 90th and 99th percentile and the maximum in hours.
+    """
     return resolution.percentiles(Inputs(spark, data_dir).tickets())
 
 
 def resolution_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets that took far longer to close than is usual for their agency and problem."""
+    """Pick out unusually slow tickets for review.
+
+    One row per ticket that took over three interquartile ranges more than the third quartile of its agency and
+    problem. Kinds with fewer than eight resolved tickets are not judged.
+    """
     return resolution.outliers(Inputs(spark, data_dir).tickets())
 
 
 def resolution_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agencies and problems whose response times are rising or falling."""
+    """Tell where service is getting faster or slower.
+
+    One row per agency and problem with three months of data or more, with the slope of its monthly means in hours per
+    year.
+    """
     return resolution.trends(Inputs(spark, data_dir).tickets())
 
 
 def time_to_close_survival(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Per agency, the chance that a ticket is still open after each number of days."""
+    """Estimate how long tickets stay open, without the bias of looking only at closed ones.
+
+    A Kaplan-Meier curve per agency, with one row for each age in days at which a ticket was closed.
+    """
     return resolution.survival_curves(Inputs(spark, data_dir).tickets(), calendar.today)
 
 
 def resolution_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three commonest opening sentences of the agency's answer for each problem."""
+    """Show what `Closed` stands for, as it covers a repair as well as nothing found.
+
+    The three most frequent first sentences of the answers per agency and problem, with their shares.
+    """
     return resolution.common_outcomes(Inputs(spark, data_dir).tickets())
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """The tickets that each agency had open at the end of every day up to yesterday."""
+    """Chart whether each agency keeps up with its work.
+
+    One row per agency and day up to yesterday, with the tickets opened, closed and left open at its end.
+    """
     return backlog.daily_backlog(Inputs(spark, data_dir).tickets(), calendar.all_months()[0], calendar.today - DAY)
 
 
 def backlog_aging(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Today's open tickets by agency, borough and age band, with the oldest of each to chase first."""
+    """Show how old today's open tickets are and where to start.
+
+    One row per agency, borough and age band, with the tickets past their due date and the id of the oldest.
+    """
     return backlog.aging(Inputs(spark, data_dir).tickets(), calendar.today)
 
 
 def repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a closed problem is reported again at the same address within thirty days."""
+    """Measure whether fixes last.
+
+    One row per agency and problem, with the share of closures after which the address reported the problem again
+    within thirty days, and how soon.
+    """
     return addresses.recurrences(Inputs(spark, data_dir).tickets())
 
 
 def chronic_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buildings with housing tickets in three or more months in a row."""
+    """Suggest buildings to inspect: those with housing tickets month after month.
+
+    One row per building and unbroken run of at least three months.
+    """
     return addresses.building_streaks(Inputs(spark, data_dir).tickets())
 
 
 def problem_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Problems that tend to be reported at the same address in the same month."""
+    """Find the problems that go together, so that one visit can cover both.
+
+    One row per pair of problems that at least twice met at an address within a month, with confidence and lift.
+    """
     return addresses.problems_seen_together(Inputs(spark, data_dir).tickets())
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tickets move between statuses and agencies, and how long they wait before each move."""
+    """Map the paths that tickets take, to see where they stall, reopen or are passed on.
+
+    One row per move from one agency and status to another, with how often it happened and the mean wait before it.
+    """
     return workflow.transitions(status_periods(warehouse_names(Inputs(spark, data_dir).updates())))
 
 
 def status_as_of_month_start(
     spark: SparkSession, data_dir: str, first_month: date = date(2025, 8, 1), calendar: LoadCalendar = SNAPSHOT
 ) -> DataFrame:
-    """Tickets by agency and status as last pulled before the start of each month."""
+    """Reproduce the figures as they stood when each month began, unaffected by later updates.
+
+    One row per month start, agency and status, with its tickets and those already past their due date.
+    """
     updates = warehouse_names(Inputs(spark, data_dir).updates())
     return workflow.month_start_snapshots(updates, first_month, calendar.current_month)
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different addresses complain per borough and period, from stored monthly sketches."""
+    """Estimate how widespread complaining is, as the number of different addresses.
+
+    One row per borough and month, year and whole period. Only monthly sketches are stored; the longer periods are
+    merged from them without reading the tickets again.
+    """
     stored = Table(spark, scratch_path(spark, "address_sketches"))
     monthly = stored.replace(sketches.monthly_address_sketches(Inputs(spark, data_dir).tickets()))
     return sketches.estimate_addresses(monthly)
 
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quick median and tail resolution minutes for each agency and borough."""
+    """Estimate typical and long waits in one pass, in minutes.
+
+    One row per agency and borough, with the 50th, 90th and 99th percentile.
+    """
     return sketches.resolution_quantiles(Inputs(spark, data_dir).tickets())
 
 
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few addresses that produce a large share of all requests, with approximate counts."""
+    """Find the addresses that complain so often that they skew their borough's figures.
+
+    Every address with 0.2% of all requests or more and none with under 0.1%, each with an estimated count.
+    """
     return sketches.frequent_addresses(Inputs(spark, data_dir).tickets())
 
 
 def closed_ticket_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of one in fifty closed tickets from every agency and year."""
+    """Draw closed tickets for a manual audit.
+
+    One in fifty, rounded up, from each agency and year, with the weight that scales a finding up. The same tickets
+    and seed always give the same sample.
+    """
     return sampling.audit_sample(Inputs(spark, data_dir).tickets(), seed=seed)

@@ -20,7 +20,11 @@ LEARN_BEFORE = date(2025, 1, 1)
 def predict_resolution_hours(
     spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn from past tickets how long one takes to close, and predict it for later tickets."""
+    """Predict how long a ticket will take, from what is known when it is created.
+
+    Learns from tickets before `cutoff` and returns the later ones with actual and predicted hours. The model and its
+    error next to a baseline's are saved under `model_dir`.
+    """
     examples = ResolutionTime.examples(Inputs(spark, data_dir).tickets())
     scored = ResolutionTime.backtest(examples, cutoff, model_dir or scratch_path(spark, "resolution_time"))
     return scored.select("ticket_id", "actual_hours", F.expm1("estimate").alias("predicted_hours"))
@@ -33,7 +37,11 @@ def predict_missed_due_date(
     model_dir: str | None = None,
     calendar: LoadCalendar = SNAPSHOT,
 ) -> DataFrame:
-    """Score each later ticket's risk of missing its due date."""
+    """Rank tickets by their risk of missing the due date, so that the riskiest get attention first.
+
+    Learns from tickets before `cutoff` and returns the later ones with outcome and risk. The model and its error next
+    to a baseline's are saved under `model_dir`.
+    """
     examples = MissedDueDate.examples(Inputs(spark, data_dir).tickets(), calendar.today)
     scored = MissedDueDate.backtest(examples, cutoff, model_dir or scratch_path(spark, "missed_due_date"))
     return scored.select("ticket_id", "missed", F.col("estimate").alias("risk"))
@@ -42,17 +50,26 @@ def predict_missed_due_date(
 def forecast_monthly_volume(
     spark: SparkSession, data_dir: str, year: int = LEARN_BEFORE.year, calendar: LoadCalendar = SNAPSHOT
 ) -> DataFrame:
-    """Forecast each agency's monthly volume a year ahead, and compare with what came."""
+    """Forecast a year of requests for staffing plans.
+
+    One row per agency and month of `year`, with the forecast from the years before and the actual count.
+    """
     forecasts = materialize(forecast_volume(Inputs(spark, data_dir).tickets(), calendar.first_year, year))
     record_errors(forecasts, Table(spark, scratch_path(spark, "forecast_errors")))
     return forecasts.drop("baseline_requests")
 
 
 def zip_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group postal codes into four segments with a similar mix of requests."""
+    """Sort postal codes into four kinds of neighbourhood, so that like is compared with like.
+
+    One row per code with its segment, found from how its requests are spread over the agencies.
+    """
     return segment_postal_codes(Inputs(spark, data_dir).tickets())
 
 
 def resolution_text_topics(spark: SparkSession, data_dir: str, themes: int = 10) -> DataFrame:
-    """Discover themes in the agencies' answers and tag each closed ticket with one."""
+    """Sort the agencies' free-text answers into themes, so that outcomes can be counted.
+
+    One row per closed ticket, with the theme of its last answer and that theme's leading words.
+    """
     return tag_themes(Inputs(spark, data_dir).tickets(), themes)

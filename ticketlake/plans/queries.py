@@ -73,7 +73,10 @@ def _describe_months(rows: DataFrame, months: list[date], *figures: Column) -> D
 
 
 def pending_months(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Dry run of the full backfill: the months it would load, why, and how many rows the source has for them."""
+    """Dry run of the full backfill, to size a load before starting it.
+
+    One row per month that would be loaded, with the reason and the number of rows waiting in the source.
+    """
     loader = _loader(spark, data_dir, calendar)
     months = loader.pending(calendar.all_months())
     reason = F.when(F.col("file_month") == calendar.current_month, "current_month").otherwise("not_landed")
@@ -89,7 +92,11 @@ def extract_load_month(
     overwrite: bool = True,
     calendar: LoadCalendar = SNAPSHOT,
 ) -> DataFrame:
-    """Fetch one month as CSV, type it, check its row count and return it as published."""
+    """Load one month: download it as CSV, type it, count it and swap it into the lake.
+
+    Returns the month's rows as published. A month that the lake holds is left alone unless it is still running or
+    `overwrite` is set. Cells that cannot be typed become null; a differing row count publishes nothing.
+    """
     loader = _loader(spark, data_dir, calendar)
     loader.load_month(year, month, overwrite)
     return loader.lake.read([calendar.month(year, month)])
@@ -98,7 +105,11 @@ def extract_load_month(
 def backfill_year(
     spark: SparkSession, data_dir: str, year: int = 2024, overwrite: bool = False, calendar: LoadCalendar = SNAPSHOT
 ) -> DataFrame:
-    """Load the months of one year that the lake lacks, and report what each month then holds."""
+    """Fill one year's gaps in the lake.
+
+    One row per month of the year that has begun, saying whether it was loaded or skipped and what it holds now. A
+    month with any rows counts as present, even if it is incomplete.
+    """
     loader = _loader(spark, data_dir, calendar)
     loaded = loader.backfill_year(year, overwrite)
     months = calendar.year(year)
@@ -116,7 +127,10 @@ def backfill_year(
 def backfill_full(
     spark: SparkSession, data_dir: str, overwrite: bool = False, calendar: LoadCalendar = SNAPSHOT
 ) -> DataFrame:
-    """Load all missing months and reload the current one; return the lake's rows and whether this run wrote them."""
+    """Catch the lake up: load every month that it lacks, and the running month afresh.
+
+    Returns the main columns of all lake rows afterwards, with `loaded` marking those that this run wrote.
+    """
     loader = _loader(spark, data_dir, calendar)
     loaded = in_months("file_month", loader.backfill(overwrite)).alias("loaded")
     return loader.lake.read().select(
@@ -126,7 +140,10 @@ def backfill_full(
 
 
 def backfill_overwrite(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Reload every month, so that tickets closed since their month was landed get their final state."""
+    """Reload all months, because a landed month never learns of later closures by itself.
+
+    One row per month with its rows and closures before and after, the latter read back from the published lake.
+    """
     loader = _loader(spark, data_dir, calendar)
     before = loader.lake.read().withColumn("is_new", F.lit(False))
     months = loader.backfill(overwrite=True)
@@ -149,7 +166,11 @@ def backfill_overwrite(spark: SparkSession, data_dir: str, calendar: LoadCalenda
 def backfill_restart(
     spark: SparkSession, data_dir: str, stop_at: date = date(2023, 1, 1), calendar: LoadCalendar = SNAPSHOT
 ) -> DataFrame:
-    """Recovery drill: stop a backfill while one month is written but unpublished, then run it again."""
+    """Recovery drill: break off a backfill into an empty lake, then run it again.
+
+    The first run stops when the month `stop_at` is written but not published. One row per month shows which run its
+    data came from, which proves that finished months were kept and the interrupted one was redone.
+    """
     lake = open_lake(spark, scratch_path(spark, "lake"))
     loader = Loader(Inputs(spark, data_dir).source(), lake, calendar)
 
@@ -172,31 +193,49 @@ def backfill_restart(
 
 
 def convert_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert downloaded CSV files to typed Parquet, matching columns by name and refusing cut-off files."""
+    """Turn downloaded CSV files into typed Parquet with one schema, whatever columns each file has.
+
+    One row per record, numbered within its file. Columns are found by header name. Files that end inside a quoted
+    cell are refused and listed in a table of their own.
+    """
     lines = Inputs(spark, data_dir).read("extract_lines")
     return convert_files(lines, _table(spark, "converted"), _table(spark, "refused_files"))
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check downloaded CSV files for cut-off downloads, ragged records and changed headers."""
+    """Inspect downloaded CSV files before anything is loaded from them.
+
+    One row per file: whether it is cut off, how many records it has (fewer than lines, as cells may span lines), how
+    many of them have the wrong number of cells, and which columns its header lacks or adds.
+    """
     return validate_files(Inputs(spark, data_dir).read("extract_lines"))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the sound source rows and return those that were set aside, with their faults."""
+    """Land the source strictly: rows that typing would damage are set aside instead of losing a value.
+
+    Returns the quarantined rows, still as text, with the names of their faulty columns.
+    """
     quarantine = _table(spark, "quarantine")
     land_with_quarantine(Inputs(spark, data_dir).source(), _table(spark, "accepted"), quarantine)
     return quarantine.read().select("unique_key", "created_date", "agency", "faults")
 
 
 def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both lookup files into tables and list their distinct keyed entries."""
+    """Load the agency and housing lookups from their pipe-delimited files.
+
+    One row per distinct entry that has its key, with the number of `copies` that the hand-kept file holds of it.
+    """
     warehouse, lines = _warehouse(spark), Inputs(spark, data_dir).read("lookup_lines")
     return count_entries(load_lookups(lines, warehouse.agency_lookup, warehouse.housing_lookup))
 
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging table, stored by day and clustered by problem and borough."""
+    """Build the staging table, which all warehouse tables start from.
+
+    Every landed row under the warehouse's column names, with fixed-point coordinates and a parsed location. It is
+    stored by day and sorted by problem and borough, the columns that people filter on.
+    """
     return _warehouse(spark).staging.replace(stage(Inputs(spark, data_dir).landed()))
 
 
@@ -208,7 +247,10 @@ def staging_range_lookup(
     problems: tuple[str, ...] = ("COLD FLAT", "Loud Neighbors"),
     borough: str = "CORVANE",
 ) -> DataFrame:
-    """Fetch the tickets of a date range, some problems and one borough from the staging table."""
+    """Look up the tickets of some days, problems and a borough.
+
+    Builds the staging table and answers from it, opening only the folders of the requested days, both ends included.
+    """
     return find_tickets(staging_build(spark, data_dir), first_day, last_day, problems, borough).select(
         "ticket_id", "created_date", "closed_date", "problem", "problem_detail", "incident_address", "status",
         resolution_hours().alias("resolution_hours"),
@@ -216,32 +258,48 @@ def staging_range_lookup(
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three data tests of the staging table and list the ticket ids that fail."""
+    """Test that ticket ids are unique and that no id or creation time is missing.
+
+    One row per test and offending ticket id, with its number of rows. Each test's verdict is logged.
+    """
     failures = _warehouse(spark).test_failures
     run_data_tests(Inputs(spark, data_dir).tickets(), failures)
     return failures.read()
 
 
 def enrich_with_fanout(spark: SparkSession, data_dir: str, housing_agency: str = HOUSING_AGENCY) -> DataFrame:
-    """Join every ticket to all its lookup entries, to see each public view and program that the lists offer."""
+    """Show every public view and housing program that the lookups offer for each ticket.
+
+    A plain left join to both lists: a ticket whose key is listed several times comes out several times.
+    """
     inputs = Inputs(spark, data_dir)
     return enrich_with_every_entry(inputs.tickets(), _lookups(inputs, housing_agency)).select(*_ENRICHED_COLUMNS)
 
 
 def enrich_without_fanout(spark: SparkSession, data_dir: str, housing_agency: str = HOUSING_AGENCY) -> DataFrame:
-    """Enrich every ticket without multiplying it, and count the true number of reports of its incident."""
+    """Give each ticket one public view and one housing program, however often the lookups list its key.
+
+    Exactly one row per landed row, so `multiple_tickets_count` is the real number of reports of its incident.
+    """
     inputs = Inputs(spark, data_dir)
     enriched = enrich(with_report_count(inputs.tickets()), _lookups(inputs, housing_agency))
     return enriched.select(*_ENRICHED_COLUMNS, "multiple_tickets_count")
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the incidents, each with the ticket that was closed last and its true number of reports."""
+    """Reduce tickets to incidents, without needing the lookups.
+
+    One row per incident, represented by the ticket that was closed last, with its number of reports.
+    """
     return deduplicate(Inputs(spark, data_dir).tickets().select(*REPORT_COLUMNS))
 
 
 def intermediate_build(spark: SparkSession, data_dir: str, housing_agency: str = HOUSING_AGENCY) -> DataFrame:
-    """Build the intermediate table of enriched incidents and return its identifying and added columns."""
+    """Build the intermediate table of enriched incidents, from which the reports are made.
+
+    One whole ticket per incident is stored; its identifying and added columns are returned. `multiple_tickets_count`
+    counts each report once per matching lookup entry.
+    """
     inputs = Inputs(spark, data_dir)
     incidents = build_intermediate(stage(inputs.landed()), _lookups(inputs, housing_agency))
     return _warehouse(spark).intermediate.replace(incidents).select(
@@ -251,51 +309,77 @@ def intermediate_build(spark: SparkSession, data_dir: str, housing_agency: str =
 
 
 def report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the monthly performance report by borough, agency, problem and public view."""
+    """Build the monthly performance report, in which an incident counts once however often it was reported.
+
+    One row per month of creation, borough, agency, problem and public view, with requests, closures, closure rate and
+    mean whole hours to close.
+    """
     inputs = Inputs(spark, data_dir)
     incidents = with_public_view(kept_tickets(inputs.tickets()), inputs.agency_lookup())
     return _warehouse(spark).monthly_report.replace(reports.monthly_report(incidents))
 
 
 def report_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the annual performance report by borough, agency and problem."""
+    """Build the annual performance report, in which an incident counts once however often it was reported.
+
+    One row per year of creation, borough, agency and problem, with requests, closures and mean whole hours to close.
+    """
     incidents = kept_tickets(Inputs(spark, data_dir).tickets())
     return _warehouse(spark).annual_report.replace(reports.annual_report(incidents))
 
 
 def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lookup files, build all warehouse tables in order, test, and return the run's log."""
+    """Rebuild the warehouse from the lake and a new edition of the lookups, then test it.
+
+    Returns the run's log: one row per table built and per data test, with its row count and outcome.
+    """
     inputs = Inputs(spark, data_dir)
     return _warehouse(spark).transform(inputs.landed(), inputs.read("lookup_lines"))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Run everything from the source to the reports and return the annual report."""
+    """The scheduled run: catch the lake up with the source, rebuild the warehouse and test it.
+
+    Returns the annual report as published.
+    """
     warehouse = _warehouse(spark)
     warehouse.refresh(_loader(spark, data_dir, calendar), _lookups(Inputs(spark, data_dir)))
     return warehouse.annual_report.read()
 
 
 def dashboard_monthly_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's monthly page for each selection: headline figures, requests over time, borough ranking."""
+    """Compute the dashboard's monthly page for every saved selection of agencies and dates.
+
+    Rows belong to the panels `kpi`, `over_time` and `by_borough`, and `sort_no` is their place in the panel.
+    """
     selections = Inputs(spark, data_dir).read("dashboard_selections")
     return dashboard.monthly_pages(report_monthly(spark, data_dir), selections)
 
 
 def dashboard_yearly_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's yearly page for each selection: headline figures, requests over time, borough ranking."""
+    """Compute the dashboard's yearly page for every saved selection of agencies.
+
+    The panels are those of the monthly page, taken from the annual report. Date ranges do not apply here.
+    """
     selections = Inputs(spark, data_dir).read("dashboard_selections")
     return dashboard.yearly_pages(report_annual(spark, data_dir), selections)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard's sidebar offers each selection: the agency list and the bounds of the date range."""
+    """Compute the choices in the dashboard's sidebar.
+
+    One row per selection, with all agencies and, on the monthly page, the months that its own agencies span.
+    """
     inputs = Inputs(spark, data_dir)
     return dashboard.filter_options(inputs.tickets(), inputs.read("dashboard_selections"), "created_date")
 
 
 def ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge re-pulled tickets into the lake by id; return its rows and what the merge did to each."""
+    """Apply re-pulled tickets to the lake, which is far cheaper than reloading their months.
+
+    A ticket's newest version replaces all its rows, wherever they are. Returns the lake afterwards, each row marked
+    as updated, inserted or kept.
+    """
     inputs = Inputs(spark, data_dir)
     lake = _landed_lake(inputs)
     merge = merge_updates(lake, inputs.updates())
@@ -308,7 +392,10 @@ def ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lake's monthly figures, then recompute only the months that ticket updates touch."""
+    """Update stored monthly figures after ticket updates without rebuilding all of them.
+
+    Returns the same figures as a full rebuild would, with `refreshed` marking the months that were recomputed.
+    """
     inputs = Inputs(spark, data_dir)
     figures = MonthlyTable(spark, scratch_path(spark, "monthly_figures"), "report_month")
     figures.replace(lake_figures(inputs.landed()))
@@ -318,7 +405,11 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_row_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the lake so that it passes the id tests, by keeping the freshest row of each ticket id."""
+    """Make a copy of the lake in which every ticket id occurs once.
+
+    The row with the agency's latest action wins, and rows without an id go to a table of their own. One row per id,
+    with the number of rows and monthly files that it stood in.
+    """
     repaired = MonthlyTable(spark, scratch_path(spark, "repaired_lake"), "file_month")
     repair_ids(Inputs(spark, data_dir).landed(), repaired, _table(spark, "rows_without_id"))
     return warehouse_names(repaired.read()).select(
@@ -328,6 +419,9 @@ def one_row_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history table, with one validity period per ticket, status and responsible agency."""
+    """Build the history table, which tells a ticket's status and agency at any moment.
+
+    One row per ticket and unbroken period in one state. Each period ends where the next begins; the last is open.
+    """
     periods = status_periods(warehouse_names(Inputs(spark, data_dir).updates()))
     return _table(spark, "status_history").replace(periods.drop("next_status", "next_agency"))

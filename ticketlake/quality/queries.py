@@ -10,7 +10,10 @@ from ticketlake.sources.lookup_files import AGENCY_FILE, read_lookup_file
 
 
 def reconcile_source_lake(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Compare each month's row count in the source and the lake, to find months that need a load."""
+    """Tell which months need loading again, by counting their rows in the source and in the lake.
+
+    One row per month of the calendar, with both counts, their difference and a verdict.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.reconcile_months(inputs.source(), inputs.landed(), calendar.all_months())
 
@@ -21,75 +24,121 @@ def month_row_cap(
     limits: tuple[int, ...] = (10, 1000, reconciliation.DEFAULT_ROW_LIMIT),
     calendar: LoadCalendar = SNAPSHOT,
 ) -> DataFrame:
-    """Show where a row limit on the monthly fetch would silently cut data off."""
+    """Tell what a row limit on the monthly download would lose without any error.
+
+    One row per month and limit, with the rows kept and dropped and the last id that still fits. The loads themselves
+    apply no limit.
+    """
     return reconciliation.row_limit_losses(Inputs(spark, data_dir).source(), calendar.all_months(), limits)
 
 
 def landed_month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each monthly file: size, time range, ids shared with other files and columns that it lacks."""
+    """Take stock of the lake's monthly files, to spot overlaps and older layouts.
+
+    One row per month with its size, its range of creation times, the ids that other months hold too, and the columns
+    that it never fills.
+    """
     return reconciliation.month_inventory(Inputs(spark, data_dir).landed())
 
 
 def source_lake_ticket_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tickets whose landed state is stale: closed since, changed, never landed or withdrawn."""
+    """Name the tickets on which lake and source disagree, which equal row counts would hide.
+
+    One row per ticket whose statuses and closing times differ: never landed, withdrawn, closed since or changed.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.stale_tickets(inputs.source(), inputs.landed())
 
 
 def landing_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per column what lenient typing turns into null."""
+    """Make visible what loading turns into null, since it does so without complaint.
+
+    One row per source column, with its cells counted as null, null token, unreadable or good, and an example of the
+    unreadable ones.
+    """
     return profiling.audit_cells(Inputs(spark, data_dir).source())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the lake."""
+    """Summarise the lake's text columns, as a first look before relying on one.
+
+    One row per column: nulls, exact number of values, the commonest value, the greatest length and padded cells.
+    """
     return profiling.profile_text_columns(Inputs(spark, data_dir).landed())
 
 
 def lifecycle_anomalies(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Count by agency the tickets whose dates and status contradict each other."""
+    """Count the impossible combinations of dates and status, which the reports take at face value.
+
+    One row per agency and check, such as closed before created or closed without a date.
+    """
     return consistency.count_lifecycle_anomalies(Inputs(spark, data_dir).tickets(), calendar.today)
 
 
 def location_point_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each ticket's location text with its latitude and longitude, by borough."""
+    """Check the two ways in which a ticket gives its position against each other.
+
+    One row per borough and verdict: the location text is missing, invalid, agrees with the degree columns, has them
+    swapped or differs.
+    """
     return consistency.check_points(Inputs(spark, data_dir).tickets())
 
 
 def fill_borough_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give tickets without a borough the one most often seen with their postal code."""
+    """Propose a borough for the tickets that lack one and so drop out of borough figures.
+
+    One row per such ticket, with the usual borough of its postal code and how strongly other tickets support that.
+    """
     return consistency.infer_boroughs(Inputs(spark, data_dir).tickets())
 
 
 def duplicate_ticket_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row that de-duplication drops, so that any ticket number can be traced to its incident."""
+    """Answer where a ticket went that no report counts.
+
+    One row per row that de-duplication drops, with the ticket that stands for its incident.
+    """
     return duplicates.dropped_tickets(Inputs(spark, data_dir).tickets())
 
 
 def duplicates_ignoring_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure duplicate reports, and how many more appear once case and spacing are ignored."""
+    """Estimate how many duplicates exact matching misses because of capitals and spacing.
+
+    One row per year and agency, with its rows and its incidents counted both ways.
+    """
     return duplicates.duplicate_rates(Inputs(spark, data_dir).tickets())
 
 
 def lookup_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the kinds of ticket that get no public view from the agency lookup, and why."""
+    """Tell the keepers of the agency lookup which entries to add or correct.
+
+    One row per kind of ticket whose public view stays unknown, with the cause and the rows affected.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.coverage_gaps(inputs.tickets(), inputs.agency_lookup())
 
 
 def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lookup keys with several entries, and by how much they inflate the duplicate count."""
+    """Tell which repeated lookup keys inflate `multiple_tickets_count`.
+
+    One row per key with several entries, with whether they disagree and how many extra rows a join makes of them.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.ambiguous_keys(inputs.tickets(), Lookups(inputs.agency_lookup(), inputs.housing_lookup()))
 
 
 def lookup_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which tickets the next edition of the agency lookup would give another public view."""
+    """Preview the next edition of the agency lookup, which changes past reports too.
+
+    One row per year and kind of ticket whose public view would change, with the old and the new value.
+    """
     inputs = Inputs(spark, data_dir)
     next_edition = read_lookup_file(inputs.read("lookup_lines"), AGENCY_FILE)
     return lookups.revision_impact(inputs.tickets(), inputs.agency_lookup(), next_edition)
 
 
 def late_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late and how often ticket updates are delivered."""
+    """Measure how far deliveries lag behind, which is what a watermark would have to allow for.
+
+    One row per day of pulling, with its repeats and its updates that came over an hour, a day and a week late.
+    """
     return deliveries.delivery_delays(Inputs(spark, data_dir).updates())

@@ -7,25 +7,41 @@ from ticketlake.spatial import depots, grid, proximity
 
 
 def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map requests on a grid of 1000-foot cells, with each cell's leading problem and its surroundings."""
+    """Compute a heat map of requests in squares of 1000 feet.
+
+    One row per occupied square, with its leading problem, the requests around it and whether it is a local peak.
+    """
     return grid.density(Inputs(spark, data_dir).tickets())
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join adjacent busy cells into contiguous regions and describe each."""
+    """Outline the busy parts of the city, whatever their shape.
+
+    One row per region of touching 500-foot squares with at least the average load, with its size and centre.
+    """
     return grid.busy_regions(Inputs(spark, data_dir).tickets())
 
 
 def nearby_earlier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag likely duplicates: tickets whose problem had been reported within 300 feet in the hour before."""
+    """Flag probable duplicates that differ slightly in place or time and so survive de-duplication.
+
+    One row per ticket whose problem was reported within 300 feet in the hour before, with the last such report.
+    """
     return proximity.forerunners(Inputs(spark, data_dir).tickets())
 
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge reports of one problem that are close in place and time, directly or through others."""
+    """Group reports into incidents by nearness instead of exact equality.
+
+    Reports of a problem within 300 feet and an hour are linked, and links chain. One row per ticket, with its cluster
+    and that cluster's size.
+    """
     return proximity.clusters(Inputs(spark, data_dir).tickets())
 
 
 def crew_depot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place eight crew depots close to where requests arise."""
+    """Suggest where to station eight crews so that their trips are short.
+
+    One row per depot, with its position after ten k-means steps, its requests and their mean distance.
+    """
     return depots.place_depots(Inputs(spark, data_dir).tickets())

@@ -18,53 +18,84 @@ def _stream(spark: SparkSession, data_dir: str, table: str = "request_updates")
 
 
 def stream_land_requests(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
-    """Land source rows as they arrive, typed and by month, and count what each month holds."""
+    """Fill a lake continuously instead of month by month.
+
+    Each source row is typed and stored exactly once. Returns the counts per month, with a null month for the rows
+    that were set aside.
+    """
     job = LandRequests(spark, scratch_path(spark, "landing"), calendar)
     return job.catch_up(_stream(spark, data_dir, "source_requests"))
 
 
 def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop repeated deliveries and add the public view and housing program to each update."""
+    """Provide a clean feed of ticket updates.
+
+    One row per update, however often it was delivered, with its public view and housing program.
+    """
     inputs = Inputs(spark, data_dir)
     lookups = Lookups(inputs.agency_lookup(), inputs.housing_lookup())
     return EnrichUpdates(spark, scratch_path(spark, "enrichment"), lookups).catch_up(_stream(spark, data_dir))
 
 
 def stream_ticket_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table with the current state of every ticket."""
+    """Keep the current state of every ticket, which a late older version never overwrites.
+
+    One row per ticket, with its newest version and the time at which it was first pulled.
+    """
     return TicketState(spark, scratch_path(spark, "ticket_state")).catch_up(_stream(spark, data_dir))
 
 
 def stream_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly performance figures current as tickets close, reopen or change agency."""
+    """Keep the monthly performance figures current between warehouse runs.
+
+    One row per month, borough, agency and problem, counting each ticket's newest version only.
+    """
     return MonthlyReport(spark, scratch_path(spark, "live_report")).catch_up(_stream(spark, data_dir))
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live list of tickets whose due date has passed without a closure."""
+    """Alert on open tickets that have passed their due date, even if no further update mentions them.
+
+    One row per such ticket, with the hours by which it is overdue at the newest pull.
+    """
     return OverdueAlerts(spark, scratch_path(spark, "overdue")).catch_up(_stream(spark, data_dir))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the updates received per hour and agency, split into open and closed tickets."""
+    """Watch the flow of updates, to notice an agency that falls silent or closes in bulk.
+
+    One row per clock hour and agency, counting each update once.
+    """
     return HourlyActivity(spark, scratch_path(spark, "hourly_activity")).catch_up(_stream(spark, data_dir))
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when three tickets about one problem are created in a borough within six hours."""
+    """Alert when a problem breaks out in a borough.
+
+    One row per borough, problem and six-hour window, starting hourly, in which three or more tickets were created.
+    """
     return SurgeAlerts(spark, scratch_path(spark, "surges")).catch_up(_stream(spark, data_dir))
 
 
 def stream_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and resolve duplicate reports of an incident as they stream in."""
+    """Notice duplicate reports as they come in, before the next warehouse run does.
+
+    One row per incident with several tickets, with their number and the one that was closed last.
+    """
     return DuplicateIncidents(spark, scratch_path(spark, "duplicates")).catch_up(_stream(spark, data_dir))
 
 
 def stream_address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the tickets of each address into episodes of continued trouble."""
+    """Treat a run of tickets from one address as one episode of trouble.
+
+    One row per episode. It ends after more than 24 quiet hours, and a late ticket may join two into one.
+    """
     return AddressEpisodes(spark, scratch_path(spark, "episodes")).catch_up(_stream(spark, data_dir))
 
 
 def stream_open_close_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each opening with the first closing within a week, and report those left unmatched."""
+    """Follow up every update that shows a ticket open.
+
+    One row per such update, with the first closing within a week and the wait for it, or nulls if none came.
+    """
     return OpenCloseMatch(spark, scratch_path(spark, "open_close")).catch_up(_stream(spark, data_dir))
