@@ -54,10 +54,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def lines_of(file_name: str, text: str) -> list[dict]:
     """A text as rows of a table of lines."""
-    return [{"file_name": file_name, "line_no": number, "line": line} for number, line in enumerate(text.split("\n"), 1)]
+    numbered = enumerate(text.split("\n"), 1)
+    return [{"file_name": file_name, "line_no": number, "line": line} for number, line in numbered]
 
 
-def landed(unique_key: str | None, created: str | None = "2024-05-17 08:30", closed: str | None = None, **cells) -> dict:
+def landed(
+    unique_key: str | None, created: str | None = "2024-05-17 08:30", closed: str | None = None, **cells
+) -> dict:
     """A lake row that reports the same incident as any other unless `created` or `cells` say otherwise."""
     created_date, closed_date = (text and datetime.fromisoformat(text) for text in (created, closed))
     return {
@@ -74,7 +77,8 @@ def landed(unique_key: str | None, created: str | None = "2024-05-17 08:30", clo
 
 
 AGENCIES = ["ROAD", "ROAD", "ROAD", "HSNG", HOUSING_AGENCY, HOUSING_AGENCY, "road", "", None]
-PROBLEMS = ["COLD FLAT"] * 4 + ["Loud Neighbors"] * 3 + [" cold flat", "COLD\t FLAT ", "Caf\u00e9", "CAF\u00c9", "\U0001f6a7", "\uffee", None]
+PROBLEMS = ["COLD FLAT"] * 4 + ["Loud Neighbors"] * 3
+PROBLEMS += [" cold flat", "COLD\t FLAT ", "Caf\u00e9", "CAF\u00c9", "\U0001f6a7", "\uffee", None]
 DETAILS = ["Deep", "Deep", "Deep", "deep ", 'The "big" one', "", None]
 STATUSES = ["Closed", "Closed", "Closed", "Open", "Open", "closed", "Pending", None]
 BOROUGHS = ["CORVANE", "CORVANE", "CORVANE", "NORTH", "NORTH", "Unspecified", "", None]
@@ -101,14 +105,17 @@ BAD_CELLS = [
     "NA", "N/A", "", " ", "07", "7.0", " 7 ", "+7", "-0", "1,007", "1e3", "7\n", "\t7", "x", "\u0667", "9" * 20,
     "-9223372036854775808", "9223372036854775808", ".5", "5.", "1e999", "NaN", "Infinity", "1d", "0x1p3",
     "2024-02-30T00:00:00.000", "2024-02-29T24:00:00.000", "2026-01-05T10:00:60.000", "2026-01-05T10:00:00.12",
-    "2026-01-05 10:00:00.000", "2026-01-05T10:00:00.000Z", "2026-01-05T10:00:00.000\n", "2026-01-", "2026-13-01T00:00:00.000",
-    "0000-01-01T00:00:00.000", "2019-12-31T23:59:59.999", "2026-04-01T00:00:00.000",
+    "2026-01-05 10:00:00.000", "2026-01-05T10:00:00.000Z", "2026-01-05T10:00:00.000\n", "2026-01-",
+    "2026-13-01T00:00:00.000", "0000-01-01T00:00:00.000", "2019-12-31T23:59:59.999", "2026-04-01T00:00:00.000",
 ]
 # Month and year ends, a leap day, "today", and the hours that daylight saving skips and repeats.
 MOMENTS = [
-    "2019-12-31 23:00", "2022-12-31 23:30", "2024-02-29 23:00", "2024-03-10 01:30", "2024-11-03 00:30", "2024-12-31 23:00",
-    "2025-01-31 23:00", "2025-01-31 23:00", "2025-03-09 01:00", "2025-12-31 23:00", "2026-03-14 23:00",
+    "2019-12-31 23:00", "2022-12-31 23:30", "2024-02-29 23:00", "2024-03-10 01:30",
+    "2024-11-03 00:30", "2024-12-31 23:00", "2025-01-31 23:00", "2025-01-31 23:00",
+    "2025-03-09 01:00", "2025-12-31 23:00", "2026-03-14 23:00",
 ]
+PULL_MOMENTS = ["2025-07-31 23:00", "2025-08-25 00:00", "2025-11-02 00:30", "2026-03-01 00:00"]
+OUTCOME_COLUMNS = ("unique_key", "closed_date", "status", "borough")
 OFFSETS = [0, 0, 0, 0.001, 1, 1799.5, 1800, 3599, 3600, 3600.001, 5400, 7200, 86400, 86401, 2 * 86400, 30 * 86400]
 DURATIONS = [0, -5400, -1, 3599, 3600, 7200, 86400, 86401, 7 * 86400, 30 * 86400, 400 * 86400, -120 * 365 * 86400]
 FEET = [0, 0, 0, 0, 1, 180, 199, 240, 300, 301, 480, 599, 600, 900, 1500, 2100, 12_000, 31_000]
@@ -156,7 +163,7 @@ def _tickets(rng: random.Random, count: int, ids: int) -> list[dict]:
     rows = [_ticket(rng, ids)]
     while len(rows) < count:
         fresh, earlier, chance = _ticket(rng, ids), rng.choice(rows[:3] if rng.random() < 0.3 else rows), rng.random()
-        outcome = {name: fresh[name] for name in ("unique_key", "closed_date", "status", "borough") if rng.random() < 0.7}
+        outcome = {name: fresh[name] for name in OUTCOME_COLUMNS if rng.random() < 0.7}
         rows.append(earlier if chance < 0.05 else earlier | outcome if chance < 0.3 else fresh)
     return rows
 
@@ -199,17 +206,19 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     lake = []
     for ticket in _tickets(rng, 900, 2500):
         month = (ticket["created_date"] or datetime(2025, 1, 1)).date().replace(day=1)
-        lake.append(ticket | {"file_month": date(2025, 2, 1) if month == date(2024, 11, 1) or rng.random() < 0.05 else month})
+        is_misfiled = month == date(2024, 11, 1) or rng.random() < 0.05
+        lake.append(ticket | {"file_month": date(2025, 2, 1) if is_misfiled else month})
 
     updates = []
     for number, ticket in enumerate(_tickets(rng, 600, 90)):
-        start = datetime.fromisoformat(pick(["2025-07-31 23:00", "2025-08-25 00:00", "2025-11-02 00:30", "2026-03-01 00:00"]))
+        start = datetime.fromisoformat(pick(PULL_MOMENTS))
         pulled_at = start + timedelta(minutes=pick([0, 0, 10, 60, 70, 1440, 10080, 10090]))
         updates += [ticket | {"update_id": number * 1000 - 5000, "pulled_at": pulled_at}] * pick([1] * 9 + [3])
     rng.shuffle(updates)
 
     def agency_entries() -> list[list]:
-        return [[pick(AGENCIES), pick(PROBLEMS), pick(DETAILS), pick(["Yes", "Yes", "No", None]), pick(["a|b", "c", None])] for _ in range(40)]
+        pools = (AGENCIES, PROBLEMS, DETAILS, ["Yes", "Yes", "No", None], ["a|b", "c", None])
+        return [[pick(pool) for pool in pools] for _ in range(40)]
 
     def housing_entries() -> list[list]:
         return [[pick(PROBLEMS), pick(DETAILS), pick(["Warm Homes", "Pilot | 2", None])] for _ in range(20)]
@@ -217,8 +226,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def as_rows(table: str, records: list[list]) -> list[dict]:
         return [dict(zip(ARROW_SCHEMAS[table].names, record)) for record in records]
 
-    agency_file = [["Agency", "Complaint Type", "Descriptor", "Public View", "Location_Type"], *agency_entries(), [], ["ROAD"]]
-    housing_file = [["BMP", "Complaint Type"], *([program, problem, "surplus"] for problem, _, program in housing_entries())]
+    agency_file = [["Agency", "Complaint Type", "Descriptor", "Public View", "Location_Type"]]
+    agency_file += [*agency_entries(), [], ["ROAD"]]
+    housing_file = [["BMP", "Complaint Type"]]
+    housing_file += [[program, problem, "surplus"] for problem, _, program in housing_entries()]
     days = [None, date(2024, 3, 1), date(2025, 1, 15), date(2026, 1, 1)]
     choices = [None, [], [None], [""], ["ROAD", "ROAD", "HSNG"], ["nobody"], ["road", None]]
     return {
@@ -235,6 +246,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "dashboard_selections": as_rows(
             "dashboard_selections",
-            [[number, pick(["Monthly", "Yearly"]), choices[number % 7], pick(days), pick(days)] for number in range(42)],
+            [[n, pick(["Monthly", "Yearly"]), choices[n % 7], pick(days), pick(days)] for n in range(42)],
         ),
     }

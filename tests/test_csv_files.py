@@ -35,10 +35,12 @@ def as_lines(inputs, texts: dict[str, str]):
 
 def test_cells_full_of_quotes_and_newlines_across_block_boundaries(inputs, as_if_huge):
     rng = random.Random(0)
-    pieces = ['"', '"', ",", "\n", "\n\n", "\r\n", "\\", " ", "\t", "#", "\x00", "﻿", "￿", "a"]
+    pieces = ['"', '"', ",", "\n", "\n\n", "\r\n", "\\", " ", "\t", "#", "\x00", "\ufeff", "\uffff", "a"]
     texts = {}
     for quoting in (csv.QUOTE_ALL, csv.QUOTE_MINIMAL):
-        records = [["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(rng.randint(1, 6))] for _ in range(3000)]
+        records = [
+            ["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(rng.randint(1, 6))] for _ in range(3000)
+        ]
         text = io.StringIO()
         csv.writer(text, quoting=quoting, lineterminator="\n").writerows([rng.sample(NAMES, 4), *records])
         texts[f"quoting_{quoting}.csv"] = text.getvalue()

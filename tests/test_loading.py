@@ -35,7 +35,8 @@ def ids(lake, months=None) -> list[str]:
 
 @pytest.fixture
 def loader(spark, inputs, tmp_path):
-    tables = inputs(source_requests=SOURCE, landed_requests=[landed("stale", "2024-12-05"), landed("old", "2026-03-01")])
+    earlier_loads = [landed("stale", "2024-12-05"), landed("old", "2026-03-01")]
+    tables = inputs(source_requests=SOURCE, landed_requests=earlier_loads)
     lake = open_lake(spark, str(tmp_path / "lake"))
     lake.adopt(tables.path("landed_requests"))
     return Loader(tables.source(), lake, SNAPSHOT)
@@ -129,7 +130,8 @@ def test_a_restarted_backfill_finds_its_work_from_the_lake_alone(spark, inputs,
 
 def test_any_text_survives_the_csv_download(spark, inputs, tmp_path):
     rng = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\x00", "﻿", "￿", "\U0001f6a7", "a"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#"]
+    pieces += ["\x00", "\ufeff", "\uffff", "\U0001f6a7", "a"]
     texts = [*pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 6))) for _ in range(2000)), "long " * 400_000]
     rows = [{"unique_key": text, "location": text, "created_date": "2025-01-"} for text in texts]
     loader = Loader(inputs(source_requests=rows).source(), open_lake(spark, str(tmp_path / "lake")), SNAPSHOT)

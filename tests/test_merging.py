@@ -22,7 +22,9 @@ def tables(inputs):
 
     return inputs(
         landed_requests=[landed("stays", "2025-01-10"), landed("moves", "2025-02-10"), landed("moves", "2025-02-11")],
-        request_updates=[version(1, 2, "tied"), version(2, 2, "newest"), version(3, 1, "late"), version(2, 2, "newest")],
+        request_updates=[
+            version(1, 2, "tied"), version(2, 2, "newest"), version(3, 1, "late"), version(2, 2, "newest")
+        ],
     )
 
 

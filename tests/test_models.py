@@ -1,4 +1,4 @@
-"""Models are judged on tickets that they have not seen, against simple baselines worked out here."""
+"""Models are measured on tickets that they have not seen, against simple baselines worked out here."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -23,7 +23,9 @@ def later_examples(data_dir: str, outcome: str, usable: str, typical: str) -> di
         f"""WITH examples AS (
                 SELECT *, {outcome} AS outcome, year(created_date) < 2025 AS past FROM landed_requests
                 QUALIFY count(unique_key) OVER (PARTITION BY unique_key) = 1 AND {usable}),
-            kinds AS (SELECT [agency, complaint_type] AS kind, {typical}(outcome) AS usual FROM examples WHERE past GROUP BY 1)
+            kinds AS (
+                SELECT [agency, complaint_type] AS kind, {typical}(outcome) AS usual
+                FROM examples WHERE past GROUP BY 1)
             SELECT unique_key, outcome, coalesce(usual, (SELECT {typical}(outcome) FROM examples WHERE past))
             FROM examples LEFT JOIN kinds ON kind IS NOT DISTINCT FROM [agency, complaint_type] WHERE NOT past"""
     )
@@ -36,7 +38,8 @@ def data_dir(request) -> str:
 
 
 def test_predicted_hours_beat_the_median_of_the_kind(spark, data_dir, tmp_path):
-    truth = later_examples(data_dir, "date_sub('hour', created_date, closed_date)", "closed_date >= created_date", "median")
+    outcome = "date_sub('hour', created_date, closed_date)"
+    truth = later_examples(data_dir, outcome, "closed_date >= created_date", "median")
     found = queries.predict_resolution_hours(spark, data_dir, model_dir=str(tmp_path)).collect()
     assert_same_rows((row[:2] for row in found), ((ticket, hours) for ticket, (hours, _) in truth.items()))
     assert all(0 <= row.predicted_hours < float("inf") for row in found)
@@ -48,7 +51,8 @@ def test_predicted_hours_beat_the_median_of_the_kind(spark, data_dir, tmp_path):
 
 
 def test_risks_beat_the_share_of_the_kind(spark, data_dir, tmp_path):
-    truth = later_examples(data_dir, "((closed_date <= due_date) IS NOT TRUE)::INT", "due_date < DATE '2026-03-15'", "avg")
+    outcome = "((closed_date <= due_date) IS NOT TRUE)::INT"
+    truth = later_examples(data_dir, outcome, "due_date < DATE '2026-03-15'", "avg")
     found = queries.predict_missed_due_date(spark, data_dir, model_dir=str(tmp_path)).collect()
     assert_same_rows((row[:2] for row in found), ((ticket, bool(missed)) for ticket, (missed, _) in truth.items()))
     assert all(0 <= row.risk <= 1 for row in found)
@@ -60,7 +64,8 @@ def test_risks_beat_the_share_of_the_kind(spark, data_dir, tmp_path):
 
 
 def test_a_saved_model_scores_open_tickets_and_unseen_values(spark, inputs, tiny_dir, tmp_path):
-    risks = {row.ticket_id: row.risk for row in queries.predict_missed_due_date(spark, tiny_dir, model_dir=str(tmp_path)).collect()}
+    scored = queries.predict_missed_due_date(spark, tiny_dir, model_dir=str(tmp_path))
+    risks = {row.ticket_id: row.risk for row in scored.collect()}
     model = MissedDueDate.load(spark, f"{tmp_path}/model")
 
     just_created = Inputs(spark, tiny_dir).tickets().drop("status", "closed_date", "resolution_description")
@@ -74,16 +79,17 @@ def test_a_saved_model_scores_open_tickets_and_unseen_values(spark, inputs, tiny
 def test_later_outcomes_are_not_learned_from(spark, tiny_dir, tmp_path):
     examples = ResolutionTime.examples(Inputs(spark, tiny_dir).tickets())
     altered = examples.withColumn("label", F.when(F.year("created_date") < 2025, F.col("label")).otherwise(9.0))
-    estimates = [
-        ResolutionTime.backtest(rows, queries.LEARN_BEFORE, str(tmp_path / name)).select("ticket_id", "estimate").collect()
+    runs = [
+        ResolutionTime.backtest(rows, queries.LEARN_BEFORE, str(tmp_path / name))
         for name, rows in (("true", examples), ("altered", altered))
     ]
-    assert_same_rows(*estimates)
+    assert_same_rows(*(scored.select("ticket_id", "estimate").collect() for scored in runs))
 
 
 def test_a_past_in_which_nothing_was_missed_gives_no_risk(spark, inputs):
-    rows = [landed(day, day, day, due_date=pd.Timestamp("2026-01-01")) for day in ("2024-01-01", "2024-01-02", "2025-01-01")]
-    assert queries.predict_missed_due_date(spark, inputs(landed_requests=rows).folder).collect() == [("2025-01-01", False, 0.0)]
+    days = ("2024-01-01", "2024-01-02", "2025-01-01")
+    folder = inputs(landed_requests=[landed(day, day, day, due_date=pd.Timestamp("2026-01-01")) for day in days]).folder
+    assert queries.predict_missed_due_date(spark, folder).collect() == [("2025-01-01", False, 0.0)]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "tiny_dir", "small_dir", "medium_dir"])
@@ -131,7 +137,8 @@ def test_segments_are_settled_and_tighter_than_slices_by_one_agency(spark, data_
     assert set(segments) == {0, 1, 2, 3}
 
     ordered = profiles.sort_values(counts.sum().idxmax(), kind="stable").index
-    assert segment_cost(profiles, segments) <= segment_cost(profiles, pd.Series(4 * np.arange(len(ordered)) // len(ordered), ordered))
+    slices = pd.Series(4 * np.arange(len(ordered)) // len(ordered), ordered)
+    assert segment_cost(profiles, segments) <= segment_cost(profiles, slices)
     means = profiles.groupby(segments).mean().to_numpy()
     assert (((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments).all()
 
@@ -145,15 +152,21 @@ def test_as_many_segments_are_used_as_profiles_allow(spark, inputs, agencies, se
 
 def test_themes_follow_the_outcome_not_the_agency_or_the_courtesies(spark, inputs):
     # The answers are made up for this test.
-    outcomes = ["The {} repaired the damage.", "The {} found no such condition.", "The {} passed the case to another desk."]
+    outcomes = ["repaired the damage", "found no such condition", "passed the case to another desk"]
     endings = ["", " Thank you for caring about your neighbourhood.", " Notes: " + "gate ladder cellar roof " * 500]
     rows = [
-        landed(f"{number} {office} {len(ending)}", status="Closed", agency_name=office, resolution_description=outcome.format(office) + ending)
+        landed(
+            f"{number} {office} {len(ending)}",
+            status="Closed",
+            agency_name=office,
+            resolution_description=f"The {office} {outcome}.{ending}",
+        )
         for number, outcome in enumerate(outcomes)
         for office in ("Road Office", "Bureau of Parks, Ponds and Public Gardens")
         for ending in endings
     ]
-    rows += [landed("silent", status="Closed"), landed("digits", status="Closed", resolution_description="42"), landed("open")]
+    rows += [landed("silent", status="Closed"), landed("digits", status="Closed", resolution_description="42")]
+    rows.append(landed("open"))
     found = queries.resolution_text_topics(spark, inputs(landed_requests=rows + rows[:2]).folder, themes=3).collect()
 
     terms = defaultdict(set)

@@ -27,7 +27,8 @@ def either_path(request):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates(spark, either_path, keys):
     rng = random.Random(0)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), place, rng.choice([None, *range(-50, 50)])) for place in range(400)]
+    groups, values = ["hot"] * 6 + ["a", "b", None], [None, *range(-50, 50)]
+    rows = [(rng.choice(groups), place, rng.choice(values)) for place in range(400)]
     value = F.col("value")
     found = with_running(
         spark.createDataFrame(rng.sample(rows, len(rows)), "key string, place int, value int"),
@@ -48,7 +49,8 @@ def test_running_aggregates(spark, either_path, keys):
 
 def test_both_ways_to_choose_the_best_row_agree(spark):
     rng = random.Random(0)
-    pools = ([*range(40), None], [date(1900, 1, 1), date(2024, 1, 1), None], [-(2**63), 0, 2**63 - 1, None], ["", "a", None])
+    days = [date(1900, 1, 1), date(2024, 1, 1), None]
+    pools = ([*range(40), None], days, [-(2**63), 0, 2**63 - 1, None], ["", "a", None])
     rows = [tuple(map(rng.choice, pools)) for _ in range(150)]
     frame = spark.createDataFrame(rows, "key int, day date, number long, text string")
     ranking = [greatest("day"), greatest("number"), smallest("text")]
@@ -86,7 +88,8 @@ def test_components_of_chains_stars_and_random_edges(spark, edges_per_task):
 
 
 def test_missing_slots_are_filled(spark):
-    series = spark.createDataFrame([("a", 1, 5, "x"), ("a", 3, 7, "y"), (None, 0, 1, "z")], "key string, slot int, n int, t string")
+    rows = [("a", 1, 5, "x"), ("a", 3, 7, "y"), (None, 0, 1, "z")]
+    series = spark.createDataFrame(rows, "key string, slot int, n int, t string")
     assert_same_rows(
         fill_slots(series, ["key"], "slot", 0, 3, ["n"]).collect(),
         [("a", 0, 0, None), ("a", 1, 5, "x"), ("a", 2, 0, None), ("a", 3, 7, "y"), (None, 0, 1, "z")]
@@ -105,11 +108,10 @@ def test_many_copies_of_a_row_are_made_by_several_tasks(spark, as_if_huge):
 def test_percentiles_are_values_that_occur(spark):
     rng = random.Random(0)
     groups = {size: sorted(rng.randrange(30) for _ in range(size)) for size in (1, 2, 4, 10, 99, 100, 101)}
-    rows = spark.createDataFrame([(size, value) for size, values in groups.items() for value in values], "size int, v int")
-    assert_same_rows(
-        exact_percentiles(rows, ["size"], "v", {"q1": 25, "p99": 99}).collect(),
-        [(size, size, *(values[-(-percent * size // 100) - 1] for percent in (25, 99))) for size, values in groups.items()],
-    )
+    rows = [(size, value) for size, values in groups.items() for value in values]
+    found = exact_percentiles(spark.createDataFrame(rows, "size int, v int"), ["size"], "v", {"q1": 25, "p99": 99})
+    expected = [(n, n, *(values[-(-percent * n // 100) - 1] for percent in (25, 99))) for n, values in groups.items()]
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("dimensions", [2, 20])

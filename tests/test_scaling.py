@@ -18,6 +18,7 @@ from ticketlake.plans.staging import stage
 from ticketlake.settings import BROADCAST_BYTES, session_settings
 from ticketlake.sources.inputs import Inputs
 from ticketlake.sources.tables import Table
+from ticketlake.streaming.distinct import first_sightings
 
 # Makes a few kilobytes count as a skewed partition.
 TINY_PARTITIONS = {
@@ -38,14 +39,16 @@ def plan_of(rows: DataFrame) -> str:
 def skewed(spark) -> DataFrame:
     """A third of the rows share the null key."""
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000)
-    return spark.range(90_000, numPartitions=16).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    text = F.md5(F.col("id").cast("string"))
+    return spark.range(90_000, numPartitions=16).select(key.alias("key"), text.alias("text"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, skewed, how):
     with session_settings(spark, TINY_PARTITIONS):
         joined = join_summary(skewed, skewed.groupBy("key").count(), ["key"], how)
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.struct("*"))).collect()
+        tasks = joined.groupBy(F.spark_partition_id())
+        per_task = tasks.agg(F.count("*").alias("rows"), F.max(F.struct("*"))).collect()
     assert sum(task.rows for task in per_task) == 90_000
     assert max(task.rows for task in per_task) < 9000
 
@@ -56,6 +59,18 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
     assert len(list(tmp_path.glob("data/*/is_hot=true/*.parquet"))) > 4
 
 
+def test_a_stream_drops_most_copies_before_they_reach_its_state(spark, tmp_path):
+    spark.range(30_000).select(F.when(F.col("id") < 100, F.col("id")).alias("key")).write.parquet(f"{tmp_path}/inbox")
+    stream = first_sightings(spark.readStream.schema("key long").parquet(f"{tmp_path}/inbox"), ["key"])
+    writer = stream.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsUpdated"] == 101
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 300
+
+
 def test_reports_drop_duplicates_before_the_shuffle_and_read_no_long_text(spark, tiny_dir):
     plan = plan_of(annual_report(kept_tickets(Inputs(spark, tiny_dir).tickets())))
     assert re.search(r"Exchange hashpartitioning\(created_date.*\n.*WindowGroupLimit .* Partial", plan)

@@ -42,7 +42,8 @@ def test_proximity(spark, inputs, query, layout):
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_depots_are_those_of_ten_plain_kmeans_steps(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    points = np.array(connect(data_dir).sql(f"SELECT {X}, {Y} FROM landed_requests WHERE {X} > 0 AND {Y} > 0").fetchall())
+    placed = connect(data_dir).sql(f"SELECT {X}, {Y} FROM landed_requests WHERE {X} > 0 AND {Y} > 0")
+    points = np.array(placed.fetchall())
     cells = Counter(map(tuple, points // 10_000))
     sites = (np.array(sorted(cells, key=lambda cell: (-cells[cell], cell))[:8]) + 0.5) * 10_000
 

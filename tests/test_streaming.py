@@ -55,7 +55,8 @@ def test_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch, merging_
         write_rows(inbox / f"from_{start}_to_{stop}.parquet", table, rows[start:stop])
 
     def resume():
-        return new_job(name, tables, tmp_path / "job").catch_up(read_stream(spark, str(inbox), SCHEMAS[table], batch_bytes=1))
+        stream = read_stream(spark, str(inbox), SCHEMAS[table], batch_bytes=1)
+        return new_job(name, tables, tmp_path / "job").catch_up(stream)
 
     def resume_until(owner, function: str) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):

@@ -16,8 +16,9 @@ from ticketlake.plans.staging import STAGING_COLUMNS, open_staging, stage
 from ticketlake.plans.warehouse import Warehouse
 
 POTHOLE = {"complaint_type": "Pothole", "descriptor": "Deep"}
+AGENCY_HEADER = "Agency|Complaint Type|Descriptor|Public View|Location_Type"
 LOOKUP_LINES = [
-    *lines_of("agency_details.csv", "Agency|Complaint Type|Descriptor|Public View|Location_Type\nROAD|Pothole|Deep|Yes|"),
+    *lines_of("agency_details.csv", f"{AGENCY_HEADER}\nROAD|Pothole|Deep|Yes|"),
     *lines_of("housing_details.csv", "Complaint Type|Descriptor|BMP"),
 ]
 
@@ -98,8 +99,8 @@ def test_reports_count_whole_hours_and_only_exact_closures(spark, inputs):
 
 def test_monthly_and_annual_totals_agree(spark, small_dir):
     monthly = queries.report_monthly(spark, small_dir).selectExpr("year(report_month) AS report_year", "total_requests")
-    totals = [r.groupBy("report_year").sum("total_requests").collect() for r in (monthly, queries.report_annual(spark, small_dir))]
-    assert_same_rows(*totals)
+    annual = queries.report_annual(spark, small_dir)
+    assert_same_rows(*(report.groupBy("report_year").sum("total_requests").collect() for report in (monthly, annual)))
 
 
 def test_the_headline_mean_is_unweighted_and_null_boroughs_leave_only_the_ranking(spark, inputs):
@@ -152,7 +153,7 @@ def test_failed_data_tests_undo_nothing_and_a_second_run_gives_the_same(spark, i
 
 def test_a_failed_build_stops_the_tables_that_depend_on_it(spark, inputs, tmp_path, monkeypatch):
     tables = inputs(landed_requests=[landed("1")], lookup_lines=LOOKUP_LINES)
-    monkeypatch.setattr(warehouse, "build_intermediate", lambda staging, _: staging.where("raise_error('broken') IS NULL"))
+    monkeypatch.setattr(warehouse, "build_intermediate", lambda rows, _: rows.where("raise_error('broken') IS NULL"))
     built = Warehouse(spark, str(tmp_path))
     with pytest.raises(Exception, match="broken"):
         built.transform(tables.landed(), tables.read("lookup_lines"))

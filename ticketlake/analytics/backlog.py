@@ -31,9 +31,9 @@ def daily_backlog(tickets: DataFrame, first_day: date, last_day: date) -> DataFr
     )
     days = fill_slots(events, ["agency"], "day", first - 1, last + 1, ["opened_rows", "closed_rows"])
     balance = F.sum(F.col("opened_rows") - F.col("closed_rows")).over(Window.partitionBy("agency").orderBy("day"))
-    return days.select(
-        "agency", F.date_from_unix_date("day").alias("report_day"), "opened_rows", "closed_rows", balance.alias("backlog")
-    ).where(F.col("report_day").between(first_day, last_day))
+    report_day = F.date_from_unix_date("day").alias("report_day")
+    balances = days.select("agency", report_day, "opened_rows", "closed_rows", balance.alias("backlog"))
+    return balances.where(F.col("report_day").between(first_day, last_day))
 
 
 def _age_band(age: Column) -> Column:

@@ -111,7 +111,7 @@ def resolution_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick out unusually slow tickets for review.
 
     One row per ticket that took over three interquartile ranges more than the third quartile of its agency and
-    problem. Kinds with fewer than eight resolved tickets are not judged.
+    problem. Kinds with fewer than eight resolved tickets are left out.
     """
     return resolution.outliers(Inputs(spark, data_dir).tickets())
 

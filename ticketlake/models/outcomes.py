@@ -1,7 +1,7 @@
 """Predicting how a new ticket will turn out, from what is known when it is created.
 
 Both models are regularised linear models over categories, so an unseen value just leaves a ticket's other
-categories to decide. They learn from tickets created before a cut-off and are judged on later ones.
+categories to decide. They learn from tickets created before a cut-off and are measured on later ones.
 """
 
 import json
@@ -201,7 +201,9 @@ class MissedDueDate(OutcomeModel):
 
     @staticmethod
     def estimator(examples: int) -> Estimator:
-        return LogisticRegression(weightCol="weight", regParam=8 / examples, standardization=False, maxIter=40, tol=1e-4)
+        return LogisticRegression(
+            weightCol="weight", regParam=8 / examples, standardization=False, maxIter=40, tol=1e-4
+        )
 
     @staticmethod
     def fitted_estimate() -> Column:

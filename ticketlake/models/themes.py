@@ -33,11 +33,10 @@ def _read_answers(closed: DataFrame) -> DataFrame:
 
 def _cluster_answers(answers: DataFrame, themes: int, vocabulary_size: int, seed: int) -> DataFrame:
     """The `topic_no` and `topic_terms` of each answer that has a word of the vocabulary."""
-    usage = answers.select(F.explode("words").alias("word"), "tickets").groupBy("word").agg(F.sum("tickets").alias("uses"))
-    vocabulary = [row.word for row in usage.orderBy(F.desc("uses"), "word").take(vocabulary_size)]
+    usage = answers.select(F.explode("words").alias("word"), "tickets").groupBy("word").sum("tickets")
+    vocabulary = [row.word for row in usage.orderBy(F.desc("sum(tickets)"), "word").take(vocabulary_size)]
     if not vocabulary:
-        nothing = F.lit(None)
-        return answers.select("answer_key", nothing.cast("long").alias("topic_no"), nothing.cast("string").alias("topic_terms"))
+        return answers.selectExpr("answer_key", "BIGINT(NULL) AS topic_no", "STRING(NULL) AS topic_terms")
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     worded = answers.where(F.size("words") > 0)

@@ -48,7 +48,7 @@ class Loader:
     before_publish: Callable[[list[date]], None] | None = None
 
     def pending(self, months: Sequence[date], overwrite: bool = False) -> list[date]:
-        """Those of `months` that a run would load, judged by the lake alone."""
+        """Those of `months` that a run would load, going by the lake alone."""
         finished = set() if overwrite else self.lake.months().keys() - {self.calendar.current_month}
         return [month for month in months if month not in finished]
 

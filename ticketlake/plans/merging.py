@@ -53,7 +53,7 @@ def merge_updates(lake: MonthlyTable, updates: DataFrame) -> Merge:
     file_month = month_of(F.coalesce("created_date", "pulled_at")).alias("file_month")
     latest = materialize(latest_versions(updates).select(*TICKET_COLUMNS, file_month))
     places = ("unique_key", "file_month")
-    replaced = materialize(lake.read().select(*places).distinct().join(latest, "unique_key", "left_semi"))
+    replaced = materialize(lake.read().select(*places).join(latest, "unique_key", "left_semi").distinct())
 
     months = distinct_months(replaced.union(latest.select(*places)), "file_month")
     if months:

@@ -150,7 +150,7 @@ def backfill_overwrite(spark: SparkSession, data_dir: str, calendar: LoadCalenda
     after = loader.lake.read().withColumn("is_new", F.lit(True))
 
     is_new = F.col("is_new")
-    placed = F.col(X).isNotNull() & F.col(Y).isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    placed = F.isnotnull(X) & F.isnotnull(Y) & F.isnotnull("latitude") & F.isnotnull("longitude")
     return _describe_months(
         before.union(after),
         months,

@@ -50,7 +50,9 @@ def stage(landed: DataFrame) -> DataFrame:
     return with_point(warehouse_names(landed)).withColumns(coordinates | derived).select(*STAGING_COLUMNS)
 
 
-def find_tickets(staging: DataFrame, first_day: date, last_day: date, problems: Sequence[str], borough: str) -> DataFrame:
+def find_tickets(
+    staging: DataFrame, first_day: date, last_day: date, problems: Sequence[str], borough: str
+) -> DataFrame:
     """Tickets of some days, problems and a borough. The days prune folders, the rest prunes Parquet pages."""
     in_range = F.col("created_day").between(first_day, last_day)
     return staging.where(in_range & F.col("problem").isin(list(problems)) & (F.col("borough") == borough))

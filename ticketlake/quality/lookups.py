@@ -40,10 +40,11 @@ def coverage_gaps(tickets: DataFrame, agency_lookup: DataFrame) -> DataFrame:
 
 def ambiguous_keys(tickets: DataFrame, lookups: Lookups) -> DataFrame:
     """The keys that a list holds more than once, and the `extra_rows` that a plain join makes of their tickets."""
-    agency = lookups.agency_entries().select(F.lit("agency").alias("lookup"), *_KEY, F.col("public_view").alias("value"))
+    agency = lookups.agency_entries().select(F.lit("agency"), *_KEY, "public_view")
     housing = lookups.housing_entries().select(F.lit("housing"), *_KEY, PROGRAM)
     repeated = (
         agency.union(housing)
+        .toDF("lookup", *_KEY, "value")
         .dropna(subset=_KEY)
         .groupBy("lookup", *_KEY)
         .agg(F.count("*").alias("entries"), F.count_distinct(F.struct("value")).alias("distinct_values"))

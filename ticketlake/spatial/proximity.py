@@ -178,14 +178,16 @@ def clusters(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
 
 
 def _linked_patches(patches: DataFrame, reports: DataFrame, reach: Reach, side: int) -> DataFrame:
-    """Edges (`a`, `b`) between patches that hold two reports within reach. A patch has a few dozen neighbours at most."""
+    """Edges (`a`, `b`) between patches that hold two reports within reach. A patch has a few dozen of them at most."""
+
+    def gap(own: str, other: str, axis: str) -> Column:
+        return F.col(f"{own}_{axis}") - F.col(f"near.{other}_{axis}")
 
     def least_gap(axis: str) -> Column:
-        ahead, behind = F.col(f"min_{axis}") - F.col(f"near.max_{axis}"), F.col(f"near.min_{axis}") - F.col(f"max_{axis}")
-        return F.greatest(ahead, behind, F.lit(0))
+        return F.greatest(gap("min", "max", axis), -gap("max", "min", axis), F.lit(0))
 
     def greatest_gap(axis: str) -> Column:
-        return F.greatest(F.col(f"max_{axis}") - F.col(f"near.min_{axis}"), F.col(f"near.max_{axis}") - F.col(f"min_{axis}"))
+        return F.greatest(gap("max", "min", axis), -gap("min", "max", axis))
 
     cornered = patches.withColumns({"x": F.col("min_x"), "y": F.col("min_y")})
     is_earlier = F.struct("near.slot", "near.cell_x", "near.cell_y") < F.struct("slot", "cell_x", "cell_y")

@@ -1,8 +1,6 @@
 """Streaming aggregations. Spark's state store holds the running figures; the groups that changed are upserted."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -11,21 +9,11 @@ from ticketlake.operators.ranking import greatest
 from ticketlake.schema import INCIDENT_KEY, OPEN, X, Y
 from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.tables import MicroBatch
+from ticketlake.streaming.distinct import count_tickets, first_sightings
 from ticketlake.streaming.job import StreamJob
 from ticketlake.streaming.sinks import KeyedTable
 
 
-def count_tickets(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Per key, the exact number of distinct tickets as `ticket_count`, next to aggregates that repeats cannot change.
-
-    Streams have no distinct count, and a set of ids in a key's state would have no bound. Instead each pair of key
-    and ticket is a state row of its own, and only its first sighting is counted.
-    """
-    first_sightings = stream.dropDuplicates([*keys, "ticket_id"]).withColumn("is_first", F.lit(True))
-    sightings = first_sightings.union(stream.withColumn("is_first", F.lit(False)))
-    return sightings.groupBy(*keys).agg(F.count_if("is_first").alias("ticket_count"), *aggregates)
-
-
 class _Aggregation(StreamJob):
     """Keeps a table with one row per group of `keys`."""
 
@@ -49,7 +37,7 @@ class HourlyActivity(_Aggregation):
     keys = ("window_start", "agency")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        updates = stream.select("update_id", "pulled_at", "agency", "status").dropDuplicates(["update_id"])
+        updates = first_sightings(stream.select("update_id", "pulled_at", "agency", "status"), ["update_id"])
         hours = updates.groupBy(F.window("pulled_at", "1 hour"), "agency").agg(
             F.count("*").alias("update_count"),
             F.count_if(F.col("status") == OPEN).alias("open_updates"),

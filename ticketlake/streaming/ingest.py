@@ -10,6 +10,7 @@ from ticketlake.plans.lookups import Lookups, enrich
 from ticketlake.settings import folders_per_merge
 from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.tables import MicroBatch
+from ticketlake.streaming.distinct import first_sightings
 from ticketlake.streaming.job import StreamJob
 from ticketlake.streaming.sinks import ChangeTable
 
@@ -59,7 +60,7 @@ class EnrichUpdates(StreamJob):
         updates = warehouse_names(stream).select(
             "update_id", "pulled_at", "ticket_id", "agency", "problem", "problem_detail", "status"
         )
-        return enrich(updates.dropDuplicates(["update_id"]), self.lookups).drop("lookup_matches")
+        return enrich(first_sightings(updates, ["update_id"]), self.lookups).drop("lookup_matches")
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         self.enriched.append_batch(rows, batch)

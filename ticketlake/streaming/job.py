@@ -17,7 +17,7 @@ from ticketlake.sources import files
 from ticketlake.sources.scratch import materialize, temporary_scratch
 from ticketlake.sources.tables import MicroBatch, empty_frame
 
-# Bounds the rows that one key can bring to a stateful task at a time, however large the backlog is.
+# A backlog is worked off in micro-batches of about this size, which bounds what a stop can lose.
 BATCH_BYTES = 8 * 1024**3
 
 # State is never evicted, so it belongs on disk, not on the heap. A session's own choices take precedence.
