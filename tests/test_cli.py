@@ -64,6 +64,7 @@ def test_a_failed_data_test_is_the_exit_status(spark, run, tmp_path):
     assert run("adopt --files ~/files --lake ~/lake") == 0
     assert run("transform --lake ~/lake --lookups ~/lookups --warehouse ~/warehouse") == 1
     assert run("build --lake ~/lake --warehouse ~/warehouse") == 0
+    assert run("build-changes --lake ~/lake --warehouse ~/warehouse") == 0
     assert run("test --warehouse ~/warehouse") == 1
     assert Warehouse(spark, f"{tmp_path}/warehouse").test_failures.read().collect() == [("unique_ticket_id", "1", 2)]
 

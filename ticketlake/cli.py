@@ -13,6 +13,7 @@ from ticketlake.catalog import all_queries
 from ticketlake.months import LoadCalendar
 from ticketlake.plans import dashboard
 from ticketlake.plans.conversion import convert_files
+from ticketlake.plans.incremental import IncrementalWarehouse
 from ticketlake.plans.loading import Loader, import_monthly_files, load_downloads, open_lake
 from ticketlake.plans.merging import merge_updates
 from ticketlake.plans.warehouse import Warehouse
@@ -64,6 +65,7 @@ _ARGUMENTS = {
     "--last-year": {"type": int, "default": LoadCalendar.last_year, "help": "the last year that the lake covers"},
     "--year": {"type": int, "help": "load only this year"},
     "--overwrite": {"action": "store_true", "help": "also reload months that the lake already holds"},
+    "--everything": {"action": "store_true", "help": "rebuild all months, as a new edition of the lookups requires"},
     "--months-per-wave": {"type": int, "help": "publish after this many months (default: all at once)"},
     "--keep-csv-in": {"help": "keep the raw CSV in this new folder"},
     "--housing-agency": {"default": HOUSING_AGENCY, "help": "the agency that the housing lookup applies to"},
@@ -164,6 +166,12 @@ def _build(spark: SparkSession, options: Options) -> int:
     return _exit_status(warehouse.record(warehouse.build(landed, warehouse.lookups(options.housing_agency))))
 
 
+def _build_changes(spark: SparkSession, options: Options) -> None:
+    """Update both reports for the months that have changed in the lake since this command last ran."""
+    lookups = Warehouse(spark, options.warehouse).lookups(options.housing_agency)
+    IncrementalWarehouse(spark, options.warehouse).update(open_lake(spark, options.lake), lookups, options.everything)
+
+
 def _test(spark: SparkSession, options: Options) -> int:
     """Run the data tests of the staging table. Exits with 1 if one fails."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -246,6 +254,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequen
     "compact": (_compact, ("--lake",)),
     "load-lookups": (_load_lookups, ("--lookups", "--warehouse")),
     "build": (_build, ("--lake", *_BUILDING)),
+    "build-changes": (_build_changes, ("--lake", *_BUILDING, "--everything")),
     "test": (_test, ("--warehouse",)),
     "transform": (_transform, ("--lake", "--lookups", *_BUILDING)),
     "refresh": (_refresh, (*_LOADING, *_BUILDING)),

@@ -4,6 +4,7 @@ Ticket times carry no zone. `date_trunc`, `timestampdiff` and `unix_timestamp` w
 session's zone, where daylight saving shifts them; these expressions give the same answer in any session.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -58,7 +59,7 @@ def numbered_month(number: Column | str) -> Column:
     return F.add_months(F.lit(EPOCH), _column(number))
 
 
-def in_months(month: Column | str, months) -> Column:
-    """Whether a month is among `months`, where `None` stands for the rows that have none."""
+def in_months(month: Column | str, months: Collection[date | None]) -> Column:
+    """Whether a month is among `months`, where `None` stands for the rows that have none. Never null."""
     listed = _column(month).isin([each for each in months if each is not None])
-    return listed | _column(month).isNull() if None in months else listed
+    return listed | _column(month).isNull() if None in months else listed & _column(month).isNotNull()

@@ -20,6 +20,7 @@ from ticketlake.plans.conversion import convert_files, validate_files
 from ticketlake.plans.data_tests import run_data_tests
 from ticketlake.plans.history import status_periods
 from ticketlake.plans.incidents import REPORT_COLUMNS, build_intermediate, deduplicate, kept_tickets, with_report_count
+from ticketlake.plans.incremental import IncrementalWarehouse
 from ticketlake.plans.landing import fetch_months, land_with_quarantine
 from ticketlake.plans.loading import Loader, open_lake
 from ticketlake.plans.lookups import (
@@ -347,6 +348,20 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, calendar: LoadCalenda
     return warehouse.annual_report.read()
 
 
+def warehouse_incremental_build(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
+    """Follow a load with a build of only the months that it changed, which is what a large lake can afford daily.
+
+    Builds from the lake as it is, catches the lake up and builds again. Returns the monthly report, equal to that of a
+    full rebuild, with `rebuilt` marking the months that the second build had to touch.
+    """
+    loader, lookups = _loader(spark, data_dir, calendar), _lookups(Inputs(spark, data_dir))
+    warehouse = IncrementalWarehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.update(loader.lake, lookups)
+    loader.backfill()
+    rebuilt = warehouse.update(loader.lake, lookups)
+    return warehouse.monthly_report.read().withColumn("rebuilt", in_months("report_month", rebuilt))
+
+
 def dashboard_monthly_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the dashboard's monthly page for every saved selection of agencies and dates.
 
@@ -400,8 +415,7 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = MonthlyTable(spark, scratch_path(spark, "monthly_figures"), "report_month")
     figures.replace(lake_figures(inputs.landed()))
     touched = refresh_figures(figures, inputs.landed(), inputs.updates())
-    refreshed = in_months("report_month", touched).eqNullSafe(True)
-    return figures.read().drop("closure_rate_pct").withColumn("refreshed", refreshed)
+    return figures.read().drop("closure_rate_pct").withColumn("refreshed", in_months("report_month", touched))
 
 
 def one_row_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:

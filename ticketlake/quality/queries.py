@@ -50,6 +50,16 @@ def source_lake_ticket_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.stale_tickets(inputs.source(), inputs.landed())
 
 
+def reload_impact(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
+    """Tell whether a full reload is worth its cost, by how far it would move the published figures.
+
+    One row per year and agency, with requests, closures, closure rate and mean hours now and after the reload; null on
+    a side that has no such tickets. Nothing is written.
+    """
+    inputs = Inputs(spark, data_dir)
+    return reconciliation.restated_figures(inputs.source(), inputs.landed(), calendar.all_months())
+
+
 def landing_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make visible what loading turns into null, since it does so without complaint.
 

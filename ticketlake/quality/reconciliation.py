@@ -1,4 +1,4 @@
-"""Whether the lake holds what the source holds: by month, and ticket by ticket."""
+"""Whether the lake holds what the source holds: by month, ticket by ticket, and in the figures that it yields."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,10 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.measures import is_closed
+from ticketlake.functions.measures import is_closed, performance_measures
+from ticketlake.functions.times import in_months, year_of
 from ticketlake.operators.running import sum_before, with_running
+from ticketlake.plans.incidents import kept_tickets
 from ticketlake.plans.landing import fetch_months, type_rows
 from ticketlake.schema import TICKET_COLUMNS
+from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.literals import month_calendar
 
 # The most rows that the open-data service returns for one request unless it is told otherwise.
@@ -112,3 +115,17 @@ def stale_tickets(source: DataFrame, landed: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return tickets.where("differs").select("ticket_id", change.alias("change_type"), "source_rows", "landed_rows")
+
+
+def restated_figures(source: DataFrame, landed: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Performance per year and agency `_now`, and as it would be once `months` are `_reloaded` from the source."""
+    reloaded = landed.where(~in_months("file_month", months)).unionByName(type_rows(fetch_months(source, months)))
+    keys = ["report_year", "agency"]
+
+    def figures(lake: DataFrame, suffix: str) -> DataFrame:
+        incidents = kept_tickets(warehouse_names(lake)).withColumn("report_year", year_of("created_date"))
+        measured = incidents.groupBy(*keys).agg(*performance_measures())
+        return measured.toDF(*(name if name in keys else name + suffix for name in measured.columns))
+
+    both = figures(landed, "_now").unionByName(figures(reloaded, "_reloaded"), allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in both.columns if name not in keys))
