@@ -39,6 +39,13 @@ def test_proximity(spark, inputs, query, layout):
     assert_matches_definition(query(spark, folder), query.__name__, folder)
 
 
+def test_forerunners_in_a_throng_that_is_searched_by_the_tile(spark, inputs):
+    rng = random.Random(3)
+    throng = [report(n, 600 * rng.randrange(12), rng.randrange(1, 450), rng.randrange(1, 450)) for n in range(2500)]
+    folder = inputs(landed_requests=throng).folder
+    assert_matches_definition(queries.nearby_earlier_reports(spark, folder), "nearby_earlier_reports", folder)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_depots_are_those_of_ten_plain_kmeans_steps(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

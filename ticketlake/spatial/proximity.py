@@ -1,11 +1,8 @@
-"""Reports of one problem that are close in place and time.
+"""What the jobs share that look for reports of one problem close to each other in place and time.
 
-Comparing tickets pairwise would never finish at an address that holds a large part of them. Both jobs therefore
-work on summaries per time slot, a slot being as long as the time reach: two reports in one slot are always close
-enough in time, and otherwise only the slot before can matter.
-
-- A *spot* is all reports of a problem at one exact position in one slot.
-- A *patch* is all reports of a problem in one slot and one square so small that they are all within reach.
+Comparing tickets pairwise would never finish at an address that holds a large part of them. The jobs therefore work
+on *tiles*: all reports of a problem in one square and one time slot, summarised by their extent. A slot is as long as
+the time reach, so two reports in one slot are always close enough in time, and otherwise only the slot before matters.
 """
 
 from dataclasses import dataclass
@@ -14,18 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import EPOCH, HOUR, MICROSECOND, SECOND, elapsed, midnight
-from ticketlake.operators.components import connected_components, with_component
-from ticketlake.operators.joins import join_summary
-from ticketlake.operators.ranking import best_row, smallest
-from ticketlake.operators.running import max_before, sum_before, with_running
-from ticketlake.sources.scratch import materialize
-from ticketlake.spatial.grid import cell_of, placed, with_cells
-
-# Times come first, because Spark's sort compares a prefix of the first key before it looks at whole rows.
-_SPOT = ["slot", "x", "y", "problem"]
-_MOMENT = ["time", "x", "y", "problem"]
-_PATCH = ["slot", "cell_x", "cell_y", "problem"]
+from ticketlake.functions.times import EPOCH, HOUR, MICROSECOND, elapsed, midnight
+from ticketlake.spatial.grid import cell_of, placed
+
+# The slot comes first, because Spark's sort compares a prefix of the first key before it looks at whole rows.
+TILE = ["slot", "cell_x", "cell_y", "problem"]
+
 _SEARCH_KEY = ["search_slot", "search_x", "search_y", "problem"]
 
 
@@ -40,23 +31,44 @@ class Reach:
     def micros(self) -> int:
         return self.time // MICROSECOND
 
-    def covers(self, dx: Column, dy: Column) -> Column:
-        return dx * dx + dy * dy <= self.feet**2
+    def covers(self, squared_distance: Column) -> Column:
+        return squared_distance <= self.feet**2
 
 
-def _reports(tickets: DataFrame, reach: Reach) -> DataFrame:
-    """The tickets that can be compared, with their `time` in microseconds and its `slot`."""
+def comparable_reports(tickets: DataFrame, reach: Reach) -> DataFrame:
+    """The tickets that have an id, a problem, a place and a `time`, which is in microseconds, with its `slot`."""
     usable = placed(tickets).dropna(subset=["ticket_id", "problem", "created_date"])
     timed = usable.withColumn("time", elapsed(midnight(EPOCH), "created_date", MICROSECOND))
     slot = F.call_function("div", F.col("time") - F.pmod("time", reach.micros), F.lit(reach.micros))
     return timed.select("ticket_id", "problem", "x", "y", "time", slot.alias("slot"))
 
 
-def _join_nearby(seekers: DataFrame, targets: DataFrame, feet: int) -> DataFrame:
-    """Each seeker with the targets (as struct `near`) of its own or the previous slot that may be within `feet`.
+def extent() -> list[Column]:
+    """The aggregates that bound a tile's reports: `min_x`, `max_x` and the same for `y` and `time`."""
+    bounds = {"min": F.min, "max": F.max}
+    return [bound(axis).alias(f"{name}_{axis}") for axis in ("x", "y", "time") for name, bound in bounds.items()]
+
+
+def distance_bounds(low: str = "", high: str = "") -> tuple[Column, Column]:
+    """The least and the greatest squared distance at which the reports of the tile `near` can be.
+
+    They are measured from the point `x`, `y`, or from an extent whose columns have the prefixes `low` and `high`.
+    """
+    least = greatest = F.lit(0)
+    for axis in ("x", "y"):
+        start, end = F.col(f"{low}{axis}"), F.col(f"{high}{axis}")
+        near_start, near_end = F.col(f"near.min_{axis}"), F.col(f"near.max_{axis}")
+        gap = F.greatest(start - near_end, near_start - end, F.lit(0))
+        span = F.greatest(end - near_start, near_end - start)
+        least, greatest = least + gap * gap, greatest + span * span
+    return least, greatest
+
+
+def join_nearby(seekers: DataFrame, tiles: DataFrame, feet: int, earlier_slots: int = 1) -> DataFrame:
+    """Each seeker with the tiles (as struct `near`) of its own and earlier slots whose corner may be within `feet`.
 
-    Targets are filed under squares four times as wide as the distance. A seeker visits its own square, and those
-    next to it only if it is that close to their edge.
+    Tiles are filed under squares four times as wide as the distance. A seeker visits its own square, and those next
+    to it only if it is that close to their edge.
     """
     side = 4 * feet
 
@@ -71,146 +83,22 @@ def _join_nearby(seekers: DataFrame, targets: DataFrame, feet: int) -> DataFrame
     visits = (
         seekers.withColumn("search_x", squares("x"))
         .withColumn("search_y", squares("y"))
-        .withColumn("search_slot", F.explode(F.array("slot", F.col("slot") - 1)))
-    )
-    filed = targets.select(
-        "problem",
-        cell_of("x", side).alias("search_x"),
-        cell_of("y", side).alias("search_y"),
-        F.col("slot").alias("search_slot"),
-        F.struct(*(name for name in targets.columns if name != "problem")).alias("near"),
+        .withColumn("search_slot", F.explode(F.array(*(F.col("slot") - back for back in range(earlier_slots + 1)))))
     )
-    return visits.join(filed, _SEARCH_KEY).select(*seekers.columns, "near")
+    return visits.join(_filed(tiles, side), _SEARCH_KEY).select(*seekers.columns, "near")
 
 
-def forerunners(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
-    """Each ticket whose problem had been reported within reach before it: how often, and by which ticket last."""
-    ranking = [smallest(name) for name in _MOMENT]
-    reports = materialize(best_row(_reports(tickets, reach), ["ticket_id"], ranking))
-    moments = materialize(
-        reports.groupBy(*_MOMENT, "slot").agg(F.count("*").alias("tickets"), F.min("ticket_id").alias("first_id"))
-    )
-    spots = materialize(
-        moments.groupBy(*_SPOT).agg(
-            F.sum("tickets").alias("tickets"),
-            F.min("time").alias("earliest"),
-            F.max("time").alias("latest"),
-            F.max_by("first_id", "time").alias("latest_id"),
-        )
-    )
+def join_parts(pairs: DataFrame, parts: DataFrame, side: int) -> DataFrame:
+    """Put in place of each pair's tile `near`, whose square is `side` feet wide, the smaller tiles that it holds."""
+    square = {"search_slot": F.col("near.slot"), "search_x": F.col("near.cell_x"), "search_y": F.col("near.cell_y")}
+    return pairs.withColumns(square).drop("near").join(_filed(parts, side), _SEARCH_KEY).select(*pairs.columns)
 
-    time, horizon = F.col("time"), F.col("time") - reach.micros
-    dx, dy = F.col("x") - F.col("near.x"), F.col("y") - F.col("near.y")
-    overlaps = reach.covers(dx, dy) & (F.col("near.earliest") < time) & (F.col("near.latest") >= horizon)
-    is_inside = (F.col("near.earliest") >= horizon) & (F.col("near.latest") < time)
-    seekers = moments.select(*_MOMENT, "slot")
-
-    # A spot that lies wholly within a moment's reach answers from its summary. Only the others need their timeline.
-    whole = _join_nearby(seekers, spots, reach.feet).where(overlaps & is_inside)
-    lasting = materialize(spots.where(F.col("earliest") < F.col("latest")))
-    partly = _join_nearby(seekers, lasting, reach.feet).where(overlaps & ~is_inside)
-    timelines = moments.join(lasting, _SPOT, "left_semi")
-    found = whole.select(*_MOMENT, "near", "near.tickets", "near.latest", "near.latest_id").unionByName(
-        _count_on_timelines(partly, timelines, reach)
-    )
 
-    closest = F.min(F.struct((time - F.col("latest")).alias("gap"), (dx * dx + dy * dy).alias("square"), "latest_id"))
-    per_moment = found.groupBy(*_MOMENT).agg(F.sum("tickets").alias("forerunner_count"), closest.alias("previous"))
-    return join_summary(reports, per_moment, _MOMENT).select(
-        "ticket_id",
+def _filed(tiles: DataFrame, side: int) -> DataFrame:
+    return tiles.select(
+        F.col("slot").alias("search_slot"),
+        cell_of("min_x", side).alias("search_x"),
+        cell_of("min_y", side).alias("search_y"),
         "problem",
-        "forerunner_count",
-        F.col("previous.latest_id").alias("previous_ticket_id"),
-        F.sqrt("previous.square").alias("distance_feet"),
-        F.floor(F.col("previous.gap") / (SECOND / MICROSECOND)).alias("gap_seconds"),
-    )
-
-
-def _count_on_timelines(questions: DataFrame, timelines: DataFrame, reach: Reach) -> DataFrame:
-    """For moments whose reach begins or ends amid a spot's reports: how many are within it, and the last of those.
-
-    Each question is placed on the spot's timeline at that edge, where running totals say what came before it.
-    """
-    same_slot = F.col("near.slot") == F.col("slot")
-    edge = F.when(same_slot, F.col("time")).otherwise(F.col("time") - reach.micros)
-    asked = questions.select(
-        "problem", "near.x", "near.y", "near.slot", edge.alias("time"), F.struct(*questions.columns).alias("question")
-    )
-    # Questions sort before reports of the same time, which are not earlier than the edge.
-    merged = asked.unionByName(timelines, allowMissingColumns=True).withColumn("is_report", F.isnull("question"))
-    answered = with_running(
-        merged,
-        _SPOT,
-        ["time", "is_report"],
-        before=sum_before(F.col("tickets")),
-        last_before=max_before(F.when(F.col("is_report"), F.struct("time", "first_id"))),
-    )
-    return answered.where(~F.col("is_report")).select("question.*", "before", "last_before").select(
-        *_MOMENT,
-        "near",
-        F.when(same_slot, F.col("before")).otherwise(F.col("near.tickets") - F.col("before")).alias("tickets"),
-        F.when(same_slot, F.col("last_before.time")).otherwise(F.col("near.latest")).alias("latest"),
-        F.when(same_slot, F.col("last_before.first_id")).otherwise(F.col("near.latest_id")).alias("latest_id"),
-    )
-
-
-def clusters(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
-    """Each ticket's cluster of reports linked by chains of any length, named by its smallest id, with its size."""
-    side = max(1, 2 * reach.feet // 3)
-    reports = materialize(with_cells(_reports(tickets, reach), side))
-    extent = {
-        f"{bound.__name__}_{axis}": bound(axis) for axis in ("x", "y", "time") for bound in (F.min, F.max)
-    }
-    # A patch goes by the smallest ticket id in it. Two patches can share a name only by sharing that ticket.
-    patches = materialize(
-        reports.groupBy(*_PATCH).agg(F.min("ticket_id").alias("patch"), *(c.alias(n) for n, c in extent.items()))
-    )
-    members = materialize(join_summary(reports, patches.select(*_PATCH, "patch"), _PATCH).select("ticket_id", "patch"))
-    homes = materialize(members.groupBy("ticket_id").agg(F.min("patch").alias("home"), F.max("patch").alias("other")))
-
-    roaming = homes.where(F.col("home") != F.col("other"))
-    shared_tickets = join_summary(members, roaming, ["ticket_id"]).select("home", "patch").toDF("a", "b")
-    components = connected_components(_linked_patches(patches, reports, reach, side).union(shared_tickets))
-
-    grouped = materialize(with_component(homes, "home", components).select("ticket_id", "component"))
-    sizes = grouped.groupBy("component").agg(F.min("ticket_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return join_summary(grouped, sizes, ["component"]).drop("component")
-
-
-def _linked_patches(patches: DataFrame, reports: DataFrame, reach: Reach, side: int) -> DataFrame:
-    """Edges (`a`, `b`) between patches that hold two reports within reach. A patch has a few dozen of them at most."""
-
-    def gap(own: str, other: str, axis: str) -> Column:
-        return F.col(f"{own}_{axis}") - F.col(f"near.{other}_{axis}")
-
-    def least_gap(axis: str) -> Column:
-        return F.greatest(gap("min", "max", axis), -gap("max", "min", axis), F.lit(0))
-
-    def greatest_gap(axis: str) -> Column:
-        return F.greatest(gap("max", "min", axis), -gap("min", "max", axis))
-
-    cornered = patches.withColumns({"x": F.col("min_x"), "y": F.col("min_y")})
-    is_earlier = F.struct("near.slot", "near.cell_x", "near.cell_y") < F.struct("slot", "cell_x", "cell_y")
-    may_link = is_earlier & reach.covers(least_gap("x"), least_gap("y")) & (least_gap("time") <= reach.micros)
-    candidates = materialize(
-        _join_nearby(cornered, cornered, reach.feet + side)
-        .where(may_link)
-        .select(
-            *_PATCH,
-            F.struct("near.slot", "near.cell_x", "near.cell_y", "problem").alias("other"),
-            F.col("patch").alias("a"),
-            F.col("near.patch").alias("b"),
-            reach.covers(greatest_gap("x"), greatest_gap("y")).alias("is_certain"),
-        )
-    )
-
-    # Where the patches' extents leave it open, a semi-join looks for one witness among their spots and stops there.
-    spots = reports.groupBy(*_PATCH, "x", "y").agg(F.min("time").alias("earliest"), F.max("time").alias("latest"))
-    witnesses = spots.select(F.struct(*_PATCH).alias("patch"), F.struct("x", "y", "latest").alias("witness"))
-    is_witness = (
-        (F.col("other") == F.col("patch"))
-        & reach.covers(F.col("x") - F.col("witness.x"), F.col("y") - F.col("witness.y"))
-        & (F.col("earliest") - F.col("witness.latest") <= reach.micros)
+        F.struct(*(name for name in tiles.columns if name != "problem")).alias("near"),
     )
-    witnessed = candidates.where(~F.col("is_certain")).join(spots, _PATCH).join(witnesses, is_witness, "left_semi")
-    return candidates.where("is_certain").select("a", "b").union(witnessed.select("a", "b"))

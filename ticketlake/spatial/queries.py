@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.sources.inputs import Inputs
-from ticketlake.spatial import depots, grid, proximity
+from ticketlake.spatial import depots, grid
+from ticketlake.spatial.clusters import clusters
+from ticketlake.spatial.forerunners import forerunners
 
 
 def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def nearby_earlier_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ticket whose problem was reported within 300 feet in the hour before, with the last such report.
     """
-    return proximity.forerunners(Inputs(spark, data_dir).tickets())
+    return forerunners(Inputs(spark, data_dir).tickets())
 
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports of a problem within 300 feet and an hour are linked, and links chain. One row per ticket, with its cluster
     and that cluster's size.
     """
-    return proximity.clusters(Inputs(spark, data_dir).tickets())
+    return clusters(Inputs(spark, data_dir).tickets())
 
 
 def crew_depot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
