@@ -37,26 +37,31 @@ def _linked_patches(patches: DataFrame, reports: DataFrame, reach: Reach, side:
     least, greatest = distance_bounds("min_", "max_")
     is_earlier = F.struct("near.slot", "near.cell_x", "near.cell_y") < F.struct("slot", "cell_x", "cell_y")
     may_link = is_earlier & reach.covers(least) & (F.col("min_time") - F.col("near.max_time") <= reach.micros)
-    candidates = materialize(
-        join_nearby(patches.withColumns({"x": F.col("min_x"), "y": F.col("min_y")}), patches, reach.feet + side)
-        .where(may_link)
-        .select(
-            *TILE,
-            F.struct("near.slot", "near.cell_x", "near.cell_y", "problem").alias("other"),
-            F.col("patch").alias("a"),
-            F.col("near.patch").alias("b"),
-            reach.covers(greatest).alias("is_certain"),
-        )
-    )
+    cornered = patches.withColumns({"x": F.col("min_x"), "y": F.col("min_y")})
+    nearby = join_nearby(cornered, patches, reach.feet + side).where(may_link)
+    candidates = materialize(nearby.select(*TILE, "patch", "near", reach.covers(greatest).alias("is_certain")))
+
+    ends = (F.col("patch").alias("a"), F.col("near.patch").alias("b"))
+    witnessed = _witnessed(candidates.where(~F.col("is_certain")), reports, reach)
+    return candidates.where("is_certain").select(*ends).union(witnessed.select(*ends))
+
+
+def _witnessed(candidates: DataFrame, reports: DataFrame, reach: Reach) -> DataFrame:
+    """Of the pairs of patches whose extents leave it open, those in which a position has a partner within reach.
+
+    The semi-join stops at a position's first partner, and the area of a patch bounds how many it can try.
+    """
+    span = (F.min("time").alias("earliest"), F.max("time").alias("latest"))
+    positions = reports.groupBy(*TILE, "x", "y").agg(*span)
+    least, _ = distance_bounds()
+    in_time = F.col("earliest") - F.col("near.max_time") <= reach.micros
+    hopefuls = candidates.join(positions, TILE).where(reach.covers(least) & in_time)
 
-    # Where the patches' extents leave it open, a semi-join looks for a witness among their positions and stops there.
-    spots = reports.groupBy(*TILE, "x", "y").agg(F.min("time").alias("earliest"), F.max("time").alias("latest"))
-    witnesses = spots.select(F.struct(*TILE).alias("patch"), F.struct("x", "y", "latest").alias("witness"))
-    dx, dy = F.col("x") - F.col("witness.x"), F.col("y") - F.col("witness.y")
-    is_witness = (
-        (F.col("other") == F.col("patch"))
+    partners = positions.select(F.struct(*TILE).alias("home"), F.struct("x", "y", "latest").alias("partner"))
+    dx, dy = F.col("x") - F.col("partner.x"), F.col("y") - F.col("partner.y")
+    is_partner = (
+        (F.struct("near.slot", "near.cell_x", "near.cell_y", "problem") == F.col("home"))
         & reach.covers(dx * dx + dy * dy)
-        & (F.col("earliest") - F.col("witness.latest") <= reach.micros)
+        & (F.col("earliest") - F.col("partner.latest") <= reach.micros)
     )
-    witnessed = candidates.where(~F.col("is_certain")).join(spots, TILE).join(witnesses, is_witness, "left_semi")
-    return candidates.where("is_certain").select("a", "b").union(witnessed.select("a", "b"))
+    return hopefuls.join(partners, is_partner, "left_semi")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import MICROSECOND, SECOND
@@ -47,10 +47,17 @@ def forerunners(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
     moments = materialize(
         reports.groupBy(*_MOMENT, "slot").agg(F.count("*").alias("tickets"), F.min("ticket_id").alias("first_id"))
     )
-    side = _LARGEST_SIDE if _is_crowded_somewhere(moments) else 1
-    found = _with_previous(_count_forerunners(moments, reach, side), moments, reach, side)
+    if _is_crowded_somewhere(moments):
+        found = _with_nearest(_count_forerunners(moments, reach, _LARGEST_SIDE), moments, reach)
+    else:
+        found = _count_forerunners(moments, reach, side=1)
     return join_summary(reports, found, _MOMENT).select(
-        "ticket_id", "problem", "forerunner_count", "previous_ticket_id", "distance_feet", "gap_seconds"
+        "ticket_id",
+        "problem",
+        "forerunner_count",
+        F.col("previous.id").alias("previous_ticket_id"),
+        F.sqrt("previous.square").alias("distance_feet"),
+        F.floor(F.col("previous.gap") / (SECOND / MICROSECOND)).alias("gap_seconds"),
     )
 
 
@@ -66,63 +73,68 @@ def _in_tiles(moments: DataFrame, side: int) -> DataFrame:
     return with_cells(moments, side).withColumn("side", F.lit(side))
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    last = F.min(F.struct((-F.col("time")).alias("age"), "first_id"))
+    totals = (F.sum("tickets").alias("tickets"), last["first_id"].alias("latest_id"))
+    return members.groupBy(*_SIZED_TILE).agg(*totals, *extent())
+
+
 @dataclass(frozen=True)
 class _Search:
     """Pairs seekers with ever smaller tiles, until `sift` has dropped each pair or marked it `is_settled`."""
 
     feet: int
     earlier_slots: int
-    tile_total: Column
     sift: Callable[[DataFrame], DataFrame]
 
     def run(self, seekers: DataFrame, moments: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
         """The settled pairs, and the moments with their tile of each size at which they were looked at."""
         members = [_in_tiles(moments, side)]
-        nearby = join_nearby(seekers, self._tiles(members[0]), self.feet + side - 1, self.earlier_slots)
+        nearby = join_nearby(seekers, _tiles(members[0]), self.feet + side - 1, self.earlier_slots)
         pairs = [materialize(self.sift(nearby))]
         while side > 1 and not (cut := pairs[-1].where(~F.col("is_settled"))).isEmpty():
             cut_tiles = cut.select("near.slot", "near.cell_x", "near.cell_y", "problem").distinct()
             members.append(_in_tiles(materialize(join_summary(members[-1], cut_tiles, TILE, "left_semi")), side // 4))
-            pairs.append(materialize(self.sift(join_parts(cut, self._tiles(members[-1]), side))))
+            pairs.append(materialize(self.sift(join_parts(cut, _tiles(members[-1]), side))))
             side //= 4
         return reduce(DataFrame.unionByName, pairs).where("is_settled"), reduce(DataFrame.unionByName, members)
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        return members.groupBy(*_SIZED_TILE).agg(self.tile_total, *extent())
-
 
 def _count_forerunners(moments: DataFrame, reach: Reach, side: int) -> DataFrame:
-    """The moments that have forerunners, with the `forerunner_count` and the time of the `latest`."""
+    """The moments that have forerunners, with the `forerunner_count` and the `previous` one (`gap`, `square`, `id`).
+
+    The squared distance and the id are final only if `side` is 1, for then each tile is a single position.
+    """
     time, horizon = F.col("time"), F.col("time") - reach.micros
     first, last = F.col("near.min_time"), F.col("near.max_time")
     least, greatest = distance_bounds()
 
     def sift(pairs: DataFrame) -> DataFrame:
         reached = pairs.where(reach.covers(least) & (first < time) & (last >= horizon))
-        return reached.withColumn("is_settled", reach.covers(greatest))
+        return reached.withColumns({"square": least, "is_settled": reach.covers(greatest)})
 
-    search = _Search(reach.feet, earlier_slots=1, tile_total=F.sum("tickets").alias("tickets"), sift=sift)
-    pairs, members = search.run(moments.select(*_MOMENT, "slot"), moments, side)
+    pairs, members = _Search(reach.feet, 1, sift).run(moments.select(*_MOMENT, "slot"), moments, side)
     # A tile whose reports all fall within the time reach answers from its summary. The others need their timeline.
     is_inside = (first >= horizon) & (last < time)
-    whole = pairs.where(is_inside).select(*_MOMENT, "near.tickets", last.alias("latest"))
+    whole = pairs.where(is_inside).select(*_MOMENT, "square", "near.tickets", last.alias("latest"), "near.latest_id")
     counts = whole.unionByName(_count_on_timelines(pairs.where(~is_inside), members, reach))
-    return counts.groupBy(*_MOMENT).agg(F.sum("tickets").alias("forerunner_count"), F.max("latest").alias("latest"))
+    previous = F.struct((time - F.col("latest")).alias("gap"), "square", F.col("latest_id").alias("id"))
+    return counts.groupBy(*_MOMENT).agg(F.sum("tickets").alias("forerunner_count"), F.min(previous).alias("previous"))
 
 
 def _count_on_timelines(pairs: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """For moments whose reach begins or ends amid a tile's reports: how many are within it, and the `latest` time.
+    """For moments whose reach begins or ends amid a tile's reports: how many are within it, and the last of those.
 
     Each pair is placed as a question on the tile's timeline at that edge, where running totals say what came before.
     """
-    ends_here = F.col("near.slot") == F.col("slot")
-    edge = F.when(ends_here, F.col("time")).otherwise(F.col("time") - reach.micros)
-    question = F.struct(*_MOMENT, ends_here.alias("ends_here"), "near.tickets", "near.max_time")
+    same_slot = F.col("near.slot") == F.col("slot")
+    edge = F.when(same_slot, F.col("time")).otherwise(F.col("time") - reach.micros)
+    question = F.struct(*_MOMENT, "square", same_slot.alias("ends"), "near.tickets", "near.max_time", "near.latest_id")
     asked = pairs.select("problem", "near.*", edge.alias("time"), question.alias("question"))
     timelines = (
         join_summary(members, asked.select(*_SIZED_TILE).distinct(), _SIZED_TILE, "left_semi")
         .groupBy(*_SIZED_TILE, "time")
-        .agg(F.sum("tickets").alias("tickets"))
+        .agg(F.sum("tickets").alias("tickets"), F.min("first_id").alias("first_id"))
     )
     merged = asked.select(*_SIZED_TILE, "time", "question").unionByName(timelines, allowMissingColumns=True)
     # Questions sort before reports of the same time, which are not earlier than the edge.
@@ -131,29 +143,28 @@ def _count_on_timelines(pairs: DataFrame, members: DataFrame, reach: Reach) -> D
         _SIZED_TILE,
         ["time", "is_report"],
         before=sum_before(F.col("tickets")),
-        last_before=max_before(F.when(F.col("is_report"), F.col("time"))),
+        last_before=max_before(F.when(F.col("is_report"), F.struct("time", "first_id"))),
     )
-    answers = answered.where(~F.col("is_report")).select("question.*", "before", "last_before")
-    return answers.select(
+    ends = F.col("ends")
+    return answered.where(~F.col("is_report")).select("question.*", "before", "last_before").select(
         *_MOMENT,
-        F.when(F.col("ends_here"), F.col("before")).otherwise(F.col("tickets") - F.col("before")).alias("tickets"),
-        F.when(F.col("ends_here"), F.col("last_before")).otherwise(F.col("max_time")).alias("latest"),
+        "square",
+        F.when(ends, F.col("before")).otherwise(F.col("tickets") - F.col("before")).alias("tickets"),
+        F.when(ends, F.col("last_before.time")).otherwise(F.col("max_time")).alias("latest"),
+        F.when(ends, F.col("last_before.first_id")).otherwise(F.col("latest_id")).alias("latest_id"),
     )
 
 
-def _with_previous(counted: DataFrame, moments: DataFrame, reach: Reach, side: int) -> DataFrame:
-    """Add the nearest of the forerunners created at the `latest` time, by a search in which each instant is a slot."""
+def _with_nearest(counted: DataFrame, moments: DataFrame, reach: Reach) -> DataFrame:
+    """Make `previous` the nearest of the forerunners created last, by a search in which each instant is a slot."""
     least, greatest = distance_bounds()
 
     def sift(pairs: DataFrame) -> DataFrame:
         bounded = pairs.withColumn("certain", F.min(greatest).over(Window.partitionBy(*_MOMENT)))
         return bounded.where(least <= F.col("certain")).withColumn("is_settled", least == greatest)
 
-    seekers, instants = counted.withColumn("slot", F.col("latest")), moments.withColumn("slot", F.col("time"))
-    search = _Search(reach.feet, earlier_slots=0, tile_total=F.min("first_id").alias("first_id"), sift=sift)
-    pairs, _ = search.run(seekers, instants, side)
-    nearest = F.min(F.struct(least.alias("square"), "near.first_id"))
-    gap = F.floor((F.col("time") - F.col("latest")) / (SECOND / MICROSECOND))
-    return pairs.groupBy(*_MOMENT, "forerunner_count", gap.alias("gap_seconds")).agg(
-        nearest["first_id"].alias("previous_ticket_id"), F.sqrt(nearest["square"]).alias("distance_feet")
-    )
+    seekers = counted.withColumn("slot", F.col("time") - F.col("previous.gap")).drop("previous")
+    pairs, _ = _Search(reach.feet, 0, sift).run(seekers, moments.withColumn("slot", F.col("time")), _LARGEST_SIDE)
+    gap = F.col("time") - F.col("slot")
+    previous = F.struct(gap.alias("gap"), least.alias("square"), F.col("near.latest_id").alias("id"))
+    return pairs.groupBy(*_MOMENT, "forerunner_count").agg(F.min(previous).alias("previous"))
