@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.measures import belongs_to, is_closed, is_resolved, percent
 from ticketlake.functions.times import DAY, HOUR, elapsed, month_number, month_of
+from ticketlake.operators.expand import share_out
 from ticketlake.operators.joins import join_summary
 from ticketlake.operators.running import min_after, with_running
 from ticketlake.schema import HOUSING_AGENCY
+from ticketlake.settings import rows_per_group
 from ticketlake.sources.scratch import materialize
 
 _ADDRESS = ("borough", "incident_address")
@@ -70,7 +72,8 @@ def problems_seen_together(tickets: DataFrame, least_baskets: int = 2) -> DataFr
     """Pairs of problems that share baskets, a basket being the problems of one address in one month.
 
     Tickets are never paired. Problems too rare to reach `least_baskets` are set aside first, so a basket is at most
-    as long as the list of recurring problems, and equal baskets are counted before each kind is taken apart once.
+    as long as the list of recurring problems, and equal baskets are counted before each kind is taken apart once,
+    a long one by several tasks.
     """
     basket = (*_ADDRESS, "month")
     dated = tickets.withColumn("month", month_of("created_date"))
@@ -86,9 +89,11 @@ def problems_seen_together(tickets: DataFrame, least_baskets: int = 2) -> DataFr
         .groupBy("problems")
         .agg(F.count("*").alias("baskets"))
     )
-    later = F.slice("problems", F.col("place") + 2, F.size("problems"))
+    length, start = F.size("problems"), F.col("share_start").cast("int")
+    later = F.slice("problems", start + F.col("place") + 2, length)
     pairs = (
-        kinds.select("*", F.posexplode("problems").alias("place", "problem_a"))
+        share_out(kinds, length, F.ceil(rows_per_group(tickets.sparkSession) / length))
+        .select("*", F.posexplode(F.slice("problems", start + 1, "share_size")).alias("place", "problem_a"))
         .select("problem_a", F.explode(later).alias("problem_b"), "baskets")
         .groupBy("problem_a", "problem_b")
         .agg(F.sum("baskets").alias("both_count"))

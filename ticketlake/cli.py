@@ -27,7 +27,7 @@ from ticketlake.sources.tables import Table, unused_folders
 from ticketlake.streaming.counting import DuplicateIncidents, HourlyActivity, SurgeAlerts
 from ticketlake.streaming.current_state import MonthlyReport, OverdueAlerts, TicketState
 from ticketlake.streaming.ingest import EnrichUpdates, LandRequests
-from ticketlake.streaming.job import read_stream
+from ticketlake.streaming.job import StreamJob, read_stream
 from ticketlake.streaming.timelines import AddressEpisodes, OpenCloseMatch
 
 Options = argparse.Namespace
@@ -108,6 +108,13 @@ def _exit_status(run_log: DataFrame) -> int:
     return 0 if run_log.where("outcome = 'fail'").isEmpty() else 1
 
 
+def _follow(job: StreamJob, stream: DataFrame, options: Options) -> None:
+    if options.every:
+        job.start(stream, options.every).awaitTermination()
+    else:
+        _show(job.catch_up(stream))
+
+
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Start a lake from existing files that have a file_month column, without copying them."""
     open_lake(spark, options.lake).adopt(options.files)
@@ -217,19 +224,19 @@ def _stream_landing(spark: SparkSession, options: Options) -> None:
         # A job that keeps running must also take the months that begin while it runs.
         calendar = replace(calendar, today=date(calendar.last_year, 12, 31))
     job = LandRequests(spark, options.output, calendar)
-    job.start(read_stream(spark, options.source, RAW_SCHEMA), options.every).awaitTermination()
+    _follow(job, read_stream(spark, options.source, RAW_SCHEMA), options)
 
 
 def _stream_enrichment(spark: SparkSession, options: Options) -> None:
     """Enrich ticket updates from the warehouse's lookups as their files arrive."""
     job = EnrichUpdates(spark, options.output, Warehouse(spark, options.warehouse).lookups(options.housing_agency))
-    job.start(read_stream(spark, options.updates, UPDATE_SCHEMA), options.every).awaitTermination()
+    _follow(job, read_stream(spark, options.updates, UPDATE_SCHEMA), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a live table current as files of ticket updates arrive."""
     job = _UPDATE_STREAMS[options.job](spark, options.output)
-    job.start(read_stream(spark, options.updates, UPDATE_SCHEMA), options.every).awaitTermination()
+    _follow(job, read_stream(spark, options.updates, UPDATE_SCHEMA), options)
 
 
 def _query(spark: SparkSession, options: Options) -> None:

@@ -1,4 +1,4 @@
-"""Operators that add rows: the empty slots of a series, and counted rows written out again."""
+"""Operators that add rows: the empty slots of a series, counted rows written out again, and shares of work."""
 
 from collections.abc import Sequence
 
@@ -29,14 +29,17 @@ def fill_slots(
     return spread.select(*keys, F.col("_slot").alias(slot), *values)
 
 
+def share_out(rows: DataFrame, amount: Column, per_share: Column) -> DataFrame:
+    """Deal each row's positive `amount` of work out among tasks, as one row per share (`share_start`, `share_size`)."""
+    shares = rows.withColumn("share_start", F.explode(F.sequence(F.lit(0), amount - 1, per_share)))
+    # Shares are tiny until their work is done; a fixed partition count keeps Spark from merging them again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.least(amount - F.col("share_start"), per_share).cast("int")
+    return shares.repartition(tasks, *shares.columns).withColumn("share_size", size)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Write each row out as often as its `copies` column says. Many copies of one row are shared among tasks."""
-    spark = rows.sparkSession
-    chunk = rows_per_group(spark)
-    values = [name for name in rows.columns if name != copies]
-    offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))
-    chunks = rows.where(F.col(copies) > 0).withColumn("_offset", F.explode(offsets))
-    # The chunks are tiny until they are expanded; a fixed partition count keeps Spark from merging them again.
-    spread = chunks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_offset", *values)
-    size = F.least(F.col(copies) - F.col("_offset"), F.lit(chunk)).cast("int")
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).select(*values)
+    shares = share_out(rows.where(F.col(copies) > 0), F.col(copies), F.lit(rows_per_group(rows.sparkSession)))
+    repeated = shares.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "share_size")))
+    return repeated.select(*rows.columns).drop(copies)

@@ -47,13 +47,12 @@ class Warehouse:
     def build(self, landed: DataFrame, lookups: Lookups) -> list[StepResult]:
         """Replace staging, the intermediate table and both reports, each from the stored table before it."""
         staging = self.staging.replace(stage(landed))
+        steps = [_built("staging", staging)]
         incidents = self.intermediate.replace(build_intermediate(staging, lookups))
-        return [
-            _built("staging", staging),
-            _built("intermediate", incidents),
-            _built("monthly_report", self.monthly_report.replace(monthly_report(incidents))),
-            _built("annual_report", self.annual_report.replace(annual_report(incidents))),
-        ]
+        steps.append(_built("intermediate", incidents))
+        steps.append(_built("monthly_report", self.monthly_report.replace(monthly_report(incidents))))
+        steps.append(_built("annual_report", self.annual_report.replace(annual_report(incidents))))
+        return steps
 
     def test(self) -> list[StepResult]:
         """Run the data tests on the stored staging table. The ids that fail go to `test_failures`."""

@@ -17,6 +17,13 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": 8000,
 }
 
+SESSION_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time it takes to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def rows_per_group(spark: SparkSession) -> int:
     """The number of rows above which a group is no longer left to a single task."""
@@ -56,11 +63,4 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 def build_session(app_name: str = "ticketlake") -> SparkSession:
     """A session for the command line. Master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config(map=WIDE_ROW_SETTINGS)
-        # Recording the Python call site of every column expression triples the time it takes to build wide plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()

@@ -20,9 +20,9 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].combine_chunks())
+            numbered = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
