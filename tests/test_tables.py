@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from ticketlake.plans.loading import open_lake
 from ticketlake.sources import files
 from ticketlake.sources.literals import literal_frame
 from ticketlake.sources.scratch import materialize, scratch_path, temporary_scratch
@@ -79,6 +80,17 @@ def test_adopted_files_serve_until_their_month_is_replaced(monthly, tmp_path, fr
         monthly.adopt(existing)
 
 
+def test_files_without_months_are_not_adopted_by_a_lake(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/existing")
+    with pytest.raises(ValueError, match="no file_month"):
+        open_lake(spark, f"{tmp_path}/lake").adopt(f"{tmp_path}/existing")
+
+
+def test_folders_that_no_table_wrote_are_never_called_unused(spark, tmp_path):
+    (tmp_path / "data" / "downloads").mkdir(parents=True)
+    assert unused_folders(spark, str(tmp_path)) == []
+
+
 def test_a_replayed_batch_is_appended_once(monthly, frame):
     for stream, number, value in [("s", 0, "a"), ("s", 1, "b"), ("s", 1, "replayed"), ("other", 0, "c")]:
         monthly.append_batch(frame((JANUARY, value)), MicroBatch(stream, number))

@@ -127,6 +127,11 @@ def test_the_dashboard_warns_of_an_empty_report(spark, empty_dir, caplog):
     assert "the yearly report is empty" in caplog.text
 
 
+def test_a_missing_lookup_file_is_warned_of(spark, empty_dir, caplog):
+    queries.load_lookup_files(spark, empty_dir)
+    assert "housing_details.csv is missing" in caplog.text
+
+
 def test_the_sidebar_is_the_same_from_the_report_as_from_the_tickets(spark, awkward_dir):
     selections = spark.read.parquet(f"{awkward_dir}/dashboard_selections.parquet")
     from_report = dashboard.filter_options(queries.report_monthly(spark, awkward_dir), selections, "report_month")

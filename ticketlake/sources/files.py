@@ -11,6 +11,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to any later job."""
+    system, hadoop_path = resolve(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names a file, as opposed to a folder or nothing."""
     system, hadoop_path = resolve(spark, path)

@@ -1,5 +1,6 @@
 """The two hand-kept lookup lists, delivered as pipe-delimited files with one record per line."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import split_cells
 
+log = logging.getLogger(__name__)
+
 AGENCY_FILE = "agency_details.csv"
 HOUSING_FILE = "housing_details.csv"
 
@@ -26,6 +29,8 @@ def read_lookup_file(lines: DataFrame, file_name: str, headers: Mapping[str, str
     own = lines.where(F.col("file_name") == file_name)
     header = split_cells(F.min_by("line", "line_no"), "|")
     header_line, names = own.agg(F.min("line_no"), header).first()
+    if names is None:
+        log.warning("the lookup file %s is missing or empty", file_name)
     places = {name: place for place, name in enumerate(names or [])}
 
     def value(name: str):

@@ -28,6 +28,7 @@ from ticketlake.sources import files
 Month = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DRAFT_PREFIX = "draft=d"
 _ADOPTED = "adopted"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -66,7 +67,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     folders = [name for name in files.list_names(spark, root) if name not in partly_used]
     for draft in sorted(partly_used):
         folders += [f"{draft}/{name}" for name in files.list_names(spark, f"{root}/{draft}")]
-    return [f"{root}/{folder}" for folder in folders if folder not in used]
+    return [f"{root}/{folder}" for folder in folders if folder.startswith(_DRAFT_PREFIX) and folder not in used]
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ class PublishedTable(ABC):
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows in the table's layout without publishing them."""
-        draft = Draft(f"draft=d{uuid.uuid4().hex}", rows.schema)
+        draft = Draft(_DRAFT_PREFIX + uuid.uuid4().hex, rows.schema)
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives a quiet partition one file and splits a busy one over as many tasks as it needs.
@@ -216,9 +217,11 @@ class MonthlyTable(PublishedTable):
             raise FileExistsError(f"{self.path} already holds a table")
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         existing = reader.parquet(path)
-        labels = map(_label, distinct_months(existing, self.month_column))
-        entries = {label: {"release": 1, "drafts": [_ADOPTED]} for label in labels}
-        self._publish({"number": 0, _ADOPTED: path}, existing.schema, months=entries)
+        months = distinct_months(existing, self.month_column)
+        if months == {None}:
+            raise ValueError(f"the files in {path} have no {self.month_column}")
+        entries = {_label(month): {"release": 1, "drafts": [_ADOPTED]} for month in months}
+        self._publish({"number": 0, _ADOPTED: files.absolute(self.spark, path)}, existing.schema, months=entries)
 
     def publish(self, draft: Draft, months: Iterable[Month] | None = None) -> None:
         """Replace some or all months by the draft's rows. A month that the draft has no rows for becomes empty."""
