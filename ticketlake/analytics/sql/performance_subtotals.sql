@@ -1,4 +1,5 @@
-SELECT grouping(report_year) = 1 AS all_years, grouping(borough) = 1 AS all_boroughs, grouping(agency) = 1 AS all_agencies,
+SELECT grouping(report_year) = 1 AS all_years, grouping(borough) = 1 AS all_boroughs,
+       grouping(agency) = 1 AS all_agencies,
        report_year, borough, agency, count(ticket_id) AS total_requests,
        count(*) FILTER (status = 'Closed') AS closed_requests,
        100 * closed_requests / nullif(total_requests, 0) AS closure_rate_pct,

@@ -5,7 +5,8 @@ WITH aged AS (
 ),
 steps AS (
     SELECT agency, age_days, count(*) AS closed_rows,
-           (SELECT count(*) FROM aged o WHERE o.agency IS NOT DISTINCT FROM a.agency AND o.age_days >= a.age_days) AS at_risk
+           (SELECT count(*) FROM aged o
+                 WHERE o.agency IS NOT DISTINCT FROM a.agency AND o.age_days >= a.age_days) AS at_risk
     FROM aged a WHERE closed GROUP BY agency, age_days
 )
 SELECT agency, age_days, at_risk, closed_rows,

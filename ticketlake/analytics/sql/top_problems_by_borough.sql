@@ -7,5 +7,6 @@ WITH ranked AS (
     GROUP BY report_year, borough, problem
 )
 SELECT r.*, p.rank_no AS previous_rank_no
-FROM ranked r LEFT JOIN ranked p ON p.borough = r.borough AND p.problem = r.problem AND p.report_year = r.report_year - 1
+FROM ranked r LEFT JOIN ranked p ON p.borough = r.borough AND p.problem = r.problem
+    AND p.report_year = r.report_year - 1
 WHERE r.rank_no <= 5

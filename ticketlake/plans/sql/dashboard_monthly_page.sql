@@ -13,6 +13,7 @@ SELECT selection_id, 'over_time', row_number() OVER (PARTITION BY selection_id O
        NULL, sum(total_requests)::BIGINT, NULL
 FROM chosen WHERE report_month IS NOT NULL GROUP BY selection_id, report_month
 UNION ALL
-SELECT selection_id, 'by_borough', row_number() OVER (PARTITION BY selection_id ORDER BY sum(total_requests) DESC, borough),
+SELECT selection_id, 'by_borough', row_number() OVER (PARTITION BY selection_id
+         ORDER BY sum(total_requests) DESC, borough),
        NULL, borough, sum(total_requests)::BIGINT, NULL
 FROM chosen WHERE borough IS NOT NULL GROUP BY selection_id, borough

@@ -14,5 +14,6 @@ figures AS (
            avg(date_sub('hour', created_date, closed_date)) AS avg_resolution_hours
     FROM kept GROUP BY ALL
 )
-SELECT *, EXISTS (FROM touched WHERE date_trunc('month', created_date)::DATE IS NOT DISTINCT FROM report_month) AS refreshed
+SELECT *, EXISTS (FROM touched WHERE date_trunc('month',
+           created_date)::DATE IS NOT DISTINCT FROM report_month) AS refreshed
 FROM figures

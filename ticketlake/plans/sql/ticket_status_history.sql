@@ -1,7 +1,8 @@
 WITH versions AS (
     SELECT *, lag(struct_pack(status, agency)) OVER (PARTITION BY unique_key ORDER BY pulled_at, update_id)
               IS DISTINCT FROM struct_pack(status, agency) AS starts
-    FROM (SELECT DISTINCT unique_key, pulled_at, update_id, status, agency FROM request_updates WHERE unique_key IS NOT NULL)
+    FROM (SELECT DISTINCT unique_key, pulled_at, update_id, status, agency FROM request_updates
+          WHERE unique_key IS NOT NULL)
 ),
 periods AS (
     SELECT unique_key AS ticket_id, period_no, status, agency, min(pulled_at) AS valid_from, count(*) AS version_count

@@ -6,6 +6,7 @@ WITH keyed AS (
 )
 SELECT year(created_date) AS report_year, agency, count(*) AS row_count,
        count(DISTINCT (texts, created_date, x_coordinate_state_plane, y_coordinate_state_plane)) AS exact_incidents,
-       count(DISTINCT (tidy_texts, created_date, x_coordinate_state_plane, y_coordinate_state_plane)) AS loose_incidents,
+       count(DISTINCT (tidy_texts, created_date, x_coordinate_state_plane,
+               y_coordinate_state_plane)) AS loose_incidents,
        100 * (row_count - loose_incidents) / row_count AS duplicate_pct
 FROM keyed GROUP BY report_year, agency

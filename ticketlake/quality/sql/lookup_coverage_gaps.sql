@@ -1,5 +1,6 @@
 WITH everything AS (
-    SELECT *, [translate(regexp_replace(t, '^ +| +$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+    SELECT *, [translate(regexp_replace(t, '^ +| +$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz',
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
                FOR t IN [agency, complaint_type, descriptor]] AS loose_key
     FROM (SELECT agency, complaint_type, descriptor, count(*) AS row_count, min(created_date) AS first_created,
                  max(created_date) AS last_created

@@ -8,7 +8,8 @@ pairs AS (
            sqrt((t.x - f.x) ** 2 + (t.y - f.y) ** 2) AS distance_feet,
            date_sub('second', f.created_date, t.created_date) AS gap_seconds
     FROM reports t JOIN reports f
-        ON f.problem = t.problem AND f.created_date < t.created_date AND f.created_date >= t.created_date - INTERVAL 1 HOUR
+        ON f.problem = t.problem AND f.created_date < t.created_date
+            AND f.created_date >= t.created_date - INTERVAL 1 HOUR
     WHERE distance_feet <= 300
 )
 SELECT ticket_id, problem, count(*) AS forerunner_count,

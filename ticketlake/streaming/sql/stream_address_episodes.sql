@@ -6,6 +6,7 @@ WITH reports AS (
 )
 SELECT borough, incident_address, min(created_date) AS first_created, max(created_date) AS last_created,
        count(DISTINCT ticket_id) AS ticket_count, count(DISTINCT problem) AS problem_count
-FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY borough, incident_address ORDER BY created_date) AS episode
+FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY borough, incident_address
+        ORDER BY created_date) AS episode
       FROM reports)
 GROUP BY borough, incident_address, episode
