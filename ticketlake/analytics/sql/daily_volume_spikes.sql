@@ -5,8 +5,8 @@ WITH daily AS (
 ),
 compared AS (
     SELECT *, (SELECT coalesce(sum(request_count), 0) FROM daily b
-               WHERE b.problem = d.problem AND b.report_day BETWEEN d.report_day - 28
-                   AND d.report_day - 1) / 28 AS baseline
+               WHERE b.problem = d.problem
+                 AND b.report_day BETWEEN d.report_day - 28 AND d.report_day - 1) / 28 AS baseline
     FROM daily d
 )
 SELECT problem, report_day, request_count, baseline, request_count / nullif(baseline, 0) AS spike_ratio, address_count
