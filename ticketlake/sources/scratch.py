@@ -16,7 +16,8 @@ from ticketlake.sources import files
 _open_folder: ContextVar[str | None] = ContextVar("open_scratch_folder", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session that names none is given a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -29,7 +30,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared working space."""
-    root = _open_folder.get() or f"{_shared_root(spark).rstrip('/')}/ticketlake"
+    root = _open_folder.get() or f"{shared_root(spark).rstrip('/')}/ticketlake"
     return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
