@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_summary
 from ticketlake.settings import edges_per_task
-from ticketlake.sources.scratch import materialize
+from ticketlake.sources.scratch import materialize, releases_steps
 
 
+@releases_steps
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`a`, `b`), each linked `node` with its `component`, which is one of its members.
 
@@ -32,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge))
 
     # Going from the last pass back to the first keeps each join as small as the graph was at that pass.
-    components = materialize(_finish(edges))
+    components = _finish(edges)
     for merge in reversed(merges):
-        components = materialize(_relabel(merge, "component", components))
+        components = _relabel(merge, "component", materialize(components))
     return components
 
 

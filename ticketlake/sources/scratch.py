@@ -5,9 +5,10 @@ Intermediate results go there as Parquet, so that they outlive any executor that
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +61,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def releases_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of DataFrames return its result materialized, and remove the steps that it stored on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        spark = next(given for given in (*arguments, *options.values()) if isinstance(given, DataFrame)).sparkSession
+        path = scratch_path(spark, "result")
+        with temporary_scratch(spark):
+            result = job(*arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
