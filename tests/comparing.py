@@ -7,7 +7,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ticketlake.definitions import sql_definition
-from ticketlake.sources.inputs import SCHEMAS
 
 # DuckDB's type names, and Spark's for the same types.
 SPARK_TYPES = {
@@ -25,11 +24,9 @@ SPARK_TYPES = {
 def connect(data_dir: str):
     """An in-process DuckDB with a view for each input table that the folder has."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
