@@ -25,7 +25,7 @@ from ticketlake.llm.columns import whole_text, with_fields
 from ticketlake.llm.pretokens import TextEncoder, Vocabulary, binary_array, offsets_and_bytes, splitter_for
 from ticketlake.llm.workers import PerWorker, as_bytes, batch_udf
 
-_COMPATIBILITY_ENTRIES = 1 << 17
+_COMPATIBILITY_ENTRIES = 1 << 16
 
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others in order from U+0100.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

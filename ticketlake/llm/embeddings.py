@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.tiles import spanning_stars, tile_pairs, with_class_leader
-from ticketlake.llm.workers import ship_package, slices
+from ticketlake.llm.workers import prepare_workers, slices
 from ticketlake.operators.joins import join_summary
 from ticketlake.sources.scratch import materialize, releases_steps
 
@@ -135,7 +135,7 @@ class EmbeddingDedup:
 
     def _links(self, nodes: DataFrame) -> DataFrame:
         """Per pair of tiles and linked node `a`: a node `b` of its class, and the rows it is linked to there."""
-        ship_package(nodes.sparkSession)
+        prepare_workers(nodes.sparkSession)
         halvings = F.ceil(F.log2(F.greatest(F.count("*") / self.region_size, F.lit(1.0)))).cast("int")
         worthwhile = F.lit([planes if 2**planes > self._bands(planes) else 0 for planes in range(48)])
         blocks = nodes.groupBy("block").agg(F.get(worthwhile, halvings).alias("planes"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.columns import bounded_sample, whole_text
 from ticketlake.llm.html_tokens import BESIDE, BLOCK_BREAK, FURNITURE, MARKED, UNMARKED, PageTokenizer
-from ticketlake.llm.workers import Kernel, batch_udf, ship_package, slices
+from ticketlake.llm.workers import Kernel, batch_udf, prepare_workers, slices
 
 # Tags that structure or style running text, and tags that lay a page out.
 _TEXT_TAGS = (
@@ -73,7 +73,7 @@ class Extractor:
         About `sample_size` pages are used, and never more than twice as many. A page whose content is null, empty or
         not part of its html teaches nothing, and without any page the prior weights hold.
         """
-        ship_package(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         tasks = labelled.sparkSession.sparkContext.defaultParallelism
         sample = bounded_sample(labelled.select("html", "content"), sample_size).repartition(tasks)
         texts = sample.select(*(whole_text(name).alias(name) for name in sample.columns))

@@ -24,8 +24,8 @@ from ticketlake.llm.workers import as_bytes
 
 Encode = Callable[[str], Sequence[int]]
 
-# An entry takes about 180 bytes.
-CACHE_ENTRIES = 600_000
+# About 50 MB per worker.
+CACHE_ENTRIES = 340_000
 _LONGEST_CACHED_BYTES = 64
 
 _ASCII_SPACE = b" \t\n\x0b\x0c\r"

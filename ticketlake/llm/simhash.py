@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.columns import spare_name, whole_text
 from ticketlake.llm.tiles import spanning_stars, tile_pairs, with_class_leader
-from ticketlake.llm.workers import as_bytes, batch_udf, ship_package
+from ticketlake.llm.workers import as_bytes, batch_udf, prepare_workers
 from ticketlake.operators.joins import join_summary
 from ticketlake.sources.scratch import materialize, releases_steps
 
@@ -77,7 +77,7 @@ class SimHash:
 
     def links(self, prints: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) that connect the distinct fingerprints in the column `node` just as their links do."""
-        ship_package(prints.sparkSession)
+        prepare_workers(prints.sparkSession)
         items = prints.select(
             F.explode(self._regions(F.col("node"), prints.count())).alias("region"),
             F.bit_count("node").alias("level"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from ticketlake.llm.columns import bounded_sample, whole_text
 from ticketlake.llm.pretokens import CACHE_ENTRIES, PreTokenCache, Splitter, Vocabulary, offsets_and_bytes
-from ticketlake.llm.workers import Kernel, PerWorker, as_bytes, batch_udf, ship_package, slices
+from ticketlake.llm.workers import Kernel, PerWorker, as_bytes, batch_udf, prepare_workers, slices
 
 KEY_BYTES = 16
 MISSING = -1
@@ -82,7 +82,7 @@ def frequent_pre_tokens(docs: DataFrame, splitter: Splitter, entries: int, sampl
         if top := dict(seen.most_common(entries)):
             yield pa.record_batch({"pre_token": list(top), "times": list(top.values())})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = bounded_sample(docs.select("text"), sample_size).select(whole_text().alias("text"))
     summaries = sample.repartition(_SUMMARIES).mapInArrow(summarise, "pre_token binary, times long").toArrow()
     totals = summaries.group_by("pre_token").aggregate([("times", "sum")])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.elias_fano import EliasFano
 from ticketlake.llm.pretokens import TextEncoder, Vocabulary, binary_array
-from ticketlake.llm.workers import PerWorker, ship_package, slices
+from ticketlake.llm.workers import PerWorker, prepare_workers, slices
 from ticketlake.operators.running import sum_before, with_running
 from ticketlake.sources import files
 from ticketlake.sources.scratch import materialize
@@ -148,7 +148,7 @@ def write_token_files(
         raise ValueError("end_id must be from 0 to 2**31 - 1")
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = Vocabulary.load(tokenizer)
     id_bytes = 2 if max(vocabulary.size() - 1, end_id) < 2**16 else 4
     encoder = PerWorker(lambda: TextEncoder(*vocabulary.open()))
@@ -172,7 +172,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     `ids` includes the end id. It is an array or, if `packed`, little-endian unsigned 32-bit integers as bytes.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shards = read_manifest(spark, folder).select("name", "start")
     read = partial(_read_shards, files.absolute(spark, folder), packed)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"

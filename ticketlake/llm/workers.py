@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ticketlake.sources import files
 from ticketlake.sources.scratch import shared_root
 
-# Working arrays take many times the bytes of their input, so Spark's batches are cut down to this size.
-SLICE_BYTES = 4 * 1024 * 1024
+# Buffers on both sides of the JVM's border and working arrays take many times the bytes of a batch, all off the heap.
+SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 Kernel = Callable[[pa.Array], pa.Array]
@@ -25,7 +26,15 @@ _supplied_contexts = weakref.WeakSet()
 _worker_state: dict[str, object] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package to the executors, and have Spark send them small batches unless the session sets a size."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # Spark ends a batch only after the row that crosses its limit, so this leaves room for that row.
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package, once per application. One that came by `--py-files` is there already."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -73,7 +82,7 @@ def slices(batches: Iterable[Batch]) -> Iterator[Batch]:
 
 def batch_udf(spark: SparkSession, get_kernel: Callable[[], Kernel], returns: str) -> Callable[[Column], Column]:
     """A column function whose tasks each get a kernel once and apply it to their values slice by slice."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(get_kernel(), slices(batches))
