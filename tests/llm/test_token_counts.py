@@ -2,7 +2,6 @@ import json
 from functools import cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,10 +9,11 @@ from hypothesis import given, settings
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, frame, odd_documents, passed_through, read_rows, with_clashing_columns
 from tests.llm.tokenizing import TEXTS, library
-from ticketlake.llm.pretokens import PreTokenCache, Splitter, TextEncoder, Vocabulary, splitter_for, tokenizer_path
+from ticketlake.llm.pretoken_tables import KEY_BYTES, PreTokenCache, PreTokenTable
+from ticketlake.llm.pretokens import Splitter, TextEncoder, Vocabulary, splitter_for, tokenizer_path
 from ticketlake.llm.queries import token_counts
 from ticketlake.llm.recipe import BYTE_TOKENIZER, WORD_TOKENIZER
-from ticketlake.llm.token_counts import MISSING, LengthTable, with_token_count
+from ticketlake.llm.token_counts import with_token_count
 
 TOKENIZERS = [WORD_TOKENIZER, BYTE_TOKENIZER, "piece_bpe_32k.model"]
 
@@ -40,19 +40,26 @@ def test_texts_stay_whole_for_a_tokenizer_that_may_merge_across_words():
     assert Splitter().split(pa.array(ODD_TEXTS[2:])).distinct.to_pylist() == [text.encode() for text in ODD_TEXTS[2:]]
 
 
+def binary(values):
+    return pa.array(values, pa.large_binary())
+
+
 def test_the_table_returns_what_it_holds_and_nothing_else():
-    held = [b"", b"a\x00", b"x" * 16, *(str(number).encode() for number in range(0, 9000, 3))]
-    absent = [b"a", b"a\x00\x00", b"x" * 17, *(str(number).encode() for number in range(1, 9000, 3))]
-    lengths = np.arange(len(held)) % 17
-    table = LengthTable(pa.array(held, pa.large_binary()), lengths)
-    assert table.lengths(pa.array(held + absent, pa.large_binary())).tolist() == [*lengths, *[MISSING] * len(absent)]
-
-
-def test_the_cache_stays_bounded_and_follows_a_change_of_texts():
-    lengths = PreTokenCache(len, entries=10)
-    for number in range(100):
-        assert lengths[b"%d" % number] == len(str(number)) and len(lengths) <= 10
-    assert b"0" not in lengths
+    held = [b"", b"a\x00", b"x" * KEY_BYTES, *(b"%d" % number for number in range(0, 9000, 3))]
+    absent = [b"x" * (KEY_BYTES + 1), b"a", b"a\x00\x00", *(b"%d" % number for number in range(1, 9000, 3))]
+    table = PreTokenTable(len(held), pa.large_binary())
+    for added in (absent[:1], held[:1000], held[1000:] + absent):
+        table.put(binary(added), binary(added))
+    found = table.get(binary(absent + held), otherwise=lambda missed: binary([None] * len(missed)))
+    assert found.to_pylist() == [None] * len(absent) + held
+
+
+def test_a_full_cache_keeps_its_first_entries_until_the_texts_change():
+    computed = []
+    known = PreTokenCache(lambda text: computed.append(text) or int(text), pa.int32(), entries=3)
+    for batch in ([1, 2], [2, 3, 4], [1, 4], range(10, 20), [1], [1]):
+        assert known.get(binary([b"%d" % number for number in batch])).to_pylist() == list(batch)
+    assert list(map(int, computed)) == [1, 2, 3, 4, 4, *range(10, 20), 1]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

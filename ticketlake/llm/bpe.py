@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ticketlake.llm.columns import whole_text, with_fields
-from ticketlake.llm.pretokens import TextEncoder, Vocabulary, binary_array, offsets_and_bytes, splitter_for
-from ticketlake.llm.workers import PerWorker, as_bytes, batch_udf
+from ticketlake.llm.pretokens import TextEncoder, Vocabulary, splitter_for
+from ticketlake.llm.workers import PerWorker, as_bytes, batch_udf, binary_array, offsets_and_bytes
 
 _COMPATIBILITY_ENTRIES = 1 << 16
 

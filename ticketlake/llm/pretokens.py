@@ -20,14 +20,11 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from ticketlake.llm.workers import as_bytes
+from ticketlake.llm.pretoken_tables import PreTokenCache
+from ticketlake.llm.workers import as_bytes, binary_array, offsets_and_bytes
 
 Encode = Callable[[str], Sequence[int]]
 
-# About 50 MB per worker.
-CACHE_ENTRIES = 340_000
-_LONGEST_CACHED_BYTES = 64
-
 _ASCII_SPACE = b" \t\n\x0b\x0c\r"
 _PIECE_SPACE = "\u2581"
 
@@ -62,19 +59,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def offsets_and_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the values in a row, and where each value begins and the last one ends."""
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-
-
-def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
-    """The inverse of `offsets_and_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 @dataclass(frozen=True)
 class PreTokens:
     """A batch of texts, of which text `i` consists of `distinct[order[starts[i] : starts[i + 1]]]`."""
@@ -183,41 +167,16 @@ def _open_sentencepiece(content: bytes) -> tuple[Splitter, Encode]:
     return Splitter(b" ", prefix=b" "), lambda pre_token: model.encode(f"a{pre_token}")[skipped:]
 
 
-class PreTokenCache(dict):
-    """A worker's memory of `compute(pre_token)` for at most `entries` short pre-tokens.
-
-    Frequent pre-tokens tend to come early, so a full cache keeps what it has. Once it has turned away a few times as
-    many as it holds, it starts afresh, in case the texts have changed.
-    """
-
-    def __init__(self, compute: Callable[[str], object], entries: int = CACHE_ENTRIES):
-        super().__init__()
-        self._compute, self._entries, self._misses = compute, entries, 0
-
-    def __missing__(self, pre_token: bytes):
-        value = self._compute(pre_token.decode())
-        self._misses += 1
-        if self._misses > 4 * self._entries:
-            self.clear()
-            self._misses = 0
-        if len(self) < self._entries and len(pre_token) <= _LONGEST_CACHED_BYTES:
-            self[pre_token] = value
-        return value
-
-    def get_all(self, pre_tokens: pa.Array) -> list:
-        return list(map(self.__getitem__, as_bytes(pre_tokens)))
-
-
 class TextEncoder:
     """Encodes batches of whole texts, given how to cut them and how to encode a pre-token."""
 
     def __init__(self, splitter: Splitter, encode: Encode):
         self._splitter = splitter
-        self._packed_ids = PreTokenCache(lambda pre_token: array("i", encode(pre_token)).tobytes())
+        self._packed_ids = PreTokenCache(lambda pre_token: array("i", encode(pre_token)).tobytes(), pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids begin and the last one's end, and all ids in a row."""
         pre_tokens = self._splitter.split(texts)
-        packed = pa.array(self._packed_ids.get_all(pre_tokens.distinct), pa.large_binary())
+        packed = self._packed_ids.get(pre_tokens.distinct).cast(pa.large_binary())
         offsets, data = offsets_and_bytes(packed.take(pre_tokens.order))
         return offsets[pre_tokens.starts] // 4, data.view(np.int32)

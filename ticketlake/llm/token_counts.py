@@ -14,58 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ticketlake.llm.columns import bounded_sample, whole_text
-from ticketlake.llm.pretokens import CACHE_ENTRIES, PreTokenCache, Splitter, Vocabulary, offsets_and_bytes
+from ticketlake.llm.pretoken_tables import CACHE_ENTRIES, KEY_BYTES, PreTokenCache, PreTokenTable
+from ticketlake.llm.pretokens import Splitter, Vocabulary
 from ticketlake.llm.workers import Kernel, PerWorker, as_bytes, batch_udf, prepare_workers, slices
 
-KEY_BYTES = 16
-MISSING = -1
-
 # The sample is dealt to this many tasks, each of which reports at most a table's worth of pre-tokens.
 _SUMMARIES = 4
 
-# Odd multipliers for multiply-shift hashing of a key's two halves.
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-
-
-class LengthTable:
-    """An open-addressing table of 17 bytes per slot, at most half full, that is probed for a whole batch at once.
-
-    It holds pre-tokens of up to `KEY_BYTES` bytes themselves, not their hashes, so a hit is never false.
-    """
-
-    def __init__(self, pre_tokens: pa.LargeBinaryArray, lengths: np.ndarray):
-        self._bits = max(1, 2 * len(pre_tokens) - 1).bit_length()
-        self._keys = np.zeros((1 << self._bits, 2), np.uint64)
-        self._lengths = np.full(1 << self._bits, MISSING, np.int8)
-        keys, slots, waiting = self._address(pre_tokens)
-        while len(waiting):
-            free = waiting[self._lengths[slots[waiting]] == MISSING]
-            placed = free[np.unique(slots[free], return_index=True)[1]]
-            self._keys[slots[placed]], self._lengths[slots[placed]] = keys[placed], lengths[placed]
-            waiting = np.setdiff1d(waiting, placed, assume_unique=True)
-            slots[waiting] = (slots[waiting] + 1) % len(self._lengths)
-
-    def lengths(self, pre_tokens: pa.LargeBinaryArray) -> np.ndarray:
-        """The stored length of each pre-token, or `MISSING`."""
-        found = np.full(len(pre_tokens), MISSING, np.int64)
-        keys, slots, waiting = self._address(pre_tokens)
-        while len(waiting):
-            stored = self._lengths[slots[waiting]]
-            settled = (stored == MISSING) | (self._keys[slots[waiting]] == keys[waiting]).all(axis=1)
-            found[waiting[settled]] = stored[settled]
-            waiting = waiting[~settled]
-            slots[waiting] = (slots[waiting] + 1) % len(self._lengths)
-        return found
-
-    def _address(self, pre_tokens: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys padded with 0xFF, which UTF-8 never holds; their first slots; and the places of those that fit."""
-        offsets, data = offsets_and_bytes(pre_tokens)
-        sizes = np.diff(offsets)
-        heads = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, KEY_BYTES)), KEY_BYTES)[offsets[:-1]]
-        keys = np.where(np.arange(KEY_BYTES) < sizes[:, None], heads, np.uint8(0xFF)).view(np.uint64)
-        slots = keys @ _MULTIPLIERS >> np.uint64(64 - self._bits)
-        return keys, slots.astype(np.int64), np.flatnonzero(sizes <= KEY_BYTES)
-
 
 def frequent_pre_tokens(docs: DataFrame, splitter: Splitter, entries: int, sample_size: int) -> list[bytes]:
     """At most `entries` short pre-tokens that are frequent in a sample of about `sample_size` texts."""
@@ -100,26 +55,26 @@ def with_token_count(
 
     No begin or end id is added, nothing is truncated, and special strings in a text count as the library's default
     has it. A null or empty text has 0, repeated rows get equal counts, and a column `n_tokens` is replaced. The
-    broadcast takes 34 to 68 bytes for each of the `table_entries`.
+    broadcast takes at most 44 bytes for each of the `table_entries`.
     """
     vocabulary = Vocabulary.load(tokenizer)
     splitter, encode = vocabulary.open()
     frequent = frequent_pre_tokens(docs, splitter, table_entries, sample_size)
-    lengths = np.array([len(encode(pre_token.decode())) for pre_token in frequent], np.int8)
-    table = docs.sparkSession.sparkContext.broadcast(LengthTable(pa.array(frequent, pa.large_binary()), lengths))
-    counter = PerWorker(lambda: _counter(vocabulary, table.value, cache_entries))
+    table = PreTokenTable(len(frequent), pa.int32())
+    lengths = [len(encode(pre_token.decode())) for pre_token in frequent]
+    table.put(pa.array(frequent, pa.large_binary()), pa.array(lengths, pa.int32()))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    counter = PerWorker(lambda: _counter(vocabulary, shared.value, cache_entries))
     return docs.withColumn("n_tokens", batch_udf(docs.sparkSession, counter.get, "long")(whole_text()))
 
 
-def _counter(vocabulary: Vocabulary, table: LengthTable, cache_entries: int) -> Kernel:
+def _counter(vocabulary: Vocabulary, frequent: PreTokenTable, cache_entries: int) -> Kernel:
     splitter, encode = vocabulary.open()
-    cache = PreTokenCache(lambda pre_token: len(encode(pre_token)), cache_entries)
+    cache = PreTokenCache(lambda pre_token: len(encode(pre_token)), pa.int32(), cache_entries)
 
     def count(texts: pa.Array) -> pa.Array:
         pre_tokens = splitter.split(texts)
-        lengths = table.lengths(pre_tokens.distinct)
-        missed = np.flatnonzero(lengths == MISSING)
-        lengths[missed] = cache.get_all(pre_tokens.distinct.take(missed))
-        return pa.array(pre_tokens.totals(lengths))
+        lengths = frequent.get(pre_tokens.distinct, otherwise=cache.get)
+        return pa.array(pre_tokens.totals(lengths.to_numpy()))
 
     return count

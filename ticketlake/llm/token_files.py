@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.elias_fano import EliasFano
-from ticketlake.llm.pretokens import TextEncoder, Vocabulary, binary_array
-from ticketlake.llm.workers import PerWorker, prepare_workers, slices
+from ticketlake.llm.pretokens import TextEncoder, Vocabulary
+from ticketlake.llm.workers import PerWorker, binary_array, prepare_workers, slices
 from ticketlake.operators.running import sum_before, with_running
 from ticketlake.sources import files
 from ticketlake.sources.scratch import materialize
@@ -41,6 +41,8 @@ _SHARDS = "part int, number int, name string, documents long, tokens long"
 _READ_DOCUMENTS = 4096
 _READ_TOKENS = 1 << 20
 
+SHARD_TOKENS = 1 << 28
+
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a folder as Hadoop names it."""
@@ -133,7 +135,7 @@ def write_token_files(
     folder: str,
     tokenizer: str,
     end_id: int,
-    shard_tokens: int = 1 << 28,
+    shard_tokens: int = SHARD_TOKENS,
     shard_documents: int = 1 << 19,
 ) -> None:
     """Encode each whole `text` with the tokenizer file `tokenizer`, append `end_id`, and write all by `doc_id`.
@@ -173,10 +175,11 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     `ids` includes the end id. It is an array or, if `packed`, little-endian unsigned 32-bit integers as bytes.
     """
     prepare_workers(spark)
-    shards = read_manifest(spark, folder).select("name", "start")
+    shards = read_manifest(spark, folder)
+    tasks = max(spark.sparkContext.defaultParallelism, (shards.agg(F.sum("tokens")).first()[0] or 0) // SHARD_TOKENS)
     read = partial(_read_shards, files.absolute(spark, folder), packed)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return shards.repartition(max(1, shards.count())).mapInArrow(read, schema)
+    return shards.select("name", "start").repartition(tasks).mapInArrow(read, schema)
 
 
 def _read_shards(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
