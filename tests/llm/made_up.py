@@ -76,7 +76,7 @@ def read_rows(folder: str, name: str) -> list[dict]:
 
 
 # Names that operators use on the way, and one that needs quoting.
-WORKING_NAMES = "key node region count words weight _result _digest _host _layout _place _quota _choice odd.name".split()
+WORKING_NAMES = "key node region count words weight _result _digest _host _layout _place _quota _choice a.b".split()
 
 
 def with_clashing_columns(rows: DataFrame, *results: str) -> DataFrame:

@@ -20,7 +20,8 @@ CASES = [
     ("", ""),
     (f"<title>Name</title><nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
     ("bare  text", "bare text"),
-    ("<p>1 &lt; 2 &amp;amp; caf&eacute;&#33; &#x1F600; a < b un<b>bro</b>ken<br>line", "1 < 2 &amp; café! 😀 a < b unbroken line"),
+    ("<p>1 &lt; 2 &amp;amp; caf&eacute;&#33; &#x1F600; a < b", "1 < 2 &amp; café! 😀 a < b"),
+    ("<p>un<b>bro</b>ken<br>line", "unbroken line"),
     (f"<![odd[ x ]]><p>a &#{'9' * 5000}; b</i></div><!-- <p>no</p> --><script>'</p><p>no'", "a \ufffd b"),
     (
         f"<body class='has-sidebar'><header><h1>Site</h1></header><div id='cookieNotice'><p>{OTHER}</div>"
@@ -31,7 +32,8 @@ CASES = [
         f"Title\n\n{FIRST}\n\nSee this.\n\nOne\n\nTwo\n\nEnd.",
     ),
     (
-        f"<div>{LINKS}</div><div><h2>Plain title</h2><p>{FIRST}</p>\n<p>{SECOND}</p></div><div>{LINKS}</div><div>Bye</div>",
+        f"<div>{LINKS}</div><div><h2>Plain title</h2><p>{FIRST}</p>\n<p>{SECOND}</p></div>"
+        f"<div>{LINKS}</div><div>Bye</div>",
         f"Plain title\n\n{FIRST}\n\n{SECOND}",
     ),
     (f"<p>left one</p>{'<div></div>' * 9}<p>right one</p>", "left one"),

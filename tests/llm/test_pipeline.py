@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled_dir):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, labelled_dir, name, stage):
     rows = CLEAN[:20] + JUNK + odd_documents() + [(None, None, None)]
-    docs = with_clashing_columns(frame(spark, rows), "score", "kept", "fingerprint", "size", "copies", "ids", "n_tokens")
+    results = ("score", "kept", "fingerprint", "size", "copies", "ids", "n_tokens")
+    docs = with_clashing_columns(frame(spark, rows), *results)
     result = stage(spark, docs, labelled_dir)
     found = result.collect()
     if stage is corpus_pipeline.encode_tokens:

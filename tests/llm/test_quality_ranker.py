@@ -24,7 +24,8 @@ def test_held_out_labels_are_predicted(spark, small_dir):
         assert held_out == is_held_out(doc_id) and 0 <= score <= 1 and predicted == (score >= 0.3)
     unseen = [row for row in read_rows(small_dir, "labels") if is_held_out(row["doc_id"])]
     for quality in (0, 1):
-        assert np.mean([scored[row["doc_id"]].predicted == quality for row in unseen if row["quality"] == quality]) > 0.9
+        right = [scored[row["doc_id"]].predicted == quality for row in unseen if row["quality"] == quality]
+        assert np.mean(right) > 0.9
 
 
 def test_held_out_labels_have_no_influence(spark):

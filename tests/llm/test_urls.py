@@ -64,6 +64,7 @@ def test_the_query_blocks_a_host_for_its_pages_unless_a_rule_allows_it(spark, tm
         for host, write in texts.items()
         for page in range(25)
     ]
-    judged = url_verdicts(spark, write_table(tmp_path, "pages", rows, "page_id long, url string, html string")).collect()
+    folder = write_table(tmp_path, "pages", rows, "page_id long, url string, html string")
+    judged = url_verdicts(spark, folder).collect()
     verdicts = {("fine.example.org", "allow"), ("junk.example.org", "block"), ("junk.example.com", "allow")}
     assert len(judged) == len(rows) and {(row.host, row.verdict) for row in judged} == verdicts

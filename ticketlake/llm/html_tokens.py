@@ -61,8 +61,8 @@ def _announces_furniture(attributes: dict) -> bool:
 class PageTokenizer(HTMLParser):
     """Collects the tokens of the html that it is fed, forgiving unclosed and stray tags.
 
-    Scripts, styles and whatever else is not shown give no tokens. Of the tags of a piece of furniture only the outermost
-    do, so that a long list of links in the middle of an article costs no more than a short one.
+    Scripts, styles and whatever else is not shown give no tokens. Of the tags of a piece of furniture only the
+    outermost do, so that a long list of links in the middle of an article costs no more than a short one.
     """
 
     def __init__(self):
