@@ -3,10 +3,13 @@ touched AS (
     SELECT created_date FROM latest UNION SELECT created_date FROM landed_requests SEMI JOIN latest USING (unique_key)
 ),
 kept AS (
-    SELECT DISTINCT ON (created_date, complaint_type, descriptor, descriptor_2, agency, incident_address,
-                        x_coordinate_state_plane, y_coordinate_state_plane) *
+    SELECT *
     FROM ${merged_lake}
-    ORDER BY closed_date DESC NULLS LAST, unique_key NULLS LAST, status NULLS LAST, borough NULLS LAST
+    QUALIFY row_number() OVER (
+        PARTITION BY created_date, complaint_type, descriptor, descriptor_2, agency, incident_address,
+            x_coordinate_state_plane, y_coordinate_state_plane
+        ORDER BY closed_date DESC NULLS LAST, unique_key NULLS LAST, status NULLS LAST, borough NULLS LAST
+    ) = 1
 ),
 figures AS (
     SELECT date_trunc('month', created_date)::DATE AS report_month, borough, agency, complaint_type AS problem,

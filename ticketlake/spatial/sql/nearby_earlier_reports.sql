@@ -1,7 +1,7 @@
 WITH reports AS (
-    SELECT DISTINCT ON (ticket_id) ticket_id, problem, created_date, x, y
+    SELECT ticket_id, problem, created_date, x, y
     FROM ${placed_tickets} WHERE ticket_id IS NOT NULL AND problem IS NOT NULL AND created_date IS NOT NULL
-    ORDER BY created_date, x, y, problem
+    QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY created_date, x, y, problem) = 1
 ),
 pairs AS (
     SELECT t.ticket_id, t.problem, f.created_date, f.ticket_id AS previous_ticket_id,
