@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,7 @@ from tests.made_up import landed
 from ticketlake.models import queries
 from ticketlake.models.forecast import forecast_volume
 from ticketlake.models.outcomes import MissedDueDate, ResolutionTime
+from ticketlake.models.segments import segment_postal_codes
 from ticketlake.sources.inputs import Inputs
 from ticketlake.sources.tables import Table
 
@@ -93,7 +96,7 @@ def test_a_past_in_which_nothing_was_missed_gives_no_risk(spark, inputs):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "tiny_dir", "small_dir", "medium_dir"])
-def test_forecasts_hold_up_against_repeating_last_year(spark, request, folder):
+def test_forecasts_hold_up_against_repeating_last_year(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     sql = "SELECT agency, year(created_date), month(created_date) FROM landed_requests WHERE agency IS NOT NULL"
     counts = Counter(connect(data_dir).sql(sql).fetchall())
@@ -101,11 +104,21 @@ def test_forecasts_hold_up_against_repeating_last_year(spark, request, folder):
     latest_year = {month: year for _, year, month in sorted(history, key=lambda key: key[1])}
     slots = [(agency, month) for agency in {key[0] for key in history} for month in range(1, 13)]
 
-    found = queries.forecast_monthly_volume(spark, data_dir).collect()
+    found = queries.forecast_monthly_volume(spark, data_dir, model_dir=str(tmp_path)).collect()
     assert_same_rows((row[:3] for row in found), ((a, date(2025, m, 1), counts[a, 2025, m]) for a, m in slots))
     assert all(0 <= row.forecast_requests < float("inf") for row in found)
     baseline = sum(abs(counts[a, latest_year.get(m), m] - counts[a, 2025, m]) for a, m in slots)
-    assert sum(abs(row.forecast_requests - row.actual_requests) for row in found) <= 1.1 * baseline
+    error = sum(abs(row.forecast_requests - row.actual_requests) for row in found)
+    assert error <= 1.1 * baseline
+    assert Table(spark, f"{tmp_path}/errors").read().first() == pytest.approx((error, baseline))
+
+
+def test_a_shorter_history_moves_the_forecast_toward_the_baseline(spark, small_dir):
+    tickets, gaps = Inputs(spark, small_dir).tickets(), []
+    for start in ("2024-01-01", "2023-02-01", "2022-01-01"):
+        forecasts = forecast_volume(tickets.where(f"created_date >= '{start}'"), 2020, 2025).collect()
+        gaps.append(sum(abs(row.forecast_requests - row.baseline_requests) for row in forecasts))
+    assert gaps[0] < 1 < gaps[1] < gaps[2]
 
 
 def test_forecasts_ignore_the_future_and_shrug_off_a_flood(spark, small_dir):
@@ -186,3 +199,30 @@ def test_themes_of_the_city_tables_match_the_opening_sentences(spark, small_dir)
     table = pd.crosstab(tagged.opening, tagged.topic_no)
     assert table.max(axis=0).sum() >= 0.9 * len(tagged)
     assert table.max(axis=1).sum() >= 0.9 * len(tagged)
+
+
+def test_codes_are_told_apart_by_the_rarest_of_over_a_thousand_agencies(spark):
+    common = spark.range(2400).selectExpr("'00000' AS incident_zip", "CONCAT('common', id % 1200) AS agency")
+    rare = spark.range(1, 6).selectExpr("CONCAT('0000', id)", "CONCAT('rare', id)")
+    assert {row.segment for row in segment_postal_codes(common.union(rare)).collect()} == {0, 1, 2, 3}
+
+
+def test_rare_words_make_a_theme_among_thousands_of_commoner_ones(spark, inputs):
+    # The answers are made up for this test.
+    wordy = "Crew repaired damage. " + " ".join(map("".join, product(ascii_lowercase[:17], repeat=3)))
+    answers = [wordy, wordy, "Referred elsewhere."]
+    rows = [landed(str(number), status="Closed", resolution_description=text) for number, text in enumerate(answers)]
+    found = queries.resolution_text_topics(spark, inputs(landed_requests=rows).folder, themes=2)
+    assert found.where("ticket_id = '2'").first().topic_terms == "elsewhere, referred"
+
+
+def test_the_rarest_of_tens_of_thousands_of_categories_is_learned_from(spark):
+    def tickets(count: int, detail: str, label: str):
+        known = ("'ROAD' AS agency", "'Pothole' AS problem", "'NORTH' AS borough", f"{detail} AS problem_detail")
+        created = "TIMESTAMP_NTZ '2024-01-01' AS created_date"
+        return spark.range(count).selectExpr(*known, created, f"DOUBLE({label}) AS label")
+
+    rare = tickets(2, "CONCAT('rare', id)", "id")
+    model = MissedDueDate.fit(tickets(36_000, "STRING(id DIV 2)", "id % 2").union(rare))
+    risks = dict(model.score(rare).select("label", "estimate").collect())
+    assert risks[0] + 0.05 < risks[1]

@@ -21,8 +21,10 @@ SEASON_PRIOR_REQUESTS = 20
 # The part of the usual yearly growth that is expected to go on.
 GROWTH_DAMPING = 0.6
 
-# Season and level can only be told apart in two years' worth of months. With fewer, the baseline is the forecast.
-LEAST_HISTORY_MONTHS = 24
+# Telling season from level takes over two years. With this many months, model and baseline weigh the same, and the odds
+# between them go with this power of the history's length: 1 to 1500 for one year, 250 to 1 for five.
+EVEN_HISTORY_MONTHS = 30
+TRUST_POWER = 8
 
 
 def _yearly_growth(totals: dict[int, int]) -> float:
@@ -36,7 +38,7 @@ def forecast_volume(tickets: DataFrame, first_year: int, forecast_year: int) ->
     """Per agency and month of `forecast_year`: the forecast from earlier years, what came, and a naive baseline.
 
     A month in which no agency has rows is a gap in the data, not a zero. The baseline repeats the latest month of
-    the same name that is no gap.
+    the same name that is no gap. The shorter the history, the more the forecast leans on that baseline.
     """
     start, horizon = date(first_year, 1, 1), 12 * (forecast_year - first_year)
     created = F.col("created_date")
@@ -68,9 +70,10 @@ def forecast_volume(tickets: DataFrame, first_year: int, forecast_year: int) ->
 
     modelled = recent / recent_season * F.col("season") * _yearly_growth(totals)
     baseline = F.zeroifnull(F.max_by(seen, F.when(seen.isNotNull(), month)).over(same_name))
+    caution = 1 / (1 + (len(observed) / EVEN_HISTORY_MONTHS) ** TRUST_POWER)
     forecasts = series.withColumns(
         {
-            "forecast_requests": modelled if len(observed) >= LEAST_HISTORY_MONTHS else baseline.cast("double"),
+            "forecast_requests": (1 - caution) * modelled + caution * baseline,
             "baseline_requests": baseline,
             "has_history": F.sum(seen).over(agency) > 0,
         }

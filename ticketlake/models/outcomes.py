@@ -7,13 +7,13 @@ categories to decide. They learn from tickets created before a cut-off and are m
 import json
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from ticketlake.functions.measures import is_resolved, resolution_hours
 from ticketlake.functions.text import tidy
 from ticketlake.functions.times import midnight, year_of
+from ticketlake.models.hashing import feature_hasher
 from ticketlake.operators.joins import join_summary
+from ticketlake.operators.quantiles import exact_median
 from ticketlake.sources import files
 from ticketlake.sources.scratch import materialize
 from ticketlake.sources.tables import Table
@@ -41,9 +43,6 @@ _FEATURES = {
     "by_era": ("agency", "era"),
 }
 
-# The most categories that get a coefficient of their own, the commonest first.
-MOST_CATEGORIES = 2**15
-
 
 def _with_categories(rows: DataFrame, last_year: int | None) -> DataFrame:
     """Add a row's `categories`. Tickets from after the last year of learning are treated like those of that year."""
@@ -55,13 +54,6 @@ def _with_categories(rows: DataFrame, last_year: int | None) -> DataFrame:
     return prepared.select(*rows.columns, F.array(*categories).alias("categories"))
 
 
-def _encoder(cells: DataFrame) -> CountVectorizerModel:
-    """Turns `categories` into `features`, with one place for each category that the examples have."""
-    usage = cells.select(F.explode("categories").alias("category"), "weight").groupBy("category").sum("weight")
-    commonest = usage.orderBy(F.desc("sum(weight)"), "category").take(MOST_CATEGORIES)
-    return CountVectorizerModel.from_vocabulary([row.category for row in commonest], "categories", "features")
-
-
 @dataclass(frozen=True)
 class OutcomeModel(ABC):
     """A fitted model. If all examples had the same outcome (or there were none), it is just that `constant`."""
@@ -84,8 +76,8 @@ class OutcomeModel(ABC):
 
     @staticmethod
     @abstractmethod
-    def typical_label() -> Column:
-        """The aggregate that a baseline without a model would predict."""
+    def typical_labels(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per group, the `typical` label, which a baseline without a model would predict."""
 
     @staticmethod
     @abstractmethod
@@ -101,7 +93,7 @@ class OutcomeModel(ABC):
         if low == high:
             return cls(None, cls.no_examples_guess if low is None else low, last_year)
         cells = _with_categories(cells, last_year)
-        encoder = _encoder(cells)
+        encoder = feature_hasher(cells, "categories", "features")
         return cls(PipelineModel([encoder, cls.estimator(count).fit(encoder.transform(cells))]), low, last_year)
 
     def score(self, tickets: DataFrame) -> DataFrame:
@@ -117,6 +109,7 @@ class OutcomeModel(ABC):
             self.fitted.save(f"{path}/fitted")
         facts = {"is_fitted": self.fitted is not None, "constant": self.constant, "last_year": self.last_year}
         files.create_text(spark, path, "model.json", json.dumps(facts))
+        log.info("%s was saved in %s", type(self).__name__, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -140,8 +133,8 @@ class OutcomeModel(ABC):
         model.save(spark, f"{path}/model")
         scored = model.score(examples.where(~is_past))
 
-        typical = past.groupBy(*_KIND).agg(cls.typical_label().alias("typical"))
-        baseline = F.coalesce("typical", past.agg(cls.typical_label()).scalar())
+        typical = cls.typical_labels(past, _KIND)
+        baseline = F.coalesce("typical", cls.typical_labels(past, []).scalar())
         errors = join_summary(scored, typical, _KIND, "left").withColumn("baseline", baseline).agg(
             F.count("*").alias("scored_rows"),
             F.avg(cls.loss(F.col("estimate") - F.col("label"))).alias("model_error"),
@@ -180,8 +173,8 @@ class ResolutionTime(OutcomeModel):
         return F.greatest("prediction", F.lit(0.0))
 
     @staticmethod
-    def typical_label() -> Column:
-        return F.log1p(F.median("actual_hours"))
+    def typical_labels(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return exact_median(examples, keys, "actual_hours").select(*keys, F.log1p("median").alias("typical"))
 
     @staticmethod
     def loss(miss: Column) -> Column:
@@ -210,8 +203,8 @@ class MissedDueDate(OutcomeModel):
         return vector_to_array(F.col("probability"))[1]
 
     @staticmethod
-    def typical_label() -> Column:
-        return F.avg("label")
+    def typical_labels(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return examples.groupBy(*keys).agg(F.avg("label").alias("typical"))
 
     @staticmethod
     def loss(miss: Column) -> Column:

@@ -48,14 +48,19 @@ def predict_missed_due_date(
 
 
 def forecast_monthly_volume(
-    spark: SparkSession, data_dir: str, year: int = LEARN_BEFORE.year, calendar: LoadCalendar = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    year: int = LEARN_BEFORE.year,
+    calendar: LoadCalendar = SNAPSHOT,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast a year of requests for staffing plans.
 
-    One row per agency and month of `year`, with the forecast from the years before and the actual count.
+    One row per agency and month of `year`, with the forecast from the years before and the actual count. Its error
+    next to a baseline's is saved under `model_dir`.
     """
     forecasts = materialize(forecast_volume(Inputs(spark, data_dir).tickets(), calendar.first_year, year))
-    record_errors(forecasts, Table(spark, scratch_path(spark, "forecast_errors")))
+    record_errors(forecasts, Table(spark, f"{model_dir or scratch_path(spark, 'volume_forecast')}/errors"))
     return forecasts.drop("baseline_requests")
 
 

@@ -1,69 +1,84 @@
-"""Grouping postal codes whose requests are spread over the agencies in a similar way."""
+"""Grouping postal codes whose requests are spread over the agencies in a similar way.
+
+This is k-means on sparse rows. Profiles and centres are tables with a row per agency, so every agency has an axis of
+its own however many there are, and only a few figures per segment reach the caller.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.kmeans import Centre, assign, cluster_means, lloyd
+from ticketlake.operators.joins import join_summary
 from ticketlake.operators.running import sum_before, with_running
-from ticketlake.sources.scratch import materialize
-
-# This many of the busiest agencies get an axis of their own, which bounds the size of a centre. Any others share one.
-MOST_AXES = 1000
+from ticketlake.sources.scratch import materialize, releases_steps
 
 _MAX_STEPS = 100
 
-# Movements and distances below this are rounding noise.
-_NOISE = 1e-12
+# Squared distances are compared to this many decimal places; the rest is rounding noise.
+_PLACES = 13
 
-_CODE = ("incident_zip", "request_count")
+_CODE = ["incident_zip", "request_count"]
 
 
+@releases_steps
 def segment_postal_codes(tickets: DataFrame, segments: int = 4) -> DataFrame:
     """Each five-digit postal code with its requests and its k-means segment; all codes weigh the same."""
-    profiles = materialize(_profiles(tickets))
-    codes = profiles.count()
-    if not codes:
-        return profiles.select(*_CODE, F.lit(0).cast("long").alias("segment"))
-    centres = lloyd(profiles, _slice_means(profiles, codes, segments), _MAX_STEPS, _NOISE)
-    centres = _fill_empty_segments(profiles, centres, segments)
-    return assign(profiles, centres).select(*_CODE, F.col("cluster").cast("long").alias("segment"))
+    shares = _shares(tickets)
+    placed = materialize(_slices(shares, segments))
+    for _ in range(_MAX_STEPS):
+        placed = materialize(_move_to_nearest(shares, placed))
+        moved, used, misfit = placed.agg(
+            F.count_if("moved"), F.collect_set("segment"), F.max(F.struct("squared_distance", "incident_zip"))
+        ).first()
+        if moved:
+            continue
+        if len(used) in (0, segments) or misfit.squared_distance <= 0:
+            break
+        # An unused segment gets the code that fits its own segment worst.
+        is_misfit, unused = F.col("incident_zip") == misfit.incident_zip, min(set(range(segments)) - set(used))
+        placed = placed.withColumn("segment", F.when(is_misfit, unused).otherwise(F.col("segment")))
+    return placed.select(*_CODE, F.col("segment").cast("long"))
 
 
-def _profiles(tickets: DataFrame) -> DataFrame:
-    """Each code's `vector` of shares by agency, the busiest agency first."""
+def _shares(tickets: DataFrame) -> DataFrame:
+    """Per code and agency, its `count` of requests and their `share` of the code's."""
     usable = tickets.dropna(subset="agency").where(F.col("incident_zip").rlike(r"^[0-9]{5}\z"))
-    counts = materialize(usable.groupBy("incident_zip", "agency").count())
-    busiest = counts.groupBy("agency").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "agency")
-    agencies = [row.agency for row in busiest.take(MOST_AXES)]
+    counts = usable.groupBy("incident_zip", "agency").count()
+    totals = counts.groupBy("incident_zip").agg(F.sum("count").alias("request_count"))
+    share = F.col("count") / F.col("request_count")
+    return materialize(join_summary(counts, totals, ["incident_zip"]).withColumn("share", share))
 
-    # Axes are numbered from 1; an agency that is not found gets 0, the shared axis.
-    axis = F.array_position(F.lit(agencies).cast("array<string>"), F.col("agency")).alias("axis")
-    mix = F.map_from_entries(F.collect_list(F.struct("axis", "rows")))
-    codes = (
-        counts.groupBy("incident_zip", axis)
-        .agg(F.sum("count").alias("rows"))
-        .groupBy("incident_zip")
-        .agg(F.sum("rows").alias("request_count"), mix.alias("mix"))
-    )
-    axes = F.lit([*range(1, len(agencies) + 1), 0])
-    shares = F.transform(axes, lambda place: F.zeroifnull(F.col("mix")[place]) / F.col("request_count"))
-    return codes.select(*_CODE, shares.alias("vector"), F.lit(1).alias("weight"))
 
+def _slices(shares: DataFrame, segments: int) -> DataFrame:
+    """Equal slices by the busiest agency's share: a start without chance, which k-means only improves."""
+    by_size = shares.groupBy("agency").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "agency")
+    is_busiest = F.col("agency").isin([row.agency for row in by_size.take(1)])
+    codes = shares.groupBy(*_CODE).agg(F.max(F.when(is_busiest, F.col("share")).otherwise(0.0)).alias("share"))
+    placed = with_running(codes, [], ["share", "incident_zip"], place=sum_before(F.lit(1)))
+    return placed.withColumn("segment", F.floor(F.col("place") * segments / max(codes.count(), 1)))
 
-def _slice_means(profiles: DataFrame, codes: int, segments: int) -> list[Centre]:
-    """The means of equal slices by the busiest agency's share: a start without chance, which k-means only improves."""
-    keyed = profiles.withColumn("share", F.col("vector")[0])
-    placed = with_running(keyed, [], ["share", "incident_zip"], place=sum_before(F.lit(1)))
-    sliced = placed.withColumn("cluster", F.floor(F.col("place") * segments / codes))
-    return list(cluster_means(sliced).values())
 
+def _move_to_nearest(shares: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each code's nearest `segment` (the lowest on a tie), its `squared_distance` and whether it has `moved`."""
+    sizes = dict(placed.groupBy("segment").count().collect()) or {0: 1}
+    members = join_summary(shares, placed.select("incident_zip", "segment"), ["incident_zip"])
+    share, means = F.col("share"), {segment: F.col(f"mean_{segment}") for segment in sizes}
+    centres = members.groupBy("agency").agg(
+        *(
+            (F.sum(F.when(F.col("segment") == segment, share).otherwise(0.0)) / size).alias(f"mean_{segment}")
+            for segment, size in sizes.items()
+        )
+    )
+    norms = centres.agg(*(F.zeroifnull(F.sum(mean * mean)) for mean in means.values())).first()
 
-def _fill_empty_segments(profiles: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
-    """While a segment is unused, give it the code that fits its own segment worst, and settle again."""
-    for _ in range(_MAX_STEPS):
-        worst = F.max(F.struct("squared_distance", "vector"))
-        used, misfit = assign(profiles, centres).agg(F.sort_array(F.collect_set("cluster")), worst).first()
-        if len(used) == segments or misfit.squared_distance < _NOISE**2:
-            break
-        centres = lloyd(profiles, [*(centres[cluster] for cluster in used), tuple(misfit.vector)], _MAX_STEPS, _NOISE)
-    return centres
+    # A code's distance is that of the origin, corrected on the axes where the code has a share.
+    options = [
+        F.struct(F.round(F.sum(share * (share - 2 * mean)) + norm, _PLACES).alias("gap"), F.lit(segment).alias("to"))
+        for (segment, mean), norm in zip(means.items(), norms)
+    ]
+    codes = join_summary(members, centres, ["agency"]).groupBy(*_CODE, "segment")
+    return codes.agg(F.array_min(F.array(*options)).alias("nearest")).select(
+        *_CODE,
+        F.col("nearest.to").alias("segment"),
+        F.col("nearest.gap").alias("squared_distance"),
+        (F.col("nearest.to") != F.col("segment")).alias("moved"),
+    )

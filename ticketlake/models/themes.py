@@ -1,14 +1,15 @@
 """Themes in the agencies' free-text answers, found by k-means on the answers' words."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.measures import is_closed
+from ticketlake.models.hashing import feature_hasher
 from ticketlake.operators.joins import join_summary
-from ticketlake.operators.ranking import best_row, greatest, smallest
-from ticketlake.sources.scratch import materialize
+from ticketlake.operators.ranking import best_row, greatest, smallest, top_rows
+from ticketlake.sources.scratch import materialize, releases_steps
 
 # An answer states its outcome first; courtesies and visit notes follow. All words count, those of the opening more.
 OPENING_WEIGHT = 8
@@ -31,29 +32,33 @@ def _read_answers(closed: DataFrame) -> DataFrame:
     return materialize(remover.transform(answers.withColumn("all_words", all_words)).drop("answer", "all_words"))
 
 
-def _cluster_answers(answers: DataFrame, themes: int, vocabulary_size: int, seed: int) -> DataFrame:
-    """The `topic_no` and `topic_terms` of each answer that has a word of the vocabulary."""
-    usage = answers.select(F.explode("words").alias("word"), "tickets").groupBy("word").sum("tickets")
-    vocabulary = [row.word for row in usage.orderBy(F.desc("sum(tickets)"), "word").take(vocabulary_size)]
-    if not vocabulary:
+@releases_steps
+def _cluster_answers(closed: DataFrame, themes: int, seed: int) -> DataFrame:
+    """The `topic_no` and `topic_terms` of each answer that has a word."""
+    answers = _read_answers(closed).where(F.size("words") > 0)
+    if answers.isEmpty():
         return answers.selectExpr("answer_key", "BIGINT(NULL) AS topic_no", "STRING(NULL) AS topic_terms")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    worded = answers.where(F.size("words") > 0)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(worded))
+    counts = feature_hasher(answers, "words", "counts").transform(answers)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts)
     model = KMeans(k=themes, weightCol="tickets", initSteps=4, seed=seed).fit(vectors)
+    topic = (F.col("prediction") + 1).cast("long").alias("topic_no")
+    themed = materialize(model.transform(vectors).select(*answers.columns, topic))
+    return join_summary(themed.select("answer_key", "topic_no"), _leading_words(themed), ["topic_no"])
 
-    labels = [
-        ", ".join(vocabulary[word] for word in (-centre).argsort(kind="stable")[:_LABEL_WORDS] if centre[word] > 0)
-        for centre in model.clusterCenters()
-    ]
-    topic = F.col("prediction")
-    return model.transform(vectors).select(
-        "answer_key", (topic + 1).cast("long").alias("topic_no"), F.lit(labels)[topic].alias("topic_terms")
-    )
 
+def _leading_words(themed: DataFrame) -> DataFrame:
+    """Per theme, the words that make up most of its tickets' answers, as `topic_terms`."""
+    weight = (F.col("tickets") / F.size("words")).cast("decimal(28,9)").alias("weight")
+    usage = themed.select("topic_no", weight, "words").withColumn("word", F.explode("words"))
+    # Exact decimals, so that words which always come together tie, and are then ordered by their spelling.
+    totals = usage.groupBy("topic_no", "word").agg(F.sum("weight").alias("weight"))
+    leading = top_rows(totals, ["topic_no"], [greatest("weight"), smallest("word")], _LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
+    return leading.groupBy("topic_no").agg(F.array_join(in_order["word"], ", ").alias("topic_terms"))
 
-def tag_themes(tickets: DataFrame, themes: int = 10, vocabulary_size: int = 4096, seed: int = 0) -> DataFrame:
+
+def tag_themes(tickets: DataFrame, themes: int = 10, seed: int = 0) -> DataFrame:
     """Each closed ticket with the `topic_no` of its last answer and that theme's leading words as `topic_terms`.
 
     Agencies answer in stock phrases, so each different answer is read once and weighted by its tickets. The agency's
@@ -62,7 +67,7 @@ def tag_themes(tickets: DataFrame, themes: int = 10, vocabulary_size: int = 4096
     answer = F.replace("resolution_description", F.coalesce("agency_name", F.lit("")), F.lit(" "))
     closed = tickets.where(is_closed()).dropna(subset="ticket_id").withColumn("answer", answer)
     closed = closed.withColumn("answer_key", F.md5("answer"))
-    topics = _cluster_answers(_read_answers(closed), themes, vocabulary_size, seed)
+    topics = _cluster_answers(closed, themes, seed)
 
     shown = ("agency", "problem", "answer_key")
     latest = best_row(closed, ["ticket_id"], [greatest("resolution_action_updated_date"), *map(smallest, shown)])

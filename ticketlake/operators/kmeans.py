@@ -1,6 +1,6 @@
 """Lloyd's k-means from given starting centres, which MLlib's estimator cannot be handed from Python.
 
-Points are rows with a `vector` and a `weight`. A step is one aggregation; only the centres reach the caller.
+Points are rows with a short `vector` and a `weight`. A step is one aggregation; only the centres reach the caller.
 """
 
 from collections.abc import Sequence
@@ -10,17 +10,10 @@ from pyspark.sql import functions as F
 
 Centre = tuple[float, ...]
 
-# Up to this many dimensions a distance is written out term by term, which Spark compiles; a loop it interprets.
-_UNROLLED_DIMENSIONS = 8
-
 
 def _squared_distance_sql(centre: Centre) -> str:
-    values = [f"({float(value)!r}D)" for value in centre]
-    if len(values) <= _UNROLLED_DIMENSIONS:
-        gaps = (f"(vector[{axis}] - {value})" for axis, value in enumerate(values))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-    squares = f"ZIP_WITH(vector, ARRAY({', '.join(values)}), (own, other) -> (own - other) * (own - other))"
-    return f"AGGREGATE({squares}, 0D, (total, square) -> total + square)"
+    gaps = (f"(vector[{axis}] - ({float(value)!r}D))" for axis, value in enumerate(centre))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:

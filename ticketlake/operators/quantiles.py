@@ -12,13 +12,22 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     The shuffle and the window see one row per distinct value, so the work per group is bounded by the range of the
     values, not by the number of rows.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    group = Window.partitionBy(*keys)
-    placed = histogram.withColumns(
-        {"_reached": F.sum("_rows").over(group.orderBy(value)), "_all": F.sum("_rows").over(group)}
-    )
     picks = [
         F.min(F.when(F.col("_reached") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return placed.groupBy(*keys).agg(F.sum("_rows").alias("row_count"), *picks)
+    return _histogram(rows, keys, value).groupBy(*keys).agg(F.sum("_rows").alias("row_count"), *picks)
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the `median`: its middle value, or the mean of the two in the middle."""
+    lower, upper = (F.min(F.when(F.col("_reached") * 2 >= F.col("_all") + past, F.col(value))) for past in (0, 1))
+    return _histogram(rows, keys, value).groupBy(*keys).agg(((lower + upper) / 2).alias("median"))
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    return counts.withColumns(
+        {"_reached": F.sum("_rows").over(group.orderBy(value)), "_all": F.sum("_rows").over(group)}
+    )
