@@ -32,7 +32,7 @@ def test_folders_are_merged_in_tiers_without_changing_the_rows(spark, tmp_path,
 
     assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert_same_rows(table.read().collect(), [("a", 10), (None, 45)])
-    assert table.read(frame((None, 0)).select("key")).collect() == [(None, 45)]
+    assert table.read(F.isnull("key")).collect() == [(None, 45)]
 
     unused = unused_folders(spark, str(tmp_path))
     assert len(unused) == 12 and not any(folder in path for folder in unused for path in table.changes().inputFiles())

@@ -1,10 +1,13 @@
 """Streams must end with the same result however their rows arrive, and wherever they are stopped on the way."""
 
+from datetime import datetime, timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_definition
-from tests.made_up import awkward_tables, write_rows, write_tables
+from tests.made_up import awkward_tables, landed, write_rows, write_tables
 from ticketlake.months import SNAPSHOT
 from ticketlake.plans.lookups import Lookups
 from ticketlake.schema import TICKET_COLUMNS, UPDATE_SCHEMA, WAREHOUSE_NAMES
@@ -88,3 +91,59 @@ def test_the_stored_ticket_state_has_every_column(spark, tiny_dir, tmp_path):
     job = TicketState(spark, str(tmp_path))
     job.catch_up(read_stream(spark, Inputs(spark, tiny_dir).path("request_updates"), UPDATE_SCHEMA))
     assert {WAREHOUSE_NAMES.get(name, name) for name in TICKET_COLUMNS} <= set(job.tickets.read().columns)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Delivers made-up rows to a job as one more file, and returns the job's result."""
+
+    def deliver(job, rows: list[dict], table: str = "request_updates"):
+        inbox = tmp_path / "inbox"
+        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
+        return job.catch_up(read_stream(spark, str(inbox), SCHEMAS[table]))
+
+    return deliver
+
+
+def test_an_alert_is_raised_by_the_clock_withdrawn_late_and_raised_again(spark, tmp_path, feed):
+    job, due = OverdueAlerts(spark, str(tmp_path / "job")), datetime(2025, 7, 2)
+    steps = [
+        ("1", 1, "Open", []),
+        (None, 5, "Open", [("1", 72)]),
+        ("1", 3, "Closed", []),
+        ("1", 2, "Assigned", []),
+        ("1", 6, "Open", [("1", 96)]),
+    ]
+    for number, (ticket, day, status, alerts) in enumerate(steps):
+        update = landed(ticket, status=status, due_date=due, update_id=number, pulled_at=datetime(2025, 7, day))
+        assert feed(job, [update]).select("ticket_id", "overdue_hours").collect() == alerts
+
+
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet") if file.stat().st_size > 4)
+
+
+@pytest.mark.parametrize("kind", [MonthlyReport, OverdueAlerts, AddressEpisodes, OpenCloseMatch])
+def test_a_micro_batch_neither_reads_nor_rewrites_the_history_between_its_rows(spark, tmp_path, feed, kind):
+    def update(number: int) -> dict:
+        time = datetime(2024, 1, 15) + timedelta(days=number)
+        return landed(str(number % 50), str(time), status="Open", due_date=time, update_id=number, pulled_at=time) | {
+            "borough": "NORTH",
+            "incident_address": "1 Main Street",
+        }
+
+    job = kind(spark, str(tmp_path / "job"))
+    feed(job, [update(number) for number in range(60, 240)])
+    # The stored history is made unreadable on purpose: a batch that opened any of it would fail.
+    for file in (tmp_path / "job").rglob("*.parquet"):
+        file.write_bytes(b"gone")
+    feed(job, [update(0), update(300)])
+    assert 0 < stored_rows(tmp_path / "job") <= 4
+
+
+def test_landing_merges_new_folders_without_rewriting_the_month(spark, tmp_path, feed, merging_often):
+    job, row = LandRequests(spark, str(tmp_path), SNAPSHOT), {"created_date": "2026-03-01T00:00:00.000"}
+    for count in (1000, 1, 1, 1, 1, 1):
+        feed(job, [row] * count, "source_requests")
+    assert job.lake.read().count() == 1005 and len(job.lake.read().inputFiles()) == 2
+    assert stored_rows(tmp_path / "lake") == 2 * 1005

@@ -17,7 +17,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +94,7 @@ class PublishedTable(ABC):
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
         self._last_read: tuple[list[str], DataFrame] | None = None
+        self._last_release: dict | None = None
 
     def release_number(self) -> int:
         """How often the table has been published."""
@@ -113,7 +114,7 @@ class PublishedTable(ABC):
             writer = spread.sortWithinPartitions(self.partition_by, *self.cluster_by).write
             writer = writer.partitionBy(self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(f"{self.path}/data/{draft.name}")
+            self._save(writer, f"{self.path}/data/{draft.name}")
         return draft
 
     def read_draft(self, draft: Draft) -> DataFrame:
@@ -124,6 +125,12 @@ class PublishedTable(ABC):
     def _folders(self, release: dict) -> list[str]:
         """The data folders that a release reads."""
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.parquet(*folders)
+
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         # Written folders never change, so reading the same ones again need not list their files again.
         if self._last_read is None or self._last_read[0] != folders:
@@ -131,12 +138,16 @@ class PublishedTable(ABC):
             reader = self.spark.read.schema(schema).option("basePath", root)
             # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
             with session_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-                rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
+                rows = self._load(reader, [f"{root}/{folder}" for folder in folders])
             self._last_read = folders, rows.select(*schema.names)
         return self._last_read[1]
 
     def _release(self) -> dict:
-        return current_release(self.spark, self.path)
+        # Releases are numbered without gaps, so one look for the next spares a listing of them all.
+        known = self._last_release
+        if known is None or files.is_file(self.spark, f"{self.path}/releases/{known['number'] + 1:08d}.json"):
+            self._last_release = current_release(self.spark, self.path)
+        return self._last_release
 
     def _schema(self, release: dict) -> StructType:
         if "schema" not in release:
@@ -148,6 +159,7 @@ class PublishedTable(ABC):
         release = {**previous, **changes, "number": number, "schema": schema.jsonValue()}
         release["folders"] = self._folders(release)
         files.create_text(self.spark, f"{self.path}/releases", f"{number:08d}.json", json.dumps(release))
+        self._last_release = release
 
     def _write_batch(self, rows: DataFrame, batch: MicroBatch) -> tuple[Draft, dict] | None:
         """A micro-batch's draft and the release to add it to, with the batch recorded; nothing if it is a replay."""
@@ -243,10 +255,34 @@ class MonthlyTable(PublishedTable):
         draft, release = written
         entries = dict(release.get("months", {}))
         for label in self._draft_labels(draft):
-            earlier = entries[label]["drafts"] if label in entries else []
-            entries[label] = {"release": release["number"] + 1, "drafts": [*earlier, draft.name]}
+            earlier = entries.get(label, {})
+            entries[label] = {
+                "release": release["number"] + 1,
+                "drafts": [*earlier.get("drafts", []), draft.name],
+                "tiers": [*earlier.get("tiers", []), 0],
+            }
         self._publish(release, draft.schema, months=entries)
 
+    def merge_appended(self, count: int) -> None:
+        """Wherever a month ends in `count` appended folders that were merged equally often, rewrite those as one.
+
+        A month's older and larger folders are left alone, so a row is rewritten only logarithmically often.
+        """
+        while True:
+            release = self._release()
+            entries = dict(release.get("months", {}))
+            tails = {label: entry.get("tiers", [])[-count:] for label, entry in entries.items()}
+            full = [label for label, tiers in tails.items() if len(tiers) == count and len(set(tiers)) == 1]
+            if not full:
+                return
+            newest = {label: {"drafts": entries[label]["drafts"][-count:]} for label in full}
+            draft = self.write(self._read_folders(self._folders({"months": newest}), self._schema(release)))
+            for label in full:
+                drafts, tiers = entries[label]["drafts"], entries[label]["tiers"]
+                merged = {"drafts": [*drafts[:-count], draft.name], "tiers": [*tiers[:-count], tiers[-1] + 1]}
+                entries[label] = entries[label] | merged
+            self._publish(release, draft.schema, months=entries)
+
     def compact(self, most_folders: int = 1) -> list[Month]:
         """Rewrite the months that appends have spread over more than `most_folders` folders, and return them."""
         entries = self._release().get("months", {})

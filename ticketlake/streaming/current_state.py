@@ -1,22 +1,21 @@
-"""Streams that follow each ticket's latest version.
+"""Streams that follow each ticket's latest version, which a late or repeated delivery never replaces.
 
-Versions are appended to a table of tickets, in which the newer one wins. That makes late and repeated deliveries
-harmless, so no second copy of the tickets is needed in a state store.
+No micro-batch reads what earlier ones stored. Where a job needs a ticket's former version, Spark's state store has it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.measures import is_closed, percent, resolution_hours
 from ticketlake.functions.times import HOUR, elapsed, month_of
-from ticketlake.operators.joins import join_summary
-from ticketlake.operators.ranking import best_row, best_row_with_totals
+from ticketlake.operators.ranking import best_row_with_totals
 from ticketlake.plans.merging import NEWEST_VERSION
 from ticketlake.plans.reports import DIMENSIONS
 from ticketlake.sources.inputs import warehouse_names
-from ticketlake.sources.tables import MicroBatch, Table
+from ticketlake.sources.tables import MicroBatch
 from ticketlake.streaming.job import StreamJob
-from ticketlake.streaming.sinks import ChangeTable
+from ticketlake.streaming.sinks import ChangeTable, KeyedTable
+from ticketlake.streaming.versions import value_changes
 
 _VERSION = ("ticket_id", "update_id", "pulled_at")
 _SUMMARY = (*_VERSION, "created_date", "closed_date", "agency", "problem", "borough", "status")
@@ -26,10 +25,6 @@ _ALERT = ("ticket_id", "agency", "problem", "status", "due_date")
 _SUMS = ("total_requests", "closed_requests", "timed_requests", "total_hours")
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return best_row(versions, ["ticket_id"], NEWEST_VERSION)
-
-
 def _newest_with_first_pull(versions: DataFrame) -> DataFrame:
     kept = best_row_with_totals(versions, ["ticket_id"], NEWEST_VERSION, earliest=F.min("first_pulled_at"))
     return kept.withColumn("first_pulled_at", F.col("earliest")).drop("earliest")
@@ -52,11 +47,11 @@ class TicketState(StreamJob):
         return self.tickets.read().select(*_SUMMARY, "first_pulled_at")
 
 
-def _contributions(tickets: DataFrame, sign: int) -> DataFrame:
-    """What each ticket adds to the sums of its group, or with a negative sign takes away from them."""
+def _contribution() -> Column:
+    """A ticket's group, and what the ticket adds to that group's sums."""
     values = (F.lit(1), is_closed(), resolution_hours().isNotNull(), F.zeroifnull(resolution_hours()))
-    signed = ((sign * value.cast("long")).alias(name) for name, value in zip(_SUMS, values, strict=True))
-    return tickets.select(month_of("created_date").alias("report_month"), *DIMENSIONS, *signed)
+    sums = (value.cast("long").alias(name) for name, value in zip(_SUMS, values, strict=True))
+    return F.struct(month_of("created_date").alias("report_month"), *DIMENSIONS, *sums)
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
@@ -75,59 +70,50 @@ class MonthlyReport(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.tickets = ChangeTable(spark, f"{path}/tickets", _newest)
         self.report = ChangeTable(spark, f"{path}/report", _add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return warehouse_names(stream).dropna(subset="ticket_id").select(*_SUMMARY)
+        changes = value_changes(warehouse_names(stream).dropna(subset="ticket_id"), _contribution())
+        return changes.select("sign", "value.*").withColumns({name: F.col("sign") * F.col(name) for name in _SUMS})
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        incoming = self.hold(_newest(rows))
-        # The report goes first: once the tickets are stored, a replay could no longer see their former versions.
-        self.report.append_batch(_add_up(self._corrections(incoming)), batch)
-        self.tickets.append_batch(incoming, batch)
+        self.report.append_batch(_add_up(rows), batch)
 
     def result(self) -> DataFrame:
         return self.report.read().drop("timed_requests", "total_hours")
 
-    def _corrections(self, incoming: DataFrame) -> DataFrame:
-        if not self.tickets.exists():
-            return _contributions(incoming, +1)
-        former = self.hold(self.tickets.read(incoming.select("ticket_id")))
-        return _contributions(_newest(former.unionByName(incoming)), +1).union(_contributions(former, -1))
+
+def _last_pull(pulls: DataFrame) -> DataFrame:
+    return pulls.agg(F.max("pulled_at").alias("pulled_at"))
 
 
 class OverdueAlerts(StreamJob):
     """Keeps the list of open tickets whose due date lies before the stream's clock, the newest pull seen so far.
 
-    The clock also runs for tickets that get no update. All open tickets with a due date are therefore kept in the
-    table `deadlines`, where `overdue_hours` is set anew after each batch for those that have fallen due.
+    The clock also runs for tickets that get no update. So the table `deadlines` holds all open tickets with a due
+    date, `clock` holds one time, and what is overdue and by how long follows from the two when they are read.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.tickets = ChangeTable(spark, f"{path}/tickets", _newest)
-        self.deadlines = Table(spark, f"{path}/deadlines")
+        self.deadlines = KeyedTable(spark, f"{path}/deadlines", ["ticket_id"])
+        self.clock = ChangeTable(spark, f"{path}/clock", _last_pull)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Updates without an id move the clock too, so the newest of them is stored under a null id.
+        # Updates without an id move the clock too, so they are followed as if they were one ticket that never waits.
         is_waiting = F.isnotnull("ticket_id") & F.isnotnull("due_date") & F.isnull("closed_date") & ~is_closed()
-        return warehouse_names(stream).select(*_ALERT, "update_id", "pulled_at", is_waiting.alias("is_waiting"))
+        version = F.struct("pulled_at", "update_id", *_ALERT[1:], is_waiting.alias("is_waiting"))
+        tickets = warehouse_names(stream).groupBy("ticket_id")
+        return tickets.agg(F.max(version).alias("latest"), F.bool_or(is_waiting).alias("has_waited"))
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        incoming = self.hold(_newest(rows))
-        self.tickets.append_batch(incoming, batch)
-        waiting = self._waiting(incoming).withColumn("clock", self.tickets.changes().agg(F.max("pulled_at")).scalar())
-        hours = F.when(F.col("due_date") < F.col("clock"), elapsed("due_date", "clock", HOUR))
-        self.deadlines.replace(waiting.select(*_ALERT, hours.alias("overdue_hours")))
+        named = self.hold(rows.select("ticket_id", "has_waited", "latest.*"))
+        self.deadlines.upsert(named.where("is_waiting").select(*_ALERT), batch, replacing=named.where("has_waited"))
+        self.clock.append_batch(_last_pull(named), batch)
 
     def result(self) -> DataFrame:
-        return self.deadlines.read().dropna(subset="overdue_hours")
-
-    def _waiting(self, incoming: DataFrame) -> DataFrame:
-        """The open tickets with a due date. Only those that the batch names are looked up again."""
-        if not self.deadlines.exists():
-            return incoming.where("is_waiting").select(*_ALERT)
-        named = incoming.select("ticket_id")
-        others = join_summary(self.deadlines.read(), named, ["ticket_id"], "left_anti")
-        return others.select(*_ALERT).union(self.tickets.read(named).where("is_waiting").select(*_ALERT))
+        deadlines = self.deadlines.read().withColumn("clock", self.clock.read().scalar())
+        overdue = deadlines.where(F.col("due_date") < F.col("clock"))
+        return overdue.select(*_ALERT, elapsed("due_date", "clock", HOUR).alias("overdue_hours"))

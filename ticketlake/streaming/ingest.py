@@ -1,5 +1,8 @@
 """Streams that append each row to a table exactly once."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,14 @@ from ticketlake.streaming.sinks import ChangeTable
 class LandRequests(StreamJob):
     """Types raw source rows and appends them to the lake's months.
 
-    Rows of no covered month go to `set_aside`, which also keeps the `created_text` that put them there.
+    Rows of no covered month go to `set_aside`, which also keeps the `created_text` that put them there. A job
+    that keeps running must also take the months that begin meanwhile, so with `follows_clock` its calendar moves on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, calendar: LoadCalendar):
+    def __init__(self, spark: SparkSession, path: str, calendar: LoadCalendar, follows_clock: bool = False):
         super().__init__(spark, path)
-        self.months = calendar.all_months()
+        self.calendar = calendar
+        self.follows_clock = follows_clock
         self.lake = open_lake(spark, f"{path}/lake")
         self.set_aside = ChangeTable(spark, f"{path}/set_aside")
 
@@ -31,11 +36,11 @@ class LandRequests(StreamJob):
         return stream
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        strays = rows.where(~is_served_in(self.months)).withColumn("created_text", F.col("created_date"))
-        self.lake.append_batch(type_rows(fetch_months(rows, self.months)), batch)
+        months = (replace(self.calendar, today=date.today()) if self.follows_clock else self.calendar).all_months()
+        strays = rows.where(~is_served_in(months)).withColumn("created_text", F.col("created_date"))
+        self.lake.append_batch(type_rows(fetch_months(rows, months)), batch)
         self.set_aside.append_batch(type_rows(strays), batch)
-        # A month can only be rewritten whole, so it may gather more small folders than other tables do.
-        self.lake.compact(most_folders=folders_per_merge(self.spark) ** 2)
+        self.lake.merge_appended(folders_per_merge(self.spark))
 
     def result(self) -> DataFrame:
         """Per month (null for the rows set aside), the stored rows and how many have an id, a time and a district."""

@@ -7,13 +7,12 @@ time. A batch is appended as a folder of its own instead, and readers merge the
 from collections.abc import Callable, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators.joins import join_summary
 from ticketlake.operators.ranking import best_row, greatest, smallest
 from ticketlake.settings import folders_per_merge
-from ticketlake.sources.tables import MicroBatch, PublishedTable
+from ticketlake.sources.tables import Draft, MicroBatch, PublishedTable
 
 
 class ChangeTable(PublishedTable):
@@ -21,19 +20,29 @@ class ChangeTable(PublishedTable):
 
     `merge` must give the same result however the rows are split up and merged beforehand, as a sum or a choice of the
     newest row does. Small folders are merged into larger ones as they gather, and those again in their turn, so the
-    number of folders and the number of times that a row is rewritten both grow only logarithmically.
+    number of folders and the number of times that a row is rewritten both grow only logarithmically. With
+    `partition_by`, which must be part of what `merge` groups by, a reader can skip all but a few of its values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, path, partition_by)
         self.merge = merge
 
     def append_batch(self, merged_rows: DataFrame, batch: MicroBatch) -> None:
         """Add a micro-batch whose rows are merged among themselves. A replay of it adds nothing."""
         if (written := self._write_batch(merged_rows, batch)) is not None:
-            draft, release = written
-            newest, *older = release.get("tiers", [[]])
-            self._publish(release, draft.schema, tiers=[[*newest, draft.name], *older])
+            self._add(*written)
+        self._merge_full_tiers()
+
+    def publish(self, draft: Draft) -> None:
+        """Add a draft whose rows are merged among themselves, outside any stream."""
+        self._add(draft, self._release())
         self._merge_full_tiers()
 
     def changes(self) -> DataFrame:
@@ -41,15 +50,19 @@ class ChangeTable(PublishedTable):
         release = self._release()
         return self._read_folders(self._folders(release), self._schema(release))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The merged rows; if `keys` are given, only those that equal one of its rows in all its columns."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The merged rows, or those that meet a condition on the columns that `merge` groups by."""
         release = self._release()
         folders = self._folders(release)
         rows = self._read_folders(folders, self._schema(release))
-        if keys is not None:
-            rows = join_summary(rows, keys, keys.columns, "left_semi")
+        if where is not None:
+            rows = rows.where(where)
         return rows if len(folders) == 1 else self.merge(rows)
 
+    def _add(self, draft: Draft, release: dict) -> None:
+        newest, *older = release.get("tiers", [[]])
+        self._publish(release, draft.schema, tiers=[[*newest, draft.name], *older])
+
     def _folders(self, release: dict) -> list[str]:
         return list(chain.from_iterable(release.get("tiers", [])))
 
@@ -69,9 +82,9 @@ class ChangeTable(PublishedTable):
 class KeyedTable:
     """One row per key: the one that was put last."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None):
         self.keys = keys
-        self.stored = ChangeTable(spark, path, self._last_put)
+        self.stored = ChangeTable(spark, path, self._last_put, partition_by)
 
     def exists(self) -> bool:
         """Whether a micro-batch has been applied."""
@@ -86,9 +99,9 @@ class KeyedTable:
             changes = self._last_put(changes.unionByName(removals, allowMissingColumns=True))
         self.stored.append_batch(changes, batch)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match `keys`, which holds some or all of the key columns."""
-        return self.stored.read(keys).where(~F.col("_removed")).drop("_version", "_removed")
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition on the key columns."""
+        return self.stored.read(where).where(~F.col("_removed")).drop("_version", "_removed")
 
     def _last_put(self, changes: DataFrame) -> DataFrame:
         return best_row(changes, self.keys, [greatest("_version"), smallest("_removed")])

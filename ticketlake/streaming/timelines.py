@@ -1,17 +1,17 @@
 """Streams whose earlier results a late row can overturn: it may join two episodes, or be an earlier closing.
 
 Session windows and stream-stream outer joins need a watermark and would drop such rows. These jobs append their
-events to a narrow table instead, and recompute only the stretch of the timelines that a micro-batch reaches.
+events to a narrow table that is stored by month or week instead. A micro-batch opens only the months or weeks that it
+reaches, and recomputes only the parts of the timelines next to its own rows.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.measures import is_closed
-from ticketlake.functions.times import DAY, MINUTE, day_of, elapsed
+from ticketlake.functions.times import DAY, EPOCH, MINUTE, day_of, elapsed, midnight, month_number
 from ticketlake.operators.joins import join_summary
 from ticketlake.operators.running import min_after, with_running
 from ticketlake.schema import CLOSED, OPEN
@@ -25,15 +25,21 @@ _ADDRESS = ["borough", "incident_address"]
 _TICKET = ["ticket_id"]
 
 
-def _stretches(rows: DataFrame, keys: Sequence[str], since: Column | str, until: Column | str) -> DataFrame:
-    """Per key, the stretch of time (`since`, `until`) that covers all its rows."""
-    return materialize(rows.groupBy(*keys).agg(F.min(since).alias("since"), F.max(until).alias("until")))
+def _among(partition: str, wanted: DataFrame) -> Column:
+    """Whether a row lies in a month or week that one of the `wanted` rows does. The calendar bounds their number."""
+    return F.col(partition).isin([value for (value,) in wanted.select(partition).distinct().collect()])
 
 
-def _from_start_of(stretches: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The events from the start of their key's stretch on. The earliest start lets the scan skip older files."""
-    recent = events.where(F.col(time) >= stretches.agg(F.min("since")).scalar())
-    return join_summary(recent, stretches, keys).where(F.col(time) >= F.col("since"))
+def _days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each address with every `day` (and its `month`) from `first` to `last` of one of its rows, once."""
+    days = rows.select(*_ADDRESS, F.explode(F.sequence(F.unix_date(first), F.unix_date(last))).alias("day")).distinct()
+    return days.withColumn("day", F.date_from_unix_date("day")).withColumn("month", month_number("day"))
+
+
+def _in_each_month(episodes: DataFrame) -> DataFrame:
+    """An episode is stored in every month that it spans, so that it is found from any of them."""
+    months = F.sequence(month_number("first_created"), month_number("last_created"))
+    return episodes.withColumn("month", F.explode(months))
 
 
 def address_episodes(reports: DataFrame) -> DataFrame:
@@ -61,33 +67,35 @@ class AddressEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.reports = ChangeTable(spark, f"{path}/reports")
-        self.episodes = KeyedTable(spark, f"{path}/episodes", ["first_created", *_ADDRESS])
+        self.reports = ChangeTable(spark, f"{path}/reports", partition_by="month")
+        self.episodes = KeyedTable(spark, f"{path}/episodes", ["first_created", *_ADDRESS, "month"], "month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         required = [*_ADDRESS, "ticket_id", "created_date"]
-        return warehouse_names(stream).select(*required, "problem").dropna(subset=required)
+        reports = warehouse_names(stream).select(*required, "problem").dropna(subset=required)
+        return reports.withColumn("month", month_number("created_date"))
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        new = self.hold(rows.distinct())
+        new, day = self.hold(rows.distinct()), day_of("created_date")
         self.reports.append_batch(new, batch)
         if not self.episodes.exists():
-            self.episodes.upsert(address_episodes(new), batch)
+            self.episodes.upsert(_in_each_month(address_episodes(new)), batch)
             return
 
-        # An address is redone over the time of its new reports, and of the episodes that those may extend or join.
-        arrived = _stretches(new, _ADDRESS, "created_date", "created_date")
-        touches = (F.col("since") - F.col("last_created") <= DAY) & (F.col("first_created") - F.col("until") <= DAY)
-        known = self.episodes.read(arrived.select(*_ADDRESS))
-        reached = materialize(join_summary(known, arrived, _ADDRESS).where(touches))
-        both = arrived.union(reached.select(*_ADDRESS, "first_created", "last_created"))
-        redo = _stretches(both, _ADDRESS, "since", "until")
+        # A report can only extend or join episodes that have its own day or one next to it. Their days are redone.
+        around = materialize(_days(new, day - 1, day + 1))
+        first, last = day_of("first_created"), day_of("last_created")
+        nearby = join_summary(self.episodes.read(_among("month", around)), around, [*_ADDRESS, "month"])
+        touched = nearby.where(F.col("day").between(first, last))
+        reached = materialize(touched.select(*_ADDRESS, "first_created", "last_created").distinct())
+        redo = materialize(_days(reached.union(new.select(*_ADDRESS, "created_date", "created_date")), first, last))
 
-        reports = _from_start_of(redo, self.reports.read(), _ADDRESS, "created_date").where("created_date <= until")
-        self.episodes.upsert(address_episodes(reports), batch, replacing=reached)
+        stored = self.reports.read(_among("month", redo)).withColumn("day", day)
+        episodes = address_episodes(join_summary(stored, redo, [*_ADDRESS, "day"], "left_semi"))
+        self.episodes.upsert(_in_each_month(episodes), batch, replacing=_in_each_month(reached))
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read(F.col("month") == month_number("first_created")).drop("month")
 
 
 def match_closings(events: DataFrame, within: timedelta) -> DataFrame:
@@ -113,12 +121,14 @@ class OpenCloseMatch(StreamJob):
     def __init__(self, spark: SparkSession, path: str, within: timedelta = 7 * DAY):
         super().__init__(spark, path)
         self.within = within
-        self.events = ChangeTable(spark, f"{path}/events")
+        self.events = ChangeTable(spark, f"{path}/events", partition_by="period")
         self.matches = KeyedTable(spark, f"{path}/matches", ["open_update_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = warehouse_names(stream).where(F.isnotnull("ticket_id") & F.col("status").isin(OPEN, CLOSED))
-        return events.select("ticket_id", "update_id", "pulled_at", "agency", is_closed().alias("closes"))
+        # A match lies in its opening's period or in the next.
+        period = elapsed(midnight(EPOCH), "pulled_at", max(self.within, 7 * DAY)).alias("period")
+        return events.select("ticket_id", "update_id", "pulled_at", "agency", is_closed().alias("closes"), period)
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
         new = self.hold(rows.distinct())
@@ -131,7 +141,9 @@ class OpenCloseMatch(StreamJob):
 
     def _reached_by(self, new: DataFrame) -> DataFrame:
         """The openings whose match the new events may change, and all closings that those openings can reach."""
-        redo = _stretches(new, _TICKET, F.col("pulled_at") - self.within, "pulled_at")
-        end = F.when(F.col("closes"), F.col("until") + self.within).otherwise(F.col("until"))
-        events = _from_start_of(redo, self.events.read(), _TICKET, "pulled_at")
-        return events.where(F.col("pulled_at") <= end).select(*new.columns).distinct()
+        period = F.col("period")
+        opened_in = F.explode(F.when(F.col("closes"), F.array(period - 1, period)).otherwise(F.array(period)))
+        needs = [(period, False), (period, True), (period + 1, True)]
+        needed = F.inline(F.array(*(F.struct(at.alias("period"), F.lit(kind).alias("closes")) for at, kind in needs)))
+        wanted = materialize(new.select("ticket_id", opened_in.alias("period")).select("ticket_id", needed).distinct())
+        return join_summary(self.events.read(_among("period", wanted)), wanted, wanted.columns, "left_semi").distinct()
