@@ -90,3 +90,10 @@ def test_repair_keeps_whole_rows_sets_aside_those_without_id_and_is_stable(spark
 
     repair_ids(repaired.read(), repaired, unidentified)
     assert repaired.read().select(*shown).collect() == [("fresh", None, JANUARY, 1, 1)]
+
+
+@pytest.mark.parametrize("deliveries", [(2, 3, 1), (1, 3, 2)])
+def test_deliveries_in_any_order_give_the_lake_of_one_merge(lake, tables, merging_often, deliveries):
+    for update_id in (*deliveries, 3):
+        merge_updates(lake, tables.updates().where(f"update_id = {update_id}"))
+    assert_same_rows(contents(lake), MERGED)

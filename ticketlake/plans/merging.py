@@ -13,6 +13,7 @@ from ticketlake.schema import TICKET_COLUMNS
 from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.scratch import materialize
 from ticketlake.sources.tables import Month, MonthlyTable, Table, distinct_months
+from ticketlake.streaming.sinks import ChangeTable
 
 # Which version of a ticket is its current state. Deliveries with one update id are copies of each other.
 NEWEST_VERSION = (greatest("pulled_at"), greatest("update_id"))
@@ -37,6 +38,15 @@ def _overlay(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return stored.join(latest, "unique_key", "left_anti").select(*stored.columns).union(latest.select(*stored.columns))
 
 
+def _unless_superseded(latest: DataFrame, merged: ChangeTable) -> DataFrame:
+    if not merged.exists():
+        return latest
+    version = F.struct("pulled_at", "update_id")
+    earlier = merged.changes().select(F.col("unique_key").alias("merged_key"), version.alias("merged_version"))
+    is_superseded = (F.col("unique_key") == F.col("merged_key")) & (version < F.col("merged_version"))
+    return latest.join(earlier, is_superseded, "left_anti")
+
+
 @dataclass(frozen=True)
 class Merge:
     """What a merge did: the months it rewrote, and per `unique_key` whether it was `updated` or `inserted`."""
@@ -49,9 +59,15 @@ def merge_updates(lake: MonthlyTable, updates: DataFrame) -> Merge:
     """Put each ticket's latest version in place of all its lake rows, in whichever months they are.
 
     Only months that gain or lose a row are rewritten, and they are published together, so a stop changes nothing.
+    The lake remembers each ticket's newest merged version and passes over older ones, so updates may come in any
+    number of deliveries and in any order.
     """
     file_month = month_of(F.coalesce("created_date", "pulled_at")).alias("file_month")
-    latest = materialize(latest_versions(updates).select(*TICKET_COLUMNS, file_month))
+    merged = ChangeTable(lake.spark, f"{lake.path}/merged_versions", latest_versions)
+    current = materialize(_unless_superseded(latest_versions(updates), merged))
+    # Versions are noted before they are applied. After a stop, the same updates are not older, and are applied again.
+    merged.publish(merged.write(current.select("unique_key", "pulled_at", "update_id")))
+    latest = current.select(*TICKET_COLUMNS, file_month)
     places = ("unique_key", "file_month")
     replaced = materialize(lake.read().select(*places).join(latest, "unique_key", "left_semi").distinct())
 
