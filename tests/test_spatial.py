@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -70,3 +71,20 @@ def test_depots_are_those_of_ten_plain_kmeans_steps(spark, request, folder):
 def test_there_are_no_more_depots_than_occupied_cells(spark, inputs):
     folder = inputs(landed_requests=[report(1, 0, 100, 100), report(2, 0, 100, 300), report(3, 0, 0, 0)]).folder
     assert queries.crew_depot_sites(spark, folder).collect() == [(1, 100.0, 200.0, 2, 100.0)]
+
+
+@pytest.mark.parametrize(("beyond", "clusters"), [(230, 2), (222, 2), (221, 1)])
+def test_two_dense_patches_that_almost_or_just_link(spark, inputs, beyond, clusters):
+    square = list(product(range(200), repeat=2))
+    spots = [(1000 + a, 1000 + b) for a, b in square if 160 < a + b < 199]
+    spots += [(1200 + a, 1200 + b) for a, b in square if beyond < a + b < 260]
+    folder = inputs(landed_requests=[report(number, 0, *spot) for number, spot in enumerate(spots)]).folder
+    assert queries.incident_clusters(spark, folder).select("cluster_id").distinct().count() == clusters
+
+
+def test_the_nearest_site_is_found_among_ties_and_from_afar(spark, inputs):
+    rng = random.Random(4)
+    spots = [(rng.randrange(feet), rng.randrange(feet)) for feet in (25, 3000, 10**7) for _ in range(400)]
+    rows = [report(1, 0, *spot) | {"council_district": rng.choice([None, None, None, 1, 2])} for spot in spots]
+    folder = inputs(landed_requests=rows).folder
+    assert_matches_definition(queries.nearest_site_districts(spark, folder), "nearest_site_districts", folder)

@@ -4,16 +4,22 @@ A *patch* is a tile so small that its reports are all within reach of each other
 of the graph, so a busy address adds one node per time slot and no pairs of tickets.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.components import connected_components, with_component
 from ticketlake.operators.joins import join_summary
-from ticketlake.sources.scratch import materialize
+from ticketlake.sources.scratch import materialize, releases_steps
 from ticketlake.spatial.grid import with_cells
 from ticketlake.spatial.proximity import TILE, Reach, comparable_reports, distance_bounds, extent, join_nearby
 
+# A square in doubt is divided into this many parts along each side.
+_DIVISIONS = 4
+
 
+@releases_steps
 def clusters(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
     """Each ticket's cluster of reports linked by chains of any length, named by its smallest id, with its size."""
     side = max(1, 2 * reach.feet // 3)
@@ -32,36 +38,61 @@ def clusters(tickets: DataFrame, reach: Reach = Reach()) -> DataFrame:
     return join_summary(grouped, sizes, ["component"]).drop("component")
 
 
+def _verdicts(reach: Reach) -> tuple[Column, Column]:
+    """Whether two reports of an extent and of the extent `near` may be within reach, and then whether they must be."""
+    least, greatest = distance_bounds("min_", "max_")
+    return reach.covers(least) & (F.col("min_time") - F.col("near.max_time") <= reach.micros), reach.covers(greatest)
+
+
 def _linked_patches(patches: DataFrame, reports: DataFrame, reach: Reach, side: int) -> DataFrame:
     """Edges (`a`, `b`) between patches that hold two reports within reach. A patch has a few dozen of them at most."""
-    least, greatest = distance_bounds("min_", "max_")
+    may_link, is_certain = _verdicts(reach)
     is_earlier = F.struct("near.slot", "near.cell_x", "near.cell_y") < F.struct("slot", "cell_x", "cell_y")
-    may_link = is_earlier & reach.covers(least) & (F.col("min_time") - F.col("near.max_time") <= reach.micros)
     cornered = patches.withColumns({"x": F.col("min_x"), "y": F.col("min_y")})
-    nearby = join_nearby(cornered, patches, reach.feet + side).where(may_link)
-    candidates = materialize(nearby.select(*TILE, "patch", "near", reach.covers(greatest).alias("is_certain")))
+    nearby = join_nearby(cornered, patches, reach.feet + side).where(is_earlier & may_link)
+    corner = [F.lit(0).cast("long")] * 2
+    pairs = materialize(
+        nearby.select(
+            F.col("patch").alias("a"),
+            F.col("near.patch").alias("b"),
+            _square(*corner).alias("whole"),
+            _square(*corner, prefix="near.").alias("near_whole"),
+            is_certain.alias("is_certain"),
+        )
+    )
+    doubtful = pairs.where(~F.col("is_certain"))
+    return pairs.where("is_certain").select("a", "b").union(_settle(doubtful, reports, reach, side))
+
 
-    ends = (F.col("patch").alias("a"), F.col("near.patch").alias("b"))
-    witnessed = _witnessed(candidates.where(~F.col("is_certain")), reports, reach)
-    return candidates.where("is_certain").select(*ends).union(witnessed.select(*ends))
+def _square(across: Column, up: Column, prefix: str = "") -> Column:
+    """The name of a square within a patch."""
+    place = (F.col(prefix + name).alias(name) for name in ("slot", "cell_x", "cell_y"))
+    return F.struct(*place, "problem", across.alias("across"), up.alias("up"))
 
 
-def _witnessed(candidates: DataFrame, reports: DataFrame, reach: Reach) -> DataFrame:
-    """Of the pairs of patches whose extents leave it open, those in which a position has a partner within reach.
+def _settle(doubtful: DataFrame, reports: DataFrame, reach: Reach, side: int) -> DataFrame:
+    """Of the pairs of patches whose extents leave it open, those that are linked.
 
-    The semi-join stops at a position's first partner, and the area of a patch bounds how many it can try.
+    Both squares of a pair are divided, and their parts are judged by their extents in turn. Only parts that lie just at
+    the edge of each other's reach are divided again, and only until the patches are known to be linked. A square of
+    one foot is a single position, which leaves no doubt.
     """
-    span = (F.min("time").alias("earliest"), F.max("time").alias("latest"))
-    positions = reports.groupBy(*TILE, "x", "y").agg(*span)
-    least, _ = distance_bounds()
-    in_time = F.col("earliest") - F.col("near.max_time") <= reach.micros
-    hopefuls = candidates.join(positions, TILE).where(reach.covers(least) & in_time)
-
-    partners = positions.select(F.struct(*TILE).alias("home"), F.struct("x", "y", "latest").alias("partner"))
-    dx, dy = F.col("x") - F.col("partner.x"), F.col("y") - F.col("partner.y")
-    is_partner = (
-        (F.struct("near.slot", "near.cell_x", "near.cell_y", "problem") == F.col("home"))
-        & reach.covers(dx * dx + dy * dy)
-        & (F.col("earliest") - F.col("partner.latest") <= reach.micros)
-    )
-    return hopefuls.join(partners, is_partner, "left_semi")
+
+    def square(feet: int) -> Column:
+        return _square(*(F.floor(F.col(axis) % side / feet) for axis in ("x", "y")))
+
+    edges = doubtful.select("a", "b").limit(0)
+    feet = next(_DIVISIONS**level for level in count() if _DIVISIONS**level >= side)
+    involved = doubtful.select(F.explode(F.array("whole", "near_whole")).alias("whole")).distinct()
+    members = materialize(join_summary(reports.withColumn("whole", square(feet)), involved, ["whole"], "left_semi"))
+    may_link, is_certain = _verdicts(reach)
+    while not doubtful.isEmpty():
+        whole, feet = square(feet).alias("whole"), feet // _DIVISIONS
+        parts = members.groupBy(whole, square(feet).alias("part")).agg(*extent())
+        near_parts = parts.select(F.col("whole").alias("near_whole"), F.struct("*").alias("near"))
+        divided = doubtful.join(parts, "whole").join(near_parts, "near_whole").where(may_link)
+        sides = (F.col("part").alias("whole"), F.col("near.part").alias("near_whole"))
+        judged = materialize(divided.select("a", "b", *sides, is_certain.alias("is_certain")))
+        linked = judged.where("is_certain").select("a", "b").distinct()
+        edges, doubtful = edges.union(linked), judged.join(linked, ["a", "b"], "left_anti")
+    return edges

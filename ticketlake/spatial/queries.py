@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.sources.inputs import Inputs
-from ticketlake.spatial import depots, grid
+from ticketlake.spatial import depots, districts, grid
 from ticketlake.spatial.clusters import clusters
 from ticketlake.spatial.forerunners import forerunners
 
@@ -47,3 +47,11 @@ def crew_depot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per depot, with its position after ten k-means steps, its requests and their mean distance.
     """
     return depots.place_depots(Inputs(spark, data_dir).tickets())
+
+
+def nearest_site_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a council district for the tickets that lack one, so that district figures cover all years.
+
+    One row per such ticket, with the nearest position whose district is known, that district and the distance.
+    """
+    return districts.fill_districts(Inputs(spark, data_dir).tickets())
