@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.analytics import addresses, backlog, performance, resolution, sampling, sketches, volume, workflow
+from ticketlake.analytics.changes import mix_and_speed
 from ticketlake.functions.times import DAY
 from ticketlake.months import SNAPSHOT, LoadCalendar
 from ticketlake.plans.history import status_periods
@@ -125,6 +126,14 @@ def resolution_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.trends(Inputs(spark, data_dir).tickets())
 
 
+def resolution_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether an agency's mean resolution time changed because of its work or because of what was reported.
+
+    One row per agency, year and problem, with the hours that a changed mix and a changed speed added to the mean.
+    """
+    return mix_and_speed(kept_tickets(Inputs(spark, data_dir).tickets()))
+
+
 def time_to_close_survival(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
     """Estimate how long tickets stay open, without the bias of looking only at closed ones.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.months import SNAPSHOT, LoadCalendar
 from ticketlake.plans.lookups import Lookups
-from ticketlake.quality import consistency, deliveries, duplicates, lookups, profiling, reconciliation
+from ticketlake.quality import consistency, deliveries, drift, duplicates, lookups, profiling, reconciliation
 from ticketlake.sources.inputs import Inputs
 from ticketlake.sources.lookup_files import AGENCY_FILE, read_lookup_file
 
@@ -77,6 +77,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_text_columns(Inputs(spark, data_dir).landed())
 
 
+def monthly_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch category values that were renamed, added or dropped at the source.
+
+    One row per landed month and category column, comparing its values' shares with those of the twelve months before.
+    """
+    return drift.category_drift(Inputs(spark, data_dir).landed())
+
+
 def lifecycle_anomalies(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
     """Count the impossible combinations of dates and status, which the reports take at face value.
 
