@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.made_up import landed, write_rows
 from ticketlake import cli
+from ticketlake.plans.downloads import open_set_aside
 from ticketlake.plans.landing import RowCountMismatch
 from ticketlake.plans.loading import open_lake
 from ticketlake.plans.warehouse import Warehouse
@@ -113,3 +114,47 @@ def test_queries_can_be_listed_explained_and_run(run, tiny_dir, capsys):
     assert "residents" in capsys.readouterr().out
     assert run("query channel_mix --data", tiny_dir) == 0
     assert "digital_pct" in capsys.readouterr().out
+
+
+def test_records_of_no_month_are_set_aside_and_counted_in_any_year(spark, run, tmp_path, lake_rows):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "new.csv").write_text("created_date,unique_key\n2027-01-05T00:00:00.000,4\nsoon,5\n")
+    (tmp_path / "csv" / "cut.csv").write_text('created_date,unique_key\n2027-01-05T00:00:00.000,6\n"')
+    for outcome in ("published", "skipped"):
+        assert run("load-csv --csv ~/csv --lake ~/lake --today 2027-02-01 --skip-cut-off --save ~/account") == 0
+        account = Table(spark, f"{tmp_path}/account").read().select("outcome", "file_records", "row_count")
+        assert_same_rows(account.collect(), [(outcome, 2, 1), ("set_aside", 2, 1), ("refused", None, 0)])
+    assert lake_rows() == [("4", "2027-01")]
+    strays = open_set_aside(open_lake(spark, f"{tmp_path}/lake")).read()
+    assert strays.select("file_name", "created_date").collect() == [("new.csv", "soon")]
+
+
+def test_a_missing_lookup_file_leaves_the_loaded_edition_in_place(spark, run, tmp_path):
+    assert run("load-lookups --lookups ~/lookups --warehouse ~/warehouse") == 0
+    with pytest.raises(FileNotFoundError, match="agency_details.csv"):
+        run("load-lookups --lookups ~/lookups/housing_details.csv --warehouse ~/warehouse")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert warehouse.agency_lookup.read().count() == warehouse.housing_lookup.release_number() == 1
+
+
+def test_a_second_refresh_leaves_the_same_tables_which_others_can_then_use(spark, run, tmp_path):
+    assert run("load-lookups --lookups ~/lookups --warehouse ~/warehouse") == 0
+    editions = []
+    for _ in range(2):
+        assert run("refresh --source ~/source --lake ~/lake --warehouse ~/warehouse --today 2025-01-20") == 0
+        tables = Warehouse(spark, f"{tmp_path}/warehouse").tables()
+        editions.append({name: sorted(rows.collect(), key=repr) for name, rows in tables.items()})
+    assert editions[0] == editions[1] and len(editions[1]["staging"]) == 3
+
+    assert run("query staging_range_lookup --data ~/absent --warehouse-dir ~/warehouse") == 0
+    assert run("test-columns --warehouse ~/warehouse --unique staging.ticket_id --not-null annual_report.agency") == 0
+    assert run("test-columns --warehouse ~/warehouse --unique staging.ticket_id staging.created_date") == 1
+    with pytest.raises(ValueError, match="staging.colour"):
+        run("test-columns --warehouse ~/warehouse --not-null staging.colour")
+
+
+def test_a_model_from_one_run_scores_tickets_in_the_next(spark, run, tiny_dir, tmp_path):
+    assert run("query predict_missed_due_date --model-dir ~/risk --data", tiny_dir) == 0
+    assert run("score missed-due-date ~/risk --files ~/updates --save ~/scores") == 0
+    ((ticket_id, risk),) = Table(spark, f"{tmp_path}/scores").read().collect()
+    assert ticket_id == "2" and 0 < risk < 1

@@ -77,3 +77,15 @@ def test_conversion_names_refused_files_and_checks_its_counts(spark, inputs, tmp
     with pytest.raises(RowCountMismatch, match="whole.csv"):
         convert_files(lines, converted, refused)
     assert converted.read().count() == 2
+
+
+def test_quoted_carriage_returns_survive_and_equally_named_files_stay_apart(spark, tmp_path, as_if_huge):
+    texts = {
+        "a/x 1+1.csv": 'unique_key,status\r\n1,"p\r\nq\rr\n\r\n"\r\n\r\n2,Open\r\n',
+        "b/x 1+1.csv": '"long' + "\n" * 20 + 'name",status,unique_key\n,Closed,3\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(text.encode())
+    for path in (str(tmp_path), f"{tmp_path}/*/*.csv"):
+        assert_same_rows(CsvFiles(read_lines(spark, path)).select(NAMES).fillna("").collect(), expected_records(texts))

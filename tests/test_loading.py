@@ -11,8 +11,9 @@ from tests.made_up import landed
 from ticketlake.months import SNAPSHOT, LoadCalendar
 from ticketlake.plans import landing, loading
 from ticketlake.plans.landing import RowCountMismatch, Triage, land_with_quarantine, type_rows
-from ticketlake.plans.loading import Loader, open_lake
+from ticketlake.plans.loading import Loader, open_lake, rebuild_lake
 from ticketlake.schema import TYPED_SCHEMA
+from ticketlake.sources.csv_files import RawArchive
 from ticketlake.sources.literals import literal_frame
 from ticketlake.sources.tables import Table, unused_folders
 
@@ -75,7 +76,8 @@ def test_months_outside_the_calendar_are_refused(loader, year, month):
 def test_the_calendar_stops_at_the_current_month_and_at_its_last_year():
     assert SNAPSHOT.year(2026) == [date(2026, 1, 1), date(2026, 2, 1), CURRENT]
     assert len(SNAPSHOT.all_months()) == 75
-    assert LoadCalendar(date(2028, 5, 1)).all_months()[-1] == date(2026, 12, 1)
+    assert LoadCalendar(date(2028, 5, 1), last_year=2026).all_months()[-1] == date(2026, 12, 1)
+    assert LoadCalendar(date(2027, 1, 6)).all_months()[-1] == date(2027, 1, 1)
     assert LoadCalendar(date(2024, 5, 1)).year(2025) == []
     with pytest.raises(ValueError):
         SNAPSHOT.year(2019)
@@ -138,7 +140,7 @@ def test_any_text_survives_the_csv_download(spark, inputs, tmp_path):
 
     loader.load_month(2025, 1, keep_csv_in=str(tmp_path / "csv"))
     assert_same_rows(loader.lake.read().select("unique_key", "location").collect(), zip(texts, texts))
-    assert list((tmp_path / "csv").glob("*.csv"))
+    assert list((tmp_path / "csv").rglob("*.csv"))
 
 
 def test_quarantine_keeps_faulty_rows_raw_and_lands_the_others_typed(spark, inputs, tmp_path):
@@ -157,3 +159,15 @@ def test_quarantine_publishes_nothing_unless_the_outputs_add_up(spark, inputs, t
     with pytest.raises(RowCountMismatch):
         land_with_quarantine(inputs(source_requests=SOURCE).source(), accepted, quarantine)
     assert not accepted.exists() and not quarantine.exists()
+
+
+def test_kept_csv_follows_the_loads_and_rebuilds_the_lake(spark, loader, tmp_path):
+    archive, rebuilt = RawArchive(spark, str(tmp_path / "raw")), open_lake(spark, str(tmp_path / "rebuilt"))
+    loader.backfill_year(2024, keep_csv_in=archive.path)
+    assert archive.months()[NOVEMBER] == 1 and DECEMBER not in archive.months()
+    loader.backfill(keep_csv_in=archive.path)
+    loader.load_month(2025, 1, overwrite=True, keep_csv_in=archive.path)
+    assert [archive.months()[month] for month in (NOVEMBER, CURRENT, JANUARY)] == [1, 2, 3]
+
+    rebuild_lake(archive, rebuilt, traced=["created_date"])
+    assert_same_rows(rebuilt.read().collect(), loader.lake.read(archive.months()).collect())

@@ -4,23 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.catalog import all_queries
+from ticketlake.models.outcomes import MissedDueDate, ResolutionTime
 from ticketlake.months import LoadCalendar
 from ticketlake.plans import dashboard
+from ticketlake.plans.column_tests import NOT_NULL, UNIQUE, ColumnTest, run_column_tests
 from ticketlake.plans.conversion import convert_files
+from ticketlake.plans.downloads import load_downloads
 from ticketlake.plans.incremental import IncrementalWarehouse
-from ticketlake.plans.loading import Loader, import_monthly_files, load_downloads, open_lake
+from ticketlake.plans.loading import Loader, import_monthly_files, open_lake, rebuild_lake
 from ticketlake.plans.merging import merge_updates
 from ticketlake.plans.warehouse import Warehouse
-from ticketlake.schema import HOUSING_AGENCY, RAW_SCHEMA, UPDATE_SCHEMA
+from ticketlake.schema import HOUSING_AGENCY, RAW_SCHEMA, TYPED_SCHEMA, UPDATE_SCHEMA
 from ticketlake.settings import build_session
-from ticketlake.sources.csv_files import read_lines
-from ticketlake.sources.inputs import SELECTIONS_SCHEMA
+from ticketlake.sources.csv_files import RawArchive, read_lines
+from ticketlake.sources.inputs import SELECTIONS_SCHEMA, warehouse_names
 from ticketlake.sources.literals import literal_frame
 from ticketlake.sources.scratch import temporary_scratch
 from ticketlake.sources.tables import Table, unused_folders
@@ -48,6 +51,8 @@ _ARGUMENTS = {
     "month": {"type": int},
     "job": {"choices": _UPDATE_STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a query that `list` names"},
+    "model": {"choices": ("resolution-hours", "missed-due-date")},
+    "model_dir": {"help": "the folder that was given to the model's query as --model-dir"},
     "statement": {"help": "a query in Spark SQL"},
     "--source": {"required": True, "help": "Parquet rows of the open-data service, all cells as text"},
     "--updates": {"required": True, "help": "Parquet rows of re-pulled tickets"},
@@ -62,12 +67,18 @@ _ARGUMENTS = {
     "--save": {"help": "publish the result as a table in this folder instead of showing its first rows"},
     "--today": {"type": date.fromisoformat, "help": "the day to load as of (default: today)"},
     "--first-year": {"type": int, "default": LoadCalendar.first_year, "help": "the first year that the lake covers"},
-    "--last-year": {"type": int, "default": LoadCalendar.last_year, "help": "the last year that the lake covers"},
+    "--last-year": {"type": int, "default": LoadCalendar.last_year, "help": "the last year to load (default: no end)"},
     "--year": {"type": int, "help": "load only this year"},
     "--overwrite": {"action": "store_true", "help": "also reload months that the lake already holds"},
     "--everything": {"action": "store_true", "help": "rebuild all months, as a new edition of the lookups requires"},
     "--months-per-wave": {"type": int, "help": "publish after this many months (default: all at once)"},
-    "--keep-csv-in": {"help": "keep the raw CSV in this new folder"},
+    "--keep-csv-in": {"help": "keep each loaded month's raw CSV in the archive in this folder"},
+    "--archive": {"required": True, "help": "folder that was given as --keep-csv-in"},
+    "--skip-cut-off": {"action": "store_true", "help": "load the whole files even if others are cut off"},
+    "--unique": {"nargs": "+", "default": [], "metavar": "TABLE.COLUMN", "help": "columns without repeated values"},
+    "--not-null": {"nargs": "+", "default": [], "metavar": "TABLE.COLUMN", "help": "columns without nulls"},
+    "--model-dir": {"help": "new folder in which a model query keeps its model and errors"},
+    "--warehouse-dir": {"help": "existing warehouse that a lookup query reads instead of building its own"},
     "--housing-agency": {"default": HOUSING_AGENCY, "help": "the agency that the housing lookup applies to"},
     "--level": {"choices": (dashboard.MONTHLY, dashboard.YEARLY), "default": dashboard.MONTHLY},
     "--agency": {"action": "append", "help": "may be repeated (default: all agencies)"},
@@ -126,9 +137,10 @@ def _import_files(spark: SparkSession, options: Options) -> None:
 
 
 def _load_csv(spark: SparkSession, options: Options) -> None:
-    """Load the months that downloaded CSV files hold into the lake."""
-    lake = open_lake(spark, options.lake)
-    load_downloads(read_lines(spark, options.csv), lake, _calendar(options), options.overwrite)
+    """Load the months that downloaded CSV files hold into the lake, and show what became of each file's records."""
+    lines, lake = read_lines(spark, options.csv), open_lake(spark, options.lake)
+    account = load_downloads(lines, lake, _calendar(options), options.overwrite, options.skip_cut_off)
+    _deliver(account.orderBy("file_name", "file_month"), options)
 
 
 def _load_month(spark: SparkSession, options: Options) -> None:
@@ -140,9 +152,14 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     """Load the months that the lake lacks, and the current one."""
     loader = _loader(spark, options, options.months_per_wave)
     if options.year is None:
-        loader.backfill(options.overwrite)
+        loader.backfill(options.overwrite, options.keep_csv_in)
     else:
-        loader.backfill_year(options.year, options.overwrite)
+        loader.backfill_year(options.year, options.overwrite, options.keep_csv_in)
+
+
+def _rebuild_lake(spark: SparkSession, options: Options) -> None:
+    """Type the kept raw CSV files anew, without fetching anything."""
+    rebuild_lake(RawArchive(spark, options.archive), open_lake(spark, options.lake))
 
 
 def _convert(spark: SparkSession, options: Options) -> None:
@@ -185,6 +202,13 @@ def _test(spark: SparkSession, options: Options) -> int:
     return _exit_status(warehouse.record(warehouse.test()))
 
 
+def _test_columns(spark: SparkSession, options: Options) -> int:
+    """Test any columns of the warehouse tables for repeats and nulls. Exits with 1 if a test fails."""
+    named = {UNIQUE: options.unique, NOT_NULL: options.not_null}
+    declared = [ColumnTest(*name.partition(".")[::2], test) for test, names in named.items() for name in names]
+    return _exit_status(run_column_tests(spark, Warehouse(spark, options.warehouse).tables(), declared))
+
+
 def _transform(spark: SparkSession, options: Options) -> int:
     """Run `load-lookups`, `build` and `test`."""
     landed, lines = open_lake(spark, options.lake).read(), read_lines(spark, options.lookups)
@@ -219,11 +243,7 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 
 def _stream_landing(spark: SparkSession, options: Options) -> None:
     """Land source rows as their files arrive."""
-    calendar = _calendar(options)
-    if options.every and not options.today:
-        # A job that keeps running must also take the months that begin while it runs.
-        calendar = replace(calendar, today=date(calendar.last_year, 12, 31))
-    job = LandRequests(spark, options.output, calendar)
+    job = LandRequests(spark, options.output, _calendar(options), follows_clock=options.today is None)
     _follow(job, read_stream(spark, options.source, RAW_SCHEMA), options)
 
 
@@ -241,7 +261,21 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver(all_queries()[options.name](spark, options.data), options)
+    query = all_queries()[options.name]
+    folders = {name: folder for name in ("model_dir", "warehouse_dir") if (folder := getattr(options, name))}
+    if unknown := folders.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(query(spark, options.data, **folders), options)
+
+
+def _score(spark: SparkSession, options: Options) -> None:
+    """Score tickets with a model that an earlier `query --model-dir` saved."""
+    tickets = warehouse_names(spark.read.schema(TYPED_SCHEMA).parquet(options.files))
+    if options.model == "resolution-hours":
+        kind, shown = ResolutionTime, F.expm1("estimate").alias("predicted_hours")
+    else:
+        kind, shown = MissedDueDate, F.col("estimate").alias("risk")
+    _deliver(kind.load(spark, f"{options.model_dir}/model").score(tickets).select("ticket_id", shown), options)
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
@@ -254,8 +288,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequen
     "adopt": (_adopt, ("--files", "--lake")),
     "import-files": (_import_files, ("--files", "--lake")),
     "load-month": (_load_month, ("year", "month", *_LOADING, "--keep-csv-in")),
-    "backfill": (_backfill, (*_LOADING, "--year", "--months-per-wave")),
-    "load-csv": (_load_csv, ("--csv", "--lake", "--overwrite", *_CALENDAR)),
+    "backfill": (_backfill, (*_LOADING, "--year", "--months-per-wave", "--keep-csv-in")),
+    "rebuild-lake": (_rebuild_lake, ("--archive", "--lake")),
+    "load-csv": (_load_csv, ("--csv", "--lake", "--overwrite", "--skip-cut-off", "--save", *_CALENDAR)),
     "convert": (_convert, ("--csv", "--output")),
     "merge": (_merge, ("--updates", "--lake")),
     "compact": (_compact, ("--lake",)),
@@ -263,6 +298,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequen
     "build": (_build, ("--lake", *_BUILDING)),
     "build-changes": (_build_changes, ("--lake", *_BUILDING, "--everything")),
     "test": (_test, ("--warehouse",)),
+    "test-columns": (_test_columns, ("--warehouse", "--unique", "--not-null")),
     "transform": (_transform, ("--lake", "--lookups", *_BUILDING)),
     "refresh": (_refresh, (*_LOADING, *_BUILDING)),
     "sql": (_sql, ("statement", "--warehouse", "--save")),
@@ -270,7 +306,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], Sequen
     "stream-landing": (_stream_landing, ("--source", "--output", "--every", *_CALENDAR)),
     "stream-enrichment": (_stream_enrichment, ("--updates", *_BUILDING, "--output", "--every")),
     "stream": (_stream, ("job", "--updates", "--output", "--every")),
-    "query": (_query, ("name", "--data", "--save")),
+    "query": (_query, ("name", "--data", "--save", "--model-dir", "--warehouse-dir")),
+    "score": (_score, ("model", "model_dir", "--files", "--save")),
     "unused": (_unused, ("--table",)),
 }
 

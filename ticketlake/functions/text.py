@@ -27,13 +27,15 @@ def first_cells(record: Column, count: int) -> Column:
     """The values of a comma-separated record's first cells; empty and missing ones may be null or absent.
 
     Knowing how many are wanted lets Spark's CSV parser do the work, which is several times faster than `split_cells`.
-    It takes U+FFFF for the end of the record, so records with that character go the slow way.
+    It takes U+FFFF for the end of the record and may take a leading U+FEFF for a byte order mark, so records with those
+    go the slow way.
     """
     names = [f"cell_{place}" for place in range(count)]
     parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), CSV_QUOTING)
     # The lambda binds the parsed record, so that it is parsed once and not once per cell.
     cells = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
-    return F.when(record.contains("\uffff"), split_cells(record, ",")).otherwise(cells)
+    misleads = record.contains("\uffff") | record.startswith("\ufeff")
+    return F.when(misleads, split_cells(record, ",")).otherwise(cells)
 
 
 def count_character(text: Column, character: str) -> Column:

@@ -1,7 +1,7 @@
 """The calendar of months that may be loaded. A month is always named by its first day."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, date
 
 
 def add_months(month: date, count: int) -> date:
@@ -18,11 +18,11 @@ def month_range(first: date, last: date) -> list[date]:
 
 @dataclass(frozen=True)
 class LoadCalendar:
-    """The years that the lake covers, seen from a given day."""
+    """The years that the lake covers, seen from a given day. They have no end unless a `last_year` is given."""
 
     today: date
     first_year: int = 2020
-    last_year: int = 2026
+    last_year: int = MAXYEAR
 
     @property
     def current_month(self) -> date:
@@ -49,4 +49,4 @@ class LoadCalendar:
 
 
 # The day as of which the ready-made queries answer unless they are given another calendar.
-SNAPSHOT = LoadCalendar(today=date(2026, 3, 15))
+SNAPSHOT = LoadCalendar(today=date(2026, 3, 15), last_year=2026)

@@ -7,7 +7,7 @@ go through one Spark job, and each is published only if as many rows were stored
 import logging
 from bisect import bisect
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import groupby
 
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.months import LoadCalendar
 from ticketlake.plans.landing import RowCountMismatch, fetch_months, type_rows
-from ticketlake.schema import LAKE_SCHEMA, TICKET_COLUMNS, TYPED_SCHEMA
-from ticketlake.sources.csv_files import CsvFiles, read_raw_csv, write_raw_csv
-from ticketlake.sources.scratch import materialize, temporary_scratch
+from ticketlake.schema import LAKE_SCHEMA, TYPED_SCHEMA
+from ticketlake.sources.csv_files import RawArchive
+from ticketlake.sources.scratch import temporary_scratch
 from ticketlake.sources.tables import MonthlyTable, distinct_months
 
 log = logging.getLogger(__name__)
@@ -54,43 +54,47 @@ class Loader:
 
     def load_month(self, year: int, month: int, overwrite: bool = False, keep_csv_in: str | None = None) -> list[date]:
         """Download one month as CSV and land it. The CSV is erased afterwards unless a folder is given for it."""
-        months = self.pending([self.calendar.month(year, month)], overwrite)
+        wanted = self.calendar.month(year, month)
+        with temporary_scratch(self.lake.spark) as scratch:
+            months = self.load_months([wanted], overwrite, keep_csv_in or f"{scratch}/download")
         if not months:
             log.info("%d-%02d is already in the lake", year, month)
-            return []
-        spark = self.lake.spark
-        with temporary_scratch(spark) as scratch:
-            download = keep_csv_in or f"{scratch}/download"
-            write_raw_csv(fetch_months(self.source, months), download)
-            self._land(read_raw_csv(spark, download).withColumn("file_month", F.lit(months[0])), months)
         return months
 
-    def backfill_year(self, year: int, overwrite: bool = False) -> list[date]:
+    def backfill_year(self, year: int, overwrite: bool = False, keep_csv_in: str | None = None) -> list[date]:
         """Load the pending months of one year, up to the current month."""
-        return self.load_months(self.calendar.year(year), overwrite)
+        return self.load_months(self.calendar.year(year), overwrite, keep_csv_in)
 
-    def backfill(self, overwrite: bool = False) -> list[date]:
+    def backfill(self, overwrite: bool = False, keep_csv_in: str | None = None) -> list[date]:
         """Load all pending months. After a stop, the same call carries on with what is still unpublished."""
-        return self.load_months(self.calendar.all_months(), overwrite)
+        return self.load_months(self.calendar.all_months(), overwrite, keep_csv_in)
 
-    def load_months(self, wanted: Sequence[date], overwrite: bool = False) -> list[date]:
-        """Load those of the wanted months that are pending."""
+    def load_months(
+        self, wanted: Sequence[date], overwrite: bool = False, keep_csv_in: str | None = None
+    ) -> list[date]:
+        """Load those of the wanted months that are pending, by way of the `RawArchive` in `keep_csv_in` if given."""
         months = self.pending(sorted(wanted), overwrite)
         starts = sorted(self.wave_starts)
-        for _, members in groupby(months, key=lambda month: bisect(starts, month)):
-            wave = list(members)
-            self._land(fetch_months(self.source, wave), wave)
+        archive = RawArchive(self.lake.spark, keep_csv_in) if keep_csv_in else None
+        for _, wave in groupby(months, key=lambda month: bisect(starts, month)):
+            self._land(list(wave), archive)
         return months
 
-    def _land(self, raw: DataFrame, months: list[date]) -> None:
+    def _land(self, months: list[date], archive: RawArchive | None) -> None:
+        raw = fetched = fetch_months(self.source, months)
+        if archive:
+            download = archive.write(fetched.select(*archive.schema.names))
+            raw = archive.read_draft(download)
         draft = self.lake.write(type_rows(raw))
-        served = _rows_per_month(fetch_months(self.source, months))
-        stored = _rows_per_month(self.lake.read_draft(draft))
+        served, stored = _rows_per_month(fetched), _rows_per_month(self.lake.read_draft(draft))
         matching = [month for month in months if served.get(month) == stored.get(month)]
 
         if self.before_publish:
             self.before_publish(matching)
         if matching:
+            # The lake goes last, because it alone decides whether a month is loaded again after a stop.
+            if archive:
+                archive.publish(download, matching)
             self.lake.publish(draft, matching)
             log.info("published %d month(s) from %s to %s", len(matching), matching[0], matching[-1])
         if refused := [month for month in months if month not in matching]:
@@ -98,14 +102,18 @@ class Loader:
             raise RowCountMismatch(f"not published: {', '.join(counts)}")
 
 
-def load_downloads(lines: DataFrame, lake: MonthlyTable, calendar: LoadCalendar, overwrite: bool = False) -> list[date]:
-    """Load the pending months that downloaded CSV files hold rows of. The files must hold each such month whole."""
-    files = CsvFiles(lines)
-    if cut_off := files.summary.where("cut_off").agg(F.min("file_name")).first()[0]:
-        raise RowCountMismatch(f"nothing was loaded, because {cut_off} is cut off")
-    source = materialize(files.select(TICKET_COLUMNS).select(*TICKET_COLUMNS))
-    months = distinct_months(fetch_months(source, calendar.all_months()), "file_month")
-    return Loader(source, lake, calendar).load_months(list(months), overwrite)
+def rebuild_lake(archive: RawArchive, lake: MonthlyTable, traced: Sequence[str] = ()) -> DataFrame:
+    """Type all kept months anew, put them in place of the lake's, and return the rows as stored.
+
+    For each `traced` column, the files also hold its text as `raw_<name>`, which readers of the lake do not see.
+    """
+    texts = {f"raw_{name}": F.nullif(F.col(name), F.lit("")) for name in traced}
+    draft = lake.write(type_rows(archive.read().withColumns(texts)))
+    stored, kept = lake.read_draft(draft), _rows_per_month(archive.read())
+    if kept != _rows_per_month(stored):
+        raise RowCountMismatch(f"nothing was rebuilt, because other counts were stored than {archive.path} holds")
+    lake.publish(replace(draft, schema=LAKE_SCHEMA), kept)
+    return stored
 
 
 def import_monthly_files(path: str, lake: MonthlyTable) -> list[date]:

@@ -38,7 +38,16 @@ class Lookups:
 
 
 def load_lookups(lines: DataFrame, agency_table: Table, housing_table: Table) -> Lookups:
-    """Replace both lookup tables by the records of their files."""
+    """Replace both lookup tables by the records of their files.
+
+    If a file is missing or blank although its table holds entries, neither table is changed.
+    """
+    tables = {AGENCY_FILE: agency_table, HOUSING_FILE: housing_table}
+    filled = lines.where(F.col("file_name").isin(*tables) & (F.col("line") != ""))
+    present = {name for (name,) in filled.select("file_name").distinct().collect()}
+    for name, table in tables.items():
+        if name not in present and table.exists() and not table.read().isEmpty():
+            raise FileNotFoundError(f"the lookup file {name} is missing or blank, so the loaded edition was kept")
     return Lookups(
         agency_table.replace(read_lookup_file(lines, AGENCY_FILE)),
         housing_table.replace(read_lookup_file(lines, HOUSING_FILE)),

@@ -4,9 +4,11 @@ Each query runs the real job. What the job publishes goes to a new folder in the
 are never changed, and the result is read from what was published.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,15 @@ from ticketlake.functions.times import in_months
 from ticketlake.months import SNAPSHOT, LoadCalendar, add_months
 from ticketlake.operators.joins import join_summary
 from ticketlake.plans import dashboard, reports
+from ticketlake.plans.column_tests import NOT_NULL, UNIQUE, ColumnTest, run_column_tests
 from ticketlake.plans.conversion import convert_files, validate_files
 from ticketlake.plans.data_tests import run_data_tests
+from ticketlake.plans.downloads import load_downloads
 from ticketlake.plans.history import status_periods
 from ticketlake.plans.incidents import REPORT_COLUMNS, build_intermediate, deduplicate, kept_tickets, with_report_count
 from ticketlake.plans.incremental import IncrementalWarehouse
 from ticketlake.plans.landing import fetch_months, land_with_quarantine
-from ticketlake.plans.loading import Loader, open_lake
+from ticketlake.plans.loading import Loader, open_lake, rebuild_lake
 from ticketlake.plans.lookups import (
     PROGRAM,
     Lookups,
@@ -36,12 +40,17 @@ from ticketlake.plans.merging import lake_figures, merge_updates, refresh_figure
 from ticketlake.plans.staging import find_tickets, stage
 from ticketlake.plans.warehouse import Warehouse
 from ticketlake.schema import HOUSING_AGENCY, X, Y
+from ticketlake.sources.csv_files import RawArchive
 from ticketlake.sources.inputs import Inputs, warehouse_names
 from ticketlake.sources.literals import month_calendar
-from ticketlake.sources.scratch import scratch_path
+from ticketlake.sources.scratch import materialize, scratch_path
 from ticketlake.sources.tables import MonthlyTable, Table
 
 _ENRICHED_COLUMNS = ("ticket_id", "created_date", "agency", "problem", "problem_detail", "is_public_view", PROGRAM)
+_INCIDENT_COLUMNS = (
+    "problem", "created_date", "agency", "incident_address", X, Y, "problem_detail", "additional_details",
+    "ticket_id", "closed_date", "status", "borough", "is_public_view", PROGRAM, "multiple_tickets_count",
+)
 
 
 def _table(spark: SparkSession, name: str) -> Table:
@@ -193,6 +202,31 @@ def backfill_restart(
     )
 
 
+def rebuild_lake_from_raw(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
+    """Recovery drill: keep the raw CSV during a backfill, then build a second lake from those files alone.
+
+    One row per row of the second lake, with its main columns and the text from which four of them were typed.
+    """
+    first, second = (open_lake(spark, scratch_path(spark, "lake")) for _ in range(2))
+    kept = scratch_path(spark, "raw_csv")
+    Loader(Inputs(spark, data_dir).source(), first, calendar).backfill(keep_csv_in=kept)
+    traced = ("unique_key", "created_date", "council_district", "latitude")
+    return rebuild_lake(RawArchive(spark, kept), second, traced).select(
+        "file_month", "unique_key", "created_date", "closed_date", "agency", "complaint_type", "status", "incident_zip",
+        "incident_address", "resolution_description", "council_district", "latitude",
+        *(f"raw_{name}" for name in traced),
+    )
+
+
+def load_csv_downloads(spark: SparkSession, data_dir: str, calendar: LoadCalendar = SNAPSHOT) -> DataFrame:
+    """Load downloaded CSV files into an empty lake, and account for every record so that none is lost unnoticed.
+
+    One row per file, outcome and month. Records of no covered month are set aside, and cut-off files are refused.
+    """
+    lines, lake = Inputs(spark, data_dir).read("extract_lines"), open_lake(spark, scratch_path(spark, "lake"))
+    return load_downloads(lines, lake, calendar, skip_cut_off=True)
+
+
 def convert_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn downloaded CSV files into typed Parquet with one schema, whatever columns each file has.
 
@@ -247,12 +281,15 @@ def staging_range_lookup(
     last_day: date = date(2025, 12, 31),
     problems: tuple[str, ...] = ("COLD FLAT", "Loud Neighbors"),
     borough: str = "CORVANE",
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Look up the tickets of some days, problems and a borough.
 
-    Builds the staging table and answers from it, opening only the folders of the requested days, both ends included.
+    Answers from the staging table of the warehouse in `warehouse_dir`, or else builds one first. Only the folders of
+    the requested days are opened, both ends included.
     """
-    return find_tickets(staging_build(spark, data_dir), first_day, last_day, problems, borough).select(
+    staging = Warehouse(spark, warehouse_dir).staging.read() if warehouse_dir else staging_build(spark, data_dir)
+    return find_tickets(staging, first_day, last_day, problems, borough).select(
         "ticket_id", "created_date", "closed_date", "problem", "problem_detail", "incident_address", "status",
         resolution_hours().alias("resolution_hours"),
     )
@@ -303,10 +340,7 @@ def intermediate_build(spark: SparkSession, data_dir: str, housing_agency: str =
     """
     inputs = Inputs(spark, data_dir)
     incidents = build_intermediate(stage(inputs.landed()), _lookups(inputs, housing_agency))
-    return _warehouse(spark).intermediate.replace(incidents).select(
-        "problem", "created_date", "agency", "incident_address", X, Y, "problem_detail", "additional_details",
-        "ticket_id", "closed_date", "status", "borough", "is_public_view", PROGRAM, "multiple_tickets_count",
-    )
+    return _warehouse(spark).intermediate.replace(incidents).select(*_INCIDENT_COLUMNS)
 
 
 def report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +363,31 @@ def report_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark).annual_report.replace(reports.annual_report(incidents))
 
 
+def declared_column_tests(
+    spark: SparkSession, data_dir: str, declared: Sequence[ColumnTest] | None = None
+) -> DataFrame:
+    """Test any columns of the four warehouse tables for nulls and repeats.
+
+    One verdict per declaration, with its counts. By default, every column that the tables' queries return is tested
+    for nulls, and the id, creation time and address of staging and of the intermediate table for repeats.
+    """
+    inputs = Inputs(spark, data_dir)
+    staging = stage(inputs.landed())
+    incidents = materialize(build_intermediate(staging, _lookups(inputs)))
+    tables = {
+        "staging": staging,
+        "intermediate": incidents,
+        "monthly_report": reports.monthly_report(incidents),
+        "annual_report": reports.annual_report(incidents),
+    }
+    if declared is None:
+        shown = {name: rows.columns for name, rows in tables.items()} | {"intermediate": _INCIDENT_COLUMNS}
+        identifying = product(("staging", "intermediate"), ("ticket_id", "created_date", "incident_address"))
+        declared = [ColumnTest(table, column, NOT_NULL) for table, columns in shown.items() for column in columns]
+        declared += [ColumnTest(table, column, UNIQUE) for table, column in identifying]
+    return run_column_tests(spark, tables, declared)
+
+
 def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from the lake and a new edition of the lookups, then test it.
 

@@ -74,11 +74,15 @@ class Warehouse:
         steps = self.build(loader.lake.read(), lookups)
         return self.record(steps + self.test())
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The published tables by name."""
+        return {name: each.read() for name, each in vars(self).items() if isinstance(each, Table) and each.exists()}
+
     def create_views(self) -> list[str]:
         """Make each published table available to `spark.sql` under its name, and return the names."""
-        tables = {name: table for name, table in vars(self).items() if isinstance(table, Table) and table.exists()}
-        for name, table in tables.items():
-            table.read().createOrReplaceTempView(name)
+        tables = self.tables()
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
         return list(tables)
 
 

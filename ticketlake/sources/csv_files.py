@@ -1,4 +1,4 @@
-"""CSV downloads: writing and reading a month's raw rows, and putting records together from physical lines.
+"""CSV downloads: keeping each month's raw rows, and putting records together from physical lines.
 
 Spark reads a CSV file with quoted newlines in a single task, and only under one header for all files. `CsvFiles`
 works on a table of lines instead, so that one huge download is spread over the cluster and every file may have its
@@ -6,17 +6,21 @@ own columns. Whether a line continues a quoted cell depends only on the number o
 that can be summed block by block.
 """
 
+import posixpath
 from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlake.functions.text import CSV_QUOTING, count_character, first_cells, split_cells
 from ticketlake.operators.joins import join_summary
-from ticketlake.schema import RAW_SCHEMA
+from ticketlake.schema import LAKE_SCHEMA, RAW_SCHEMA
 from ticketlake.settings import rows_per_group
 from ticketlake.sources.scratch import materialize
+from ticketlake.sources.tables import MonthlyTable
 
 # Standard CSV in which every character of a cell survives: quotes are doubled and nothing is trimmed.
 _CSV_OPTIONS = {
@@ -28,31 +32,49 @@ _CSV_OPTIONS = {
 }
 
 
-def write_raw_csv(raw: DataFrame, folder: str) -> None:
-    """Write source rows into a new folder, as evenly sized files that can be read back in parallel."""
-    raw.select(*RAW_SCHEMA.names).hint("rebalance").write.options(**_CSV_OPTIONS, quoteAll=True).csv(folder)
+class RawArchive(MonthlyTable):
+    """The source's rows as they were served, by month, in CSV files with a header and all ticket columns."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "file_month", StructType([*RAW_SCHEMA, LAKE_SCHEMA["file_month"]]))
 
-def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what `write_raw_csv` wrote. A header that differs from the ticket columns fails the read."""
-    return spark.read.schema(RAW_SCHEMA).options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(folder)
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.options(**_CSV_OPTIONS, quoteAll=True).csv(folder)
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        # A header that differs from the ticket columns fails the read.
+        return reader.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(folders)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (`file_name`, `line_no`, `line`). Line numbers rise within a file but jump between its splits."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    """Text files as (`file_name`, `line_no`, `line`, `line_end`).
+
+    A file is named by its path below the folder that all the files share, so that equal names in different folders
+    stay apart. A line ends at a line feed, with or without a carriage return before it; any other carriage return is
+    text. Line numbers rise within a file but jump between its splits.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    shared = posixpath.commonpath([posixpath.dirname(urlparse(file).path) for file in text.inputFiles()] or ["/"])
+    up_to_shared = rf"^[^/]*(//[^/]*)?+(/[^/]+){{{shared.rstrip('/').count('/')}}}/"
+    below = F.regexp_replace("_metadata.file_path", up_to_shared, "")
+    has_return = F.col("value").endswith("\r")
+    lines = text.select(
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        F.when(has_return, F.left("value", F.length("value") - 1)).otherwise(F.col("value")).alias("line"),
+        F.when(has_return, "\r\n").otherwise("\n").alias("line_end"),
     )
     in_split = F.row_number().over(Window.partitionBy("file_name", "split_start").orderBy("position"))
     # A split of n bytes starts at most n + 1 lines, so these numbers cannot run into those of the next split.
-    return lines.select("file_name", (2 * F.col("split_start") + in_split).alias("line_no"), "line")
+    return lines.select("file_name", (2 * F.col("split_start") + in_split).alias("line_no"), "line", "line_end")
 
 
 class CsvFiles:
-    """Comma-separated files, header first, given as one row per physical line (`file_name`, `line_no`, `line`)."""
+    """Comma-separated files, header first, given as one row per physical line (`file_name`, `line_no`, `line`).
+
+    Inside a quoted cell, a line is followed by its `line_end` if there is such a column, and else by a line feed.
+    """
 
     def __init__(self, lines: DataFrame):
         self._lines = lines.withColumns(
@@ -60,6 +82,7 @@ class CsvFiles:
                 "block": F.floor(F.col("line_no") / rows_per_group(lines.sparkSession)),
                 "quotes": count_character(F.col("line"), '"'),
                 "filled": F.col("line") != "",
+                "line_end": F.col("line_end") if "line_end" in lines.columns else F.lit("\n"),
             }
         )
 
@@ -67,7 +90,9 @@ class CsvFiles:
     def summary(self) -> DataFrame:
         """Per file: `line_count`, `cut_off` and, unless it is cut off, `record_count` and the `header` names."""
         header = split_cells(F.col("record"), ",").alias("header")
-        headers = self._records.where(F.col("record_no") == 0).select("file_name", header)
+        # A block can only hold part of the header if no record has ended before it.
+        leading = self._records(F.col("starts_before") <= F.col("quotes_before") % 2)
+        headers = leading.where(F.col("record_no") == 0).select("file_name", header)
         totals = self._blocks.groupBy("file_name", "cut_off").agg(
             F.sum("lines").alias("line_count"), F.sum("starts").alias("starts")
         )
@@ -85,7 +110,7 @@ class CsvFiles:
     def records(self, **per_file: Column) -> DataFrame:
         """The data records of whole files (`record_no`, `record`), with further columns computed from `summary`."""
         described = self.summary.select("file_name", *(column.alias(name) for name, column in per_file.items()))
-        return join_summary(self._records.where(F.col("record_no") > 0), described, ["file_name"])
+        return join_summary(self._records(F.lit(True)).where(F.col("record_no") > 0), described, ["file_name"])
 
     def select(self, names: Sequence[str]) -> DataFrame:
         """The data records with the named text columns, wherever each file has them; null where it does not."""
@@ -128,11 +153,11 @@ class CsvFiles:
             .withColumn("starts_before", before("starts"))
         )
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        """The `record` texts of whole files, the header being `record_no` 0."""
-        blocks = self._blocks.where(~F.col("cut_off")).select("file_name", "block", "quotes_before", "starts_before")
-        lines = self._lines.join(blocks, ["file_name", "block"])
+    def _records(self, in_blocks: Column) -> DataFrame:
+        """The `record` texts in some blocks of whole files, the header being `record_no` 0."""
+        blocks = self._blocks.where(~F.col("cut_off") & in_blocks)
+        carried = blocks.select("file_name", "block", "quotes_before", "starts_before")
+        lines = self._lines.join(carried, ["file_name", "block"])
         lines = lines.withColumn("quotes_so_far", F.col("quotes_before") + self._sum_in_block(F.col("quotes")))
         continues = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
         starts = (F.col("filled") & ~continues).cast("int")
@@ -142,6 +167,7 @@ class CsvFiles:
         # Most records are one line and need no second shuffle. The others gather only the lines of one record.
         is_whole = ~continues & (F.col("quotes") % 2 == 0)
         single = pieces.where(is_whole).select("file_name", "record_no", F.col("line").alias("record"))
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-        joined = F.array_join(in_order["line"], "\n").alias("record")
-        return materialize(single.union(pieces.where(~is_whole).groupBy("file_name", "record_no").agg(joined)))
+        piece = F.when(F.col("quotes_so_far") % 2 == 1, F.concat("line", "line_end")).otherwise(F.col("line"))
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", piece.alias("piece"))))
+        joined = F.array_join(in_order["piece"], "").alias("record")
+        return single.union(pieces.where(~is_whole).groupBy("file_name", "record_no").agg(joined))
