@@ -75,7 +75,7 @@ class EmbeddingDedup:
     threshold: float = 0.93
     miss_chance: float = 1e-9
     seed: int = 0
-    tile_size: int = 1024
+    tile_size: int = 2048
     region_size: int = 4096
 
     def __post_init__(self):
