@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparing import assert_matches_definition
 from tests.llm.made_up import with_clashing_columns, write_table
-from ticketlake.llm.embeddings import EmbeddingDedup, binary_codes, estimate_cosines, rotation
+from ticketlake.llm.embeddings import EmbeddingDedup, binary_codes, estimate_cosines, rotation, sketched_units, sketches
 from ticketlake.llm.queries import embedding_duplicates
 from ticketlake.llm.tables import read_table
 
@@ -47,6 +47,35 @@ def test_bands_and_small_tiles_find_each_link_exactly_once(spark, vectors_dir):
     assert_matches_definition(classes, "embedding_duplicates", vectors_dir)
 
 
+def test_a_crowd_and_a_chain_that_span_many_strips_among_unrelated_vectors(spark, tmp_path):
+    random = np.random.default_rng(3)
+    centre, chain = random.standard_normal(64), [random.standard_normal(64)]
+    for _ in range(60):
+        chain.append(at_cosine(chain[-1], 0.9301, random))
+    crowd = [at_cosine(centre, 0.955, random) for _ in range(1500)]
+    vectors = random.permutation(np.vstack([chain, crowd, random.standard_normal((1500, 64))])).astype(np.float32)
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked, leaders = units @ units.T >= 0.93, np.arange(len(units))
+    while ((lowest := np.where(linked, leaders, len(units)).min(axis=1)) < leaders).any():
+        leaders = lowest
+
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    table = read_table(spark, write_table(tmp_path, "embeddings", rows, EMBEDDINGS), "embeddings")
+    found = sorted(EmbeddingDedup(tile_size=1200).classes(table).collect())
+    assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+    assert [row.component_id for row in found] == leaders.tolist()
+
+
+@pytest.mark.parametrize("dimensions", [1, 2, 64, 300])
+def test_a_sketch_is_no_further_from_its_vector_than_it_says(dimensions):
+    vectors = np.random.default_rng(4).standard_normal((200, dimensions))
+    rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation(dimensions, 0)
+    packed, blur = sketches(rotated)
+    assert 2 * packed.nbytes == rotated.size
+    assert (np.linalg.norm(sketched_units(packed) - rotated, axis=1) <= blur.astype(np.float32)).all()
+    assert blur.max() < 0.2
+
+
 def test_estimates_are_unbiased_and_the_bound_holds_as_often_as_it_says():
     random = np.random.default_rng(1)
     first = np.eye(64)[0]

@@ -5,6 +5,10 @@ cosine between the vector and its code. The inner product of a code with another
 factor, is an unbiased estimate of the two vectors' cosine, and its error has a known tail. Only pairs whose confidence
 bound reaches the threshold are recomputed in double precision, so no link is ever false.
 
+The search runs twice. In the first pass a sketch of four bits per coordinate stands in for each vector, and all bounds
+are widened by its stored distance from that vector, which loses no link. Only the vectors that may have a partner are
+shuffled whole, for the second.
+
 Estimating all pairs of a label is quadratic. A label with very many distinct vectors is therefore first divided by
 random hyperplanes, in as many independent bands as it takes to keep the chance of parting a linked pair in all of
 them as small as the chance that the confidence bound fails.
@@ -14,22 +18,27 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ticketlake.llm.tiles import spanning_stars, tile_pairs, with_class_leader
-from ticketlake.llm.workers import prepare_workers, slices
+from ticketlake.llm.tiles import spanning_stars, strip_pairs, tile_groups, with_class_leader
+from ticketlake.llm.workers import offsets_and_bytes, prepare_workers, slices
 from ticketlake.operators.joins import join_summary
 from ticketlake.sources.scratch import materialize, releases_steps
 
-_CODED = "node string, block string, vector {}, copies long, planes int, code binary, factor double, sides array<long>"
+_CODED = (
+    "node binary, block string, vector {}, copies long, planes int, "
+    "code binary, factor float, sketch binary, blur float, sides array<long>"
+)
+_REGION = ("block", "length", "planes", "band", "side")
 
-# Candidates are recomputed in runs of about this many vector components.
-_RUN_VALUES = 1 << 20
+# Long vectors make smaller tiles, so that none has many more components than this.
+_TILE_VALUES = 1 << 21
 
 
 @lru_cache(maxsize=4)
@@ -52,6 +61,32 @@ def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray
     return corrected.astype(np.float32) @ rotated.astype(np.float32).T
 
 
+def sketches(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rotated unit vectors in four bits per coordinate, and a bound on each one's distance from its sketch."""
+    step = np.abs(rotated).max(axis=1, keepdims=True) / 8
+    levels = np.clip(np.floor(rotated / step) + 8, 0, 15).astype(np.uint8)
+    packed = levels[:, 0::2] << 4 | levels[:, 1::2]
+    return packed, np.linalg.norm(sketched_units(packed) - rotated, axis=1) + 1e-6
+
+
+def sketched_units(packed: np.ndarray) -> np.ndarray:
+    """The unit vectors that sketches stand for."""
+    levels = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(packed), -1) - 7.5
+    return levels / np.linalg.norm(levels, axis=1, keepdims=True)
+
+
+class _Points(NamedTuple):
+    """What a pass knows of a group's vectors: `units` at most `blur` away from them, also in the codes' rotation."""
+
+    units: np.ndarray
+    rotated: np.ndarray
+    blur: np.ndarray
+
+
+def _byte_rows(values: pa.ChunkedArray) -> np.ndarray:
+    return offsets_and_bytes(values.combine_chunks().cast(pa.large_binary()))[1].reshape(len(values), -1)
+
+
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of length 1. Scaling by the largest component first rules out overflow."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -68,15 +103,16 @@ def _comparable(vector: Column) -> Column:
 class EmbeddingDedup:
     """Vectors of equal label and length are linked if their cosine is at least `threshold`.
 
-    `miss_chance` bounds the probability that the confidence bound loses a given link, and likewise that the bands
-    do. `tile_size` and `region_size` are the numbers of distinct vectors aimed at in a tile and in one side of a band.
+    `miss_chance` bounds the probability that the confidence bound loses a given link in one of the two passes, and
+    likewise that the bands do. `tile_size` and `region_size` are the numbers of distinct vectors aimed at in a tile
+    and in one side of a band.
     """
 
     threshold: float = 0.93
     miss_chance: float = 1e-9
     seed: int = 0
-    tile_size: int = 2048
-    region_size: int = 4096
+    tile_size: int = 16384
+    region_size: int = 8192
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_chance < 1):
@@ -93,7 +129,8 @@ class EmbeddingDedup:
         """
         vector = F.col("embedding")
         # Copies of a vector are one node, named by 128 bits of hash.
-        name = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), "label", vector)) for half in range(2)))
+        halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "label", vector)), 16, "0") for half in range(2))
+        name = F.unhex(F.concat(*halves))
         rows = vectors.select(
             "vec_id",
             F.when(_comparable(vector), name).alias("node"),
@@ -136,17 +173,23 @@ class EmbeddingDedup:
     def _links(self, nodes: DataFrame) -> DataFrame:
         """Per pair of tiles and linked node `a`: a node `b` of its class, and the rows it is linked to there."""
         prepare_workers(nodes.sparkSession)
+        sketched = self._meetings(nodes, "sketch", "blur")
+        # Spark counts the `self` of a bound method as a parameter, and would pass it the group's key.
+        suspects = materialize(sketched.applyInArrow(lambda group: self._screen(group), "node binary").distinct())
+        whole = self._meetings(materialize(nodes.join(suspects, "node", "semi")), "vector", "copies")
+        return whole.applyInArrow(lambda group: self._count_links(group), "a binary, b binary, partners long")
+
+    def _meetings(self, nodes: DataFrame, *carried: str) -> GroupedData:
+        """The nodes' codes with the `carried` columns, in one group for each pair of tiles that needs comparing."""
         halvings = F.ceil(F.log2(F.greatest(F.count("*") / self.region_size, F.lit(1.0)))).cast("int")
         worthwhile = F.lit([planes if 2**planes > self._bands(planes) else 0 for planes in range(48)])
-        blocks = nodes.groupBy("block").agg(F.get(worthwhile, halvings).alias("planes"))
+        blocks = materialize(nodes.groupBy("block").agg(F.get(worthwhile, halvings).alias("planes")))
         plain = join_summary(nodes, blocks, ["block"]).select("node", "block", "vector", "copies", "planes")
-        coded = materialize(plain.mapInArrow(self._encode, _CODED.format(dict(nodes.dtypes)["vector"])))
-        items = coded.select("*", F.posexplode("sides").alias("band", "side")).select(
-            F.struct("block", "planes", "band", "side").alias("region"),
-            F.lit(0).alias("level"),
-            F.struct("node", "copies", "code", "factor", "vector").alias("member"),
-        )
-        return tile_pairs(items, self.tile_size).mapInArrow(self._compare, "a string, b string, partners long")
+        coded = plain.mapInArrow(self._encode, _CODED.format(dict(nodes.dtypes)["vector"]))
+        columns = ["node", "block", "length", "planes", "code", "factor", *carried]
+        stored = materialize(coded.withColumn("length", F.size("vector")).select(*columns, "sides"))
+        items = stored.select(*columns, F.posexplode("sides").alias("band", "side"))
+        return tile_groups(items, _REGION, "node", F.least(F.lit(self.tile_size), _TILE_VALUES / F.col("length")))
 
     def _bands(self, planes: int) -> int:
         together = (1 - math.acos(self.threshold) / math.pi) ** planes
@@ -163,48 +206,60 @@ class EmbeddingDedup:
             for dimensions, planes in np.unique(shapes, axis=0).tolist():
                 alike = batch.filter((shapes == (dimensions, planes)).all(axis=1))
                 units = _unit_rows(alike["vector"])
-                codes, factors = binary_codes(units @ rotation(dimensions, self.seed))
+                rotated = units @ rotation(dimensions, self.seed)
+                (codes, factors), (packed, blur) = binary_codes(rotated), sketches(rotated)
                 sides = np.column_stack([self._sides(units, planes, band) for band in range(self._bands(planes))])
-                added = {"code": [code.tobytes() for code in codes], "factor": factors, "sides": list(sides)}
+                added = {
+                    "code": list(map(bytes, codes)),
+                    "factor": factors.astype(np.float32),
+                    "sketch": list(map(bytes, packed)),
+                    "blur": blur.astype(np.float32),
+                    "sides": list(sides),
+                }
                 yield pa.record_batch(dict(zip(alike.column_names, alike.columns)) | added)
 
-    def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for region, left, right, diagonal in zip(*batch.columns):
-                a, b = self._linked_places(left.values, right.values, region.as_py(), diagonal.as_py())
-                if not len(a):
-                    continue
-                members = left.values
-                if not diagonal.as_py():
-                    members, b = pa.concat_arrays([left.values, right.values]), b + len(left)
-                copies = members.field("copies").to_numpy()
-                partners = np.bincount(a, copies[b], len(members)) + np.bincount(b, copies[a], len(members))
-                linked, roots = spanning_stars(a, b)
-                names = members.field("node")
-                yield pa.record_batch(
-                    {"a": names.take(linked), "b": names.take(roots), "partners": partners[linked].astype(np.int64)}
-                )
-
-    def _linked_places(
-        self, left: pa.StructArray, right: pa.StructArray, region: dict, diagonal: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places in two tiles of the linked pairs that meet here for the first time."""
-        units, others = _unit_rows(left.field("vector")), _unit_rows(right.field("vector"))
-        rotated = others @ rotation(others.shape[1], self.seed)
-        codes = np.frombuffer(b"".join(left.field("code").to_pylist()), np.uint8).reshape(len(left), -1)
-        factors = left.field("factor").to_numpy()
-        lowest = self.lowest_estimates(factors, rotated.shape[1])
-        a, b = np.divmod(np.flatnonzero(estimate_cosines(codes, factors, rotated) >= lowest[:, None]), len(right))
-        if diagonal:
-            a, b = a[a < b], b[a < b]
-        for band in range(region["band"]):
-            if len(a):
-                parted = self._sides(units, region["planes"], band)[a] != self._sides(others, region["planes"], band)[b]
-                a, b = a[parted], b[parted]
-
-        linked = np.zeros(len(a), bool)
-        step = max(1, _RUN_VALUES // units.shape[1])
-        for start in range(0, len(a), step):
-            run = slice(start, start + step)
-            linked[run] = np.einsum("ij,ij->i", units[a[run]], others[b[run]]) >= self.threshold
-        return a[linked], b[linked]
+    def _screen(self, group: pa.Table) -> pa.Table:
+        """The nodes of a group that may be linked in it, as far as their sketches tell."""
+        units = sketched_units(_byte_rows(group["sketch"]))
+        suspect = np.zeros(len(group), bool)
+        for rows, columns, close in self._close(group, _Points(units, units, group["blur"].to_numpy())):
+            suspect[rows[close.any(axis=1)]] = suspect[columns[close.any(axis=0)]] = True
+        return group.select(["node"]).filter(suspect)
+
+    def _count_links(self, group: pa.Table) -> pa.Table:
+        """The rows of `_links` for one group. A pair counts only in the first band that brings it together."""
+        units, copies = _unit_rows(group["vector"].combine_chunks()), group["copies"].to_numpy()
+        points = _Points(units, units @ rotation(units.shape[1], self.seed), np.zeros(len(group)))
+        earlier = [self._sides(units, group["planes"][0].as_py(), band) for band in range(group["band"][0].as_py())]
+        partners, root = np.zeros(len(group), np.int64), np.arange(len(group))
+        for rows, columns, linked in self._close(group, points):
+            for sides in earlier:
+                if linked.any():
+                    linked &= sides[rows, None] != sides[columns]
+            partners[rows] += linked @ copies[columns]
+            partners[columns] += copies[rows] @ linked
+            a, b = np.nonzero(linked & (root[rows, None] != root[columns]))
+            merged, into = spanning_stars(root[rows[a]], root[columns[b]])
+            root[merged] = into
+            root = root[root]
+        return pa.table({"a": group["node"], "b": group["node"].take(root), "partners": partners}).filter(partners > 0)
+
+    def _close(self, group: pa.Table, points: _Points) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strip by strip, the rows and columns that the estimates leave in doubt, and which of their pairs are close.
+
+        Close means that the recomputed cosine reaches the threshold, less what the blur of both can account for.
+        """
+        codes, factors = _byte_rows(group["code"]), group["factor"].to_numpy()
+        lowest = self.lowest_estimates(factors, points.rotated.shape[1])
+        chord = math.sqrt(2 - 2 * self.threshold)
+        for rows, columns in strip_pairs(group):
+            estimates = estimate_cosines(codes[rows], factors[rows], points.rotated[columns])
+            doubtful = estimates >= (lowest[rows] - points.blur[columns].max() / factors[rows])[:, None]
+            if rows[0] == columns[0]:
+                doubtful = np.triu(doubtful, 1)
+            in_rows, in_columns = doubtful.any(axis=1), doubtful.any(axis=0)
+            if in_rows.any():
+                rows, columns = rows[in_rows], columns[in_columns]
+                blur = points.blur[rows, None] + points.blur[columns]
+                close = points.units[rows] @ points.units[columns].T >= self.threshold - blur * (chord + blur / 2)
+                yield rows, columns, close & doubtful[in_rows][:, in_columns]

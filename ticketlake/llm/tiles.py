@@ -4,8 +4,12 @@ A task never sees more than two tiles at once, however many items share a region
 item instead of one per pair, however densely the items are linked.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement, product
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ticketlake.operators.components import connected_components, with_component
@@ -14,6 +18,9 @@ from ticketlake.sources.scratch import materialize
 
 _CELL = ["region", "level"]
 
+# A matrix over all pairs of two strips takes a few megabytes.
+_STRIP_ROWS = 512
+
 
 def tile_pairs(items: DataFrame, tile_size: int, reach: int = 0) -> DataFrame:
     """Deal distinct items (`region`, `level`, `member`) into tiles, and pair the tiles that need comparing.
@@ -49,6 +56,37 @@ def _address(level: str, tile: str) -> Column:
     return F.struct(F.col(level).alias("level"), F.col(tile).alias("tile"))
 
 
+def tile_groups(items: DataFrame, region: Sequence[str], key: str, tile_size: Column) -> GroupedData:
+    """Deal each region's items into tiles by their `key`, and make a group of every tile and of every two.
+
+    This suits items too wide to gather into rows as `tile_pairs` does: an item is shuffled once for each tile of its
+    region, and not at all if it is alone there. `tile_size` may depend on the `region` columns. The groups have the
+    added columns `tile`, `first_tile` and `second_tile`.
+    """
+    crowded = items.groupBy(*region).count().where(F.col("count") > 1)
+    cells = materialize(crowded.select(*region, F.ceil(F.col("count") / tile_size).alias("tiles")))
+    dealt = join_summary(items, cells, region).withColumn("tile", F.pmod(F.xxhash64(key), "tiles"))
+    visits = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    pair = {"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")}
+    return visits.withColumns(pair).drop("tiles", "other").groupBy(*region, *pair)
+
+
+def strip_pairs(group: pa.Table, strip_rows: int = _STRIP_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of short lists of places in one of the `tile_groups`, which together cover the pairs that it is for.
+
+    Those are the pairs across its two tiles or, if it has just one, within it. Only then does a strip meet itself.
+    """
+
+    def strips(tile: int) -> list[np.ndarray]:
+        places = np.flatnonzero(group["tile"].to_numpy() == tile)
+        return [places[start : start + strip_rows] for start in range(0, len(places), strip_rows)]
+
+    first, second = group["first_tile"][0].as_py(), group["second_tile"][0].as_py()
+    if first == second:
+        return combinations_with_replacement(strips(first), 2)
+    return product(strips(first), strips(second))
+
+
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For links between `a[i]` and `b[i]`, the linked nodes in order and the smallest node that each can reach."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
