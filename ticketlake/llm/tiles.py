@@ -4,6 +4,7 @@ A task never sees more than two tiles at once, however many items share a region
 item instead of one per pair, however densely the items are linked.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement, product
 
@@ -60,11 +61,14 @@ def tile_groups(items: DataFrame, region: Sequence[str], key: str, tile_size: Co
     """Deal each region's items into tiles by their `key`, and make a group of every tile and of every two.
 
     This suits items too wide to gather into rows as `tile_pairs` does: an item is shuffled once for each tile of its
-    region, and not at all if it is alone there. `tile_size` may depend on the `region` columns. The groups have the
-    added columns `tile`, `first_tile` and `second_tile`.
+    region, and not at all if it is alone there. `tile_size` may depend on the `region` columns. Tiles are smaller
+    where a group would otherwise have more than one core's share of all pairs. The groups have the added columns
+    `tile`, `first_tile` and `second_tile`.
     """
-    crowded = items.groupBy(*region).count().where(F.col("count") > 1)
-    cells = materialize(crowded.select(*region, F.ceil(F.col("count") / tile_size).alias("tiles")))
+    crowded = materialize(items.groupBy(*region).count().where(F.col("count") > 1))
+    pairs = crowded.agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
+    fair_size = max(_STRIP_ROWS, math.sqrt(pairs / items.sparkSession.sparkContext.defaultParallelism))
+    cells = crowded.select(*region, F.ceil(F.col("count") / F.least(tile_size, F.lit(fair_size))).alias("tiles"))
     dealt = join_summary(items, cells, region).withColumn("tile", F.pmod(F.xxhash64(key), "tiles"))
     visits = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     pair = {"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")}
