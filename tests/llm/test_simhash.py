@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import frame, odd_documents, passed_through, prose, read_rows, with_clashing_columns, write_table
@@ -55,6 +56,18 @@ def test_neither_small_tiles_nor_regions_lose_a_link(spark, radius, region_size)
     assert classes_of(prints, links) == classes_by_all_pairs(prints, radius)
 
 
+@pytest.mark.parametrize("count, regions", [(10**5, 1), (10**9, 4), (5 * 10**10, 10), (10**13, 20)])
+def test_regions_keep_shrinking_for_huge_corpora_and_never_part_a_link(spark, count, regions):
+    chance = random.Random(1)
+    values = [chance.getrandbits(64) for _ in range(5000)]
+    flipped = [value ^ sum(1 << bit for bit in chance.sample(range(64), 3)) for value in values]
+    rows = [tuple(value - 2**63 for value in row) for row in zip(values, flipped, reversed(values))]
+    prints = frame(spark, rows, "own long, linked long, unrelated long")
+    found = prints.select(*(SimHash().regions(F.col(name), count) for name in prints.columns)).collect()
+    assert all(len(set(own)) == regions and set(own) & set(linked) for own, linked, _ in found)
+    assert regions == 1 or sum(bool(set(own) & set(unrelated)) for own, _, unrelated in found) < 10
+
+
 def test_tiles_meet_once_and_only_within_reach(spark):
     items = frame(spark, [(0, number % 6, number) for number in range(120)], "region int, level int, member int")
     met = []

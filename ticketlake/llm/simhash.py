@@ -5,14 +5,16 @@ as their counts do, so tiles whose counts are further apart than the radius are
 spread over the cluster and compared with exclusive-or and bit counts.
 
 That alone saves a constant share of quadratic work. A large set of fingerprints is therefore first divided into
-regions, which are tiled separately and lose no link: of `radius + 1` disjoint groups of bits, linked fingerprints
-agree on at least one.
+regions, which are tiled separately and lose no link: of `radius + k` disjoint groups of bits, linked fingerprints
+agree on at least k (Manku, Jain and Das Sarma, 2007). A larger k makes more regions per fingerprint but smaller ones,
+and is chosen when that means fewer comparisons, from about ten billion fingerprints on.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from functools import reduce
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ from ticketlake.sources.scratch import materialize, releases_steps
 
 BITS = 64
 
+# Regions are keyed by at most this many groups of bits.
+_MOST_AGREEING = 3
+
 # Working arrays hold this many 64-bit values, which keeps them in the processor's cache.
 _STRIP_VALUES = 1 << 16
 
@@ -79,26 +84,34 @@ class SimHash:
         """Edges (`a`, `b`) that connect the distinct fingerprints in the column `node` just as their links do."""
         prepare_workers(prints.sparkSession)
         items = prints.select(
-            F.explode(self._regions(F.col("node"), prints.count())).alias("region"),
+            F.explode(self.regions(F.col("node"), prints.count())).alias("region"),
             F.bit_count("node").alias("level"),
             F.col("node").alias("member"),
         )
         return tile_pairs(items, self.tile_size, reach=self.radius).mapInArrow(self._compare, "a long, b long")
 
+    def regions(self, fingerprint: Column, count: int) -> Column:
+        """The regions of one of `count` fingerprints, of which it shares at least one with each that it is linked to.
+
+        There is one for every choice of k groups of bits, with just enough bits to bring it down to `region_size`.
+        """
+        wanted = math.ceil(math.log2(max(count / self.region_size, 1)))
+        widths = {k: min(BITS // (self.radius + k), math.ceil(wanted / k)) for k in range(1, _MOST_AGREEING + 1)}
+        work, k = min((math.comb(self.radius + k, k) / 2 ** (k * width), k) for k, width in widths.items())
+        if work >= 1:
+            return F.array(F.lit(0))
+        size, choices = 2 ** widths[k], list(combinations(range(self.radius + k), k))
+
+        def append(key: Column, group: int) -> Column:
+            return key * size + F.shiftright(fingerprint, group * widths[k]).bitwiseAND(size - 1)
+
+        return F.array(*(reduce(append, groups, F.lit(number).cast("long")) for number, groups in enumerate(choices)))
+
     @releases_steps
     def _leaders(self, prints: DataFrame, rank: Column) -> DataFrame:
         distinct = materialize(prints.groupBy("node").agg(F.min(rank).alias("first")))
         return with_class_leader(distinct, self.links(distinct))
 
-    def _regions(self, fingerprint: Column, count: int) -> Column:
-        """One region per group of bits, with just enough bits to bring regions down to `region_size`."""
-        groups = self.radius + 1
-        width = min(BITS // groups, math.ceil(math.log2(max(count / self.region_size, 1))))
-        if 2**width <= groups:
-            return F.array(F.lit(0))
-        values = (F.shiftright(fingerprint, group * width).bitwiseAND(2**width - 1) for group in range(groups))
-        return F.array(*(value * groups + group for group, value in enumerate(values)))
-
     def _fingerprint(self, docs: DataFrame) -> Column:
         return batch_udf(docs.sparkSession, lambda: self._fingerprint_all, "long")(whole_text())
 
