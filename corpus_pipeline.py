@@ -6,13 +6,17 @@ but the last return the rows that they keep unchanged, with whatever columns the
 through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.llm import bpe, recipe
 from ticketlake.llm.pretokens import tokenizer_path
 from ticketlake.llm.quality_rules import cascade_order, keep_passing, profile_rules
+from ticketlake.llm.stages import publish_stages, run_stages
 from ticketlake.llm.tables import read_table
-from ticketlake.sources.scratch import materialize
+from ticketlake.settings import build_session
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +71,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages, and return what the last one wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish each stage's result as a table. Started again with the same output, it goes on where it stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; take a new one for new data")
+    options = parser.parse_args(arguments)
+    docs = read_table(build_session("corpus-pipeline"), options.data, "documents")
+    for name, rows in publish_stages(docs, STAGES, options.data, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
