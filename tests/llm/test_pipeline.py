@@ -7,7 +7,9 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import frame, junk, odd_documents, passed_through, prose, with_clashing_columns, write_table
 from tests.llm.tokenizing import digests
 from ticketlake.llm import queries
+from ticketlake.llm.cli import main as run_query
 from ticketlake.sources.scratch import materialize
+from ticketlake.sources.tables import Table
 
 CLEAN = [(number, prose(number, 400), "abc"[number % 3]) for number in range(100, 190)]
 JUNK = [(number, junk(number), "a") for number in range(200, 230)]
@@ -43,6 +45,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled_dir):
     assert_same_rows([row[:4] for row in encoded], [(row.doc_id, *digests(row.text)) for row in mixed])
 
 
+def test_the_command_publishes_what_the_function_returns(spark, labelled_dir, tmp_path, capsys):
+    write_table(tmp_path, "documents", CLEAN + JUNK + SHORT + COPIES)
+    corpus_pipeline.main(["--data", labelled_dir, "--output", f"{tmp_path}/out"])
+    assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == ["113", "93", "90", "135", "135"]
+    published = Table(spark, f"{tmp_path}/out/bpe_encoding").read()
+    assert sorted(published.collect()) == sorted(corpus_pipeline.run(spark, labelled_dir).collect())
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tmp_path):
+    folder = write_table(tmp_path, "documents", CLEAN + SHORT)
+    run_query(["quality_rule_verdicts", "--data", folder, "--save", f"{tmp_path}/verdicts"])
+    kept = Table(spark, f"{tmp_path}/verdicts").read().where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in CLEAN]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, labelled_dir, name, stage):
     rows = CLEAN[:20] + JUNK + odd_documents() + [(None, None, None)]
