@@ -1,13 +1,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_definition
-from tests.llm.made_up import with_clashing_columns, write_table
+from tests.llm.made_up import frame, with_clashing_columns, write_table
+from ticketlake.llm.crowds import with_crowd
 from ticketlake.llm.embeddings import EmbeddingDedup, binary_codes, estimate_cosines, rotation, sketched_units, sketches
 from ticketlake.llm.queries import embedding_duplicates
 from ticketlake.llm.tables import read_table
+from ticketlake.llm.tiles import NO_CROWD, strip_pairs, tile_groups
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -47,13 +51,45 @@ def test_bands_and_small_tiles_find_each_link_exactly_once(spark, vectors_dir):
     assert_matches_definition(classes, "embedding_duplicates", vectors_dir)
 
 
-def test_a_crowd_and_a_chain_that_span_many_strips_among_unrelated_vectors(spark, tmp_path):
+@pytest.mark.parametrize("region_size", [10_000, 8])
+def test_crowds_that_touch_each_other_and_their_fringe_equal_brute_force(spark, tmp_path, region_size):
+    random = np.random.default_rng(5)
+    centre = random.standard_normal(64)
+    beside = at_cosine(centre, 0.935, random)
+    clouds = [(centre, 0.999, 120, 0), (beside, 0.99, 90, 0), (centre, 0.932, 25, 0), (centre, 0.999, 60, 1)]
+    drawn = [(at_cosine(at, near, random).tolist(), label) for at, near, size, label in clouds for _ in range(size)]
+    rows = [(number, *row) for number, row in enumerate(drawn + drawn[::10])]
+    folder = write_table(tmp_path, "embeddings", rows, EMBEDDINGS)
+    vectors = read_table(spark, folder, "embeddings")
+
+    crowds = with_crowd(vectors.selectExpr("string(label) AS block", "embedding AS vector"), 0.93, 40)
+    assert crowds.where(crowds.crowd != NO_CROWD).select("crowd").distinct().count() == 3
+    classes = EmbeddingDedup(tile_size=40, region_size=region_size).classes(vectors)
+    assert_matches_definition(classes, "embedding_duplicates", folder)
+
+
+def test_all_items_of_a_region_meet_once_unless_they_share_a_crowd(spark):
+    rows = [(number, number % 2, (NO_CROWD, 4, 9)[number % 3]) for number in range(90)]
+    rows += [(90, 2, NO_CROWD), (91, 3, 4), (92, 3, 4)]
+
+    def meetings(group):
+        item = group["item"].to_numpy()
+        met = {(min(a, b), max(a, b)) for xs, ys in strip_pairs(group, 3) for a in item[xs] for b in item[ys] if a != b}
+        return pa.table({"pair": pa.array(list(met), pa.list_(pa.int64()))})
+
+    items = frame(spark, rows, "item long, region int, crowd int")
+    met = tile_groups(items, ["region"], "item", 4 + F.col("region")).applyInArrow(meetings, "pair array<long>")
+    expected = [[a[0], b[0]] for a in rows for b in rows if a < b and a[1] == b[1] and not a[2] == b[2] != NO_CROWD]
+    assert sorted(row.pair for row in met.collect()) == expected
+
+
+def test_a_cloud_and_a_chain_that_span_many_strips_among_unrelated_vectors(spark, tmp_path):
     random = np.random.default_rng(3)
     centre, chain = random.standard_normal(64), [random.standard_normal(64)]
     for _ in range(60):
         chain.append(at_cosine(chain[-1], 0.9301, random))
-    crowd = [at_cosine(centre, 0.955, random) for _ in range(1500)]
-    vectors = random.permutation(np.vstack([chain, crowd, random.standard_normal((1500, 64))])).astype(np.float32)
+    cloud = [at_cosine(centre, 0.955, random) for _ in range(1500)]
+    vectors = random.permutation(np.vstack([chain, cloud, random.standard_normal((1500, 64))])).astype(np.float32)
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked, leaders = units @ units.T >= 0.93, np.arange(len(units))
     while ((lowest := np.where(linked, leaders, len(units)).min(axis=1)) < leaders).any():

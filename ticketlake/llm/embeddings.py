@@ -11,7 +11,8 @@ shuffled whole, for the second.
 
 Estimating all pairs of a label is quadratic. A label with very many distinct vectors is therefore first divided by
 random hyperplanes, in as many independent bands as it takes to keep the chance of parting a linked pair in all of
-them as small as the chance that the confidence bound fails.
+them as small as the chance that the confidence bound fails. No hyperplane divides a crowd of near copies, so one that
+overflows a tile is linked through its centre and compared only with the vectors outside it.
 """
 
 import math
@@ -26,13 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ticketlake.llm.tiles import spanning_stars, strip_pairs, tile_groups, with_class_leader
+from ticketlake.llm.crowds import crowd_links, unit_rows, with_crowd
+from ticketlake.llm.tiles import NO_CROWD, spanning_stars, strip_pairs, tile_groups, with_class_leader
 from ticketlake.llm.workers import offsets_and_bytes, prepare_workers, slices
 from ticketlake.operators.joins import join_summary
 from ticketlake.sources.scratch import materialize, releases_steps
 
 _CODED = (
-    "node binary, block string, vector {}, copies long, planes int, "
+    "node binary, block string, vector {}, copies long, crowd int, planes int, "
     "code binary, factor float, sketch binary, blur float, sides array<long>"
 )
 _REGION = ("block", "length", "planes", "band", "side")
@@ -87,13 +89,6 @@ def _byte_rows(values: pa.ChunkedArray) -> np.ndarray:
     return offsets_and_bytes(values.combine_chunks().cast(pa.large_binary()))[1].reshape(len(values), -1)
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows of length 1. Scaling by the largest component first rules out overflow."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
 def _comparable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0), F.lit(False))
@@ -171,22 +166,26 @@ class EmbeddingDedup:
         return self.threshold - math.sqrt(1 - self.threshold**2) * spread * coordinate - rounding
 
     def _links(self, nodes: DataFrame) -> DataFrame:
-        """Per pair of tiles and linked node `a`: a node `b` of its class, and the rows it is linked to there."""
+        """Per linked node `a` and crowd or pair of tiles: a node `b` of its class, and its linked rows there."""
         prepare_workers(nodes.sparkSession)
+        nodes = with_crowd(nodes, self.threshold, self.tile_size)
         sketched = self._meetings(nodes, "sketch", "blur")
         # Spark counts the `self` of a bound method as a parameter, and would pass it the group's key.
         suspects = materialize(sketched.applyInArrow(lambda group: self._screen(group), "node binary").distinct())
         whole = self._meetings(materialize(nodes.join(suspects, "node", "semi")), "vector", "copies")
-        return whole.applyInArrow(lambda group: self._count_links(group), "a binary, b binary, partners long")
+        found = whole.applyInArrow(lambda group: self._count_links(group), "a binary, b binary, partners long")
+        return found.unionByName(crowd_links(nodes))
 
     def _meetings(self, nodes: DataFrame, *carried: str) -> GroupedData:
         """The nodes' codes with the `carried` columns, in one group for each pair of tiles that needs comparing."""
-        halvings = F.ceil(F.log2(F.greatest(F.count("*") / self.region_size, F.lit(1.0)))).cast("int")
+        divisible = F.sum("count") - F.max(F.when(F.col("crowd") != NO_CROWD, F.col("count")).otherwise(0))
+        halvings = F.ceil(F.log2(F.greatest(divisible / self.region_size, F.lit(1.0)))).cast("int")
         worthwhile = F.lit([planes if 2**planes > self._bands(planes) else 0 for planes in range(48)])
-        blocks = materialize(nodes.groupBy("block").agg(F.get(worthwhile, halvings).alias("planes")))
-        plain = join_summary(nodes, blocks, ["block"]).select("node", "block", "vector", "copies", "planes")
+        sizes = nodes.groupBy("block", "crowd").count()
+        blocks = materialize(sizes.groupBy("block").agg(F.get(worthwhile, halvings).alias("planes")))
+        plain = join_summary(nodes, blocks, ["block"]).select("node", "block", "vector", "copies", "crowd", "planes")
         coded = plain.mapInArrow(self._encode, _CODED.format(dict(nodes.dtypes)["vector"]))
-        columns = ["node", "block", "length", "planes", "code", "factor", *carried]
+        columns = ["node", "block", "length", "crowd", "planes", "code", "factor", *carried]
         stored = materialize(coded.withColumn("length", F.size("vector")).select(*columns, "sides"))
         items = stored.select(*columns, F.posexplode("sides").alias("band", "side"))
         return tile_groups(items, _REGION, "node", F.least(F.lit(self.tile_size), _TILE_VALUES / F.col("length")))
@@ -205,7 +204,7 @@ class EmbeddingDedup:
             shapes = np.column_stack([pc.list_value_length(batch["vector"]), batch["planes"]])
             for dimensions, planes in np.unique(shapes, axis=0).tolist():
                 alike = batch.filter((shapes == (dimensions, planes)).all(axis=1))
-                units = _unit_rows(alike["vector"])
+                units = unit_rows(alike["vector"])
                 rotated = units @ rotation(dimensions, self.seed)
                 (codes, factors), (packed, blur) = binary_codes(rotated), sketches(rotated)
                 sides = np.column_stack([self._sides(units, planes, band) for band in range(self._bands(planes))])
@@ -228,7 +227,7 @@ class EmbeddingDedup:
 
     def _count_links(self, group: pa.Table) -> pa.Table:
         """The rows of `_links` for one group. A pair counts only in the first band that brings it together."""
-        units, copies = _unit_rows(group["vector"].combine_chunks()), group["copies"].to_numpy()
+        units, copies = unit_rows(group["vector"].combine_chunks()), group["copies"].to_numpy()
         points = _Points(units, units @ rotation(units.shape[1], self.seed), np.zeros(len(group)))
         earlier = [self._sides(units, group["planes"][0].as_py(), band) for band in range(group["band"][0].as_py())]
         partners, root = np.zeros(len(group), np.int64), np.arange(len(group))

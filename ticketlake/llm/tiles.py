@@ -10,13 +10,15 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ticketlake.operators.components import connected_components, with_component
 from ticketlake.operators.joins import join_summary
 from ticketlake.sources.scratch import materialize
 
+NO_CROWD = -1
+
 _CELL = ["region", "level"]
 
 # A matrix over all pairs of two strips takes a few megabytes.
@@ -62,17 +64,32 @@ def tile_groups(items: DataFrame, region: Sequence[str], key: str, tile_size: Co
 
     This suits items too wide to gather into rows as `tile_pairs` does: an item is shuffled once for each tile of its
     region, and not at all if it is alone there. `tile_size` may depend on the `region` columns. Tiles are smaller
-    where a group would otherwise have more than one core's share of all pairs. The groups have the added columns
-    `tile`, `first_tile` and `second_tile`.
+    where a group would otherwise have more than one core's share of all pairs. The items of a `crowd` other than
+    `NO_CROWD` get tiles of their own, which meet all other tiles but neither each other nor themselves. The groups
+    have the added columns `tile`, `first_tile` and `second_tile`.
     """
-    crowded = materialize(items.groupBy(*region).count().where(F.col("count") > 1))
-    pairs = crowded.agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
+    cell, count, in_crowd = [*region, "crowd"], F.col("count"), F.col("crowd") != NO_CROWD
+    whole = Window.partitionBy(*region)
+    partners = F.sum(count).over(whole) - F.when(in_crowd, count).otherwise(1)
+    counted = items.groupBy(*cell).count().withColumn("pairs", count / 2 * partners)
+    busy = materialize(counted.where(F.col("pairs") > 0))
+    pairs = busy.agg(F.sum("pairs")).first()[0] or 0
     fair_size = max(_STRIP_ROWS, math.sqrt(pairs / items.sparkSession.sparkContext.defaultParallelism))
-    cells = crowded.select(*region, F.ceil(F.col("count") / F.least(tile_size, F.lit(fair_size))).alias("tiles"))
-    dealt = join_summary(items, cells, region).withColumn("tile", F.pmod(F.xxhash64(key), "tiles"))
-    visits = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    pair = {"first_tile": F.least("tile", "other"), "second_tile": F.greatest("tile", "other")}
-    return visits.withColumns(pair).drop("tiles", "other").groupBy(*region, *pair)
+
+    tiles = F.ceil(count / F.least(tile_size, F.lit(fair_size)))
+    skipped = F.when(in_crowd, tiles).otherwise(0)
+    layout = {
+        "tiles": tiles,
+        "offset": F.sum(tiles).over(whole.orderBy("crowd")) - tiles,
+        "skipped": skipped,
+        "visits": F.sum(tiles).over(whole) - skipped,
+    }
+    dealt = join_summary(items, materialize(busy.withColumns(layout).select(*cell, *layout)), cell)
+    visits = dealt.withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)))
+    own = F.col("offset") + F.pmod(F.xxhash64(key), "tiles")
+    other = F.col("visit") + F.when(F.col("visit") >= F.col("offset"), F.col("skipped")).otherwise(0)
+    pair = [F.least(own, other).alias("first_tile"), F.greatest(own, other).alias("second_tile")]
+    return visits.select(*items.columns, own.alias("tile"), *pair).groupBy(*region, "first_tile", "second_tile")
 
 
 def strip_pairs(group: pa.Table, strip_rows: int = _STRIP_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
