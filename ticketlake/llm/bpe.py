@@ -27,6 +27,9 @@ from ticketlake.llm.workers import PerWorker, as_bytes, batch_udf, binary_array,
 
 _COMPATIBILITY_ENTRIES = 1 << 16
 
+# A byte of text may become an id of this many bytes.
+_ID_BYTES = 4
+
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others in order from U+0100.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SYMBOL = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
@@ -160,7 +163,7 @@ def _apply(rows: DataFrame, tokenizer: str, method: Callable, values: Column, re
     vocabulary = Vocabulary.load(tokenizer)
     _byte_level_settings(vocabulary)
     kernel = PerWorker(lambda: partial(method, Codec(vocabulary)))
-    return batch_udf(rows.sparkSession, kernel.get, returns)(values)
+    return batch_udf(rows.sparkSession, kernel.get, returns, growth=_ID_BYTES)(values)
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running this package's Python code in the executors' workers, on Arrow batches of bounded size."""
 
+import gc
 import io
 import uuid
 import weakref
@@ -68,25 +69,33 @@ class PerWorker:
     def get(self):
         if self._key not in _worker_state:
             _worker_state.clear()
+            # Caches refer back to their owners, so the former value would otherwise outlive the building of this one.
+            gc.collect()
             _worker_state[self._key] = self._build()
         return _worker_state[self._key]
 
 
-def slices(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """The same rows in order, in slices that hold at most `SLICE_BYTES` or a single row."""
+def slices(batches: Iterable[Batch], most_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
+    """The same rows in order, in slices that hold at most `most_bytes` or a single row."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            yield from slices([batch.slice(0, len(batch) // 2), batch.slice(len(batch) // 2)])
+        if len(batch) > 1 and batch.nbytes > most_bytes:
+            yield from slices([batch.slice(0, len(batch) // 2), batch.slice(len(batch) // 2)], most_bytes)
         elif len(batch):
             yield batch
 
 
-def batch_udf(spark: SparkSession, get_kernel: Callable[[], Kernel], returns: str) -> Callable[[Column], Column]:
-    """A column function whose tasks each get a kernel once and apply it to their values slice by slice."""
+def batch_udf(
+    spark: SparkSession, get_kernel: Callable[[], Kernel], returns: str, growth: int = 1
+) -> Callable[[Column], Column]:
+    """A column function whose tasks each get a kernel once and apply it to their values slice by slice.
+
+    If results take about `growth` times the bytes of the values, slices are that much smaller.
+    """
     prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(get_kernel(), slices(batches))
+        yield from map(get_kernel(), slices(batches, SLICE_BYTES // growth))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 
