@@ -3,9 +3,17 @@ import zlib
 import numpy as np
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.llm.made_up import frame, junk, odd_documents, passed_through, prose, read_rows, with_clashing_columns
 from ticketlake.llm import recipe
-from ticketlake.llm.quality_ranker import FEATURES, Ranker, fit_preferences, text_features, train_classifier
+from ticketlake.llm.quality_ranker import (
+    FEATURES,
+    Ranker,
+    fit_preferences,
+    rank_corpus,
+    text_features,
+    train_classifier,
+)
 from ticketlake.llm.queries import quality_scores
 
 LABELS = "doc_id long, quality int"
@@ -69,3 +77,13 @@ def test_without_a_pair_all_documents_tie_and_stay(spark):
     docs = frame(spark, DOCS[:8])
     scored = train_classifier(docs, frame(spark, [(100, 0)], LABELS)).score(docs)
     assert [row.predicted for row in scored.select("score", "predicted").distinct().collect()] == [1]
+
+
+def test_stored_strengths_judge_alike_without_describing_the_texts_again(spark, capsys):
+    docs = with_clashing_columns(frame(spark, DOCS + odd_documents()), "score", "_strength")
+    ranked = rank_corpus(docs, frame(spark, TRUTH, LABELS))
+    assert ranked.kept().columns == docs.columns
+    for stored, judge in ((ranked.scores(), ranked.classifier.score), (ranked.kept(), ranked.classifier.keep)):
+        assert_same_rows(stored.collect(), judge(docs).collect())
+        stored.explain()
+        assert "Python" not in capsys.readouterr().out

@@ -9,6 +9,7 @@ documents, read from a histogram of fixed size.
 import math
 import string
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.columns import bounded_sample, whole_text
+from ticketlake.llm.columns import bounded_sample, spare_name, whole_text
 from ticketlake.llm.workers import as_bytes, batch_udf
+from ticketlake.sources.scratch import materialize
 
 # Kinds of characters whose shares of a text are features.
 _CHARACTER_KINDS = {
@@ -141,10 +143,10 @@ class StrengthQuantiles:
     gaps: np.ndarray
 
     @classmethod
-    def of(cls, docs: DataFrame, ranker: Ranker) -> "StrengthQuantiles":
-        """Count all documents by strength. The number of bins does not depend on the number of documents."""
-        width = (ranker.span() or 1.0) / _HISTOGRAM_BINS
-        binned = docs.select(F.floor(ranker.strength(docs.sparkSession) / width).alias("bin"))
+    def of(cls, docs: DataFrame, strength: Column, span: float) -> "StrengthQuantiles":
+        """Count all documents by a `strength` that varies by `span` at most, in a fixed number of bins."""
+        width = (span or 1.0) / _HISTOGRAM_BINS
+        binned = docs.select(F.floor(strength / width).alias("bin"))
         bins, counts = np.array(sorted(binned.groupBy("bin").count().collect()) or [(0, 1)]).T
         centres = (bins + 0.5) * width
         cuts = np.concatenate([[centres[0] - width - 1], (centres[:-1] + centres[1:]) / 2, [centres[-1] + width + 1]])
@@ -176,33 +178,71 @@ class QualityClassifier:
         Only the text counts, so equal texts score alike and a null text like an empty one. Columns named like the
         results are replaced.
         """
-        odds_against = F.exp(self.cut - self.ranker.strength(docs.sparkSession)) * (1 / self.threshold - 1)
-        scored = docs.withColumn("score", 1 / (1 + odds_against))
-        return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
+        return self._rank(docs).scores()
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that reach the cut, unchanged."""
-        return docs.where(self.ranker.strength(docs.sparkSession) >= self.cut)
+        return self._rank(docs).kept()
 
+    def _rank(self, docs: DataFrame) -> "RankedCorpus":
+        name = spare_name(docs, "strength")
+        return RankedCorpus(self, docs.withColumn(name, self.ranker.strength(docs.sparkSession)), name)
 
-def train_classifier(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = 20_000, seed: int = 0
-) -> QualityClassifier:
-    """Learn from `labels` (`doc_id`, `quality` 0 or 1), and cut at the `reject_share` quantile of all `docs`.
+
+@dataclass(frozen=True)
+class RankedCorpus:
+    """A classifier, and `rows` that carry the strength it gives them in the working column `strength`."""
+
+    classifier: QualityClassifier
+    rows: DataFrame
+    strength: str
+
+    def scores(self) -> DataFrame:
+        """The rows with `score` and `predicted`, as `QualityClassifier.score` describes them."""
+        threshold = self.classifier.threshold
+        odds_against = F.exp(self.classifier.cut - F.col(self.strength)) * (1 / threshold - 1)
+        scored = self.rows.withColumn("score", 1 / (1 + odds_against)).drop(self.strength)
+        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+    def kept(self) -> DataFrame:
+        """The rows that reach the cut, unchanged."""
+        return self.rows.where(F.col(self.strength) >= self.classifier.cut).drop(self.strength)
+
+
+def rank_corpus(
+    docs: DataFrame,
+    labels: DataFrame,
+    carried: Sequence[str] = ("*",),
+    reject_share: float | None = None,
+    max_examples: int = 20_000,
+    seed: int = 0,
+) -> RankedCorpus:
+    """Learn from `labels` (`doc_id`, `quality` 0 or 1), rank all `docs`, and cut at their `reject_share` quantile.
 
     At most `max_examples` labelled documents, chosen by a seeded hash, are drawn into pairs of a good and a bad one.
     Without a `reject_share`, the quantile that agrees best with their labels is taken. Null ids and labels are
     ignored, and a document's labels decide by majority or, when tied, not at all. If no pair can be drawn, all
-    documents tie and all are kept.
+    documents tie and all are kept. An empty table gives no rows.
+
+    Features are the costly part, so the strengths are stored with the `carried` columns and serve both to find the
+    quantile and to judge the rows.
     """
     good, bad = _examples(docs, labels, max_examples, seed)
     random = np.random.default_rng(seed)
     pairs = _PAIRS_PER_EXAMPLE * (len(good) + len(bad)) if len(good) and len(bad) else 0
     ranker = Ranker.fit(random.choice(good, pairs), random.choice(bad, pairs))
-    quantiles = StrengthQuantiles.of(docs, ranker)
+
+    name = spare_name(docs, "strength")
+    rows = materialize(docs.select(*carried, ranker.strength(docs.sparkSession).alias(name)))
+    quantiles = StrengthQuantiles.of(rows, F.col(name), ranker.span())
     if reject_share is None:
         reject_share = quantiles.best_share(ranker.strengths(good), ranker.strengths(bad)) if pairs else 0.0
-    return QualityClassifier(ranker, quantiles.quantile(reject_share))
+    return RankedCorpus(QualityClassifier(ranker, quantiles.quantile(reject_share)), rows, name)
+
+
+def train_classifier(docs: DataFrame, labels: DataFrame, **options) -> QualityClassifier:
+    """Just the classifier of `rank_corpus` with these `options`, to hold later documents to the standard of `docs`."""
+    return rank_corpus(docs, labels, carried=(), **options).classifier
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

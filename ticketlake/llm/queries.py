@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     which is 1 if the score is at least 0.3.
     """
     docs = read_table(spark, sf_dir, "documents")
-    scored = recipe.quality_classifier(docs, read_table(spark, sf_dir, "labels")).score(docs)
+    scored = recipe.ranked_by_quality(docs, read_table(spark, sf_dir, "labels"), ["doc_id"]).scores()
     return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -1,11 +1,13 @@
 """The production settings of the corpus operators, which the ready-made queries and the pipeline share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.embeddings import EmbeddingDedup
 from ticketlake.llm.mixing import Mixer, cyclic_weights
-from ticketlake.llm.quality_ranker import QualityClassifier, train_classifier
+from ticketlake.llm.quality_ranker import QualityClassifier, RankedCorpus, rank_corpus
 from ticketlake.llm.simhash import SimHash
 
 SIMHASH = SimHash(shingle_words=3, radius=3, seed=42)
@@ -31,9 +33,14 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
+def ranked_by_quality(docs: DataFrame, labels: DataFrame, carried: Sequence[str] = ("*",)) -> RankedCorpus:
+    """The documents' `carried` columns, ranked by a classifier trained on the labels that are not held out."""
+    return rank_corpus(docs, labels.where(~is_held_out()), carried)
+
+
 def quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
-    """The classifier for these documents, trained on the labels that are not held out."""
-    return train_classifier(docs, labels.where(~is_held_out()))
+    """Just that classifier, for documents that come later."""
+    return ranked_by_quality(docs, labels, carried=()).classifier
 
 
 def mixer(docs: DataFrame) -> Mixer:
