@@ -36,6 +36,13 @@ CASES = [
         f"<div>{LINKS}</div><div>Bye</div>",
         f"Plain title\n\n{FIRST}\n\n{SECOND}",
     ),
+    (
+        f"<form id='page'><div class='layout sidebar-right'><div>{LINKS}</div><article class='category-social'>"
+        f"<header><h1>Title</h1></header><p>{FIRST}<p class='ad'>Buy<p>{SECOND}</article>"
+        f"<div class='related'><article><h1>Teaser</h1><p>{OTHER}</article></div></div></form>",
+        f"Title\n\n{FIRST}\n\n{SECOND}",
+    ),
+    (f"<aside><article><h1>Teaser</h1><p>{OTHER}</article></aside><article><p>{FIRST}</article>", FIRST),
     (f"<p>left one</p>{'<div></div>' * 9}<p>right one</p>", "left one"),
     (f"<article><p><b>{'<p><b>'.join(LONG)}", "\n\n".join(LONG)),
 ]
@@ -73,3 +80,11 @@ def test_labels_teach_a_layout_that_the_priors_get_wrong(spark):
     unseen = frame(spark, list(map(page, range(50, 55))), "html string, content string")
     assert Extractor().with_text(unseen).where("text = content").count() == 0
     assert Extractor.fit(labelled).with_text(unseen).where("text = content").count() == 5
+
+
+def test_rare_labelled_pages_fill_the_sample_and_copies_count_once(spark):
+    marked = [(f"<article><p>word{number}</p></article>",) for number in range(120)]
+    unmarked = [(f"<div>word{number}</div>",) for number in range(4000)]
+    labelled = label_by_markup(frame(spark, marked + unmarked + marked[:1] * 2000, "html string"))
+    assert 20 <= Extractor.fit(labelled, sample_size=40).counts["in p"][0] <= 80
+    assert Extractor.fit(labelled, sample_size=500).counts["in p"] == (120, 0)

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.columns import bounded_sample, whole_text
+from ticketlake.llm.columns import whole_text
 from ticketlake.llm.html_tokens import BESIDE, BLOCK_BREAK, FURNITURE, MARKED, UNMARKED, PageTokenizer
 from ticketlake.llm.workers import Kernel, batch_udf, prepare_workers, slices
+from ticketlake.sources.scratch import materialize, temporary_scratch
 
 # Tags that structure or style running text, and tags that lay a page out.
 _TEXT_TAGS = (
@@ -70,16 +71,17 @@ class Extractor:
     def fit(cls, labelled: DataFrame, sample_size: int = 2000) -> "Extractor":
         """Count the features of pages (`html`, `content`), where `content` is the part of the html that is wanted.
 
-        About `sample_size` pages are used, and never more than twice as many. A page whose content is null, empty or
-        not part of its html teaches nothing, and without any page the prior weights hold.
+        About `sample_size` pages with content are used, however rare they are, and never more than twice as many.
+        Copies count once. A page whose content is null, empty or not part of its html teaches nothing, and without any
+        page the prior weights hold.
         """
-        prepare_workers(labelled.sparkSession)
-        tasks = labelled.sparkSession.sparkContext.defaultParallelism
-        sample = bounded_sample(labelled.select("html", "content"), sample_size).repartition(tasks)
-        texts = sample.select(*(whole_text(name).alias(name) for name in sample.columns))
-        counted = texts.mapInArrow(_count_features, "feature string, inside long, outside long")
-        totals = counted.groupBy("feature").agg(F.sum("inside"), F.sum("outside"))
-        return cls({feature: (inside, outside) for feature, inside, outside in totals.collect()})
+        spark = labelled.sparkSession
+        prepare_workers(spark)
+        with temporary_scratch(spark):
+            sample = _examples(labelled, sample_size).repartition(spark.sparkContext.defaultParallelism)
+            counted = sample.mapInArrow(_count_features, "feature string, inside long, outside long")
+            totals = counted.groupBy("feature").agg(F.sum("inside"), F.sum("outside"))
+            return cls({feature: (inside, outside) for feature, inside, outside in totals.collect()})
 
     def weight(self, feature: str) -> float:
         """The log-odds that a token with this feature is content."""
@@ -119,11 +121,27 @@ class Extractor:
         return lambda pages: pa.array(map(main_text, pages.to_pylist()), pa.string())
 
 
+def _examples(labelled: DataFrame, size: int) -> DataFrame:
+    """About `size` distinct pages that have content, from a draw that is widened until it holds enough or all.
+
+    Pages are drawn by the hash of their html alone, so a derived `content` is computed only for those drawn.
+    """
+    total, drawn = max(labelled.count(), 1), size
+    while True:
+        pages = labelled.where(F.pmod(F.xxhash64("html"), F.lit(total)) < drawn)
+        texts = pages.select(*(whole_text(name).alias(name) for name in ("html", "content")))
+        examples = materialize(texts.where(F.col("content") != "").distinct().limit(2 * size))
+        found = examples.count()
+        if 2 * found >= size or drawn >= total:
+            return examples
+        drawn = min(total, drawn * max(2, size // (found + 1)))
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = Counter(), Counter()
     for batch in slices(batches):
         for html, content in zip(batch["html"].to_pylist(), batch["content"].to_pylist()):
-            if not content or content not in html:
+            if content not in html:
                 continue
             tokenizer, ends = PageTokenizer(), []
             for part in html.partition(content):

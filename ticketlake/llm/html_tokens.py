@@ -20,6 +20,7 @@ _NOT_SHOWN = frozenset(
     "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside button dialog footer form header label menu nav".split())
+_NEVER_AROUND_CONTENT = ("aside", "dialog", "footer", "menu", "nav")
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words in a class, id or role that announce furniture, and those that say that an element only has some.
@@ -70,6 +71,7 @@ class PageTokenizer(HTMLParser):
         self.tokens: list[Token] = []
         self._open = [_Element("", "body", UNMARKED)]
         self._open_names = Counter()
+        self._content_began = False
 
     def feed(self, data: str) -> None:
         # The standard parser raises on a number of thousands of digits and, in some versions, on an unknown `<![`.
@@ -87,6 +89,8 @@ class PageTokenizer(HTMLParser):
             self._close("p")
         if self._open[-1].block in _ENDED_BY_SIBLING.get(tag, ()):
             self._close(self._open[-1].block)
+        if tag == "h1" and self._open[-1].where == FURNITURE and self._open_names["article"]:
+            self._unwrap_article()
         around = self._open[-1]
         element = _Element(tag, tag if tag in _BLOCKS else around.block, self._place(tag, dict(attrs), around.where))
         self._add_tag(element)
@@ -105,6 +109,20 @@ class PageTokenizer(HTMLParser):
         if where != _UNSEEN:
             holder = FURNITURE if where == FURNITURE else "a" if self._open_names["a"] else block
             self.tokens.append(Token(f"in {holder}", where, len(data.split()), data))
+            self._content_began |= where == MARKED and not data.isspace()
+
+    def _unwrap_article(self) -> None:
+        """Take an article with a headline for the content if none came before it, and what is around it for layout.
+
+        Some sites put the whole page into a form, or name a wrapper after its neighbour, as in `sidebar-right`.
+        """
+        if self._content_began or any(self._open_names[name] for name in _NEVER_AROUND_CONTENT):
+            return
+        self._content_began, where = True, UNMARKED
+        for depth, element in enumerate(self._open):
+            if element.name == "article" or element.where == MARKED:
+                where = MARKED
+            self._open[depth] = element._replace(where=where)
 
     def _close(self, name: str) -> _Element:
         while True:
