@@ -55,5 +55,8 @@ def look_up(rows: DataFrame, key: Column, lookup: DataFrame, into: str) -> DataF
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """About `size` rows and never more than twice as many, chosen by their hash; all rows if there are no more."""
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1))) < size).limit(2 * size)
+    """About `size` rows and never more than twice as many; all rows if there are no more.
+
+    Each row is drawn on its own, so a large group of copies gets its share of the sample, not all or none of it.
+    """
+    return rows.sample(fraction=size / max(rows.count(), size, 1), seed=0).limit(2 * size)
