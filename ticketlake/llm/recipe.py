@@ -39,7 +39,7 @@ def ranked_by_quality(docs: DataFrame, labels: DataFrame, carried: Sequence[str]
 
 
 def quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
-    """Just that classifier, for documents that come later."""
+    """Just that classifier. Filtering with it describes the texts a second time, but stores no copy of them."""
     return ranked_by_quality(docs, labels, carried=()).classifier
 
 
