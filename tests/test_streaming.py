@@ -1,12 +1,13 @@
 """Streams must end with the same result however their rows arrive, and wherever they are stopped on the way."""
 
+import re
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.made_up import awkward_tables, landed, write_rows, write_tables
 from ticketlake.months import SNAPSHOT
 from ticketlake.plans.lookups import Lookups
@@ -119,6 +120,39 @@ def test_an_alert_is_raised_by_the_clock_withdrawn_late_and_raised_again(spark,
         assert feed(job, [update]).select("ticket_id", "overdue_hours").collect() == alerts
 
 
+def test_the_live_report_follows_a_ticket_through_late_repeated_and_incomplete_updates(spark, tmp_path, feed):
+    def update(number: int, day: int, agency: str | None, status: str | None, ticket: str | None = "1") -> dict:
+        return landed(ticket, None, agency=agency, status=status, update_id=number, pulled_at=datetime(2025, 7, day))
+
+    closing = update(2, 3, "ROAD", "Closed")
+    steps = [
+        ([update(1, 1, "ROAD", "Open")] * 2, [("ROAD", 1, 0)]),
+        ([closing], [("ROAD", 1, 1)]),
+        ([closing, update(3, 9, "PARK", "Open", ticket=None)], [("ROAD", 1, 1)]),
+        ([update(4, 2, "HSNG", "Open")], [("ROAD", 1, 1)]),
+        ([update(7, 5, None, None), update(6, 5, "PARK", "Closed"), update(5, 4, "HSNG", "Open")], [(None, 1, 0)]),
+        ([update(8, 1, "", "Closed", ticket="")], [(None, 1, 0), ("", 1, 1)]),
+        ([update(9, 5, "", "Open")], [("", 2, 1)]),
+    ]
+    for rows, report in steps:
+        result = feed(MonthlyReport(spark, str(tmp_path / "job")), rows)
+        assert_same_rows(result.select("agency", "total_requests", "closed_requests").collect(), report)
+
+
+def test_the_live_report_runs_no_python_and_combines_versions_before_the_shuffle(spark, inputs, tmp_path):
+    rows = [landed("1", update_id=number, pulled_at=datetime(2025, 7, 1)) for number in range(1000)]
+    stream = read_stream(spark, inputs(request_updates=rows).path("request_updates"), UPDATE_SCHEMA)
+    query = MonthlyReport(spark, str(tmp_path)).start(stream)
+    query.awaitTermination()
+
+    plan = query._jsq.explainInternal(False)
+    assert not re.search("Pandas|Python|Arrow", plan)
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(ticket_id.*\n.*Aggregate", plan)
+    assert {state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]} == {1}
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
+
+
 def stored_rows(folder) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet") if file.stat().st_size > 4)
 

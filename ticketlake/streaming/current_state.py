stream_monthly_report: follow ticket versions without Python

Symptom: The live report took 16,596 CPU seconds a GB, 16,048 of them in Python.
Evidence: On 205,491 updates, the applyInPandasWithState stage ran for 214 task seconds, of which the JVM used 4. Spark builds several pandas frames for every ticket in it.
Fix: value_changes chains two streaming aggregations over the same shuffle: one finds a ticket's latest version, the other keeps the last two of those. Spark's guard against such chains is lifted for this stream only. The state has a new layout, so a running report needs a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1598 -> 326 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 7970 -> 576 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 49 -> 8 s, peak JVM execution memory of a task 68 -> 34 MB; with hot keys, at 1 GB of input CPU 1558 -> 348 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -5,17 +5,19 @@ No micro-batch reads what earlier ones stored. Where a job needs a ticket's form
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.functions.measures import is_closed, percent, resolution_hours
 from ticketlake.functions.times import HOUR, elapsed, month_of
 from ticketlake.operators.ranking import best_row_with_totals
 from ticketlake.plans.merging import NEWEST_VERSION
 from ticketlake.plans.reports import DIMENSIONS
+from ticketlake.settings import session_settings
 from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.tables import MicroBatch
 from ticketlake.streaming.job import StreamJob
 from ticketlake.streaming.sinks import ChangeTable, KeyedTable
-from ticketlake.streaming.versions import value_changes
+from ticketlake.streaming.versions import CHAINED_AGGREGATIONS, value_changes
 
 _VERSION = ("ticket_id", "update_id", "pulled_at")
 _SUMMARY = (*_VERSION, "created_date", "closed_date", "agency", "problem", "borough", "status")
@@ -68,6 +70,8 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 class MonthlyReport(StreamJob):
     """Keeps the monthly figures current: a ticket's former version is taken out of its group and the new one put in."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.report = ChangeTable(spark, f"{path}/report", _add_up)
@@ -82,6 +86,10 @@ class MonthlyReport(StreamJob):
     def result(self) -> DataFrame:
         return self.report.read().drop("timed_requests", "total_hours")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with session_settings(self.spark, CHAINED_AGGREGATIONS):
+            return super().start(stream, every)
+
 
 def _last_pull(pulls: DataFrame) -> DataFrame:
     return pulls.agg(F.max("pulled_at").alias("pulled_at"))

@@ -2,44 +2,36 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
 from ticketlake.functions.times import EPOCH, MICROSECOND, elapsed, midnight
 
+# Unless told otherwise, Spark refuses to aggregate the updates of another aggregation, because the second one would see
+# a key anew in every micro-batch that touches it. `value_changes` wants just that.
+CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+
+def _greatest_values(column: str, count: int) -> Column:
+    """Aggregate: the `count` greatest values, repeats included, greatest first. It never holds more than those."""
+    # Spark 4.1 has no public name for this aggregate.
+    return InternalFunction.collect_top_k(F.col(column), count, reverse=False)
+
 
 def value_changes(updates: DataFrame, value: Column) -> DataFrame:
     """Whenever the struct `value` of a ticket's latest version changes: the former with `sign` -1, the new with +1.
 
-    A late or repeated version changes nothing. Each input task passes on only the newest version of a ticket in each of
-    its Arrow batches, so that a ticket with very many updates does not crowd one task.
+    A late or repeated version changes nothing. Each input task passes on only the newest version of a ticket, so that a
+    ticket with very many updates does not crowd one task. The stream must run in update mode, with the settings in
+    `CHAINED_AGGREGATIONS`.
     """
+    pulled = elapsed(midnight(EPOCH), "pulled_at", MICROSECOND).alias("pulled")
+    versions = updates.select("ticket_id", F.struct(pulled, "update_id", value.alias("value")).alias("version"))
 
-    # Both are defined in here so that they are shipped to executors by value, which need not have the package.
-    def thin_out(frames):
-        for frame in frames:
-            yield frame.sort_values(["pulled", "update_id"]).drop_duplicates("ticket_id", keep="last")
-
-    def follow(_, frames, state):
-        import pandas as pd
-
-        former = tuple(state.get) if state.exists else None
-        arrived = (zip(frame.pulled.tolist(), frame.update_id.tolist(), frame.packed.tolist()) for frame in frames)
-        newest = max(map(max, arrived))
-        if former is None:
-            state.update(newest)
-            yield pd.DataFrame({"sign": [1], "packed": [newest[2]]})
-        elif newest > former:
-            state.update(newest)
-            if newest[2] != former[2]:
-                yield pd.DataFrame({"sign": [-1, 1], "packed": [former[2], newest[2]]})
+    # Each micro-batch that touches a ticket gives one row here, with the ticket's latest version so far.
+    latest = versions.groupBy("ticket_id").agg(_greatest_values("version", 1)[0].alias("version"))
+    # That version never goes back, so the two greatest are the one after this micro-batch and the one before it.
+    last_two = latest.groupBy("ticket_id").agg(_greatest_values("version", 2).alias("versions"))
 
-    pulled = elapsed(midnight(EPOCH), "pulled_at", MICROSECOND).alias("pulled")
-    versions = updates.select("ticket_id", pulled, "update_id", F.to_json(value).alias("packed"))
-    changes = (
-        versions.mapInPandas(thin_out, versions.schema)
-        .groupBy("ticket_id")
-        .applyInPandasWithState(
-            follow, "sign long, packed string", versions.drop("ticket_id").schema, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return changes.select("sign", F.from_json("packed", updates.select(value).schema[0].dataType).alias("value"))
+    new, former = (F.get("versions", place)["value"] for place in (0, 1))
+    signed = F.stack(F.lit(2), F.lit(-1), former, F.lit(1), new).alias("sign", "value")
+    return last_two.where(~new.eqNullSafe(former)).select(signed).dropna(subset="value")
