@@ -171,3 +171,39 @@ def test_kept_csv_follows_the_loads_and_rebuilds_the_lake(spark, loader, tmp_pat
 
     rebuild_lake(archive, rebuilt, traced=["created_date"])
     assert_same_rows(rebuilt.read().collect(), loader.lake.read(archive.months()).collect())
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_rebuild_keeps_repeats_and_rows_without_id_and_may_be_empty(spark, inputs, tmp_path, copies):
+    rows = [SOURCE[0], {"created_date": "2025-01-"}, {"unique_key": "", "created_date": "2025-01-"}, {}] * copies
+    archive = RawArchive(spark, str(tmp_path / "raw"))
+    first, second = (open_lake(spark, str(tmp_path / name)) for name in ("first", "second"))
+    Loader(inputs(source_requests=rows).source(), first, SNAPSHOT).backfill(keep_csv_in=archive.path)
+
+    stored = rebuild_lake(archive, second).select("unique_key", "file_month").collect()
+    assert_same_rows(stored, [("november", NOVEMBER), (None, JANUARY), (None, JANUARY)] * copies)
+    assert_same_rows(second.read().collect(), first.read().collect())
+    assert len(second.read().inputFiles()) == len(archive.months())
+
+
+def test_rows_lost_on_the_way_from_kept_csv_stop_a_load_and_a_rebuild(spark, loader, tmp_path, monkeypatch):
+    archive, rebuilt = RawArchive(spark, str(tmp_path / "raw")), open_lake(spark, str(tmp_path / "rebuilt"))
+    loader.backfill_year(2024, overwrite=True, keep_csv_in=archive.path)
+    monkeypatch.setattr(loading, "type_rows", lambda raw: type_rows(raw.where("unique_key != 'day 32'")))
+
+    with pytest.raises(RowCountMismatch, match=r"2024-12 \(served 2, stored 1\)"):
+        loader.backfill_year(2024, overwrite=True, keep_csv_in=archive.path)
+    assert archive.months() == {NOVEMBER: 2, DECEMBER: 1}
+    for row_counts in (None, loader.row_counts):
+        with pytest.raises(RowCountMismatch):
+            rebuild_lake(archive, rebuilt, row_counts=row_counts)
+    assert not rebuilt.exists()
+
+
+def test_a_rebuild_counts_the_kept_files_if_it_is_given_only_some_of_their_counts(spark, loader, tmp_path):
+    archive, rebuilt = RawArchive(spark, str(tmp_path / "raw")), open_lake(spark, str(tmp_path / "rebuilt"))
+    loader.backfill_year(2024, overwrite=True, keep_csv_in=archive.path)
+    assert loader.row_counts == {NOVEMBER: 1, DECEMBER: 2}
+
+    rebuild_lake(archive, rebuilt, row_counts={NOVEMBER: 1})
+    assert ids(rebuilt) == ["day 32", "december", "november"]

@@ -16,8 +16,9 @@ from ticketlake.plans.lookups import Lookups, enrich
 from ticketlake.plans.reports import annual_report
 from ticketlake.plans.staging import stage
 from ticketlake.settings import BROADCAST_BYTES, session_settings
+from ticketlake.sources.csv_files import RawArchive
 from ticketlake.sources.inputs import Inputs
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import PublishedTable, Table
 from ticketlake.streaming.distinct import first_sightings
 
 # Makes a few kilobytes count as a skewed partition.
@@ -35,6 +36,26 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plans of all table writes and of everything that is collected."""
+    seen = []
+
+    def record(owner: type, name: str, rows_of) -> None:
+        action = getattr(owner, name)
+
+        def recording(*arguments):
+            seen.append(plan_of(rows_of(*arguments)))
+            return action(*arguments)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "collect", lambda rows: rows)
+    for kind in (PublishedTable, RawArchive):
+        record(kind, "_save", lambda table, writer, folder: writer._df)
+    return seen
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows share the null key."""
@@ -108,3 +129,10 @@ def test_a_range_lookup_opens_only_the_days_in_its_range(spark, inputs):
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == 2
     assert "EqualTo(borough,CORVANE)" in plan_of(found)
+
+
+def test_each_lake_is_typed_in_one_pass_over_the_kept_files_without_a_shuffle(spark, tiny_dir, plans):
+    queries.rebuild_lake_from_raw(spark, tiny_dir)
+
+    assert ["Exchange" in plan for plan in plans if "FileScan csv" in plan] == [False, False]
+    assert sum("PushedAggregation: [COUNT(*)]" in plan for plan in plans) == 2

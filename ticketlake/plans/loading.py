rebuild_lake_from_raw: build each lake in one pass over the kept CSV

Symptom: A backfill with kept CSV followed by a rebuild read 4,498,356 rows for 562,155 rows of output.
Evidence: Four of the eight scans only counted rows by month, one of them by parsing all the CSV again. Both lakes also shuffled whole rows by month, although the CSV files are stored by month already.
Fix: Kept CSV goes into the lake without a shuffle, stored rows are counted from the Parquet footers, and the rebuild reuses the counts that the backfill has just verified. Nothing is published unless raw and stored counts match, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 938 -> 1026 s, shuffle 5.98 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 8.48 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3509 -> 3445 s, shuffle 36.17 -> 12.95 GB, spill 0.00 -> 0.00 GB, read 74.03 -> 51.01 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 816 -> 864 s, shuffle 5.97 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 8.49 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -7,7 +7,7 @@ go through one Spark job, and each is published only if as many rows were stored
 import logging
 from bisect import bisect
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import groupby
 
@@ -39,6 +39,7 @@ class Loader:
 
     Each month in `wave_starts` begins a separately published part of a backfill, which limits what a stop can lose.
     `before_publish` is called with the months of each checked wave and may veto it by raising.
+    `row_counts` gathers the checked number of rows of each published month that has any.
     """
 
     source: DataFrame
@@ -46,6 +47,7 @@ class Loader:
     calendar: LoadCalendar
     wave_starts: Sequence[date] = ()
     before_publish: Callable[[list[date]], None] | None = None
+    row_counts: dict[date, int] = field(default_factory=dict, init=False, compare=False)
 
     def pending(self, months: Sequence[date], overwrite: bool = False) -> list[date]:
         """Those of `months` that a run would load, going by the lake alone."""
@@ -85,8 +87,8 @@ class Loader:
         if archive:
             download = archive.write(fetched.select(*archive.schema.names))
             raw = archive.read_draft(download)
-        draft = self.lake.write(type_rows(raw))
-        served, stored = _rows_per_month(fetched), _rows_per_month(self.lake.read_draft(draft))
+        draft = self.lake.write(type_rows(raw), arranged=archive is not None)
+        served, stored = _rows_per_month(fetched), self.lake.count_draft(draft)
         matching = [month for month in months if served.get(month) == stored.get(month)]
 
         if self.before_publish:
@@ -96,24 +98,28 @@ class Loader:
             if archive:
                 archive.publish(download, matching)
             self.lake.publish(draft, matching)
+            self.row_counts.update({month: served[month] for month in served.keys() & matching})
             log.info("published %d month(s) from %s to %s", len(matching), matching[0], matching[-1])
         if refused := [month for month in months if month not in matching]:
             counts = (f"{m:%Y-%m} (served {served.get(m, 0)}, stored {stored.get(m, 0)})" for m in refused)
             raise RowCountMismatch(f"not published: {', '.join(counts)}")
 
 
-def rebuild_lake(archive: RawArchive, lake: MonthlyTable, traced: Sequence[str] = ()) -> DataFrame:
+def rebuild_lake(
+    archive: RawArchive, lake: MonthlyTable, traced: Sequence[str] = (), row_counts: dict[date, int] | None = None
+) -> DataFrame:
     """Type all kept months anew, put them in place of the lake's, and return the rows as stored.
 
     For each `traced` column, the files also hold its text as `raw_<name>`, which readers of the lake do not see.
+    If the stored rows match the `row_counts` of the loader that filled the archive, it is not parsed again to count it.
     """
     texts = {f"raw_{name}": F.nullif(F.col(name), F.lit("")) for name in traced}
-    draft = lake.write(type_rows(archive.read().withColumns(texts)))
-    stored, kept = lake.read_draft(draft), _rows_per_month(archive.read())
-    if kept != _rows_per_month(stored):
+    draft = lake.write(type_rows(archive.read().withColumns(texts)), arranged=True)
+    stored = lake.count_draft(draft)
+    if stored != row_counts and stored != _rows_per_month(archive.read()):
         raise RowCountMismatch(f"nothing was rebuilt, because other counts were stored than {archive.path} holds")
-    lake.publish(replace(draft, schema=LAKE_SCHEMA), kept)
-    return stored
+    lake.publish(replace(draft, schema=LAKE_SCHEMA), stored)
+    return lake.read_draft(draft)
 
 
 def import_monthly_files(path: str, lake: MonthlyTable) -> list[date]:

@@ -209,9 +209,10 @@ def rebuild_lake_from_raw(spark: SparkSession, data_dir: str, calendar: LoadCale
     """
     first, second = (open_lake(spark, scratch_path(spark, "lake")) for _ in range(2))
     kept = scratch_path(spark, "raw_csv")
-    Loader(Inputs(spark, data_dir).source(), first, calendar).backfill(keep_csv_in=kept)
+    loader = Loader(Inputs(spark, data_dir).source(), first, calendar)
+    loader.backfill(keep_csv_in=kept)
     traced = ("unique_key", "created_date", "council_district", "latitude")
-    return rebuild_lake(RawArchive(spark, kept), second, traced).select(
+    return rebuild_lake(RawArchive(spark, kept), second, traced, loader.row_counts).select(
         "file_month", "unique_key", "created_date", "closed_date", "agency", "complaint_type", "status", "incident_zip",
         "incident_address", "resolution_description", "council_district", "latitude",
         *(f"raw_{name}" for name in traced),

@@ -35,6 +35,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The cost of a partitioned write lies in its files, so even a few megabytes are worth all cores.
 _WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Spark can answer a count from Parquet's footers, but only in its newer reader, which is off by default.
+_FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def _label(month: Month) -> str:
     return _NULL_PARTITION if month is None else month.isoformat()
@@ -104,13 +107,16 @@ class PublishedTable(ABC):
         """Whether the table has ever been published."""
         return self.release_number() > 0
 
-    def write(self, rows: DataFrame) -> Draft:
-        """Write rows in the table's layout without publishing them."""
+    def write(self, rows: DataFrame, arranged: bool = False) -> Draft:
+        """Write rows in the table's layout without publishing them.
+
+        Rows that are `arranged` by partition already, like those of another table with this layout, are not shuffled.
+        """
         draft = Draft(_DRAFT_PREFIX + uuid.uuid4().hex, rows.schema)
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives a quiet partition one file and splits a busy one over as many tasks as it needs.
-            spread = rows.hint("rebalance", self.partition_by)
+            spread = rows if arranged else rows.hint("rebalance", self.partition_by)
             writer = spread.sortWithinPartitions(self.partition_by, *self.cluster_by).write
             writer = writer.partitionBy(self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
@@ -136,12 +142,15 @@ class PublishedTable(ABC):
         if self._last_read is None or self._last_read[0] != folders:
             root = f"{self.path}/data"
             reader = self.spark.read.schema(schema).option("basePath", root)
-            # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
-            with session_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            with session_settings(self.spark, self._listing_settings()):
                 rows = self._load(reader, [f"{root}/{folder}" for folder in folders])
             self._last_read = folders, rows.select(*schema.names)
         return self._last_read[1]
 
+    def _listing_settings(self) -> dict[str, int]:
+        # Left alone, Spark starts one listing task per folder, and a table stored by day has thousands.
+        return {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}
+
     def _release(self) -> dict:
         # Releases are numbered without gaps, so one look for the next spares a listing of them all.
         known = self._last_release
@@ -223,6 +232,12 @@ class MonthlyTable(PublishedTable):
             scans.append(existing.where(in_months(self.month_column, adopted)))
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
+    def count_draft(self, draft: Draft) -> dict[Month, int]:
+        """How many rows were stored for each month of a draft."""
+        with session_settings(self.spark, {**_FOOTER_COUNTS, **self._listing_settings()}):
+            rows = self._load(self.spark.read.schema(draft.schema), [f"{self.path}/data/{draft.name}"])
+            return dict(rows.groupBy(self.month_column).count().collect())
+
     def adopt(self, path: str) -> None:
         """Start a new table from existing Parquet data, which stays where it is and is never changed."""
         if self.exists():
