@@ -9,6 +9,7 @@ from tests.made_up import landed
 from ticketlake.plans.loading import open_lake
 from ticketlake.plans.merging import lake_figures, merge_updates, refresh_figures, repair_ids
 from ticketlake.schema import LAKE_SCHEMA
+from ticketlake.settings import ROWS_PER_GROUP, session_settings
 from ticketlake.sources.tables import MonthlyTable, Table
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -92,6 +93,37 @@ def test_repair_keeps_whole_rows_sets_aside_those_without_id_and_is_stable(spark
     assert repaired.read().select(*shown).collect() == [("fresh", None, JANUARY, 1, 1)]
 
 
+@pytest.mark.parametrize("rows_per_group", [1, 100])
+def test_repair_settles_ties_repeats_and_nulls_in_groups_of_any_size(spark, inputs, tmp_path, rows_per_group):
+    acted = {"resolution_action_updated_date": datetime(2025, 5, 1)}
+    rows = [
+        *(landed("tied", "2025-01-10", city=city) for city in ("b", "a", "a", "c")),
+        landed("refiled", "2025-01-10", "2025-06-01", city="closed last"),
+        landed("refiled", "2025-02-10", city="no status"),
+        landed("refiled", "2025-02-10", status="Open", city="with status"),
+        landed("unfiled", "2025-03-10", city="filed"),
+        landed("unfiled", None, file_month=None, city="acted on", **acted),
+        landed("", None, file_month=None),
+        *[landed(None)] * 2,
+    ]
+    repaired = MonthlyTable(spark, str(tmp_path / "repaired"), "file_month")
+    unidentified = Table(spark, str(tmp_path / "unidentified"))
+    with session_settings(spark, {ROWS_PER_GROUP: rows_per_group}):
+        repair_ids(inputs(landed_requests=rows).landed(), repaired, unidentified)
+
+    assert repaired.read().columns == [*LAKE_SCHEMA.names, "copies", "file_count"]
+    assert_same_rows(
+        repaired.read().select("unique_key", "city", "file_month", "copies", "file_count").collect(),
+        [
+            ("tied", "a", JANUARY, 4, 1),
+            ("refiled", "with status", FEBRUARY, 3, 2),
+            ("unfiled", "acted on", None, 2, 1),
+            ("", None, None, 1, 0),
+        ],
+    )
+    assert unidentified.read().count() == 2
+
+
 @pytest.mark.parametrize("deliveries", [(2, 3, 1), (1, 3, 2)])
 def test_deliveries_in_any_order_give_the_lake_of_one_merge(lake, tables, merging_often, deliveries):
     for update_id in (*deliveries, 3):

@@ -13,12 +13,13 @@ from ticketlake.plans import queries
 from ticketlake.plans.incidents import build_intermediate, kept_tickets
 from ticketlake.plans.landing import fetch_months
 from ticketlake.plans.lookups import Lookups, enrich
+from ticketlake.plans.merging import repair_ids
 from ticketlake.plans.reports import annual_report
 from ticketlake.plans.staging import stage
-from ticketlake.settings import BROADCAST_BYTES, session_settings
+from ticketlake.settings import BROADCAST_BYTES, ROWS_PER_GROUP, session_settings
 from ticketlake.sources.csv_files import RawArchive
 from ticketlake.sources.inputs import Inputs
-from ticketlake.sources.tables import PublishedTable, Table
+from ticketlake.sources.tables import MonthlyTable, PublishedTable, Table
 from ticketlake.streaming.distinct import first_sightings
 
 # Makes a few kilobytes count as a skewed partition.
@@ -136,3 +137,24 @@ def test_each_lake_is_typed_in_one_pass_over_the_kept_files_without_a_shuffle(sp
 
     assert ["Exchange" in plan for plan in plans if "FileScan csv" in plan] == [False, False]
     assert sum("PushedAggregation: [COUNT(*)]" in plan for plan in plans) == 2
+
+
+def test_repairing_ids_shuffles_whole_rows_once_and_broadcasts_nothing(spark, tiny_dir, plans):
+    queries.one_row_per_ticket(spark, tiny_dir)
+
+    whole_rows, narrow_rows = re.split(r"FileScan .*resolution_description.*", plans[-1])
+    assert whole_rows.count("Exchange") == 1
+    assert "agency" not in narrow_rows
+    assert "Broadcast" not in plans[-1]
+
+
+def test_repairing_ids_spreads_a_busy_month_and_thins_out_a_hot_id(spark, inputs, tmp_path, plans):
+    rows = [landed(str(number) if number % 5 else "hot") for number in range(5000)]
+    repaired = MonthlyTable(spark, f"{tmp_path}/repaired", "file_month")
+    with session_settings(spark, TINY_PARTITIONS | {ROWS_PER_GROUP: 100}):
+        repair_ids(inputs(landed_requests=rows).landed(), repaired, Table(spark, f"{tmp_path}/unidentified"))
+
+    assert re.search(r"Exchange hashpartitioning\(file_month#\d+, unique_key.*\n.*partial_min", plans[-1])
+    sizes = [size for _, size in repaired.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4001 and max(sizes) < 200
+    assert repaired.read().where("copies > 1").select("unique_key", "copies").collect() == [("hot", 1000)]

one_row_per_ticket: shuffle whole rows once instead of twice

Symptom: Repairing the ids of a 0.04 GB lake shuffled 386 MB.
Evidence: All 45 columns went through a shuffle by id (208 MB) to choose the freshest row, and through another by month (178 MB) to write it.
Fix: Only the id and the two dates that decide the winning month are shuffled by id. Whole rows go straight to the task that writes their month and meet that decision there. The number of tasks follows the row count, hot ids are thinned out first, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 390 -> 492 s, shuffle 3.93 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.08 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 210 -> 277 MB; at 6 GB of input CPU 1371 -> 1280 s, shuffle 23.81 -> 11.54 GB, spill 10.39 -> 0.00 GB, read 5.84 -> 6.43 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 210 -> 277 MB; with hot keys, at 1 GB of input CPU 437 -> 391 s, shuffle 3.91 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.06 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 210 -> 277 MB.

@@ -1,15 +1,18 @@
 """Keeping the lake and its figures current from re-pulled tickets, without reloading whole months."""
 
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import in_months, midnight, month_of
 from ticketlake.operators.ranking import best_row, best_row_with_totals, greatest, smallest
+from ticketlake.operators.skew import by_group_size
 from ticketlake.plans.incidents import REPORT_COLUMNS, kept_tickets
 from ticketlake.plans.reports import monthly_figures
 from ticketlake.schema import TICKET_COLUMNS
+from ticketlake.settings import partition_bytes, session_settings
 from ticketlake.sources.inputs import warehouse_names
 from ticketlake.sources.scratch import materialize
 from ticketlake.sources.tables import Month, MonthlyTable, Table, distinct_months
@@ -27,6 +30,12 @@ FRESHEST_ROW = (
     smallest("status"),
 )
 
+# Roughly what a whole ticket row takes in a compressed shuffle. It only decides how many tasks write the rows.
+_ROW_BYTES = 256
+
+# Ids compress so well that partitions merged by their shuffled size would take far more memory than that size suggests.
+_UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def latest_versions(updates: DataFrame, key: str = "unique_key") -> DataFrame:
     """The current state of each ticket that has an id, whatever the order of arrival."""
@@ -109,6 +118,55 @@ def _created_in(months: set[Month]):
     return recent & in_months(month_of(created), months)
 
 
+def _freshest_months(rows: DataFrame) -> DataFrame:
+    """Per ticket id, the `file_month` of its freshest row, with `copies` and `file_count`."""
+    # The later steps of the ranking only choose between rows of one month.
+    ranking = FRESHEST_ROW[: FRESHEST_ROW.index(greatest("file_month")) + 1]
+    narrow = rows.select("unique_key", *(step.column for step in ranking))
+    totals = {"copies": F.count("*"), "files": F.collect_set("file_month")}
+    tickets = best_row_with_totals(narrow, ["unique_key"], ranking, **totals)
+    return tickets.select("unique_key", "file_month", "copies", F.size("files").cast("long").alias("file_count"))
+
+
+def _month_parts(rows: DataFrame) -> tuple[int, Column]:
+    """Line the months up and cut them into parts of one task's size. Returns how many there are, and a row's part.
+
+    A row's place within its month follows from its id alone, so the rows of one id and month stay together.
+    """
+    month = F.coalesce(F.unix_date("file_month"), F.lit(-(2**31)))
+    total, spans = 0, []
+    for key, size in sorted(rows.groupBy(month).count().collect()):
+        spans += [F.lit(key), F.expr(f"named_struct('start', {total}L, 'size', {size}L)")]
+        total += size
+    if not total:
+        return 1, F.lit(0)
+
+    spark = rows.sparkSession
+    count = max(spark.sparkContext.defaultParallelism, ceil(total * _ROW_BYTES / partition_bytes(spark)))
+    span = F.create_map(*spans)[month]
+    place = span["start"] + F.pmod(F.xxhash64("unique_key"), span["size"])
+    return count, (place * count / total).cast("int")
+
+
+def _freshest_rows(rows: DataFrame) -> DataFrame:
+    """The freshest whole row of each ticket id with its totals, arranged by month.
+
+    Only the columns that decide the month are shuffled by id. Whole rows are shuffled once, to the task that writes
+    them, and meet that decision there. An id with very many rows in a month is reduced to its best row beforehand.
+    """
+    keys = ["file_month", "unique_key"]
+    thinned = by_group_size(rows, keys, lambda few: few, lambda many: best_row_with_totals(many, keys, FRESHEST_ROW))
+    count, part = _month_parts(thinned)
+
+    def by_part(side: DataFrame) -> DataFrame:
+        return side.withColumn("part", part).repartitionById(count, "part")
+
+    # A task hashes only the ids of its own part, and need not sort its whole rows for the join.
+    decisions = by_part(_freshest_months(rows)).withColumnRenamed("file_month", "kept_month").hint("shuffle_hash")
+    candidates = by_part(thinned).join(decisions, ["part", "unique_key"]).where("file_month <=> kept_month")
+    return best_row_with_totals(candidates.drop("kept_month"), [*keys, "part"], FRESHEST_ROW).drop("part")
+
+
 def repair_ids(landed: DataFrame, repaired: MonthlyTable, unidentified: Table) -> None:
     """Publish the freshest whole row of each ticket id by month, and set the rows without an id aside.
 
@@ -116,7 +174,7 @@ def repair_ids(landed: DataFrame, repaired: MonthlyTable, unidentified: Table) -
     """
     rows = landed.select(*TICKET_COLUMNS, "file_month")
     has_id = F.col("unique_key").isNotNull()
-    totals = {"copies": F.count("*"), "files": F.collect_set("file_month")}
-    kept = best_row_with_totals(rows.where(has_id), ["unique_key"], FRESHEST_ROW, **totals)
+    kept = _freshest_rows(rows.where(has_id))
     unidentified.replace(rows.where(~has_id))
-    repaired.replace(kept.withColumn("file_count", F.size("files").cast("long")).drop("files"))
+    with session_settings(landed.sparkSession, _UNMERGED_PARTITIONS):
+        repaired.replace(kept, arranged=True)

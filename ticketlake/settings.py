@@ -45,6 +45,12 @@ def folders_per_merge(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(FOLDERS_PER_MERGE, "10")))
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that the session wants its shuffle partitions to have."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the duration of a block, then put back what was there."""

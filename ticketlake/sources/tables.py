@@ -259,9 +259,9 @@ class MonthlyTable(PublishedTable):
         entries |= {label: {"release": release["number"] + 1, "drafts": [draft.name]} for label in replaced & written}
         self._publish(release, draft.schema, months=entries)
 
-    def replace(self, rows: DataFrame, months: Iterable[Month] | None = None) -> None:
+    def replace(self, rows: DataFrame, months: Iterable[Month] | None = None, arranged: bool = False) -> None:
         """Write and publish in one go."""
-        self.publish(self.write(rows), months)
+        self.publish(self.write(rows, arranged), months)
 
     def append_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Add a micro-batch to its months. The release records the batch, so a replay of it adds nothing."""
